@@ -33,11 +33,11 @@ def flight_status_history(spark: SparkSession, source: Source, target: Target =
     """
     feed = open_tables(spark, source).flight_updates
     state = F.when(F.col("is_deleted"), "Deleted").otherwise(F.col("status")).alias("state")
-    updates = feed.select("flight_id", *UPDATE_ORDER, state).distinct()
+    updates = feed.select("flight_id", *UPDATE_ORDER, state)
     starts_period = F.when(F.col("before.state") == F.col("state"), 0).otherwise(1)
     period_end = F.when(F.col("after.state") != F.col("state"), F.col("after.changed_at"))
     periods = (
-        Sequences.of(updates, ["flight_id"], UPDATE_ORDER, probe=feed)
+        Sequences.of(updates, ["flight_id"], UPDATE_ORDER, drop_copies=True)
         .scan(before=previous("state"), after=following("state", "changed_at"))
         .scan(period_no=running_total(starts_period))
         .rows()

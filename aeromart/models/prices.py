@@ -19,6 +19,7 @@ from aeromart.plans.facts import (
     has_arrived,
     is_scheduled,
     with_flight,
+    with_ticket,
 )
 from aeromart.sources import Source, Tables, materialize, open_tables
 
@@ -43,9 +44,7 @@ def segment_price_model(
     flights = flights.select("flight_id", *ROUTE, "scheduled_departure")
     paid = distinct_segments(tables, "fare_conditions", "amount").where(F.col("amount") > 0)
     segments = materialize(
-        with_flight(paid, flights, tables)
-        .join(booked_tickets(tables), "ticket_no", "left")
-        .select(
+        with_ticket(with_flight(paid, flights, tables), booked_tickets(tables), tables, "left").select(
             *SEGMENT_KEY,
             *ROUTE,
             "amount",

@@ -16,12 +16,13 @@ from aeromart.operators.skew import salted_join
 from aeromart.plans.facts import (
     ON_TIME_SECONDS,
     SEGMENT_KEY,
-    booking_day,
     flights_with_check_in,
     is_scheduled,
     segments_with_no_show,
     tickets_per_booking,
+    with_booking_day,
     with_flight,
+    with_ticket,
 )
 from aeromart.sources import Source, materialize, open_tables
 
@@ -62,9 +63,7 @@ def no_show_model(
     tables = open_tables(spark, source)
     flights = flights_with_check_in(tables).where(is_scheduled())
     flights = flights.select("flight_id", "scheduled_departure")
-    parties = tickets_per_booking(tables).join(
-        tables.bookings.select("book_ref", booking_day()), "book_ref", "left"
-    )
+    parties = with_booking_day(tickets_per_booking(tables), tables, "left")
     tickets = salted_join(tables.tickets.select("ticket_no", "book_ref"), parties, ["book_ref"])
     party = F.when(F.col("tickets") > _LARGEST_PARTY, _LARGEST_PARTY).otherwise(F.col("tickets"))
     categories = {
@@ -72,9 +71,9 @@ def no_show_model(
         "party": party.cast("string"),
         "weeks_ahead": F.floor(days_ahead(7 * _MOST_WEEKS_AHEAD) / 7).cast("string"),
     }
+    flown = with_flight(segments_with_no_show(tables), flights, tables)
     segments = materialize(
-        with_flight(segments_with_no_show(tables), flights, tables)
-        .join(tickets, "ticket_no", "left")
+        with_ticket(flown, tickets, tables, "left")
         .withColumns({"is_past": leaves_before(learn_before), **categories})
         .select(*SEGMENT_KEY, "no_show", "is_past", *categories)
         .fillna("unknown", list(categories)),

@@ -18,6 +18,10 @@ from aeromart.sources import materialize
 
 SLICE = "slice_no"
 
+# Spark sorts quickly by the first eight bytes of a key, which long keys may well share. So groups
+# are sorted by a hash of their key first.
+GROUP_HASH = "group_hash"
+
 
 @dataclass(frozen=True)
 class Scan:
@@ -91,44 +95,53 @@ class Sequences:
         keys: Sequence[str],
         order: Sequence[str],
         probe: DataFrame | None = None,
+        drop_copies: bool = False,
     ) -> "Sequences":
-        """Slice the hot groups of `rows`. `probe` is a cheaper frame to find them in."""
+        """Slice the hot groups of `rows`. `probe` is a cheaper frame to find them in.
+
+        With `drop_copies`, rows may be repeated and count once. Sorting puts copies side by side,
+        so this saves the shuffle that `distinct` would take.
+        """
         hot = hot_groups(rows if probe is None else probe, keys)
-        if hot is None:
-            return cls(keys, order, rows, None)
-        sliced = (
-            rows.join(hot, list(keys), "left_semi")
-            .repartitionByRange(_slice_count(hot), *keys, *order)
-            .withColumn(SLICE, F.spark_partition_id())
-        )
-        # Range bounds are drawn anew in every run of a plan, so the slice numbers are stored.
-        sliced = materialize(sliced, "slices")
-        return cls(keys, order, rows.join(hot, list(keys), "left_anti"), sliced)
+        sliced = None
+        if hot:
+            crowded = rows.join(hot.table, list(keys), "left_semi")
+            rows = rows.join(hot.table, list(keys), "left_anti")
+            sliced = _slice(crowded.distinct() if drop_copies else crowded, hot.tasks, keys, order)
+        ordinary = rows.repartition(*keys).withColumn(GROUP_HASH, F.xxhash64(*keys))
+        sequences = cls(keys, order, ordinary, sliced)
+        return sequences._without_copies() if drop_copies else sequences
 
     def scan(self, **scans: Scan) -> "Sequences":
         """Add a column per scan. Scans that build on these go in a further call."""
-        window = Window.partitionBy(*self.keys).orderBy(*self.order)
-        columns = {name: scan.within(window) for name, scan in scans.items()}
+        columns = {name: scan.within(self._window()) for name, scan in scans.items()}
         sliced = None if self.sliced is None else self._scan_slices(scans)
         return replace(self, ordinary=self.ordinary.withColumns(columns), sliced=sliced)
 
     def rows(self) -> DataFrame:
         """All rows with the columns that the scans added."""
-        if self.sliced is None:
-            return self.ordinary
-        return self.ordinary.unionByName(self.sliced.drop(SLICE))
+        ordinary = self.ordinary.drop(GROUP_HASH)
+        return ordinary if self.sliced is None else ordinary.unionByName(self.sliced.drop(SLICE))
 
     def fold(self, merge: Callable[[GroupedData], DataFrame]) -> DataFrame:
         """One row per group, from a `merge` that turns consecutive rows into one like them.
 
         A hot group is merged slice by slice first, so that no task gathers all of its rows.
         """
-        folded = merge(self.ordinary.groupBy(*self.keys))
+        folded = merge(self.ordinary.groupBy(GROUP_HASH, *self.keys)).drop(GROUP_HASH)
         if self.sliced is None:
             return folded
         slices = merge(self.sliced.groupBy(*self.keys, SLICE))
         return folded.unionByName(merge(slices.groupBy(*self.keys)))
 
+    def _window(self) -> WindowSpec:
+        return Window.partitionBy(GROUP_HASH, *self.keys).orderBy(*self.order)
+
+    def _without_copies(self) -> "Sequences":
+        is_first = F.row_number().over(self._window()) == F.rank().over(self._window())
+        firsts = self.ordinary.withColumn("is_first", is_first).where("is_first").drop("is_first")
+        return replace(self, ordinary=firsts)
+
     def _scan_slices(self, scans: dict[str, Scan]) -> DataFrame:
         slice_key = [*self.keys, SLICE]
         order = F.struct(*self.order)
@@ -148,7 +161,7 @@ class Sequences:
         return joined.withColumns(columns).drop("carried")
 
 
-def _slice_count(hot: DataFrame) -> int:
-    """Enough slices for every piece, but no more than keep all shuffle partitions evenly busy."""
-    partitions = int(hot.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return min(hot.agg(F.sum("pieces")).first()[0], 4 * partitions)
+def _slice(rows: DataFrame, count: int, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Range bounds are drawn anew in every run of a plan, so the slice numbers are stored."""
+    ranged = rows.repartitionByRange(count, *keys, *order)
+    return materialize(ranged.withColumn(SLICE, F.spark_partition_id()), "slices")

@@ -1,28 +1,57 @@
-"""Size checks that decide whether a side of a join may be broadcast."""
+"""Size checks that choose how a side of a join is held: broadcast, hashed per task, or sorted."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BROADCAST_SETTING = "spark.aeromart.maxBroadcastBytes"
 DEFAULT_BROADCAST_BYTES = 10 * 1024 * 1024
 
+# In stored bytes; a hash table of the rows takes about six times as much memory.
+HASH_JOIN_SETTING = "spark.aeromart.maxHashJoinBytesPerTask"
+DEFAULT_HASH_JOIN_BYTES = 24 * 1024 * 1024
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
 
 def estimated_bytes(rows: DataFrame) -> int:
     """Spark's size estimate, from file sizes or table statistics. Unknown sizes come out huge."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def broadcast_if_small(rows: DataFrame, *made_from: DataFrame) -> DataFrame:
+def is_small(rows: DataFrame) -> bool:
+    """Whether `rows` is measured to be small enough to send to every executor."""
+    return estimated_bytes(rows) <= _limit(rows, BROADCAST_SETTING, DEFAULT_BROADCAST_BYTES)
+
+
+def broadcast_if_small(rows: DataFrame, made_from: DataFrame | None = None) -> DataFrame:
     """Mark a lookup table for broadcast if it is measured to be small; else leave it to a shuffle.
 
     Spark estimates a join as the product of its sides. Where `rows` is known to be no larger
-    than the tables it was `made_from`, name those and they are measured instead.
+    than a table that it was `made_from`, name that table and it is measured instead.
     """
-    limit = int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    size = sum(estimated_bytes(table) for table in made_from or [rows])
-    return F.broadcast(rows) if size <= limit else rows
+    return F.broadcast(rows) if is_small(rows if made_from is None else made_from) else rows
+
+
+def hash_if_it_fits(rows: DataFrame, made_from: DataFrame) -> DataFrame:
+    """Mark a side without hot keys for a shuffled hash join, if each task's part of it is small.
+
+    Spark sorts quickly by the first eight bytes of a key, and ticket numbers share those, so a
+    sort-merge join on them takes over twice as long. It remains the way for larger parts, since
+    a sort can spill to disk and a hash table cannot.
+    """
+    if spark_will_broadcast(rows):
+        return rows
+    per_task = estimated_bytes(made_from) / shuffle_partitions(rows.sparkSession)
+    fits = per_task <= _limit(rows, HASH_JOIN_SETTING, DEFAULT_HASH_JOIN_BYTES)
+    return rows.hint("shuffle_hash") if fits else rows
 
 
 def spark_will_broadcast(rows: DataFrame) -> bool:
     """Whether `rows` is under the session's own threshold for automatic broadcasts."""
     return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def _limit(rows: DataFrame, setting: str, default: int) -> int:
+    return int(rows.sparkSession.conf.get(setting, str(default)))

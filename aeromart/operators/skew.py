@@ -6,12 +6,12 @@ known to be hot, and joins with an aggregate on the same key, which adaptive exe
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aeromart.operators.sizes import broadcast_if_small, spark_will_broadcast
-from aeromart.sources import materialize
+from aeromart.operators.sizes import shuffle_partitions, spark_will_broadcast
 
 HOT_GROUP_SETTING = "spark.aeromart.hotGroupRows"
 DEFAULT_HOT_GROUP_ROWS = 100_000
@@ -19,23 +19,45 @@ DEFAULT_HOT_GROUP_ROWS = 100_000
 # How many of its rows a group of just the hot size shows in the probe, on average.
 _PROBED_ROWS_PER_PIECE = 50
 
+# Cutting finer than this many pieces per task would not even out the tasks any further.
+_PIECES_PER_TASK = 4
 
-def hot_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
-    """The keys with too many rows and the `pieces` to cut each into; None if there are none.
+
+@dataclass(frozen=True)
+class HotGroups:
+    """A broadcast table of keys with the `pieces` to cut each into, and how many tasks they fill."""
+
+    table: DataFrame
+    tasks: int
+
+
+def hot_groups(rows: DataFrame, keys: Sequence[str]) -> HotGroups | None:
+    """The groups with too many rows for one task; None if there are none.
 
     Sizes are estimated from a thin sample, so almost nothing is shuffled. The answer only steers
-    how rows are spread over tasks: results are the same whichever keys it names.
+    how rows are spread over tasks: results are the same whichever keys it names. It names at most
+    four keys per shuffle partition, which bounds the broadcast, and any further group is smaller
+    than a quarter of what the average task holds.
     """
-    piece_rows = int(rows.sparkSession.conf.get(HOT_GROUP_SETTING, str(DEFAULT_HOT_GROUP_ROWS)))
+    spark = rows.sparkSession
+    piece_rows = int(spark.conf.get(HOT_GROUP_SETTING, str(DEFAULT_HOT_GROUP_ROWS)))
     share = min(1.0, _PROBED_ROWS_PER_PIECE / piece_rows)
-    sizes = (
+    most = _PIECES_PER_TASK * shuffle_partitions(spark)
+    largest = (
         rows.select(*keys)
         .sample(fraction=share, seed=0)
         .groupBy(*keys)
-        .agg(F.ceil(F.count("*") / (share * piece_rows)).cast("int").alias("pieces"))
+        .agg(F.ceil(F.count("*") / (share * piece_rows)).alias("pieces"))
+        .where(F.col("pieces") > 1)
+        .orderBy(F.desc("pieces"))
+        .limit(most)
+        .withColumn("pieces", F.least("pieces", F.lit(most)).cast("int"))
+        .toArrow()
     )
-    hot = materialize(sizes.where(F.col("pieces") > 1), "hot-groups")
-    return None if hot.isEmpty() else broadcast_if_small(hot)
+    if not largest.num_rows:
+        return None
+    tasks = min(sum(largest["pieces"].to_pylist()), most)
+    return HotGroups(F.broadcast(spark.createDataFrame(largest)), tasks)
 
 
 def salted_join(
@@ -59,10 +81,11 @@ def salted_join(
     if hot is None:
         return rows.join(parents, keys, how)
 
-    pieces = F.coalesce("pieces", F.lit(1))
-    # A hash rather than a random number, so that a retried task sends each row the same way.
-    own_salt = F.pmod(F.xxhash64(*rows.columns), pieces).cast("int")
-    every_salt = F.explode(F.sequence(F.lit(0), pieces - 1))
-    spread = rows.join(hot, keys, "left").withColumn("salt", own_salt).drop("pieces")
-    copied = parents.join(hot, keys, "left").withColumn("salt", every_salt).drop("pieces")
+    # No random number, so that a retried task sends each row the same way. The number of the task
+    # parts even rows that are copies of each other.
+    scatter = F.xxhash64(F.spark_partition_id(), *rows.columns)
+    own_salt = F.when(F.isnull("pieces"), 0).otherwise(F.pmod(scatter, F.col("pieces")).cast("int"))
+    every_salt = F.explode(F.sequence(F.lit(0), F.coalesce("pieces", F.lit(1)) - 1))
+    spread = rows.join(hot.table, keys, "left").withColumn("salt", own_salt).drop("pieces")
+    copied = parents.join(hot.table, keys, "left").withColumn("salt", every_salt).drop("pieces")
     return spread.join(copied, [*keys, "salt"], how).drop("salt")

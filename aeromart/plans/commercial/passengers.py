@@ -6,7 +6,13 @@ from pyspark.sql import functions as F
 from aeromart.functions import money, month_start, percent, zero_if_null
 from aeromart.operators.components import connected_components
 from aeromart.operators.skew import salted_join
-from aeromart.plans.facts import booked_tickets, distinct_segments, is_identified, with_flight
+from aeromart.plans.facts import (
+    booked_tickets,
+    distinct_segments,
+    is_identified,
+    with_flight,
+    with_passenger,
+)
 from aeromart.sources import Source, materialize, open_tables
 
 
@@ -23,9 +29,9 @@ def passenger_profiles(spark: SparkSession, source: Source) -> DataFrame:
         F.count("*").alias("tickets"),
     )
     flights = tables.flights.select("flight_id", "departure_airport", "scheduled_departure")
+    segments = with_passenger(distinct_segments(tables, "amount"), tables)
     per_airport = (
-        with_flight(distinct_segments(tables, "amount"), flights, tables, "left")
-        .join(tickets, "ticket_no")
+        with_flight(segments, flights, tables, "left")
         .groupBy("passenger_id", "departure_airport")
         .agg(
             F.count("*").alias("segments"),

@@ -11,6 +11,7 @@ from aeromart.plans.facts import (
     is_cancelled,
     is_scheduled,
     with_flight,
+    with_ticket,
 )
 from aeromart.sources import Source, open_tables
 
@@ -53,9 +54,10 @@ def booking_curve(spark: SparkSession, source: Source) -> DataFrame:
     )
     fare = Window.partitionBy("fare_conditions")
     sold_by_then = F.sum("segments").over(fare.orderBy(F.desc("days_ahead")))
+    segments = distinct_segments(tables, "fare_conditions", "amount")
+    booked = with_ticket(segments, booked_tickets(tables), tables)
     return (
-        with_flight(distinct_segments(tables, "fare_conditions", "amount"), flights, tables)
-        .join(booked_tickets(tables), "ticket_no")
+        with_flight(booked.select("flight_id", "fare_conditions", "amount", "date"), flights, tables)
         .groupBy("fare_conditions", F.datediff("flight_date", "date").alias("days_ahead"))
         .agg(*_totals())
         .select(
@@ -77,11 +79,13 @@ def distinct_bookings_per_airport_day(spark: SparkSession, source: Source) -> Da
     tables = open_tables(spark, source)
     origins = tables.flights.select("flight_id", "departure_airport")
     segments = with_flight(distinct_segments(tables), origins, tables)
-    return (
+    per_ticket = (
         with_airport_name(segments, tables, how="inner")
         .groupBy("ticket_no", "airport")
         .agg(F.count("*").alias("segments"))
-        .join(booked_tickets(tables), "ticket_no")
+    )
+    return (
+        with_ticket(per_ticket, booked_tickets(tables), tables)
         .groupBy("date", "airport", "book_ref")
         .agg(F.count("*").alias("tickets"), F.sum("segments").alias("segments"))
         .groupBy("date", "airport")

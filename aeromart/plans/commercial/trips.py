@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from aeromart.functions import mean_of, money, seconds_between
 from aeromart.operators.sequences import Sequences, previous, running_total
-from aeromart.plans.facts import ROUTE, distinct_segments, is_cancelled, is_scheduled, with_flight
+from aeromart.plans.facts import ROUTE, SEGMENT_KEY, is_cancelled, is_scheduled, with_flight
 from aeromart.sources import Source, Tables, open_tables
 
 LONGEST_LAYOVER_SECONDS = 24 * 60 * 60
@@ -26,7 +26,7 @@ def ticket_itineraries(spark: SparkSession, source: Source) -> DataFrame:
     """
     tables = open_tables(spark, source)
     flights = tables.flights.where(is_scheduled()).select(*_FLYING_ORDER, *ROUTE)
-    legs = with_flight(distinct_segments(tables, "amount"), flights, tables).select(
+    legs = _legs(tables, flights, "amount").select(
         "ticket_no",
         *_FLYING_ORDER,
         F.col("departure_airport").alias("origin"),
@@ -57,7 +57,7 @@ def transfers_per_airport_day(spark: SparkSession, source: Source) -> DataFrame:
     """
     tables = open_tables(spark, source)
     flights = _operating_flights(tables, "actual_departure", "actual_arrival")
-    legs = with_flight(distinct_segments(tables), flights, tables)
+    legs = _legs(tables, flights)
     time_left = seconds_between("inbound.actual_arrival", "actual_departure")
     return (
         _in_flying_order(legs, tables)
@@ -79,7 +79,7 @@ def transfers_per_airport_day(spark: SparkSession, source: Source) -> DataFrame:
 def origin_destination_demand(spark: SparkSession, source: Source) -> DataFrame:
     """Journeys, nonstop journeys and revenue between the airports where journeys start and end."""
     tables = open_tables(spark, source)
-    legs = with_flight(distinct_segments(tables, "amount"), _operating_flights(tables), tables)
+    legs = _legs(tables, _operating_flights(tables), "amount")
     position = F.struct(*_FLYING_ORDER)
     journeys = (
         _in_flying_order(legs, tables)
@@ -108,8 +108,15 @@ def _operating_flights(tables: Tables, *columns: str) -> DataFrame:
     )
 
 
+def _legs(tables: Tables, flights: DataFrame, *columns: str) -> DataFrame:
+    """The segment rows on these flights. Repeats drop out when the legs are put in order."""
+    return with_flight(tables.ticket_flights.select(*SEGMENT_KEY, *columns), flights, tables)
+
+
 def _in_flying_order(legs: DataFrame, tables: Tables) -> Sequences:
-    return Sequences.of(legs, ["ticket_no"], _FLYING_ORDER, probe=tables.ticket_flights)
+    return Sequences.of(
+        legs, ["ticket_no"], _FLYING_ORDER, probe=tables.ticket_flights, drop_copies=True
+    )
 
 
 def _layover() -> Column:

@@ -14,6 +14,7 @@ from aeromart.plans.facts import (
     is_identified,
     is_scheduled,
     with_flight,
+    with_passenger,
 )
 from aeromart.sources import Source, open_tables
 
@@ -29,9 +30,9 @@ def approx_distinct_passengers_per_airport(spark: SparkSession, source: Source)
         "flight_id", "departure_airport", month_start("scheduled_departure").alias("month")
     )
     keys = ["departure_airport", "month"]
+    segments = with_passenger(tables.ticket_flights.select(SEGMENT_KEY), tables)
     return (
-        with_flight(tables.ticket_flights.select(SEGMENT_KEY), flights, tables)
-        .join(tables.tickets.where(is_identified()), "ticket_no")
+        with_flight(segments, flights, tables)
         .groupBy(keys)
         .agg(_sketch())
         .groupingSets([keys, ["departure_airport"]], *keys)

@@ -16,6 +16,7 @@ from aeromart.plans.facts import (
     tickets_per_booking,
     with_flight,
     with_sales,
+    with_ticket,
 )
 from aeromart.plans.mart.measures import num_of_flights, num_of_passengers
 from aeromart.sources import Source, open_tables
@@ -52,7 +53,7 @@ def all_bookings_per_airport_day(spark: SparkSession, source: Source) -> DataFra
         .groupBy("ticket_no", "departure_airport")
         .count()
     )
-    ticketed = booked_tickets(tables).join(per_ticket, "ticket_no", "left")
+    ticketed = with_ticket(per_ticket, booked_tickets(tables), tables, "right")
     empty = tables.bookings.join(tickets_per_booking(tables), "book_ref", "left_anti")
     entries = ticketed.select("date", "departure_airport", "count").unionByName(
         empty.select(booking_day()), allowMissingColumns=True

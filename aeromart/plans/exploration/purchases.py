@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aeromart.operators.statistics import describe
-from aeromart.plans.facts import tickets_per_booking, with_flight
+from aeromart.plans.facts import tickets_per_booking, with_flight, with_ticket
 from aeromart.sources import Source, open_tables
 
 
@@ -31,8 +31,9 @@ def flights_per_passenger_year(spark: SparkSession, source: Source) -> DataFrame
     segments = tables.ticket_flights.select("ticket_no", "flight_id")
     # Counted first, because the optional side of an outer join cannot be split when it is skewed.
     per_ticket = with_flight(segments, years, tables, "left").groupBy("ticket_no", "year").count()
+    holders = tables.tickets.select("ticket_no", "passenger_id")
     return (
-        tables.tickets.join(per_ticket, "ticket_no", "left")
+        with_ticket(per_ticket, holders, tables, "right")
         .groupBy("passenger_id", "year")
         .agg(F.sum(F.coalesce("count", F.lit(1))).alias("flights"))
         .groupBy("year")

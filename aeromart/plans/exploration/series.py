@@ -3,7 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aeromart.plans.facts import booking_day, flight_day, sales_per_flight, tickets_per_booking
+from aeromart.plans.facts import (
+    booking_day,
+    flight_day,
+    sales_per_flight,
+    tickets_per_booking,
+    with_booking_day,
+)
 from aeromart.plans.mart.measures import num_of_flights, num_of_passengers
 from aeromart.sources import Source, open_tables
 
@@ -25,9 +31,8 @@ def tickets_per_booking_day(spark: SparkSession, source: Source) -> DataFrame:
     """Tickets bought per day; those whose booking is missing have no day."""
     tables = open_tables(spark, source)
     return _in_date_order(
-        tickets_per_booking(tables)
-        .join(tables.bookings, "book_ref", "left")
-        .groupBy(booking_day())
+        with_booking_day(tickets_per_booking(tables), tables, "left")
+        .groupBy("date")
         .agg(F.sum("tickets").alias("num_of_tickets"))
     )
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from aeromart.functions import whole_seconds_between
 from aeromart.operators.latest import latest_per_key
+from aeromart.operators.sizes import hash_if_it_fits
 from aeromart.operators.skew import salted_join
 from aeromart.plans.dimensions import count_per_fare
 from aeromart.sources import Tables
@@ -106,36 +107,61 @@ def with_flight(
 
     Open-dated segments all sit on one holding flight, so this join is salted.
     """
+    flights = hash_if_it_fits(flights, tables.flights)
     return salted_join(segments, flights, ["flight_id"], how, probe=tables.ticket_flights)
 
 
+def with_ticket(
+    segments: DataFrame, tickets: DataFrame, tables: Tables, how: str = "inner"
+) -> DataFrame:
+    """Add columns of `tickets` to each segment; `right` also keeps tickets without segments."""
+    return segments.join(hash_if_it_fits(tickets, tables.tickets), "ticket_no", how)
+
+
+def with_passenger(segments: DataFrame, tables: Tables) -> DataFrame:
+    """The segments whose ticket names its passenger, with `passenger_id` instead of the ticket."""
+    holders = tables.tickets.where(is_identified()).select("ticket_no", "passenger_id")
+    return with_ticket(segments, holders, tables).drop("ticket_no")
+
+
+def with_booking_day(tickets: DataFrame, tables: Tables, how: str = "inner") -> DataFrame:
+    """Add the `date` on which each row's booking was made."""
+    days = tables.bookings.select("book_ref", booking_day())
+    return tickets.join(hash_if_it_fits(days, tables.bookings), "book_ref", how)
+
+
 def flights_with_check_in(tables: Tables) -> DataFrame:
     """Arrived flights with at least one pass. With none, check-in was simply not recorded."""
     recorded = boarded_per_flight(tables.boarding_passes)
     return tables.flights.where(has_arrived()).join(recorded, "flight_id").drop("boarded")
 
 
-def segments_with_no_show(tables: Tables) -> DataFrame:
-    """Each segment once with its fare and `no_show`: whether it lacks a boarding pass.
+def segments_and_passes(tables: Tables, *pass_columns: str) -> DataFrame:
+    """Each ticket and flight of either table once: `has_pass`, and `fare_conditions` if sold.
 
     One aggregation over both tables removes the repeats and matches the two at once.
     """
     sold = tables.ticket_flights.select(*SEGMENT_KEY, "fare_conditions")
-    boarded = tables.boarding_passes.select(SEGMENT_KEY)
+    passes = tables.boarding_passes.select(*SEGMENT_KEY, *pass_columns)
     return (
-        sold.unionByName(boarded, allowMissingColumns=True)
+        sold.unionByName(passes, allowMissingColumns=True)
         .groupBy(SEGMENT_KEY)
         .agg(
-            F.max("fare_conditions").alias("fare_conditions"),
-            F.bool_and(F.isnotnull("fare_conditions")).alias("no_show"),
+            F.bool_or(F.isnull("fare_conditions")).alias("has_pass"),
+            *[F.max(name).alias(name) for name in ("fare_conditions", *pass_columns)],
         )
-        .dropna(subset="fare_conditions")
     )
 
 
+def segments_with_no_show(tables: Tables) -> DataFrame:
+    """Each segment once with its fare and `no_show`: whether it lacks a boarding pass."""
+    sold = segments_and_passes(tables).dropna(subset="fare_conditions")
+    return sold.select(*SEGMENT_KEY, "fare_conditions", (~F.col("has_pass")).alias("no_show"))
+
+
 def booked_tickets(tables: Tables) -> DataFrame:
     """The tickets whose booking exists, with the `date` on which it was made."""
-    return tables.tickets.join(tables.bookings.select("book_ref", booking_day()), "book_ref")
+    return with_booking_day(tables.tickets, tables)
 
 
 def tickets_per_booking(tables: Tables) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from aeromart.functions import null_if_zero, percent
 from aeromart.plans.dimensions import FARES, fare_column
-from aeromart.plans.facts import booked_tickets, departure_delay, with_flight
+from aeromart.plans.facts import booked_tickets, departure_delay, with_flight, with_ticket
 from aeromart.sources import Tables
 
 
@@ -54,11 +54,9 @@ def cabin_occupancies() -> dict[str, Column]:
 def booked_segments(tables: Tables) -> DataFrame:
     """The booking `date` and `departure_airport` of each segment row whose references all hold.
 
-    Both halves are narrowed to two columns before they meet on the ticket number.
+    Tickets come first, so that the wide ticket number is shuffled once and a filter on the booking
+    day thins out the segments before they meet their flights.
     """
-    segments = with_flight(
-        tables.ticket_flights.select("ticket_no", "flight_id"),
-        tables.flights.select("flight_id", "departure_airport"),
-        tables,
-    )
-    return segments.join(booked_tickets(tables), "ticket_no").select("date", "departure_airport")
+    dated = with_ticket(tables.ticket_flights, booked_tickets(tables), tables)
+    origins = tables.flights.select("flight_id", "departure_airport")
+    return with_flight(dated.select("flight_id", "date"), origins, tables).drop("flight_id")

@@ -4,16 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aeromart.functions import money, zero_if_null
-from aeromart.plans.facts import distinct_segments
+from aeromart.plans.facts import distinct_segments, with_ticket
 from aeromart.sources import Source, open_tables
 
 
 def booking_amount_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
     """The bookings whose total is missing or is not exactly the sum of their segments' prices."""
     tables = open_tables(spark, source)
+    tickets = tables.tickets.select("ticket_no", "book_ref")
     sold = (
-        distinct_segments(tables, "amount")
-        .join(tables.tickets, "ticket_no")
+        with_ticket(distinct_segments(tables, "amount"), tickets, tables)
         .groupBy("book_ref")
         .agg(F.count("*").alias("segments"), F.sum("amount").alias("amount"))
     )

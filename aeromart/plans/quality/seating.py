@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aeromart.operators.sizes import broadcast_if_small
+from aeromart.operators.sizes import broadcast_if_small, hash_if_it_fits
 from aeromart.operators.skew import salted_join
 from aeromart.plans.dimensions import with_seats
-from aeromart.plans.facts import SEGMENT_KEY, distinct_passes, distinct_segments
-from aeromart.sources import Source, Tables, open_tables
+from aeromart.plans.facts import SEGMENT_KEY, segments_and_passes
+from aeromart.sources import Source, Tables, materialize, open_tables
 
 _SEAT = ["flight_id", "seat_no"]
 
@@ -19,29 +19,33 @@ def boarding_pass_conflicts(spark: SparkSession, source: Source) -> DataFrame:
     aircraft's seat map lacks it. `other_cabin`: it lies in another cabin than was sold.
     """
     tables = open_tables(spark, source)
-    passes = distinct_passes(tables, "seat_no").where(F.col("seat_no").isNotNull())
-    columns = [*SEGMENT_KEY, "problem", "seat_no"]
-    shared = _shared_seats(passes, tables).select(columns)
-    return shared.unionByName(_misplaced(passes, tables).select(columns))
-
-
-def _shared_seats(passes: DataFrame, tables: Tables) -> DataFrame:
-    """Counts the holders of each seat rather than pairing them up."""
-    crowded = passes.groupBy(_SEAT).count().where(F.col("count") > 1)
-    sharing = salted_join(passes, crowded, _SEAT, "left_semi", probe=tables.boarding_passes)
-    return sharing.withColumn("problem", F.lit("seat_shared"))
-
-
-def _misplaced(passes: DataFrame, tables: Tables) -> DataFrame:
-    mapped = with_seats(tables.flights.select("flight_id", "aircraft_code"), tables, "left_semi")
-    seat_map = tables.seats.withColumnRenamed("fare_conditions", "cabin")
-    problem = F.when(F.isnull("cabin"), "seat_not_on_aircraft").when(
-        F.col("cabin") != F.col("fare_conditions"), "other_cabin"
+    aircraft = hash_if_it_fits(tables.flights.select("flight_id", "aircraft_code"), tables.flights)
+    seat_map = broadcast_if_small(tables.seats.withColumnRenamed("fare_conditions", "cabin"))
+    problems = F.array(
+        F.when(F.col("is_shared"), "seat_shared"),
+        F.when(F.isnotnull("seats") & F.isnull("cabin"), "seat_not_on_aircraft"),
+        F.when(F.col("cabin") != F.col("fare_conditions"), "other_cabin"),
     )
-    with_fare = passes.join(distinct_segments(tables, "fare_conditions"), SEGMENT_KEY, "left")
+    passes = segments_and_passes(tables, "seat_no").dropna(subset="seat_no")
+    passes = salted_join(passes, _shared_seats(tables), _SEAT, "left", tables.boarding_passes)
+    passes = salted_join(passes, aircraft, ["flight_id"], "left", tables.boarding_passes)
     return (
-        salted_join(with_fare, mapped, ["flight_id"], probe=tables.boarding_passes)
-        .join(broadcast_if_small(seat_map, tables.seats), ["aircraft_code", "seat_no"], "left")
-        .withColumn("problem", problem)
+        with_seats(passes, tables)
+        .join(seat_map, ["aircraft_code", "seat_no"], "left")
+        .select(*SEGMENT_KEY, F.explode(problems).alias("problem"), "seat_no")
         .dropna(subset="problem")
     )
+
+
+def _shared_seats(tables: Tables) -> DataFrame:
+    """Seats whose lowest and highest ticket differ, which finds them without pairing up passes.
+
+    They are stored so that Spark knows how few they are, and need not shuffle the passes to them.
+    """
+    shared = (
+        tables.boarding_passes.where(F.isnotnull("seat_no"))
+        .groupBy(_SEAT)
+        .agg((F.min("ticket_no") != F.max("ticket_no")).alias("is_shared"))
+        .where("is_shared")
+    )
+    return materialize(shared, "shared-seats")
