@@ -36,6 +36,7 @@ _PARAMETERS = {
     "first_day": {**_DAY, "help": "first day to forecast"},
     "days": {"type": int, "help": "number of days to forecast"},
     "clusters": {"type": int, "help": "number of clusters"},
+    "risk": {"type": float, "help": "accepted chance that a cabin has too few seats"},
     "threshold": {"type": float, "help": "how many spreads from normal count as unusual"},
     "least_history": {"type": int, "metavar": "DAYS", "help": "days needed to judge an airport"},
 }

@@ -6,6 +6,7 @@ from aeromart.functions.json_text import english, json_fields
 from aeromart.functions.numbers import (
     mean_of,
     money,
+    most_frequent,
     null_if_zero,
     percent,
     quotient_to_hundredths,
@@ -33,6 +34,7 @@ __all__ = [
     "minutes_between",
     "money",
     "month_start",
+    "most_frequent",
     "named",
     "null_if_zero",
     "percent",

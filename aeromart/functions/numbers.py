@@ -33,6 +33,11 @@ def percent(part: ColumnOrName, whole: ColumnOrName) -> Column:
     return F.try_divide(as_column(part) * 100.0, whole)
 
 
+def most_frequent(value: str, count: str) -> Column:
+    """An aggregate over counted values: the non-null one counted most, the smallest on ties."""
+    return F.min_by(value, F.when(F.isnotnull(value), F.struct(-F.col(count), value)))
+
+
 def quotient_to_hundredths(dividend: ColumnOrName, divisor: Column | int) -> Column:
     """The exact quotient of two integers or decimals to two places, halves away from zero.
 

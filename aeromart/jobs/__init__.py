@@ -5,6 +5,7 @@ from aeromart.jobs.booking_export import booking_export_load, booking_export_mer
 from aeromart.jobs.cleaning import flight_validation, ticket_flights_without_repeats
 from aeromart.jobs.dashboard import airport_month_rollup, flight_facts
 from aeromart.jobs.flight_changes import flight_status_history, flights_upsert
+from aeromart.jobs.identities import tickets_with_recovered_passengers
 from aeromart.jobs.mart import daily_airport_mart
 from aeromart.jobs.refresh import mart_incremental_refresh
 from aeromart.jobs.report import exploration_report
@@ -24,5 +25,6 @@ __all__ = [
     "mart_backfill_with_restart",
     "mart_incremental_refresh",
     "ticket_flights_without_repeats",
+    "tickets_with_recovered_passengers",
     "warehouse_load",
 ]

@@ -3,6 +3,7 @@
 from collections.abc import Callable
 from contextlib import ExitStack
 
+import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
@@ -59,13 +60,13 @@ def exploration_report(spark: SparkSession, source: Source, target: Target = Non
         exploration.delay_per_connection(spark, tables),
     ]
 
-    def store(query: Callable[[SparkSession, Source], DataFrame]) -> tuple[str, int]:
+    def store(query: Callable[[SparkSession, Source], DataFrame]) -> dict:
         stored = folder.table(spark, query.__name__).replace(query(spark, tables))
-        return query.__name__, stored.count()
+        return {"result": query.__name__, "row_count": stored.count()}
 
     with ExitStack() as cached:
         for summary in summaries:
             cached.callback(summary.persist(StorageLevel.MEMORY_AND_DISK).unpersist)
         run_side_by_side(spark, lambda summary: summary.count(), summaries)
         counts = run_side_by_side(spark, store, REPORT)
-    return spark.createDataFrame(counts, "result string, row_count bigint")
+    return spark.createDataFrame(pa.Table.from_pylist(counts))

@@ -9,15 +9,14 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aeromart.functions import seconds_between
 from aeromart.models.estimators import LEARN_BEFORE, with_probability
 from aeromart.models.features import days_ahead, fare_class, leaves_before
 from aeromart.operators.skew import salted_join
 from aeromart.plans.facts import (
-    ON_TIME_SECONDS,
     SEGMENT_KEY,
     flights_with_check_in,
     is_scheduled,
+    left_late,
     segments_with_no_show,
     tickets_per_booking,
     with_booking_day,
@@ -35,8 +34,7 @@ def late_departure_model(
     spark: SparkSession, source: Source, learn_before: date = LEARN_BEFORE
 ) -> DataFrame:
     """Each later flight's chance of leaving over 15 minutes late, by airport, hour and weekday."""
-    delay = seconds_between("scheduled_departure", "actual_departure")
-    flights = open_tables(spark, source).flights.withColumn("was_late", delay > ON_TIME_SECONDS)
+    flights = open_tables(spark, source).flights.withColumn("was_late", left_late())
     hour = F.hour("scheduled_departure")
     features = {
         "airport": F.col("departure_airport"),

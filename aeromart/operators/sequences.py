@@ -65,14 +65,20 @@ def running_minimum(value: ColumnOrName) -> Scan:
     return _running(F.min, value, F.least)
 
 
+def highest_before(value: ColumnOrName) -> Scan:
+    """The largest `value` in the rows before; null in a group's first row."""
+    return _running(F.max, value, F.greatest, end=-1)
+
+
 def _running(
     aggregate: Callable[[ColumnOrName], Column],
     value: ColumnOrName,
     combine: Callable[[Column, Column], Column],
+    end: int = Window.currentRow,
 ) -> Scan:
     start = Window.unboundedPreceding
     return Scan(
-        within=lambda window: aggregate(value).over(window.rowsBetween(start, Window.currentRow)),
+        within=lambda window: aggregate(value).over(window.rowsBetween(start, end)),
         summary=lambda order: aggregate(value),
         carried=lambda summary, slices: aggregate(summary).over(slices.rowsBetween(start, -1)),
         combine=combine,

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from aeromart.functions import money, month_start, percent, zero_if_null
+from aeromart.functions import money, month_start, most_frequent, percent, zero_if_null
 from aeromart.operators.components import connected_components
 from aeromart.operators.skew import salted_join
 from aeromart.plans.facts import (
@@ -40,15 +40,12 @@ def passenger_profiles(spark: SparkSession, source: Source) -> DataFrame:
             F.max("scheduled_departure").alias("last_departure"),
         )
     )
-    most_used_first = F.when(
-        F.isnotnull("departure_airport"), F.struct(-F.col("segments"), "departure_airport")
-    )
     travel = per_airport.groupBy("passenger_id").agg(
         F.sum("segments").alias("segments"),
         F.sum("spend").alias("spend"),
         F.min("first_departure").alias("first_departure"),
         F.max("last_departure").alias("last_departure"),
-        F.min_by("departure_airport", most_used_first).alias("usual_airport"),
+        most_frequent("departure_airport", "segments").alias("usual_airport"),
     )
     return purchases.join(travel, "passenger_id", "left").withColumns(
         {"segments": zero_if_null("segments"), "spend": money("spend")}

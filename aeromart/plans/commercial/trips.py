@@ -9,14 +9,19 @@ from pyspark.sql import functions as F
 
 from aeromart.functions import mean_of, money, seconds_between
 from aeromart.operators.sequences import Sequences, previous, running_total
-from aeromart.plans.facts import ROUTE, SEGMENT_KEY, is_cancelled, is_scheduled, with_flight
+from aeromart.plans.facts import (
+    FLYING_ORDER,
+    ROUTE,
+    SEGMENT_KEY,
+    is_cancelled,
+    is_scheduled,
+    with_flight,
+)
 from aeromart.sources import Source, Tables, open_tables
 
 LONGEST_LAYOVER_SECONDS = 24 * 60 * 60
 SHORTEST_SAFE_LAYOVER_SECONDS = 30 * 60
 
-_FLYING_ORDER = ["scheduled_departure", "flight_id"]
-
 
 def ticket_itineraries(spark: SparkSession, source: Source) -> DataFrame:
     """One row per ticket: its route as text, both ends, price, and the gaps between its legs.
@@ -25,10 +30,10 @@ def ticket_itineraries(spark: SparkSession, source: Source) -> DataFrame:
     end to end, which lets a very long ticket be put together from pieces.
     """
     tables = open_tables(spark, source)
-    flights = tables.flights.where(is_scheduled()).select(*_FLYING_ORDER, *ROUTE)
+    flights = tables.flights.where(is_scheduled()).select(*FLYING_ORDER, *ROUTE)
     legs = _legs(tables, flights, "amount").select(
         "ticket_no",
-        *_FLYING_ORDER,
+        *FLYING_ORDER,
         F.col("departure_airport").alias("origin"),
         F.col("arrival_airport").alias("destination"),
         F.concat_ws("-", *ROUTE).alias("route"),
@@ -80,7 +85,7 @@ def origin_destination_demand(spark: SparkSession, source: Source) -> DataFrame:
     """Journeys, nonstop journeys and revenue between the airports where journeys start and end."""
     tables = open_tables(spark, source)
     legs = _legs(tables, _operating_flights(tables), "amount")
-    position = F.struct(*_FLYING_ORDER)
+    position = F.struct(*FLYING_ORDER)
     journeys = (
         _in_flying_order(legs, tables)
         .scan(inbound=previous("arrival_airport", "scheduled_arrival"))
@@ -104,7 +109,7 @@ def origin_destination_demand(spark: SparkSession, source: Source) -> DataFrame:
 def _operating_flights(tables: Tables, *columns: str) -> DataFrame:
     timed = is_scheduled() & F.col("scheduled_arrival").isNotNull()
     return tables.flights.where(timed & ~is_cancelled()).select(
-        *_FLYING_ORDER, *ROUTE, "scheduled_arrival", *columns
+        *FLYING_ORDER, *ROUTE, "scheduled_arrival", *columns
     )
 
 
@@ -115,7 +120,7 @@ def _legs(tables: Tables, flights: DataFrame, *columns: str) -> DataFrame:
 
 def _in_flying_order(legs: DataFrame, tables: Tables) -> Sequences:
     return Sequences.of(
-        legs, ["ticket_no"], _FLYING_ORDER, probe=tables.ticket_flights, drop_copies=True
+        legs, ["ticket_no"], FLYING_ORDER, probe=tables.ticket_flights, drop_copies=True
     )
 
 
@@ -130,7 +135,7 @@ def _is_transfer() -> Column:
 
 def _join_trips(trips: GroupedData) -> DataFrame:
     """Join each group's trips end to end into one trip with the same columns."""
-    piece = F.struct(*_FLYING_ORDER, "origin", "destination", "route")
+    piece = F.struct(*FLYING_ORDER, "origin", "destination", "route")
     gathered = trips.agg(
         F.sort_array(F.collect_list(piece)).alias("pieces"),
         *[F.sum(name).alias(name) for name in ("legs", "gaps", "amount")],
@@ -142,7 +147,7 @@ def _join_trips(trips: GroupedData) -> DataFrame:
     )
     return gathered.withColumns(
         {
-            **{name: first[name] for name in (*_FLYING_ORDER, "origin")},
+            **{name: first[name] for name in (*FLYING_ORDER, "origin")},
             "destination": last["destination"],
             "route": F.array_join(pieces["route"], ","),
             "gaps": F.col("gaps") + F.size(after_gap),

@@ -7,13 +7,15 @@ and a lookup is broadcast if its table is measured to be small.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aeromart.functions import english, latitude, longitude, named
+from aeromart.functions import english, great_circle_km, latitude, longitude, named
 from aeromart.operators.sizes import broadcast_if_small
 from aeromart.sources import Tables
 
 # The cabins, as `fare_conditions` spells them.
 FARES = ("Economy", "Business", "Comfort")
 
+ROUTE_ENDS = ["departure_long", "departure_lat", "arrival_long", "arrival_lat"]
+
 
 def airport_names(tables: Tables) -> DataFrame:
     """Every listed airport as `departure_airport` (its code) and `airport` (its English name)."""
@@ -45,6 +47,13 @@ def with_location(
     return with_airport(rows, tables, code, **point)
 
 
+def with_distance(rows: DataFrame, tables: Tables) -> DataFrame:
+    """Add the `ROUTE_ENDS` and the great-circle `distance_km` between them."""
+    rows = with_location(rows, tables, "departure_airport", "departure_")
+    rows = with_location(rows, tables, "arrival_airport", "arrival_")
+    return rows.withColumn("distance_km", great_circle_km(*ROUTE_ENDS))
+
+
 def with_cities(rows: DataFrame, tables: Tables) -> DataFrame:
     """Add the English `departure_city` and `arrival_city`."""
     rows = with_airport(rows, tables, "departure_airport", departure_city=english("city"))
@@ -97,3 +106,16 @@ def count_per_fare(noun: str) -> list[Column]:
         F.count_if(F.col("fare_conditions") == fare).alias(fare_column(fare, noun))
         for fare in FARES
     ]
+
+
+def row_per_cabin() -> Column:
+    """Turns the per-cabin count columns into rows of `fare_conditions`, `sold` and `seats`."""
+    cabins = [
+        F.struct(
+            F.lit(fare).alias("fare_conditions"),
+            F.col(fare_column(fare, "sold")).alias("sold"),
+            F.col(fare_column(fare, "seats")).alias("seats"),
+        )
+        for fare in FARES
+    ]
+    return F.inline(F.array(*cabins))

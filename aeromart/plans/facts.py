@@ -7,7 +7,7 @@ report count rows as they are stored; everything else counts a repeated row once
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aeromart.functions import whole_seconds_between
+from aeromart.functions import seconds_between, whole_seconds_between
 from aeromart.operators.latest import latest_per_key
 from aeromart.operators.sizes import hash_if_it_fits
 from aeromart.operators.skew import salted_join
@@ -15,14 +15,16 @@ from aeromart.plans.dimensions import count_per_fare
 from aeromart.sources import Tables
 from aeromart.sources.schemas import FLIGHT_COLUMNS
 
-# The statuses that a flight can have.
-STATUSES = ("Scheduled", "On Time", "Delayed", "Departed", "Arrived", "Cancelled")
+# The statuses that a flight can have, starting with those it has before it leaves.
+UPCOMING_STATUSES = ("Scheduled", "On Time", "Delayed")
+STATUSES = (*UPCOMING_STATUSES, "Departed", "Arrived", "Cancelled")
 
 # A departure up to this long after its scheduled time counts as punctual.
 ON_TIME_SECONDS = 15 * 60
 
 SEGMENT_KEY = ["ticket_no", "flight_id"]
 ROUTE = ["departure_airport", "arrival_airport"]
+FLYING_ORDER = ["scheduled_departure", "flight_id"]
 
 # Updates are numbered on receipt, so the number only settles changes made at the same time.
 UPDATE_ORDER = ["changed_at", "update_id"]
@@ -36,6 +38,20 @@ def has_arrived() -> Column:
     return F.col("status") == "Arrived"
 
 
+def is_upcoming() -> Column:
+    return F.col("status").isin(*UPCOMING_STATUSES)
+
+
+def is_flyable() -> Column:
+    """Whether the flight is not cancelled and is scheduled to arrive after it leaves."""
+    return ~is_cancelled() & (F.col("scheduled_arrival") > F.col("scheduled_departure"))
+
+
+def left_late() -> Column:
+    """Whether the flight left too late to count as punctual; null without both times."""
+    return seconds_between("scheduled_departure", "actual_departure") > ON_TIME_SECONDS
+
+
 def is_scheduled() -> Column:
     """Whether the flight has a scheduled departure, and so belongs to a day."""
     return F.col("scheduled_departure").isNotNull()

@@ -6,6 +6,7 @@ from aeromart.plans.network.reach import (
     earliest_arrival_from_hub,
 )
 from aeromart.plans.network.routes import route_map_traffic, top_destinations_per_airport
+from aeromart.plans.network.timetable import weekly_timetable
 
 __all__ = [
     "airport_fewest_legs",
@@ -13,4 +14,5 @@ __all__ = [
     "earliest_arrival_from_hub",
     "route_map_traffic",
     "top_destinations_per_airport",
+    "weekly_timetable",
 ]

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from aeromart.operators.pagerank import pagerank
 from aeromart.operators.paths import earliest_arrivals, fewest_hops
-from aeromart.plans.facts import ROUTE, is_cancelled
+from aeromart.plans.facts import ROUTE, is_cancelled, is_flyable
 from aeromart.sources import Source, materialize, open_tables
 
 MINIMUM_CONNECTION = timedelta(minutes=45)
@@ -34,10 +34,9 @@ def earliest_arrival_from_hub(spark: SparkSession, source: Source) -> DataFrame:
     There is a search for each day on which the hub has a departure. Connections take at least
     45 minutes, and airports more than 72 hours away give no row.
     """
-    usable = ~is_cancelled() & (F.col("scheduled_arrival") > F.col("scheduled_departure"))
     departures = materialize(
         open_tables(spark, source)
-        .flights.where(usable)
+        .flights.where(is_flyable())
         .groupBy(*ROUTE, "scheduled_departure")
         .agg(F.min("scheduled_arrival"), F.count("*"))
         .toDF("node", "next", "leaves", "arrives", "flights"),

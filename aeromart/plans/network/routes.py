@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from aeromart.functions import great_circle_km, percent, zero_if_null
-from aeromart.plans.dimensions import with_location, with_seats
+from aeromart.functions import percent, zero_if_null
+from aeromart.plans.dimensions import ROUTE_ENDS, with_distance, with_seats
 from aeromart.plans.facts import (
     ROUTE,
     distinct_segments,
@@ -28,15 +28,15 @@ def route_map_traffic(spark: SparkSession, source: Source) -> DataFrame:
             zero_if_null(F.sum("seats")).alias("seats"),
         )
     )
-    routes = with_location(routes, tables, "departure_airport", "departure_")
-    routes = with_location(routes, tables, "arrival_airport", "arrival_")
-    ends = ["departure_long", "departure_lat", "arrival_long", "arrival_lat"]
-    distance = great_circle_km(*ends).alias("distance_km")
-    return routes.select(*ROUTE, *ends, distance, "flights", "passengers", "seats").withColumns(
-        {
-            "passenger_km": F.col("passengers") * F.col("distance_km"),
-            "seat_km": F.col("seats") * F.col("distance_km"),
-        }
+    return with_distance(routes, tables).select(
+        *ROUTE,
+        *ROUTE_ENDS,
+        "distance_km",
+        "flights",
+        "passengers",
+        "seats",
+        (F.col("passengers") * F.col("distance_km")).alias("passenger_km"),
+        (F.col("seats") * F.col("distance_km")).alias("seat_km"),
     )
 
 

@@ -1,4 +1,4 @@
-"""Running the airline day to day: traffic, punctuality, cabins and cancellations."""
+"""Running the airline day to day: traffic, punctuality, fleet, cabins and cancellations."""
 
 from aeromart.plans.operations.cabins import (
     cabin_load_per_airport_day,
@@ -9,6 +9,8 @@ from aeromart.plans.operations.cancellations import (
     cancelled_flight_contacts,
     rebook_cancelled_passengers,
 )
+from aeromart.plans.operations.fleet import fleet_use_per_day, routes_beyond_aircraft_range
+from aeromart.plans.operations.notices import delay_notice_per_airport
 from aeromart.plans.operations.traffic import (
     airport_local_day_traffic,
     airport_punctuality_per_month,
@@ -21,7 +23,10 @@ __all__ = [
     "airport_rolling_week",
     "cabin_load_per_airport_day",
     "cancelled_flight_contacts",
+    "delay_notice_per_airport",
+    "fleet_use_per_day",
     "no_shows_per_route",
     "oversold_cabins",
     "rebook_cancelled_passengers",
+    "routes_beyond_aircraft_range",
 ]

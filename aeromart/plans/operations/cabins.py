@@ -1,10 +1,16 @@
 """Seats against sales and sales against boardings, cabin by cabin. Repeated rows count once."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aeromart.functions import percent, zero_if_null
-from aeromart.plans.dimensions import FARES, fare_column, with_airport_name, with_seats
+from aeromart.plans.dimensions import (
+    FARES,
+    fare_column,
+    row_per_cabin,
+    with_airport_name,
+    with_seats,
+)
 from aeromart.plans.facts import (
     ROUTE,
     distinct_segments,
@@ -30,7 +36,7 @@ def cabin_load_per_airport_day(spark: SparkSession, source: Source) -> DataFrame
         with_airport_name(with_seats(flights, tables), tables)
         .groupBy(flight_day(), "airport")
         .agg(*[zero_if_null(F.sum(name)).alias(name) for name in counts])
-        .select("date", "airport", _row_per_cabin())
+        .select("date", "airport", row_per_cabin())
         .where(F.col("sold") + F.col("seats") > 0)
         .withColumn("occupancy_percent", percent("sold", "seats"))
         .withColumnRenamed("sold", "passengers")
@@ -44,7 +50,7 @@ def oversold_cabins(spark: SparkSession, source: Source) -> DataFrame:
     flights = tables.flights.where(~is_cancelled()).join(sales, "flight_id")
     return (
         with_seats(flights, tables, "inner")
-        .select("flight_id", _row_per_cabin())
+        .select("flight_id", row_per_cabin())
         .withColumn("excess", F.col("sold") - F.col("seats"))
         .where(F.col("excess") > 0)
     )
@@ -64,16 +70,3 @@ def no_shows_per_route(spark: SparkSession, source: Source) -> DataFrame:
         .agg(F.sum("ticketed").alias("ticketed"), F.sum("no_shows").alias("no_shows"))
         .withColumn("no_show_percent", percent("no_shows", "ticketed"))
     )
-
-
-def _row_per_cabin() -> Column:
-    """Turns the per-cabin count columns into rows of `fare_conditions`, `sold` and `seats`."""
-    cabins = [
-        F.struct(
-            F.lit(fare).alias("fare_conditions"),
-            F.col(fare_column(fare, "sold")).alias("sold"),
-            F.col(fare_column(fare, "seats")).alias("seats"),
-        )
-        for fare in FARES
-    ]
-    return F.inline(F.array(*cabins))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from aeromart.functions import (
     known_zone_or_utc,
     month_start,
+    most_frequent,
     percent,
     seconds_between,
     zero_if_null,
@@ -13,11 +14,11 @@ from aeromart.functions import (
 from aeromart.operators.statistics import exact_quantiles
 from aeromart.plans.dimensions import with_airport
 from aeromart.plans.facts import (
-    ON_TIME_SECONDS,
     distinct_segments,
     flight_day,
     is_cancelled,
     is_scheduled,
+    left_late,
     with_sales,
 )
 from aeromart.sources import Source, open_tables
@@ -46,7 +47,7 @@ def airport_local_day_traffic(spark: SparkSession, source: Source) -> DataFrame:
     return hourly.groupBy("airport_code", "local_date").agg(
         F.sum("departures").alias("departures"),
         F.sum(F.col("movements") - F.col("departures")).alias("arrivals"),
-        F.min_by("hour", F.struct(-F.col("movements"), "hour")).alias("peak_hour"),
+        most_frequent("hour", "movements").alias("peak_hour"),
         F.max("movements").alias("peak_movements"),
     )
 
@@ -61,7 +62,7 @@ def airport_punctuality_per_month(spark: SparkSession, source: Source) -> DataFr
         F.count("*").alias("flights"),
         F.count_if(is_cancelled()).alias("cancelled"),
         F.count(delay).alias("departed"),
-        percent(F.count_if(delay <= ON_TIME_SECONDS), F.count(delay)).alias("on_time_percent"),
+        percent(F.count_if(~left_late()), F.count(delay)).alias("on_time_percent"),
     )
     # A bin of one second holds at most a million distinct delays, however busy the airport is.
     quantiles = exact_quantiles(flights, keys, delay, {"median": 0.5, "p90": 0.9}, bin_width=1)

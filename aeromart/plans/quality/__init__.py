@@ -1,6 +1,8 @@
 """Audits that find what the warehouse does not enforce."""
 
 from aeromart.plans.quality.amounts import booking_amount_reconciliation
+from aeromart.plans.quality.coverage import mart_coverage_audit
+from aeromart.plans.quality.overlaps import double_booked_passengers
 from aeromart.plans.quality.references import broken_reference_audit
 from aeromart.plans.quality.seating import boarding_pass_conflicts
 
@@ -8,4 +10,6 @@ __all__ = [
     "boarding_pass_conflicts",
     "booking_amount_reconciliation",
     "broken_reference_audit",
+    "double_booked_passengers",
+    "mart_coverage_audit",
 ]

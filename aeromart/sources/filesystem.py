@@ -3,6 +3,7 @@
 There is deliberately no way to remove anything here.
 """
 
+import os
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -26,6 +27,10 @@ class Location:
     def is_file(self) -> bool:
         return self._fs.getFileStatus(self._path).isFile()
 
+    def is_local_file(self) -> bool:
+        """Whether this is a single file that Python can open by the same path."""
+        return os.path.isfile(self.path) and self._fs.getScheme() == "file"
+
     def is_empty(self) -> bool:
         return not self._fs.listStatusIterator(self._path).hasNext()
 

@@ -4,9 +4,11 @@ Timestamps carry no zone and mean UTC. A segment is one ticket on one flight: a
 `ticket_flights`. References between tables are not enforced, so any of them may lead nowhere.
 """
 
+import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 TEXT = T.StringType()
 WHOLE = T.LongType()
@@ -91,6 +93,12 @@ def conform(rows: DataFrame, table: str) -> DataFrame:
     return rows.select(columns)
 
 
+def file_is_as_declared(parquet_file: str, table: str) -> bool:
+    """Whether the footer of a local file names exactly the declared columns and types."""
+    stored, declared = pq.read_schema(parquet_file), to_arrow_schema(SCHEMAS[table])
+    return (stored.names, stored.types) == (declared.names, declared.types)
+
+
 def declared_types_for(table: str, columns: list[str]) -> T.StructType:
     """A schema for text files that name `columns` but carry no types of their own."""
     types = {field.name: field.dataType for field in SCHEMAS[table]}

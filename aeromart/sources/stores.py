@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from aeromart.sources.filesystem import Location
-from aeromart.sources.schemas import SCHEMAS, declared_types_for
+from aeromart.sources.schemas import SCHEMAS, declared_types_for, file_is_as_declared
 from aeromart.sources.scratch import scratch_folder
 from aeromart.sources.versioned import COMMITS, VersionedTable
 
@@ -89,11 +89,17 @@ class FolderStore(Store):
 
     def read(self, spark: SparkSession, table: str) -> DataFrame:
         location = self._locate(spark, table)
-        if (location / COMMITS).exists():
+        is_local_file = location.is_local_file()
+        if not is_local_file and (location / COMMITS).exists():
             return VersionedTable(spark, location.path).read()
         reader = spark.read.format(self.format).options(**self._options(TEXT_READ_OPTIONS))
-        if self.format in TEXT_READ_OPTIONS and table in SCHEMAS:
+        if table not in SCHEMAS:
+            return reader.load(location.path)
+        if self.format in TEXT_READ_OPTIONS:
             reader.schema(declared_types_for(table, reader.load(location.path).columns))
+        elif self.format == "parquet" and is_local_file and file_is_as_declared(location.path, table):
+            # Spark would start a job to read that footer, which takes as long as a small query.
+            reader.schema(SCHEMAS[table])
         return reader.load(location.path)
 
     def read_as(self, spark: SparkSession, table: str, schema: StructType) -> DataFrame:
