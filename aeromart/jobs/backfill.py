@@ -41,7 +41,8 @@ class Unit:
     def days(self) -> list[date | None]:
         if not self.first:
             return [None]
-        return [self.first + timedelta(offset) for offset in range((self.last - self.first).days + 1)]
+        length = (self.last - self.first).days + 1
+        return [self.first + timedelta(offset) for offset in range(length)]
 
 
 def backfill_mart(

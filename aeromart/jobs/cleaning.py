@@ -9,11 +9,12 @@ from aeromart.sources import Source, Target, open_tables, open_target_folder
 
 def flight_rules() -> dict[str, Column]:
     """When a flight breaks each rule. A comparison with a missing time breaks none."""
+    lacks_actual_time = F.isnull("actual_departure") | F.isnull("actual_arrival")
     return {
         "missing_schedule": F.isnull("scheduled_departure") | F.isnull("scheduled_arrival"),
         "schedule_order": F.col("scheduled_arrival") <= F.col("scheduled_departure"),
         "actual_order": F.col("actual_arrival") <= F.col("actual_departure"),
-        "missing_actual": has_arrived() & (F.isnull("actual_departure") | F.isnull("actual_arrival")),
+        "missing_actual": has_arrived() & lacks_actual_time,
         "same_airport": F.col("departure_airport") == F.col("arrival_airport"),
         "unknown_status": ~F.col("status").isin(*STATUSES),
     }
@@ -35,7 +36,7 @@ def flight_validation(spark: SparkSession, source: Source, target: Target = None
 def ticket_flights_without_repeats(
     spark: SparkSession, source: Source, target: Target = None
 ) -> DataFrame:
-    """Store and return `distinct_ticket_flights`: each segment once, and how many `copies` it had."""
+    """Store and return `distinct_ticket_flights`: each segment once, and its number of `copies`."""
     segments = open_tables(spark, source).ticket_flights
     distinct = segments.groupBy(segments.columns).agg(F.count("*").alias("copies"))
     folder = open_target_folder(spark, target)

@@ -32,11 +32,9 @@ def tickets_with_recovered_passengers(
         .agg(F.min("lowest").alias("match"), (F.min("lowest") == F.max("highest")).alias("certain"))
     )
     certain = F.col("certain")
+    outcome = F.when(certain, "recovered").when(~certain, "ambiguous").otherwise("unmatched")
     decided = unknown.join(matches, "ticket_no", "left").withColumns(
-        {
-            "passenger_id": F.when(certain, F.col("match")),
-            "outcome": F.when(certain, "recovered").when(~certain, "ambiguous").otherwise("unmatched"),
-        }
+        {"passenger_id": F.when(certain, F.col("match")), "outcome": outcome}
     )
     everyone = known.unionByName(decided.drop("match", "certain"), allowMissingColumns=True)
     stored = open_target_folder(spark, target).table(spark, "identified_tickets").replace(everyone)

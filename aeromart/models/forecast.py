@@ -45,7 +45,7 @@ def airport_passenger_forecast(
     mapped_passengers = F.sum(F.when(F.isnotnull("seats"), F.col("passengers")))
     per_seat = F.try_divide(mapped_passengers, F.sum(F.col("flights") * F.col("seats")))
     per_flight = F.try_divide(F.sum("passengers"), F.sum("flights"))
-    load, usual = (rate or 0.0 for rate in services.where(is_past).agg(per_seat, per_flight).first())
+    load, usual = services.where(is_past).agg(per_seat, per_flight).fillna(0).first()
     first_guess = F.col("flights") * F.coalesce(F.col("seats") * load, F.lit(usual))
     services = services.withColumn("expected", first_guess)
     for keys, doubt in _CORRECTIONS:
@@ -62,7 +62,8 @@ def airport_passenger_forecast(
             F.sum("expected").alias("forecast_passengers"),
         )
     )
-    return airports.select("*", horizon).join(totals, ["departure_airport", "date"], "left").fillna(0)
+    airport_days = airports.select("departure_airport", horizon)
+    return airport_days.join(totals, ["departure_airport", "date"], "left").fillna(0)
 
 
 def _group_factors(history: DataFrame, keys: list[str], doubt: int) -> DataFrame:

@@ -43,8 +43,9 @@ def segment_price_model(
     flights = tables.flights.where(has_arrived() & is_scheduled())
     flights = flights.select("flight_id", *ROUTE, "scheduled_departure")
     paid = distinct_segments(tables, "fare_conditions", "amount").where(F.col("amount") > 0)
+    flown = with_flight(paid, flights, tables)
     segments = materialize(
-        with_ticket(with_flight(paid, flights, tables), booked_tickets(tables), tables, "left").select(
+        with_ticket(flown, booked_tickets(tables), tables, "left").select(
             *SEGMENT_KEY,
             *ROUTE,
             "amount",

@@ -39,7 +39,7 @@ def pagerank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-10)
 
 
 def _moves(links: DataFrame, nodes: DataFrame, damping: float) -> DataFrame:
-    """The share of a wave `passed` along each link, and a loop on which each node's past is `kept`."""
+    """The share of a wave `passed` along each link, and a loop on which a node's past is `kept`."""
     outgoing = links.groupBy("node").agg(F.sum("weight").alias("outgoing"))
     passing = salted_join(links, outgoing, ["node"]).select(
         "node",

@@ -157,8 +157,9 @@ class Sequences:
         summaries = self.sliced.groupBy(slice_key).agg(
             *[scan.summary(order).alias(name) for name, scan in scans.items()]
         )
-        carried = F.struct(*[scan.carried(name, across).alias(name) for name, scan in scans.items()])
-        carries = materialize(summaries.select(*slice_key, carried.alias("carried")), "carries")
+        carried = [scan.carried(name, across).alias(name) for name, scan in scans.items()]
+        carries = summaries.select(*slice_key, F.struct(*carried).alias("carried"))
+        carries = materialize(carries, "carries")
         columns = {
             name: scan.combine(scan.within(inside), F.col("carried")[name])
             for name, scan in scans.items()

@@ -25,7 +25,7 @@ _PIECES_PER_TASK = 4
 
 @dataclass(frozen=True)
 class HotGroups:
-    """A broadcast table of keys with the `pieces` to cut each into, and how many tasks they fill."""
+    """A broadcast table of keys with the `pieces` to cut each into, and the tasks they fill."""
 
     table: DataFrame
     tasks: int

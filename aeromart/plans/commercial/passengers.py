@@ -60,7 +60,7 @@ def returning_passengers_by_cohort(spark: SparkSession, source: Source) -> DataF
     months_later = F.months_between("month", "cohort_month").cast("int")
     cohort = Window.partitionBy("cohort_month").orderBy("months_later")
     return (
-        active.select(F.array_min("months").alias("cohort_month"), F.explode("months").alias("month"))
+        active.withColumns({"cohort_month": F.array_min("months"), "month": F.explode("months")})
         .groupBy("cohort_month", "month")
         .agg(F.count("*").alias("passengers"))
         .select("cohort_month", months_later.alias("months_later"), "passengers")

@@ -55,9 +55,11 @@ def booking_curve(spark: SparkSession, source: Source) -> DataFrame:
     fare = Window.partitionBy("fare_conditions")
     sold_by_then = F.sum("segments").over(fare.orderBy(F.desc("days_ahead")))
     segments = distinct_segments(tables, "fare_conditions", "amount")
-    booked = with_ticket(segments, booked_tickets(tables), tables)
+    booked = with_ticket(segments, booked_tickets(tables), tables).select(
+        "flight_id", "fare_conditions", "amount", "date"
+    )
     return (
-        with_flight(booked.select("flight_id", "fare_conditions", "amount", "date"), flights, tables)
+        with_flight(booked, flights, tables)
         .groupBy("fare_conditions", F.datediff("flight_date", "date").alias("days_ahead"))
         .agg(*_totals())
         .select(

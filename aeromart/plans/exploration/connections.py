@@ -43,10 +43,10 @@ def delay_per_connection(spark: SparkSession, source: Source) -> DataFrame:
 def connection_delay_statistics(spark: SparkSession, source: Source) -> DataFrame:
     """How each of the four delay measures is spread over connections, all weighing the same."""
     delays = delay_per_connection(spark, source).drop("connection")
-    return summary_rows(
-        delays,
-        [[F.lit(name).alias("measure"), *describe(name, quartiles=True)] for name in delays.columns],
-    )
+    summaries = [
+        [F.lit(name).alias("measure"), *describe(name, quartiles=True)] for name in delays.columns
+    ]
+    return summary_rows(delays, summaries)
 
 
 def top_connections_by_departure_delay(

@@ -15,7 +15,8 @@ SELECT
     ) / 60e6 AS overlap_minutes
 FROM legs AS later
 JOIN legs AS earlier USING (passenger_id)
-WHERE (earlier.scheduled_departure, earlier.flight_id) < (later.scheduled_departure, later.flight_id)
+WHERE (earlier.scheduled_departure, earlier.flight_id)
+    < (later.scheduled_departure, later.flight_id)
     AND earlier.scheduled_arrival > later.scheduled_departure
 QUALIFY row_number() OVER (
     PARTITION BY passenger_id, later.flight_id

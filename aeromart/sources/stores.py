@@ -89,15 +89,15 @@ class FolderStore(Store):
 
     def read(self, spark: SparkSession, table: str) -> DataFrame:
         location = self._locate(spark, table)
-        is_local_file = location.is_local_file()
-        if not is_local_file and (location / COMMITS).exists():
+        is_local = location.is_local_file()
+        if not is_local and (location / COMMITS).exists():
             return VersionedTable(spark, location.path).read()
         reader = spark.read.format(self.format).options(**self._options(TEXT_READ_OPTIONS))
         if table not in SCHEMAS:
             return reader.load(location.path)
         if self.format in TEXT_READ_OPTIONS:
             reader.schema(declared_types_for(table, reader.load(location.path).columns))
-        elif self.format == "parquet" and is_local_file and file_is_as_declared(location.path, table):
+        elif self.format == "parquet" and is_local and file_is_as_declared(location.path, table):
             # Spark would start a job to read that footer, which takes as long as a small query.
             reader.schema(SCHEMAS[table])
         return reader.load(location.path)

@@ -11,6 +11,7 @@ Nothing is ever removed. A table takes one writer at a time.
 """
 
 import json
+import re
 from collections.abc import Callable, Iterable
 from dataclasses import asdict, dataclass, field
 from datetime import date
@@ -114,6 +115,24 @@ class VersionedTable:
         commit = self._latest()
         return self._paths(commit, commit.folders)
 
+    def superseded_paths(self) -> list[str]:
+        """The folders that later writes have replaced, for a retention job to delete.
+
+        A write under way is never among them, but a query that began earlier may still read them.
+        """
+        commit = self._latest()
+        table = Location(self.spark, self.path)
+        versions = [name for name in table.names() if 0 < _number(name) <= commit.number]
+        superseded = []
+        for version in versions:
+            if version not in commit.folders.values():
+                superseded.append(f"{self.path}/{version}")
+            elif commit.partition_by:
+                written = _partition_names(table / version, commit.partition_by)
+                replaced = [name for name in written if commit.folders.get(name) != version]
+                superseded += [f"{self.path}/{version}/{name}" for name in replaced]
+        return superseded
+
     def _latest(self) -> Commit:
         """Commits are numbered without gaps, so the last is found without listing them all."""
         found, missing = 0, 1
@@ -135,8 +154,8 @@ class VersionedTable:
         rows.write.parquet(folder, partitionBy=self.partition_by)
         if not self.partition_by:
             return {UNPARTITIONED: version}
-        written = Location(self.spark, folder).names()
-        return {name: version for name in written if name.startswith(f"{self.partition_by}=")}
+        written = _partition_names(Location(self.spark, folder), self.partition_by)
+        return dict.fromkeys(written, version)
 
     def _publish(self, commit: Commit) -> None:
         self._commits.add_text(_commit_file(commit.number), json.dumps(asdict(commit)))
@@ -158,6 +177,16 @@ def _commit_file(number: int) -> str:
     return f"{number:010d}.json"
 
 
+def _number(folder: str) -> int:
+    """The commit that a version folder was written for; 0 for any other name."""
+    found = re.fullmatch(r"version=v(\d+)-\w+", folder)
+    return int(found[1]) if found else 0
+
+
+def _partition_names(version: Location, column: str) -> list[str]:
+    return [name for name in version.names() if name.startswith(f"{column}=")]
+
+
 def _names(column: str, values: Iterable[PartitionValue]) -> set[str]:
     """The folder names that Spark gives to these partition values."""
     return {f"{column}={NULL_PARTITION if value is None else value}" for value in values}

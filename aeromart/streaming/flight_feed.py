@@ -26,7 +26,9 @@ def stream_flight_board(
     table = open_target_folder(spark, target).table(spark, "flight_board", FLIGHT_BUCKET)
     feed = pace.read(open_tables(spark, source), "flight_updates")
     updates = first_arrivals(feed.select("flight_id", *_ON_BOARD, *UPDATE_ORDER, "is_deleted"))
-    updates = updates.withColumns({FLIGHT_BUCKET: flight_bucket(), "updates": F.lit(1).cast("long")})
+    updates = updates.withColumns(
+        {FLIGHT_BUCKET: flight_bucket(), "updates": F.lit(1).cast("long")}
+    )
 
     def latest(rows: DataFrame) -> DataFrame:
         board = latest_per_key(rows, "flight_id", UPDATE_ORDER, F.sum("updates").alias("total"))
@@ -64,8 +66,8 @@ def stream_corrected_departure_delay(
         # A stop between the two commits brings the batch again, with only the second left to do.
         if notes[LAST_BATCH] > daily.notes().get(LAST_BATCH, -1):
             seen = counted.read().join(now, "flight_id", "left_semi")
-            fresh = original.join(now, "flight_id", "left_semi").join(seen, "flight_id", "left_anti")
-            before = seen.unionByName(fresh)
+            copied = original.join(now, "flight_id", "left_semi")
+            before = seen.unionByName(copied.join(seen, "flight_id", "left_anti"))
             merge_into(daily, _signed(now, 1).union(_signed(before, -1)), _add_up, notes)
         upsert(counted, ["flight_id"], now, notes)
 

@@ -45,8 +45,8 @@ def stream_booking_windows(
             money(F.sum("total_amount")).alias("total_amount"),
             F.max("total_amount").alias("max_amount"),
         )
-        .select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "*")
-        .drop("window")
+        .select("window.*", "bookings", "total_amount", "max_amount")
+        .withColumnsRenamed({"start": "window_start", "end": "window_end"})
         .withColumn("month", month_start("window_start"))
     )
     table.create(windows.schema)

@@ -108,7 +108,8 @@ def assert_same_rows(actual, expected) -> None:
 
 
 def _sort_key(row: tuple) -> list:
-    return [(value is None, round(value, 6) if isinstance(value, float) else value) for value in row]
+    rounded = [round(value, 6) if isinstance(value, float) else value for value in row]
+    return [(value is None, value) for value in rounded]
 
 
 def _equal(one, other) -> bool:

@@ -68,7 +68,8 @@ def test_delay_quantiles(spark, folder):
 
 
 def test_price_quartiles(spark, folder):
-    exact = "SELECT fare_conditions, list(amount) FROM ticket_flights WHERE amount NOTNULL GROUP BY 1"
+    exact = """SELECT fare_conditions, list(amount) FROM ticket_flights
+        WHERE amount IS NOT NULL GROUP BY ALL"""
     prices = dict(rows_of(run_sql(exact, folder)))
     result = rows_of(estimates.approx_price_quartiles_per_fare(spark, folder))
     assert sorted(row[0] for row in result) == sorted(prices)

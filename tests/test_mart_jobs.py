@@ -75,7 +75,8 @@ def test_mart_appends_by_default_and_can_refuse_instead(spark, awkward, tmp_path
 )
 def test_a_wrong_schema_stops_the_job_before_it_writes(spark, awkward, tmp_path, job):
     tables = read_tables(awkward)
-    source = write_tables(tmp_path / "in", **tables | {"tickets": tables["tickets"].drop("book_ref")})
+    tables["tickets"] = tables["tickets"].drop("book_ref")
+    source = write_tables(tmp_path / "in", **tables)
     with pytest.raises(SchemaError, match="tickets: book_ref is missing"):
         job(spark, source, tmp_path / "out")
     assert not (tmp_path / "out").exists()
@@ -145,13 +146,14 @@ def test_refresh_rewrites_only_touched_dates_as_the_feed_grows(spark, awkward, t
     target = tmp_path / "out"
     jobs.backfill_mart(spark, awkward, target)
     moved = FLIGHTS[16] | {"scheduled_departure": at("2024-04-05 09:00")}
-    moved_again = moved | {"scheduled_departure": at("2024-04-06 09:00"), "departure_airport": "BBB"}
-    feed = [update(1, "2024-03-20 10:00", moved), update(2, "2024-03-21 10:00", moved_again)]
+    rerouted = moved | {"scheduled_departure": at("2024-04-06 09:00"), "departure_airport": "BBB"}
+    feed = [update(1, "2024-03-20 10:00", moved), update(2, "2024-03-21 10:00", rerouted)]
     # Only the change of airport reaches back to the day on which the flight was booked.
     touched = [{"2024-02-29", "2024-04-05"}, {"2024-04-05", "2024-04-06", "2024-02-01"}]
 
     for size, dates in enumerate(touched, start=1):
         source = write_tables(tmp_path / f"in{size}", **AWKWARD | {"flight_updates": feed[:size]})
         before = folder_per_date(spark, target)
-        assert_same_rows(jobs.mart_incremental_refresh(spark, source, target), refreshed_mart(source))
+        result = jobs.mart_incremental_refresh(spark, source, target)
+        assert_same_rows(result, refreshed_mart(source))
         assert changed_dates(before, folder_per_date(spark, target)) == dates

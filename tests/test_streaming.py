@@ -96,7 +96,8 @@ def test_a_stream_can_start_before_its_first_file(spark, awkward, tmp_path, name
 
 
 def test_a_stream_with_a_missing_column_is_refused(spark, awkward, tmp_path):
-    pq.write_table(read_tables(awkward)["bookings"].drop("book_date"), tmp_path / "bookings.parquet")
+    undated = read_tables(awkward)["bookings"].drop("book_date")
+    pq.write_table(undated, tmp_path / "bookings.parquet")
     with pytest.raises(SchemaError, match="book_date is missing"):
         streaming.stream_booking_windows(spark, tmp_path)
 

@@ -75,7 +75,7 @@ def test_every_export_line_is_loaded_or_kept_with_its_text(spark, awkward, tmp_p
 
 
 def test_every_flight_is_clean_or_quarantined(spark, awkward, tmp_path):
-    broken = {flight_id for flight_id, _ in jobs.flight_validation(spark, awkward, tmp_path).collect()}
+    broken = {row.flight_id for row in jobs.flight_validation(spark, awkward, tmp_path).collect()}
     clean = stored(spark, tmp_path, "clean_flights")
     quarantined = stored(spark, tmp_path, "quarantined_flights")
     assert {row.flight_id for row in quarantined.collect()} == broken
