@@ -1,6 +1,6 @@
 """Column expressions. All run inside the JVM and none depends on the session's time zone."""
 
-from aeromart.functions.columns import named
+from aeromart.functions.columns import all_present, named
 from aeromart.functions.geo import great_circle_km, latitude, longitude
 from aeromart.functions.json_text import english, json_fields
 from aeromart.functions.numbers import (
@@ -23,6 +23,7 @@ from aeromart.functions.times import (
 )
 
 __all__ = [
+    "all_present",
     "day_text",
     "english",
     "great_circle_km",

@@ -1,6 +1,8 @@
 """Small conveniences for passing columns around."""
 
 from collections.abc import Mapping
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -15,3 +17,8 @@ def as_column(value: ColumnOrName) -> Column:
 def named(columns: Mapping[str, Column]) -> list[Column]:
     """Each column under its key's name."""
     return [column.alias(name) for name, column in columns.items()]
+
+
+def all_present(*columns: str) -> Column:
+    """Whether none of the columns is null. Unlike `dropna`, this filter reaches the files."""
+    return reduce(and_, [F.col(name).isNotNull() for name in columns])

@@ -1,6 +1,7 @@
 """Loading the mart a month at a time, so that a load can stop, resume and be repeated."""
 
 from calendar import monthrange
+from contextlib import nullcontext
 from dataclasses import dataclass
 from datetime import date, timedelta
 from functools import partial, reduce
@@ -13,11 +14,11 @@ from aeromart.functions import month_start
 from aeromart.jobs.mart import dated_mart, one_file_per_date
 from aeromart.plans.mart.combined import MART_INPUTS, mart_rows
 from aeromart.sources import (
+    ScratchTable,
     Source,
     Tables,
     Target,
     VersionedTable,
-    materialize,
     open_tables,
     open_target_folder,
 )
@@ -69,22 +70,12 @@ def backfill_mart(
         raise ValueError(f"the first day, {first}, is after the last, {last}")
     tables = open_tables(spark, source).check(MART_INPUTS)
     table = dated_mart(spark, target)
-    finished = set(table.notes().get(FINISHED, []))
+    finished = _finished(table)
     units = _units(tables, table, first, last)
     pending = [unit for unit in units if reload or str(unit) not in finished][:stop_after]
 
     for start in range(0, len(pending), months_per_pass):
-        together = pending[start : start + months_per_pass]
-        rows = mart_rows(tables, partial(_in_any, together))
-        if len(together) > 1:
-            rows = materialize(rows, "backfill")
-        for unit in together:
-            finished.add(str(unit))
-            table.replace_partitions(
-                one_file_per_date(rows.where(unit.holds(F.col("date")))),
-                clear=unit.days(),
-                notes={FINISHED: sorted(finished)},
-            )
+        _load(tables, table, pending[start : start + months_per_pass])
     if not table.exists():
         table.create(mart_rows(tables).schema)
     return table.read()
@@ -121,5 +112,21 @@ def _units(
     return units
 
 
+def _load(tables: Tables, table: VersionedTable, units: list[Unit]) -> None:
+    """Compute these units in one pass, and commit each with the record that it is finished."""
+    rows = mart_rows(tables, partial(_in_any, units))
+    with ScratchTable(rows, "backfill") if len(units) > 1 else nullcontext(rows) as rows:
+        for unit in units:
+            table.replace_partitions(
+                one_file_per_date(rows.where(unit.holds(F.col("date")))),
+                clear=unit.days(),
+                notes={FINISHED: sorted(_finished(table) | {str(unit)})},
+            )
+
+
+def _finished(table: VersionedTable) -> set[str]:
+    return set(table.notes().get(FINISHED, []))
+
+
 def _in_any(units: list[Unit], day: Column) -> Column:
     return reduce(or_, [unit.holds(day) for unit in units])

@@ -8,7 +8,14 @@ from pyspark.sql import functions as F
 from aeromart.jobs.mart import dated_mart, one_file_per_date
 from aeromart.plans.facts import apply_updates, booking_day, flight_day, winning_updates
 from aeromart.plans.mart.combined import MART_INPUTS, mart_rows
-from aeromart.sources import Source, Tables, Target, materialize, open_tables
+from aeromart.sources import ScratchTable, Source, Tables, Target, open_tables, scratch_tables
+
+# The way from a flight to its bookings: each key, and the table that it leads to.
+_FLIGHT_TO_BOOKING = (
+    ("flight_id", "ticket_flights"),
+    ("ticket_no", "tickets"),
+    ("book_ref", "bookings"),
+)
 
 
 def mart_incremental_refresh(
@@ -27,10 +34,10 @@ def mart_incremental_refresh(
 
     days = touched_days(tables)
     if days:
-        winners = materialize(winning_updates(tables.flight_updates), "winning-updates")
-        updated = tables.with_tables(flights=apply_updates(tables.flights, winners))
-        rows = mart_rows(updated, lambda day: _is_among(day, days))
-        table.replace_partitions(one_file_per_date(rows), clear=days)
+        with ScratchTable(winning_updates(tables.flight_updates), "winning-updates") as winners:
+            updated = tables.with_tables(flights=apply_updates(tables.flights, winners))
+            rows = mart_rows(updated, lambda day: _is_among(day, days))
+            table.replace_partitions(one_file_per_date(rows), clear=days)
     return table.read()
 
 
@@ -43,30 +50,28 @@ def touched_days(tables: Tables) -> set[date | None]:
     updates = tables.flight_updates
     version = ["flight_id", flight_day(), "departure_airport"]
     originals = tables.flights.join(updates.select("flight_id").distinct(), "flight_id")
-    versions = materialize(
-        updates.select(*version, "is_deleted").unionByName(
-            originals.select(*version, F.lit(True).alias("is_original")), allowMissingColumns=True
-        ),
-        "flight-versions",
+    versions = updates.select(*version, "is_deleted").unionByName(
+        originals.select(*version, F.lit(True).alias("is_original")), allowMissingColumns=True
     )
+    with scratch_tables("touched") as store:
+        versions = store(versions)
+        touched = _recounted_flights(versions)
+        # Each list of keys is stored, so that Spark sees when it is small enough to filter the
+        # next table in place instead of shuffling that table.
+        for key, table in _FLIGHT_TO_BOOKING:
+            touched = tables[table].join(store(touched.select(key).distinct()), key, "left_semi")
+        days = versions.select("date").union(touched.select(booking_day())).distinct()
+        return {day for (day,) in days.collect()}
+
+
+def _recounted_flights(versions: DataFrame) -> DataFrame:
     appears = F.count("is_original") == 0
     moves = F.min("departure_airport") != F.max("departure_airport")
-    recounted = (
+    return (
         versions.groupBy("flight_id")
         .agg((appears | F.bool_or("is_deleted") | moves).alias("recount"))
         .where("recount")
     )
-    # Each list of keys is stored, so that Spark sees when it is small enough to filter the next
-    # table in place instead of shuffling that table.
-    segments = tables.ticket_flights.join(_keys(recounted, "flight_id"), "flight_id", "left_semi")
-    tickets = tables.tickets.join(_keys(segments, "ticket_no"), "ticket_no", "left_semi")
-    bookings = tables.bookings.join(_keys(tickets, "book_ref"), "book_ref", "left_semi")
-    days = versions.select("date").union(bookings.select(booking_day())).distinct()
-    return {day for (day,) in days.collect()}
-
-
-def _keys(rows: DataFrame, key: str) -> DataFrame:
-    return materialize(rows.select(key).distinct(), "touched-keys")
 
 
 def _is_among(day: Column, days: set[date | None]) -> Column:

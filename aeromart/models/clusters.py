@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from aeromart.functions import mean_of
 from aeromart.plans.facts import distinct_segments, with_passenger
 from aeromart.session import run_side_by_side
-from aeromart.sources import Source, materialize, open_tables
+from aeromart.sources import ScratchTable, Source, materialize, open_tables
 
 # Passengers within this many standard deviations of each other are pooled for the fit.
 _CELL_WIDTH = 0.1
@@ -45,14 +45,18 @@ def passenger_clusters(spark: SparkSession, source: Source, clusters: int = 5) -
     cells = passengers.groupBy(cell).agg(
         array_to_vector(F.array(*map(F.avg, point))).alias("features"), F.count("*").alias("weight")
     )
-    cells = materialize(cells, "training-cells")
+    with ScratchTable(cells, "training-cells") as cells:
+        model = _best_fit(cells, clusters)
+    features = array_to_vector(F.array(*point))
+    return model.transform(passengers.withColumn("features", features)).drop("features")
+
 
+def _best_fit(cells: DataFrame, clusters: int) -> KMeansModel:
     def fit(seed: int) -> KMeansModel:
         return KMeans(k=clusters, seed=seed, weightCol="weight", predictionCol="cluster").fit(cells)
 
-    best = min(run_side_by_side(spark, fit, _SEEDS), key=lambda model: model.summary.trainingCost)
-    features = array_to_vector(F.array(*point))
-    return best.transform(passengers.withColumn("features", features)).drop("features")
+    fits = run_side_by_side(cells.sparkSession, fit, _SEEDS)
+    return min(fits, key=lambda model: model.summary.trainingCost)
 
 
 def _standardized(rows: DataFrame, traits: list[Column]) -> list[Column]:

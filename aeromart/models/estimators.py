@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aeromart.functions import named
-from aeromart.sources import materialize
+from aeromart.sources import ScratchTable
 
 # By default, models learn from the flights scheduled before this day and score the rest.
 LEARN_BEFORE = date(2024, 2, 15)
@@ -28,19 +28,18 @@ def with_probability(
     run over those counts and not over the rows. A category never seen before has no effect.
     """
     cells = history.groupBy(*named(features), F.col(label).cast("double").alias("label")).count()
-    cells = materialize(cells, "training-cells")
-    hits = F.sum(F.col("label") * F.col("count"))
-    total, positive = (value or 0 for value in cells.agg(F.sum("count"), hits).first())
-    if positive in (0, total):
-        return rows.withColumn("probability", F.lit((positive + 1) / (total + 2)))
-
     hasher = FeatureHasher(
         numFeatures=_HASHED_FEATURES, inputCols=list(features), outputCol="features"
     )
-    # The penalty amounts to a standard normal prior on every weight, whatever the history's size.
-    model = LogisticRegression(
-        weightCol="count", regParam=1 / total, standardization=False, maxIter=50, tol=1e-5
-    ).fit(hasher.transform(cells))
+    with ScratchTable(cells, "training-cells") as cells:
+        hits = F.sum(F.col("label") * F.col("count"))
+        total, positive = cells.agg(F.sum("count"), hits).fillna(0).first()
+        if positive in (0, total):
+            return rows.withColumn("probability", F.lit((positive + 1) / (total + 2)))
+        # The penalty amounts to a standard normal prior on each weight, however long the history.
+        model = LogisticRegression(
+            weightCol="count", regParam=1 / total, standardization=False, maxIter=50, tol=1e-5
+        ).fit(hasher.transform(cells))
     scored = model.transform(hasher.transform(rows.withColumns(dict(features))))
     return scored.select(*rows.columns, vector_to_array("probability")[1].alias("probability"))
 

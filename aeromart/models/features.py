@@ -12,8 +12,8 @@ def leaves_before(day: date) -> Column:
 
 
 def fare_class() -> Column:
-    """The fare with its misspellings in case and spacing undone."""
-    return F.initcap(F.trim("fare_conditions"))
+    """The fare in lower case, which undoes its misspellings in case and spacing."""
+    return F.lower(F.trim("fare_conditions"))
 
 
 def days_ahead(at_most: int) -> Column:

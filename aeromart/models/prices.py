@@ -93,7 +93,7 @@ def _fit_log_price(cells: DataFrame) -> Column:
         F.isnull("route_minutes"),
         F.isnull("days_ahead"),
         *[F.greatest(bend - F.col("days_ahead"), F.lit(0)) for bend in _BENDS],
-        *[F.col("fare") == fare for fare in FARES],
+        *[F.col("fare") == fare.lower() for fare in FARES],
     ]
     terms = [F.coalesce(term.cast("double"), F.lit(0.0)) for term in terms]
     model = LinearRegression(

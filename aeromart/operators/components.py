@@ -8,39 +8,32 @@ the last, and no step gathers a component or a node's neighbours in one place.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aeromart.sources import materialize
+from aeromart.operators.iteration import sized_for
+from aeromart.sources import materialize, scratch_tables
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """`node` and `component` for every node that the two-column `links` tie to another.
+    """`node` and `component`, stored, for every node that the two-column `links` tie to another.
 
     A component is named after one of its nodes, the same one in every run.
     """
     levels = []
-    links = _tidy(links.toDF("one", "other"))
-    while not levels or not links.isEmpty():
-        leaders = materialize(_choose_leaders(links, seed=len(levels)), "leaders")
-        levels.append(leaders)
-        links = _tidy(
-            links.join(leaders.toDF("one", "one_leader"), "one")
-            .join(leaders.toDF("other", "other_leader"), "other")
-            .select(F.col("one_leader").alias("one"), F.col("other_leader").alias("other"))
-        )
-
-    components = levels.pop().toDF("node", "component")
-    for leaders in reversed(levels):
-        components = leaders.join(components.toDF("leader", "component"), "leader", "left").select(
-            "node", F.coalesce("component", "leader").alias("component")
-        )
-    return components
+    with scratch_tables("contraction") as store:
+        links = store(_tidy(links.toDF("one", "other")))
+        while (remaining := links.count()) or not levels:
+            links = sized_for(links, remaining)
+            levels.append(store(_choose_leaders(links, seed=len(levels))))
+            links = store(_tidy(_between_leaders(links, levels[-1])))
+        return materialize(_last_leaders(levels), "components")
 
 
 def _tidy(links: DataFrame) -> DataFrame:
-    """Each link between two different nodes once, stored."""
-    ordered = links.where(F.col("one") != F.col("other")).select(
-        F.least("one", "other").alias("one"), F.greatest("one", "other").alias("other")
+    """Each link between two different nodes once."""
+    return (
+        links.where(F.col("one") != F.col("other"))
+        .select(F.least("one", "other").alias("one"), F.greatest("one", "other").alias("other"))
+        .distinct()
     )
-    return materialize(ordered.distinct(), "links")
 
 
 def _choose_leaders(links: DataFrame, seed: int) -> DataFrame:
@@ -52,3 +45,21 @@ def _choose_leaders(links: DataFrame, seed: int) -> DataFrame:
     )
     best = F.min(F.struct("priority", "leader"))
     return offers.groupBy("node").agg(best["leader"].alias("leader"))
+
+
+def _between_leaders(links: DataFrame, leaders: DataFrame) -> DataFrame:
+    return (
+        links.join(leaders.toDF("one", "one_leader"), "one")
+        .join(leaders.toDF("other", "other_leader"), "other")
+        .select(F.col("one_leader").alias("one"), F.col("other_leader").alias("other"))
+    )
+
+
+def _last_leaders(levels: list[DataFrame]) -> DataFrame:
+    """Follow each node from leader to leader, starting at the smallest level."""
+    components = levels[-1].toDF("node", "component")
+    for leaders in reversed(levels[:-1]):
+        components = leaders.join(components.toDF("leader", "component"), "leader", "left").select(
+            "node", F.coalesce("component", "leader").alias("component")
+        )
+    return components

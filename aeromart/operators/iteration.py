@@ -4,7 +4,10 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from aeromart.sources import materialize
+from aeromart.sources import ScratchTable
+
+# Fewer rows than this take a task less time than Spark needs to schedule a shuffle.
+ROWS_WORTH_A_TASK = 250_000
 
 
 def iterate(
@@ -13,15 +16,31 @@ def iterate(
     settled: Callable[[DataFrame], bool],
     label: str,
     steps_at_once: int = 1,
+    rows_per_step: int | None = None,
 ) -> DataFrame:
     """Apply `step` until `settled` holds, however long that takes.
 
     The state is stored after every `steps_at_once` steps, so plans stay short and a lost executor
-    costs those steps at most. A step on a settled state must do no harm.
+    costs those steps at most. Only the latest state is kept. A step on a settled state must do no
+    harm. `rows_per_step` is the most rows that a step can handle, where that is known.
     """
+    stored = None
     while True:
+        if rows_per_step is not None:
+            state = sized_for(state, rows_per_step)
         for _ in range(steps_at_once):
             state = step(state)
-        state = materialize(state, label)
+        earlier, stored = stored, ScratchTable(state, label)
+        if earlier:
+            earlier.discard()
+        state = stored.rows
         if settled(state):
             return state
+
+
+def sized_for(rows: DataFrame, work: int) -> DataFrame:
+    """`rows` in no more partitions than a step over `work` rows is worth.
+
+    Where that comes to a single one, Spark also leaves out the step's shuffles.
+    """
+    return rows.coalesce(1 + work // ROWS_WORTH_A_TASK)

@@ -1,24 +1,19 @@
-"""Weighted PageRank: one join and one aggregation per step, sped up by extrapolation.
+"""Weighted PageRank, with one join and one aggregation per step.
 
 Each node sends out a wave of 1, which is damped every time it follows a link, and a node's score
 is in proportion to the total that reaches it. What a node without links would pass equally to
 everyone changes no proportion, so it is simply dropped.
-
-Waves take some 150 steps to die down. So after a few steps, the mix of the last waves that leaves
-the least under way is settled at once (reduced rank extrapolation; Sidi, 2008).
 """
 
-from collections.abc import Iterable
-
-import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from aeromart.operators.iteration import iterate
+from aeromart.operators.sizes import broadcast_if_small
 from aeromart.operators.skew import salted_join
-from aeromart.sources import materialize
+from aeromart.sources import scratch_tables
 
-_STEPS_PER_PASS = 8
-_WAVES = [f"wave_{step}" for step in range(_STEPS_PER_PASS + 1)]
+_STEPS_AT_ONCE = 16
 
 
 def pagerank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-10) -> DataFrame:
@@ -26,20 +21,16 @@ def pagerank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-10)
 
     The loop ends when all that is still under way could not add `tolerance` to the scores.
     """
-    links = materialize(links.toDF("node", "next", "weight"), "links")
-    nodes = links.select(F.explode(F.array("node", "next")).alias("node")).distinct()
-    moves = _moves(links, nodes, damping)
-    state = nodes.withColumns({"total": F.lit(0.0), _WAVES[0]: F.lit(1.0)})
-    while True:
-        for step in range(_STEPS_PER_PASS):
-            state = _pass_on(state, moves, step)
-        state, total, under_way = _settle(materialize(state, "pagerank"))
-        if under_way / (1 - damping) <= tolerance * total:
-            return state.select("node", (F.col("total") / total).alias("score"))
+    with scratch_tables("links") as store:
+        moves = store(_moves(store(links.toDF("node", "next", "weight")), damping))
+        state = _spread_waves(moves, negligible=tolerance * (1 - damping))
+    (total,) = state.agg(F.sum("total")).first()
+    return state.select("node", (F.col("total") / total).alias("score"))
 
 
-def _moves(links: DataFrame, nodes: DataFrame, damping: float) -> DataFrame:
-    """The share of a wave `passed` along each link, and a loop on which a node's past is `kept`."""
+def _moves(links: DataFrame, damping: float) -> DataFrame:
+    """The share of a wave `passed` along each link, and a loop on which the total is `kept`."""
+    nodes = links.select(F.explode(F.array("node", "next")).alias("node")).distinct()
     outgoing = links.groupBy("node").agg(F.sum("weight").alias("outgoing"))
     passing = salted_join(links, outgoing, ["node"]).select(
         "node",
@@ -47,41 +38,23 @@ def _moves(links: DataFrame, nodes: DataFrame, damping: float) -> DataFrame:
         (damping * F.col("weight") / F.col("outgoing")).alias("passed"),
         F.lit(0.0).alias("kept"),
     )
-    return materialize(passing.union(nodes.select("node", "node", F.lit(0.0), F.lit(1.0))), "moves")
-
-
-def _pass_on(state: DataFrame, moves: DataFrame, step: int) -> DataFrame:
-    kept = [F.expr(f"sum({name} * kept) AS {name}") for name in ("total", *_WAVES[: step + 1])]
-    arriving = F.sum(F.col(_WAVES[step]) * F.col("passed")).alias(_WAVES[step + 1])
-    return state.join(moves, "node").groupBy(F.col("next").alias("node")).agg(*kept, arriving)
-
-
-def _settle(state: DataFrame) -> tuple[DataFrame, float, float]:
-    """Add a mix of the waves to the totals. Returns the state, its total, and what is under way.
-
-    Settling some amount of a wave leaves that amount of the next one under way in its place. This
-    holds for any amounts, so the mix affects only the speed; and settling every wave in full,
-    which always makes progress, is used whenever it does better.
-    """
-    candidates = [_settled(_best_amounts(state)), _settled([1.0] * _STEPS_PER_PASS)]
-    sums = [F.struct(F.sum(total), F.sum(F.abs(rest))) for total, rest in candidates]
-    measured = [(total or 0.0, under_way or 0.0) for total, under_way in state.agg(*sums).first()]
-    columns, best = min(zip(candidates, measured), key=lambda option: option[1][1])
-    return state.select("node", *columns).toDF("node", "total", _WAVES[0]), *best
-
+    return passing.union(nodes.select("node", "node", F.lit(0.0), F.lit(1.0)))
 
-def _settled(amounts: list[float]) -> tuple[Column, Column]:
-    left_over = -np.diff([1.0, *amounts, 0.0])
-    return F.col("total") + _mix(amounts), _mix(left_over)
 
+def _spread_waves(moves: DataFrame, negligible: float) -> DataFrame:
+    """Each node's `total`, once the waves are down to a `negligible` share of all totals."""
+    lookup = broadcast_if_small(moves)
+    reached = F.col("next").alias("node")
+    total = F.sum((F.col("total") + F.col("wave")) * F.col("kept")).alias("total")
+    wave = F.sum(F.col("wave") * F.col("passed")).alias("wave")
 
-def _best_amounts(state: DataFrame) -> list[float]:
-    """The amounts that leave the least under way, in the sense of least squares."""
-    terms = [f"({wave} - {after})" for wave, after in zip(_WAVES, _WAVES[1:])]
-    sums = [f"coalesce(sum({one} * {other}), 0)" for one in terms for other in (*terms, _WAVES[0])]
-    products = np.reshape(state.selectExpr(*sums).first(), (len(terms), -1))
-    return np.linalg.lstsq(products[:, :-1], products[:, -1], rcond=None)[0].tolist()
+    def step(state: DataFrame) -> DataFrame:
+        return state.join(lookup, "node").groupBy(reached).agg(total, wave)
 
+    def settled(state: DataFrame) -> bool:
+        under_way, arrived = state.agg(F.sum("wave"), F.sum("total")).first()
+        return not under_way or under_way <= negligible * arrived
 
-def _mix(amounts: Iterable[float]) -> Column:
-    return sum(F.col(wave) * float(amount) for wave, amount in zip(_WAVES, amounts))
+    start = moves.where("kept > 0").select("node", F.lit(0.0), F.lit(1.0))
+    start = start.toDF("node", "total", "wave")
+    return iterate(start, step, settled, "pagerank", _STEPS_AT_ONCE, moves.count())

@@ -9,21 +9,34 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aeromart.operators.iteration import iterate
-from aeromart.sources import materialize
+from aeromart.operators.sizes import broadcast_if_small
+from aeromart.sources import ScratchTable
+
+_HOPS_AT_ONCE = 4
 
 
 def fewest_hops(links: DataFrame) -> DataFrame:
     """`origin`, `destination` and `hops` for all different nodes that directed `links` connect."""
-    links = materialize(links.toDF("node", "next").distinct(), "links")
+    with ScratchTable(_moves(links.toDF("node", "next").distinct()), "moves") as moves:
+        reached = _search_from_every_node(moves)
+    return reached.where(F.col("hops") > 0).select(
+        "origin", F.col("node").alias("destination"), "hops"
+    )
+
+
+def _moves(links: DataFrame) -> DataFrame:
+    """A newly reached node moves on along its links, and every reached node also stays put."""
     nodes = links.select(F.explode(F.array("node", "next")).alias("node")).distinct()
-    # A newly reached node moves on along its links, and every reached node also stays put.
     onward = links.select("node", F.lit(True).alias("is_new"), "next", F.lit(1).alias("cost"))
-    staying = nodes.select("node", F.explode(F.lit([True, False])), "node", F.lit(0))
-    moves = materialize(onward.union(staying), "moves")
+    return onward.union(nodes.select("node", F.explode(F.lit([True, False])), "node", F.lit(0)))
+
+
+def _search_from_every_node(moves: DataFrame) -> DataFrame:
+    lookup = broadcast_if_small(moves)
 
     def step(reached: DataFrame) -> DataFrame:
         return (
-            reached.join(moves, ["node", "is_new"])
+            reached.join(lookup, ["node", "is_new"])
             .groupBy("origin", F.col("next").alias("node"))
             .agg(
                 F.min(F.col("hops") + F.col("cost")).alias("hops"),
@@ -31,11 +44,10 @@ def fewest_hops(links: DataFrame) -> DataFrame:
             )
         )
 
+    nodes = moves.where("not is_new").select("node")
     start = nodes.withColumns({"origin": F.col("node"), "hops": F.lit(0), "is_new": F.lit(True)})
-    reached = iterate(start, step, _nothing_new, "reached", steps_at_once=4)
-    return reached.where(F.col("hops") > 0).select(
-        "origin", F.col("node").alias("destination"), "hops"
-    )
+    searches, choices = moves.agg(F.count_if(~F.col("is_new")), F.count("*")).first()
+    return iterate(start, step, _nothing_new, "reached", _HOPS_AT_ONCE, searches * choices)
 
 
 def earliest_arrivals(starts: DataFrame, timetable: DataFrame, changeover: timedelta) -> DataFrame:

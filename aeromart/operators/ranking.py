@@ -5,21 +5,40 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from aeromart.operators.sequences import Sequences, running_total
+from aeromart.operators.sizes import is_small
+from aeromart.sources import materialize
 
-def ranked(rows: DataFrame, measure: str, ties: Sequence[str]) -> DataFrame:
+
+def ranked(
+    rows: DataFrame, measure: str, ties: Sequence[str], made_from: DataFrame | None = None
+) -> DataFrame:
     """All rows by `measure` descending, then `ties` ascending, nulls last throughout.
 
-    One task numbers the rows, so this is for listings as long as a dimension table, such as one
-    row per aircraft type, and never for facts.
+    One task numbers the rows only if they are measured to be small, or a table is that they were
+    `made_from` and cannot outgrow. Else they are numbered slice by slice. `ties` must be unique.
     """
-    place = F.row_number().over(Window.orderBy(*_order(measure, ties)))
-    return rows.select(place.alias("place"), *rows.columns)
+    if is_small(rows if made_from is None else made_from):
+        return _numbered(rows, _standing(measure, ties))
+    listing = materialize(rows, "listing").withColumns(
+        {"listing": F.lit(0), "standing": F.struct(*_standing(measure, ties))}
+    )
+    placed = Sequences.of(listing, ["listing"], ["standing"]).scan(place=running_total(F.lit(1)))
+    return placed.rows().select(F.col("place").cast("int"), *rows.columns).orderBy("place")
 
 
 def top(rows: DataFrame, count: int, measure: str, ties: Sequence[str]) -> DataFrame:
-    """The first `count` places of `ranked`, for any input: each task keeps only its best rows."""
-    return ranked(rows.orderBy(*_order(measure, ties)).limit(count), measure, ties)
+    """The first `count` places of `ranked`. Each task passes on only its best rows."""
+    standing = _standing(measure, ties)
+    return _numbered(rows.orderBy(standing).limit(count), standing)
+
+
+def _numbered(few_rows: DataFrame, order: list[Column]) -> DataFrame:
+    place = F.row_number().over(Window.orderBy(order))
+    return few_rows.select(place.alias("place"), *few_rows.columns)
 
 
-def _order(measure: str, ties: Sequence[str]) -> list[Column]:
-    return [F.desc_nulls_last(measure), *map(F.asc_nulls_last, ties)]
+def _standing(measure: str, ties: Sequence[str]) -> list[Column]:
+    """Keys that give the order of the places when all of them ascend."""
+    keys = [-F.col(measure), *map(F.col, ties)]
+    return [part for key in keys for part in (key.isNull(), key)]

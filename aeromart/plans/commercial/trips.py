@@ -7,7 +7,7 @@ arrival. Legs linked by transfers make one journey.
 from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
-from aeromart.functions import mean_of, money, seconds_between
+from aeromart.functions import all_present, mean_of, money, seconds_between
 from aeromart.operators.sequences import Sequences, previous, running_total
 from aeromart.plans.facts import (
     FLYING_ORDER,
@@ -107,7 +107,7 @@ def origin_destination_demand(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def _operating_flights(tables: Tables, *columns: str) -> DataFrame:
-    timed = is_scheduled() & F.col("scheduled_arrival").isNotNull()
+    timed = all_present("scheduled_departure", "scheduled_arrival")
     return tables.flights.where(timed & ~is_cancelled()).select(
         *FLYING_ORDER, *ROUTE, "scheduled_arrival", *columns
     )

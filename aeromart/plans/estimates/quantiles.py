@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aeromart.functions import all_present
 from aeromart.plans.facts import ROUTE, arrival_delay
 from aeromart.sources import Source, open_tables
 
@@ -14,7 +15,7 @@ def approx_delay_quantiles_per_route(spark: SparkSession, source: Source) -> Dat
     """About the median, 90th and 99th percentile of the arrival delay of each route, in seconds."""
     flights = open_tables(spark, source).flights
     return (
-        flights.dropna(subset=["scheduled_arrival", "actual_arrival"])
+        flights.where(all_present("scheduled_arrival", "actual_arrival"))
         .select(*ROUTE, arrival_delay().alias("delay"))
         .groupBy(ROUTE)
         .agg(

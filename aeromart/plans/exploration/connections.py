@@ -7,7 +7,7 @@ at most as many connections as pairs of listed cities, however many flights ther
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aeromart.functions import quotient_to_hundredths, seconds_between
+from aeromart.functions import all_present, quotient_to_hundredths, seconds_between
 from aeromart.operators.ranking import ranked, top
 from aeromart.operators.statistics import describe, summary_rows
 from aeromart.plans.dimensions import with_connection, with_seats
@@ -24,8 +24,8 @@ def delay_per_connection(spark: SparkSession, source: Source) -> DataFrame:
     Both have two decimals; the minutes are worked out from the seconds as shown.
     """
     tables = open_tables(spark, source)
-    completed = tables.flights.dropna(
-        subset=[f"{kind}_{end}" for kind in ("scheduled", "actual") for end in _ENDS]
+    completed = tables.flights.where(
+        all_present(*[f"{kind}_{end}" for kind in ("scheduled", "actual") for end in _ENDS])
     )
     totals = {end: F.sum(seconds_between(f"scheduled_{end}", f"actual_{end}")) for end in _ENDS}
     seconds = (
@@ -65,7 +65,8 @@ def top_connections_by_arrival_delay(
 
 def occupied_seats_per_connection(spark: SparkSession, source: Source) -> DataFrame:
     """Boarding passes as a percent of seats on every connection with a pass, fullest first."""
-    return ranked(_seat_use(open_tables(spark, source)), "occupied_percentage", ["connection"])
+    tables = open_tables(spark, source)
+    return ranked(_seat_use(tables), "occupied_percentage", ["connection"], tables.flights)
 
 
 def top_connections_by_occupied_seats(

@@ -14,7 +14,7 @@ def seats_per_model(spark: SparkSession, source: Source) -> DataFrame:
     """Listed types by their number of seats, largest first; null without a seat map."""
     tables = open_tables(spark, source)
     return (
-        ranked(with_seats(aircraft_types(tables), tables), "seats", _TIES)
+        ranked(with_seats(aircraft_types(tables), tables), "seats", _TIES, tables.aircrafts_data)
         .withColumnRenamed("seats", "seats_available")
         .select("place", "model", "range_km", "seats_available")
     )
@@ -35,4 +35,5 @@ def flights_per_model(spark: SparkSession, source: Source) -> DataFrame:
     """The types that fly, most used first; an unlisted one has a null model."""
     tables = open_tables(spark, source)
     used = with_model(flights_per_aircraft_code(spark, tables), tables)
-    return ranked(used, "num_of_flights", _TIES).select("place", "model", "num_of_flights")
+    listing = ranked(used, "num_of_flights", _TIES, tables.flights)
+    return listing.select("place", "model", "num_of_flights")

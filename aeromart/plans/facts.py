@@ -23,6 +23,8 @@ STATUSES = (*UPCOMING_STATUSES, "Departed", "Arrived", "Cancelled")
 ON_TIME_SECONDS = 15 * 60
 
 SEGMENT_KEY = ["ticket_no", "flight_id"]
+# For aggregates that sort. Spark sorts fast by a key's first bytes, which ticket numbers share.
+SEGMENT_SORT_KEY = ["flight_id", "ticket_no"]
 ROUTE = ["departure_airport", "arrival_airport"]
 FLYING_ORDER = ["scheduled_departure", "flight_id"]
 
@@ -161,7 +163,7 @@ def segments_and_passes(tables: Tables, *pass_columns: str) -> DataFrame:
     passes = tables.boarding_passes.select(*SEGMENT_KEY, *pass_columns)
     return (
         sold.unionByName(passes, allowMissingColumns=True)
-        .groupBy(SEGMENT_KEY)
+        .groupBy(SEGMENT_SORT_KEY)
         .agg(
             F.bool_or(F.isnull("fare_conditions")).alias("has_pass"),
             *[F.max(name).alias(name) for name in ("fare_conditions", *pass_columns)],

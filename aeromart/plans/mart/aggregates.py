@@ -7,7 +7,7 @@ every status count, and so do repeated segment rows.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aeromart.functions import named
+from aeromart.functions import all_present, named
 from aeromart.plans.dimensions import (
     airport_names,
     with_airport_name,
@@ -45,7 +45,7 @@ def bookings_per_airport_day(spark: SparkSession, source: Source) -> DataFrame:
 def departure_delay_per_airport_day(spark: SparkSession, source: Source) -> DataFrame:
     """The mean delay in minutes of the flights that left; early ones lower it."""
     tables = open_tables(spark, source)
-    departed = tables.flights.dropna(subset=["scheduled_departure", "actual_departure"])
+    departed = tables.flights.where(all_present("scheduled_departure", "actual_departure"))
     return (
         with_airport_name(departed, tables)
         .groupBy(flight_day(), "airport")

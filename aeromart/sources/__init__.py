@@ -1,7 +1,7 @@
 """Reading and writing tables: declared schemas, stores, versioned tables and scratch space."""
 
 from aeromart.sources.schemas import SCHEMAS, SchemaError
-from aeromart.sources.scratch import materialize, scratch_folder
+from aeromart.sources.scratch import ScratchTable, materialize, scratch_tables
 from aeromart.sources.stores import (
     CatalogStore,
     ConnectorStore,
@@ -20,6 +20,7 @@ __all__ = [
     "ConnectorStore",
     "FolderStore",
     "SchemaError",
+    "ScratchTable",
     "Source",
     "Store",
     "Tables",
@@ -29,5 +30,5 @@ __all__ = [
     "open_tables",
     "open_target",
     "open_target_folder",
-    "scratch_folder",
+    "scratch_tables",
 ]

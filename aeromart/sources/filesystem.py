@@ -1,7 +1,4 @@
-"""The few folder operations that DataFrames lack, on whatever file system Spark is set up for.
-
-There is deliberately no way to remove anything here.
-"""
+"""The few folder operations that DataFrames lack, on whatever file system Spark is set up for."""
 
 import os
 from uuid import uuid4
@@ -57,3 +54,13 @@ class Location:
             stream.close()
         if final.exists() or not self._fs.rename(draft._path, final._path):
             raise FileExistsError(f"{final.path} was written by another job meanwhile")
+
+
+class NewFolder(Location):
+    """A folder under a name that nothing has had before. No other kind can be removed."""
+
+    def __init__(self, spark: SparkSession, parent: str, label: str):
+        super().__init__(spark, f"{parent}/{label}-{uuid4().hex}")
+
+    def remove(self) -> None:
+        self._fs.delete(self._path, True)

@@ -1,28 +1,55 @@
 """Intermediate results, kept where every executor can read them and none can lose them."""
 
 import tempfile
-from uuid import uuid4
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-CHECKPOINT_SETTING = "spark.checkpoint.dir"
-
+from aeromart.sources.filesystem import NewFolder
 
-def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A path that nothing uses yet, under the shared folder named in `spark.checkpoint.dir`."""
-    return f"{_shared_folder(spark).rstrip('/')}/aeromart/{label}-{uuid4().hex}"
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
-    """Compute `rows` once into a scratch table and return that table.
+class ScratchTable:
+    """`rows` computed once into a new folder. In a `with` block, they last until it ends.
 
     This cuts the lineage and survives the loss of any executor. It also gives the planner the
     real size of the rows, where estimates would compound from one step of a loop to the next.
     """
-    spark = rows.sparkSession
-    path = scratch_folder(spark, label)
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+
+    def __init__(self, rows: DataFrame, label: str):
+        spark = rows.sparkSession
+        self._folder = scratch_folder(spark, label)
+        rows.write.parquet(self._folder.path)
+        self.rows = spark.read.schema(rows.schema).parquet(self._folder.path)
+
+    def discard(self) -> None:
+        """Remove the folder, once nothing will read the rows again."""
+        self._folder.remove()
+
+    def __enter__(self) -> DataFrame:
+        return self.rows
+
+    def __exit__(self, *error) -> None:
+        self.discard()
+
+
+@contextmanager
+def scratch_tables(label: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function that stores any number of scratch tables, all until the `with` block ends."""
+    with ExitStack() as stored:
+        yield lambda rows: stored.enter_context(ScratchTable(rows, label))
+
+
+def materialize(rows: DataFrame, label: str) -> DataFrame:
+    """A scratch table that stays, for rows that a returned DataFrame goes on reading."""
+    return ScratchTable(rows, label).rows
+
+
+def scratch_folder(spark: SparkSession, label: str) -> NewFolder:
+    """A place that nothing uses yet, under the shared folder named in `spark.checkpoint.dir`."""
+    return NewFolder(spark, f"{_shared_folder(spark).rstrip('/')}/aeromart", label)
 
 
 def _shared_folder(spark: SparkSession) -> str:

@@ -184,7 +184,7 @@ def open_target(spark: SparkSession, target: Target) -> Store:
     """The store that a job writes to; without a target, a new folder in the scratch space."""
     if isinstance(target, Store):
         return target
-    return FolderStore(scratch_folder(spark, "output") if target is None else target)
+    return FolderStore(scratch_folder(spark, "output").path if target is None else target)
 
 
 def open_target_folder(spark: SparkSession, target: Target) -> FolderStore:

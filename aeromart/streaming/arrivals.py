@@ -31,15 +31,15 @@ def first_matches(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Dat
     both = left.withColumn(sides[0], _batch_time()).unionByName(
         right.withColumn(sides[1], _batch_time()), allowMissingColumns=True
     )
-    values = [name for name in both.columns if name not in (*keys, *sides)]
     state = both.groupBy(*keys).agg(
-        *[F.max(name).alias(name) for name in (*values, *sides)],
+        *[F.max(name).alias(name) for name in both.columns if name not in keys],
         *[F.min(side).alias(f"{side}_first") for side in sides],
     )
     left_is_new, right_is_new = (
         (F.col(side) == _batch_time()) & (F.col(side) == F.col(f"{side}_first")) for side in sides
     )
-    return state.dropna(subset=sides).where(left_is_new | right_is_new).select(*keys, *values)
+    matched = state.dropna(subset=sides).where(left_is_new | right_is_new)
+    return matched.select(both.columns).drop(*sides)
 
 
 def _batch_time() -> Column:

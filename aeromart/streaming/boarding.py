@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aeromart.plans.facts import SEGMENT_KEY
+from aeromart.plans.facts import SEGMENT_SORT_KEY
 from aeromart.sources import Source, Target, open_tables, open_target_folder
 from aeromart.streaming.arrivals import first_matches
 from aeromart.streaming.runner import CATCH_UP, LAST_BATCH, Pace, run_into
@@ -21,9 +21,8 @@ def stream_boarded_segments(
     """
     tables = open_tables(spark, source)
     table = open_target_folder(spark, target).table(spark, "boarded_segments", "batch")
-    matches = first_matches(
-        pace.read(tables, "ticket_flights"), pace.read(tables, "boarding_passes"), SEGMENT_KEY
-    )
+    sold, passes = pace.read(tables, "ticket_flights"), pace.read(tables, "boarding_passes")
+    matches = first_matches(sold, passes, SEGMENT_SORT_KEY)
 
     def append(rows: DataFrame, notes: dict) -> None:
         number, packed = notes[LAST_BATCH], ()

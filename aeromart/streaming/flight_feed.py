@@ -7,7 +7,7 @@ from aeromart.functions import mean_of, month_start
 from aeromart.operators.latest import latest_per_key
 from aeromart.plans.dimensions import with_airport_name
 from aeromart.plans.facts import UPDATE_ORDER, departure_delay, flight_day, winning_updates
-from aeromart.sources import Source, Tables, Target, materialize, open_tables, open_target_folder
+from aeromart.sources import ScratchTable, Source, Tables, Target, open_tables, open_target_folder
 from aeromart.streaming.arrivals import first_arrivals
 from aeromart.streaming.merging import FLIGHT_BUCKET, flight_bucket, merge_into, upsert
 from aeromart.streaming.runner import CATCH_UP, LAST_BATCH, Pace, run_into
@@ -61,15 +61,18 @@ def stream_corrected_departure_delay(
         daily.replace(_add_up(_signed(original, 1)))
     counted.create(original.schema)
 
+    def corrections(now: DataFrame) -> DataFrame:
+        seen = counted.read().join(now, "flight_id", "left_semi")
+        copied = original.join(now, "flight_id", "left_semi")
+        before = seen.unionByName(copied.join(seen, "flight_id", "left_anti"))
+        return _signed(now, 1).union(_signed(before, -1))
+
     def apply(winners: DataFrame, notes: dict) -> None:
-        now = materialize(_contributions(winners, tables), "contributions")
-        # A stop between the two commits brings the batch again, with only the second left to do.
-        if notes[LAST_BATCH] > daily.notes().get(LAST_BATCH, -1):
-            seen = counted.read().join(now, "flight_id", "left_semi")
-            copied = original.join(now, "flight_id", "left_semi")
-            before = seen.unionByName(copied.join(seen, "flight_id", "left_anti"))
-            merge_into(daily, _signed(now, 1).union(_signed(before, -1)), _add_up, notes)
-        upsert(counted, ["flight_id"], now, notes)
+        with ScratchTable(_contributions(winners, tables), "contributions") as now:
+            # A stop between the two commits brings the batch again, with only the second to do.
+            if notes[LAST_BATCH] > daily.notes().get(LAST_BATCH, -1):
+                merge_into(daily, corrections(now), _add_up, notes)
+            upsert(counted, ["flight_id"], now, notes)
 
     changes = winning_updates(pace.read(tables, "flight_updates"))
     run_into(counted, changes, apply, pace, large_state=True)

@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aeromart.sources import VersionedTable, materialize
+from aeromart.sources import ScratchTable, VersionedTable
 
 # Flights are stored in runs of consecutive ids, dealt out over a fixed number of buckets. A batch
 # of changes to current flights then touches few buckets, and scattered ids cannot make many more.
@@ -28,15 +28,20 @@ def merge_into(
 
     `combine` sees a column `from_batch` that tells the two apart, and must not return it.
     """
-    touched = []
-    rows = batch.withColumn("from_batch", F.lit(True))
-    if table.partitions():
-        # Stored because it is read twice, and computing it again would redo the stateful step.
-        rows = materialize(rows, "batch")
-        touched = [value for (value,) in rows.select(table.partition_by).distinct().collect()]
-        stored = table.read(touched).select(batch.columns)
-        rows = rows.unionByName(stored.withColumn("from_batch", F.lit(False)))
-    table.replace_partitions(combine(rows).hint("rebalance", table.partition_by), touched, notes)
+
+    def commit(rows: DataFrame, touched: list) -> None:
+        merged = combine(rows).hint("rebalance", table.partition_by)
+        table.replace_partitions(merged, touched, notes)
+
+    fresh = batch.withColumn("from_batch", F.lit(True))
+    if not table.partitions():
+        commit(fresh, [])
+        return
+    # Stored because it is read twice, and computing it again would redo the stateful step.
+    with ScratchTable(fresh, "batch") as fresh:
+        touched = [value for (value,) in fresh.select(table.partition_by).distinct().collect()]
+        stored = table.read(touched).select(*batch.columns, F.lit(False).alias("from_batch"))
+        commit(fresh.unionByName(stored), touched)
 
 
 def upsert(

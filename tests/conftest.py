@@ -2,10 +2,16 @@
 
 import os
 from pathlib import Path
+from uuid import uuid4
 
 import pytest
 
-from aeromart import build_session
+from aeromart import build_session, open_tables
+from aeromart.operators import iteration
+from aeromart.operators.sizes import BROADCAST_SETTING, HASH_JOIN_SETTING
+from aeromart.operators.skew import HOT_GROUP_SETTING
+from aeromart.session import using_settings
+from tests import reshaping
 from tests.awkward import AWKWARD
 from tests.support import write_tables
 
@@ -19,6 +25,10 @@ def spark():
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
             "spark.ui.showConsoleProgress": "false",
+            # Thousands of tiny queries spend their time on allocating pages and on compiling.
+            "spark.buffer.pageSize": "2m",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+            "spark.sql.codegen.cache.maxEntries": "2000",
             # Far from UTC, and its clocks change during the flights: no result may notice.
             "spark.sql.session.timeZone": "America/St_Johns",
         },
@@ -52,3 +62,33 @@ def awkward(tmp_path_factory) -> str:
 @pytest.fixture(scope="session")
 def empty(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(scope="session")
+def skewed(spark, small, tmp_path_factory) -> str:
+    """Tables in which single keys, and copies of single rows, hold a third of everything."""
+    tables = reshaping.with_hot_keys(open_tables(spark, small), "Arrived")
+    folder = str(tmp_path_factory.mktemp("skewed"))
+    return reshaping.store(reshaping.with_hot_copies(tables), folder, files=3)
+
+
+@pytest.fixture
+def as_if_huge(spark, monkeypatch):
+    """Limits so low that test tables take the ways meant for huge ones, and none is broadcast."""
+    monkeypatch.setattr(iteration, "ROWS_WORTH_A_TASK", 10)
+    limits = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        BROADCAST_SETTING: "-1",
+        HASH_JOIN_SETTING: "-1",
+        HOT_GROUP_SETTING: "20",
+    }
+    with using_settings(spark, limits):
+        yield
+
+
+@pytest.fixture
+def database(spark, tmp_path) -> str:
+    """The name of a new, empty database in the session's catalog."""
+    name = f"airline_{uuid4().hex}"
+    spark.sql(f"CREATE DATABASE {name} LOCATION '{tmp_path / name}'")
+    return name

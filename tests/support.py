@@ -1,7 +1,9 @@
 """Building tables for tests, and comparing results."""
 
+import io
 import math
 from collections.abc import Iterable
+from contextlib import redirect_stdout
 from datetime import datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
@@ -95,6 +97,13 @@ def rows_of(result: DataFrame | pa.Table | Iterable[tuple]) -> list[tuple]:
     return [tuple(row) for row in result]
 
 
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan, as `explain("formatted")` prints it."""
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
 def assert_same_rows(actual, expected) -> None:
     """The same rows in any order, doubles to nine digits; between tables, the same columns too."""
     actual, expected = (r.toArrow() if isinstance(r, DataFrame) else r for r in (actual, expected))

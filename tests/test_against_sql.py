@@ -13,3 +13,16 @@ QUERIES = queries()
 def test_query_matches_its_sql(spark, request, tables, name):
     folder = request.getfixturevalue(tables)
     assert_same_rows(QUERIES[name](spark, folder), run_sql(SQL[name], folder))
+
+
+@pytest.mark.parametrize("name", sorted(SQL))
+def test_hot_keys_and_huge_tables_change_no_result(spark, skewed, as_if_huge, name):
+    assert_same_rows(QUERIES[name](spark, skewed), run_sql(SQL[name], skewed))
+
+
+@pytest.mark.parametrize(
+    "name", ["flights_per_day", "passengers_per_day", "tickets_per_booking_day"]
+)
+def test_series_come_in_date_order_with_the_undated_last(spark, awkward, name):
+    *days, last = [row.date for row in QUERIES[name](spark, awkward).collect()]
+    assert days == sorted(days) and last is None

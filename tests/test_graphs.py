@@ -63,6 +63,11 @@ def test_pagerank_with_cycles_sources_and_dead_ends(spark):
     assert_same_rows(pagerank(spark.createDataFrame(links)), solve_pagerank(links))
 
 
+def test_pagerank_around_a_hub_too_large_for_one_task(spark, as_if_huge):
+    links = [(0, node, node) for node in range(1, 60)] + [(node, 0, 1) for node in range(1, 6)]
+    assert_same_rows(pagerank(spark.createDataFrame(links)), solve_pagerank(links))
+
+
 @pytest.mark.parametrize("tables", ["medium", "awkward", "empty"])
 def test_airport_importance_solves_the_linear_system(spark, request, tables):
     folder = request.getfixturevalue(tables)

@@ -127,3 +127,22 @@ def test_a_stopped_merge_leaves_the_earlier_table(spark, awkward, tmp_path, monk
         job(spark, awkward, tmp_path)
     assert_same_rows(stored(spark, tmp_path, name), original)
     assert_same_rows(job(spark, awkward, tmp_path), run_sql(SQL[job.__name__], awkward))
+
+
+def test_a_passenger_id_is_recovered_only_when_it_is_certain(spark, tmp_path):
+    # All names, document numbers and contact details are made up for the test.
+    tickets = [
+        ("01", "B1", "p1", "ANN ASH", '{"phone": "+999001", "email": "ann@example.test"}'),
+        ("02", "B1", "p2", "BO ASH", '{"phone": "+999001"}'),
+        ("03", "B2", "p3", "BO ASH", '{"email": "bo@example.test"}'),
+        ("04", "B3", None, " ann  Ash", '{"email": "ANN@example.test"}'),
+        ("05", "B3", None, "BO ASH", '{"phone": "+999001", "email": "bo@example.test"}'),
+        ("06", "B3", None, "CY ASH", '{"phone": "+999001"}'),
+        ("07", "B3", None, "ANN ASH", None),
+    ]
+    source = write_tables(tmp_path / "in", tickets=tickets)
+    result = jobs.tickets_with_recovered_passengers(spark, source, tmp_path)
+    outcomes = [("04", "p1", "recovered"), ("05", None, "ambiguous")]
+    assert_same_rows(result, outcomes + [(ticket, None, "unmatched") for ticket in ("06", "07")])
+    tickets[3] = ("04", "B3", "p1", *tickets[3][3:])
+    assert_same_rows(stored(spark, tmp_path, "identified_tickets").drop("outcome"), tickets)
