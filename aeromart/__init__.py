@@ -1,7 +1,14 @@
 """Airline operations analytics on PySpark: a daily airport mart and the jobs around it."""
 
 from aeromart.session import build_session
-from aeromart.sources import CatalogStore, ConnectorStore, FolderStore, Tables, open_tables
+from aeromart.sources import (
+    CatalogStore,
+    ConnectorStore,
+    FolderStore,
+    Tables,
+    open_tables,
+    read_dump,
+)
 
 __all__ = [
     "CatalogStore",
@@ -10,4 +17,5 @@ __all__ = [
     "Tables",
     "build_session",
     "open_tables",
+    "read_dump",
 ]

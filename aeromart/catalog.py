@@ -23,7 +23,7 @@ PACKAGES = (
 
 
 def queries() -> dict[str, Callable[..., DataFrame]]:
-    """Functions of a session and a source, whose further parameters all have defaults."""
+    """The commands: functions of a session, a source and, for those that write, a target."""
     return {name: getattr(package, name) for package in PACKAGES for name in package.__all__}
 
 

@@ -15,12 +15,18 @@ from aeromart.sources import (
     ConnectorStore,
     FolderStore,
     SchemaError,
+    Source,
     Store,
     open_target_folder,
+    read_dump,
 )
 from aeromart.sources.stores import WRITE_MODES
 from aeromart.streaming.runner import Pace
 
+_PLACES = {
+    "source": "a folder, catalog:DATABASE, connector:TABLE_PREFIX or dump:FILE",
+    "target": "a folder or, if the job allows, catalog:DATABASE or connector:TABLE_PREFIX",
+}
 _DAY = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
 
 # The flag for each parameter that a job or query can have, under the parameter's own name.
@@ -59,7 +65,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     function = queries()[args.command]
     accepted = inspect.signature(function).parameters
-    source, target = _store(args, "source"), _store(args, "target")
+    source, target = _source(spark, args), _store(args, "target")
     arguments = {name: getattr(args, name) for name in accepted if name in _PARAMETERS}
     if "pace" in accepted:
         arguments["pace"] = Pace(args.files_per_batch, args.interval)
@@ -71,6 +77,13 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return open_target_folder(spark, target).table(spark, args.command).replace(result)
 
 
+def _source(spark: SparkSession, args: argparse.Namespace) -> Source:
+    kind, _, path = args.source.partition(":")
+    if kind == "dump":
+        return read_dump(spark, path, dict(args.source_table))
+    return _store(args, "source")
+
+
 def _store(args: argparse.Namespace, side: str) -> Store | None:
     place, data_format = getattr(args, side), getattr(args, f"{side}_format")
     if place is None:
@@ -121,9 +134,7 @@ def _add_arguments(command: argparse.ArgumentParser, function: Callable) -> None
 def _add_store(command: argparse.ArgumentParser, side: str, required: bool) -> None:
     group = command.add_argument_group(side)
     repeated = {"action": "append", "default": [], "type": _pair}
-    group.add_argument(
-        f"--{side}", required=required, help="a folder, catalog:DATABASE or connector:TABLE_PREFIX"
-    )
+    group.add_argument(f"--{side}", required=required, help=_PLACES[side])
     group.add_argument(
         f"--{side}-format", default="parquet", metavar="FORMAT", help="file format or connector"
     )

@@ -2,6 +2,7 @@
 
 from aeromart.jobs.backfill import backfill_mart, mart_backfill_with_restart
 from aeromart.jobs.booking_export import booking_export_load, booking_export_merge
+from aeromart.jobs.bucketing import bucketed_warehouse_load
 from aeromart.jobs.cleaning import flight_validation, ticket_flights_without_repeats
 from aeromart.jobs.dashboard import airport_month_rollup, flight_facts
 from aeromart.jobs.flight_changes import flight_status_history, flights_upsert
@@ -16,6 +17,7 @@ __all__ = [
     "backfill_mart",
     "booking_export_load",
     "booking_export_merge",
+    "bucketed_warehouse_load",
     "daily_airport_mart",
     "exploration_report",
     "flight_facts",

@@ -1,5 +1,6 @@
 """Reading and writing tables: declared schemas, stores, versioned tables and scratch space."""
 
+from aeromart.sources.dump import read_dump
 from aeromart.sources.schemas import SCHEMAS, SchemaError
 from aeromart.sources.scratch import ScratchTable, materialize, scratch_tables
 from aeromart.sources.stores import (
@@ -30,5 +31,6 @@ __all__ = [
     "open_tables",
     "open_target",
     "open_target_folder",
+    "read_dump",
     "scratch_tables",
 ]

@@ -65,7 +65,7 @@ _INTEGERS_BY_WIDTH = [T.ByteType(), T.ShortType(), T.IntegerType(), T.LongType()
 
 
 class SchemaError(ValueError):
-    """A table lacks a declared column or stores it under another type."""
+    """A table is missing, lacks a declared column or stores one under another type."""
 
 
 def conform(rows: DataFrame, table: str) -> DataFrame:

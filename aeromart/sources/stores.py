@@ -145,6 +145,11 @@ class CatalogStore(Store):
     def read_stream(self, spark: SparkSession, table: str, **options: str) -> DataFrame:
         return spark.readStream.options(**self.options, **options).table(self._qualified(table))
 
+    def create_bucketed(self, rows: DataFrame, table: str, key: str, buckets: int) -> None:
+        """Store a new table as one sorted file per hash bucket of `key`."""
+        writer = rows.repartition(buckets, key).write.bucketBy(buckets, key).sortBy(key)
+        writer.saveAsTable(self._qualified(table), mode="errorifexists", **self.options)
+
     def _save(self, rows: DataFrame, table: str, mode: str) -> None:
         rows.write.saveAsTable(self._qualified(table), mode=mode, **self.options)
 

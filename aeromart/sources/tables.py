@@ -6,7 +6,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 
 from aeromart.session import run_side_by_side
-from aeromart.sources.schemas import conform
+from aeromart.sources.schemas import SchemaError, conform
 from aeromart.sources.stores import FolderStore, Store
 
 
@@ -53,7 +53,7 @@ class Tables:
 
     def _store_of(self, name: str) -> Store:
         if self._store is None:
-            raise LookupError(f"there is no store to read table {name} from")
+            raise SchemaError(f"table {name}: there is no store to read it from")
         return self._store
 
 

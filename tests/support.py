@@ -2,6 +2,7 @@
 
 import io
 import math
+import re
 from collections.abc import Iterable
 from contextlib import redirect_stdout
 from datetime import datetime, timedelta
@@ -104,6 +105,12 @@ def plan_of(rows: DataFrame) -> str:
     return printed.getvalue()
 
 
+def shuffle_keys(rows: DataFrame) -> list[list[str]]:
+    """The columns of each hash shuffle in the plan."""
+    shuffles = re.findall(r"hashpartitioning\((.*)", plan_of(rows))
+    return [re.findall(r"(\w+)#", shuffle) for shuffle in shuffles]
+
+
 def assert_same_rows(actual, expected) -> None:
     """The same rows in any order, doubles to nine digits; between tables, the same columns too."""
     actual, expected = (r.toArrow() if isinstance(r, DataFrame) else r for r in (actual, expected))
