@@ -15,8 +15,8 @@ from aeromart.sources import (
     ConnectorStore,
     FolderStore,
     SchemaError,
-    Source,
     Store,
+    Tables,
     open_target_folder,
     read_dump,
 )
@@ -77,11 +77,11 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return open_target_folder(spark, target).table(spark, args.command).replace(result)
 
 
-def _source(spark: SparkSession, args: argparse.Namespace) -> Source:
+def _source(spark: SparkSession, args: argparse.Namespace) -> Tables:
     kind, _, path = args.source.partition(":")
     if kind == "dump":
         return read_dump(spark, path, dict(args.source_table))
-    return _store(args, "source")
+    return Tables(spark, _store(args, "source"), args.lenient_types)
 
 
 def _store(args: argparse.Namespace, side: str) -> Store | None:
@@ -127,6 +127,9 @@ def _add_arguments(command: argparse.ArgumentParser, function: Callable) -> None
     if "pace" in accepted:
         command.add_argument("--files-per-batch", type=int, help="most new files in one batch")
         command.add_argument("--interval", help="keep running, with a batch every '1 minute', say")
+    command.add_argument(
+        "--lenient-types", action="store_true", help="accept any numeric type whose values fit"
+    )
     command.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print")
     command.add_argument("--master", help="the Spark master, if not run by spark-submit")
 

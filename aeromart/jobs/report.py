@@ -68,5 +68,5 @@ def exploration_report(spark: SparkSession, source: Source, target: Target = Non
         for summary in summaries:
             cached.callback(summary.persist(StorageLevel.MEMORY_AND_DISK).unpersist)
         run_side_by_side(spark, lambda summary: summary.count(), summaries)
-        counts = run_side_by_side(spark, store, REPORT)
+        counts = run_side_by_side(spark, store, REPORT, at_once=len(REPORT))
     return spark.createDataFrame(pa.Table.from_pylist(counts))

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aeromart.functions import mean_of
-from aeromart.plans.facts import distinct_segments, with_passenger
+from aeromart.plans.facts import distinct_segments_with_ticket, ticket_holders
 from aeromart.session import run_side_by_side
 from aeromart.sources import ScratchTable, Source, materialize, open_tables
 
@@ -27,7 +27,7 @@ def passenger_clusters(spark: SparkSession, source: Source, clusters: int = 5) -
     tables = open_tables(spark, source)
     paid = F.when(F.col("amount") > 0, F.col("amount"))
     passengers = materialize(
-        with_passenger(distinct_segments(tables, "fare_conditions", "amount"), tables)
+        distinct_segments_with_ticket(tables, ticket_holders(tables), "fare_conditions", "amount")
         .groupBy("passenger_id")
         .agg(
             F.count("*").alias("segments"),

@@ -15,11 +15,10 @@ from aeromart.plans.facts import (
     ROUTE,
     SEGMENT_KEY,
     booked_tickets,
-    distinct_segments,
+    distinct_segments_with_ticket,
     has_arrived,
     is_scheduled,
     with_flight,
-    with_ticket,
 )
 from aeromart.sources import Source, Tables, materialize, open_tables
 
@@ -42,10 +41,10 @@ def segment_price_model(
     tables = open_tables(spark, source)
     flights = tables.flights.where(has_arrived() & is_scheduled())
     flights = flights.select("flight_id", *ROUTE, "scheduled_departure")
-    paid = distinct_segments(tables, "fare_conditions", "amount").where(F.col("amount") > 0)
-    flown = with_flight(paid, flights, tables)
+    tickets = booked_tickets(tables).select("ticket_no", "date")
+    sold = distinct_segments_with_ticket(tables, tickets, "fare_conditions", "amount", how="left")
     segments = materialize(
-        with_ticket(flown, booked_tickets(tables), tables, "left").select(
+        with_flight(sold.where(F.col("amount") > 0), flights, tables).select(
             *SEGMENT_KEY,
             *ROUTE,
             "amount",

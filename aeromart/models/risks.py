@@ -69,9 +69,9 @@ def no_show_model(
         "party": party.cast("string"),
         "weeks_ahead": F.floor(days_ahead(7 * _MOST_WEEKS_AHEAD) / 7).cast("string"),
     }
-    flown = with_flight(segments_with_no_show(tables), flights, tables)
+    sold = with_ticket(segments_with_no_show(tables), tickets.drop("book_ref"), tables, "left")
     segments = materialize(
-        with_ticket(flown, tickets, tables, "left")
+        with_flight(sold, flights, tables)
         .withColumns({"is_past": leaves_before(learn_before), **categories})
         .select(*SEGMENT_KEY, "no_show", "is_past", *categories)
         .fillna("unknown", list(categories)),

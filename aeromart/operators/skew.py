@@ -3,6 +3,8 @@
 Counts and sums need none of this, since Spark combines them before the shuffle. Plain joins of
 two tables are split by adaptive execution. `salted_join` is for what is left: keys that are
 known to be hot, and joins with an aggregate on the same key, which adaptive execution leaves whole.
+
+A `probe` is a cheaper frame to look for hot keys in, usually the table that the rows come from.
 """
 
 from collections.abc import Sequence
@@ -60,6 +62,15 @@ def hot_groups(rows: DataFrame, keys: Sequence[str]) -> HotGroups | None:
     return HotGroups(F.broadcast(spark.createDataFrame(largest)), tasks)
 
 
+def clustered_by(rows: DataFrame, keys: Sequence[str], probe: DataFrame | None = None) -> DataFrame:
+    """Shuffle `rows` once, for all later steps that join on `keys` or group by them and more.
+
+    If a key is hot the rows stay where they are, so that each step can combine or split them.
+    """
+    hot = hot_groups(rows if probe is None else probe, keys)
+    return rows if hot else rows.repartition(*keys)
+
+
 def salted_join(
     rows: DataFrame,
     parents: DataFrame,
@@ -69,8 +80,7 @@ def salted_join(
 ) -> DataFrame:
     """Join many `rows` to their one row in `parents`, spreading each hot key over several tasks.
 
-    Only the parents of hot keys are copied, once per piece. `probe` is a cheaper frame with the
-    same spread of keys as `rows`, usually the table that they were derived from.
+    Only the parents of hot keys are copied, once per piece.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would repeat the copied parents")

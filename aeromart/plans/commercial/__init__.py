@@ -9,6 +9,7 @@ from aeromart.plans.commercial.sales import (
     booking_curve,
     distinct_bookings_per_airport_day,
     revenue_subtotals,
+    unflown_revenue_per_day,
 )
 from aeromart.plans.commercial.trips import (
     origin_destination_demand,
@@ -26,4 +27,5 @@ __all__ = [
     "ticket_itineraries",
     "transfers_per_airport_day",
     "travel_companion_groups",
+    "unflown_revenue_per_day",
 ]

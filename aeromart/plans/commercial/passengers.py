@@ -8,10 +8,10 @@ from aeromart.operators.components import connected_components
 from aeromart.operators.skew import salted_join
 from aeromart.plans.facts import (
     booked_tickets,
-    distinct_segments,
+    distinct_segments_with_ticket,
     is_identified,
+    ticket_holders,
     with_flight,
-    with_passenger,
 )
 from aeromart.sources import Source, open_tables
 
@@ -29,9 +29,9 @@ def passenger_profiles(spark: SparkSession, source: Source) -> DataFrame:
         F.count("*").alias("tickets"),
     )
     flights = tables.flights.select("flight_id", "departure_airport", "scheduled_departure")
-    segments = with_passenger(distinct_segments(tables, "amount"), tables)
+    segments = distinct_segments_with_ticket(tables, ticket_holders(tables), "amount")
     per_airport = (
-        with_flight(segments, flights, tables, "left")
+        with_flight(segments.drop("ticket_no"), flights, tables, "left")
         .groupBy("passenger_id", "departure_airport")
         .agg(
             F.count("*").alias("segments"),

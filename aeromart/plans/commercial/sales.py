@@ -4,10 +4,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aeromart.functions import mean_of, money, month_start, percent
+from aeromart.operators.skew import clustered_by
 from aeromart.plans.dimensions import with_airport_name
 from aeromart.plans.facts import (
+    SEGMENT_KEY,
     booked_tickets,
     distinct_segments,
+    distinct_segments_with_ticket,
     is_cancelled,
     is_scheduled,
     with_flight,
@@ -54,12 +57,10 @@ def booking_curve(spark: SparkSession, source: Source) -> DataFrame:
     )
     fare = Window.partitionBy("fare_conditions")
     sold_by_then = F.sum("segments").over(fare.orderBy(F.desc("days_ahead")))
-    segments = distinct_segments(tables, "fare_conditions", "amount")
-    booked = with_ticket(segments, booked_tickets(tables), tables).select(
-        "flight_id", "fare_conditions", "amount", "date"
-    )
+    tickets = booked_tickets(tables).select("ticket_no", "date")
+    segments = distinct_segments_with_ticket(tables, tickets, "fare_conditions", "amount")
     return (
-        with_flight(booked, flights, tables)
+        with_flight(segments.drop("ticket_no"), flights, tables)
         .groupBy("fare_conditions", F.datediff("flight_date", "date").alias("days_ahead"))
         .agg(*_totals())
         .select(
@@ -80,7 +81,8 @@ def distinct_bookings_per_airport_day(spark: SparkSession, source: Source) -> Da
     """
     tables = open_tables(spark, source)
     origins = tables.flights.select("flight_id", "departure_airport")
-    segments = with_flight(distinct_segments(tables), origins, tables)
+    flown = with_flight(tables.ticket_flights.select(SEGMENT_KEY), origins, tables)
+    segments = clustered_by(flown, ["ticket_no"], probe=tables.ticket_flights).distinct()
     per_ticket = (
         with_airport_name(segments, tables, how="inner")
         .groupBy("ticket_no", "airport")
@@ -99,6 +101,34 @@ def distinct_bookings_per_airport_day(spark: SparkSession, source: Source) -> Da
     )
 
 
+def unflown_revenue_per_day(spark: SparkSession, source: Source) -> DataFrame:
+    """Per fare and day, the revenue `sold`, the revenue `flown`, and the balance still `unflown`.
+
+    A sale is owed to the passenger until the flight really leaves, and only then is it earned.
+    One recorded after that departure is earned at once. Segments without a booking are left out.
+    """
+    tables = open_tables(spark, source)
+    tickets = booked_tickets(tables).select("ticket_no", F.col("date").alias("sold_on"))
+    segments = distinct_segments_with_ticket(tables, tickets, "fare_conditions", "amount")
+    flights = tables.flights.select("flight_id", F.to_date("actual_departure").alias("left_on"))
+    flown_on = F.when(F.isnotnull("left_on"), F.greatest("left_on", "sold_on"))
+    is_sale = F.col("event") == 0
+    to_date = Window.partitionBy("fare_conditions").orderBy("date")
+    return (
+        with_flight(segments.drop("ticket_no"), flights, tables, "left")
+        .groupBy("fare_conditions", "sold_on", flown_on.alias("flown_on"))
+        .agg(F.sum("amount").alias("amount"))
+        .select("*", F.posexplode(F.array("sold_on", "flown_on")).alias("event", "date"))
+        .where(F.isnotnull("date"))
+        .groupBy("fare_conditions", "date")
+        .agg(
+            money(F.sum(F.when(is_sale, F.col("amount")))).alias("sold"),
+            money(F.sum(F.when(~is_sale, F.col("amount")))).alias("flown"),
+        )
+        .withColumn("unflown", money(F.sum(F.col("sold") - F.col("flown")).over(to_date)))
+    )
+
+
 def _totals() -> list[Column]:
     return [
         F.count("*").alias("segments"),

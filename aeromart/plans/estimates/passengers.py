@@ -9,12 +9,11 @@ from pyspark.sql import functions as F
 
 from aeromart.functions import month_start
 from aeromart.plans.facts import (
-    SEGMENT_KEY,
     booked_tickets,
     is_identified,
     is_scheduled,
+    passenger_flights,
     with_flight,
-    with_passenger,
 )
 from aeromart.sources import Source, open_tables
 
@@ -30,9 +29,8 @@ def approx_distinct_passengers_per_airport(spark: SparkSession, source: Source)
         "flight_id", "departure_airport", month_start("scheduled_departure").alias("month")
     )
     keys = ["departure_airport", "month"]
-    segments = with_passenger(tables.ticket_flights.select(SEGMENT_KEY), tables)
     return (
-        with_flight(segments, flights, tables)
+        with_flight(passenger_flights(tables), flights, tables)
         .groupBy(keys)
         .agg(_sketch())
         .groupingSets([keys, ["departure_airport"]], *keys)

@@ -13,10 +13,9 @@ from aeromart.plans.facts import (
     booked_tickets,
     booking_day,
     flight_day,
+    ticket_entries,
     tickets_per_booking,
-    with_flight,
     with_sales,
-    with_ticket,
 )
 from aeromart.plans.mart.measures import num_of_flights, num_of_passengers
 from aeromart.sources import Source, open_tables
@@ -46,22 +45,15 @@ def all_bookings_per_airport_day(spark: SparkSession, source: Source) -> DataFra
     """
     tables = open_tables(spark, source)
     origins = tables.flights.select("flight_id", "departure_airport")
-    segments = tables.ticket_flights.select("ticket_no", "flight_id")
-    # Counted first, because the optional side of an outer join cannot be split when it is skewed.
-    per_ticket = (
-        with_flight(segments, origins, tables, "left")
-        .groupBy("ticket_no", "departure_airport")
-        .count()
-    )
-    ticketed = with_ticket(per_ticket, booked_tickets(tables), tables, "right")
+    ticketed = ticket_entries(booked_tickets(tables), origins, tables)
     empty = tables.bookings.join(tickets_per_booking(tables), "book_ref", "left_anti")
-    entries = ticketed.select("date", "departure_airport", "count").unionByName(
-        empty.select(booking_day()), allowMissingColumns=True
+    entries = ticketed.select("date", "departure_airport", "entries").unionByName(
+        empty.select(booking_day(), F.lit(1).alias("entries")), allowMissingColumns=True
     )
     return _for_print(
         with_airport_name(entries, tables)
         .groupBy("date", "airport")
-        .agg(F.sum(F.coalesce("count", F.lit(1))).alias("num_of_bookings"))
+        .agg(F.sum("entries").alias("num_of_bookings"))
     )
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aeromart.operators.statistics import describe
-from aeromart.plans.facts import tickets_per_booking, with_flight, with_ticket
+from aeromart.plans.facts import ticket_entries, tickets_per_booking
 from aeromart.sources import Source, open_tables
 
 
@@ -28,14 +28,10 @@ def flights_per_passenger_year(spark: SparkSession, source: Source) -> DataFrame
     """
     tables = open_tables(spark, source)
     years = tables.flights.select("flight_id", F.year("scheduled_departure").alias("year"))
-    segments = tables.ticket_flights.select("ticket_no", "flight_id")
-    # Counted first, because the optional side of an outer join cannot be split when it is skewed.
-    per_ticket = with_flight(segments, years, tables, "left").groupBy("ticket_no", "year").count()
-    holders = tables.tickets.select("ticket_no", "passenger_id")
     return (
-        with_ticket(per_ticket, holders, tables, "right")
+        ticket_entries(tables.tickets.select("ticket_no", "passenger_id"), years, tables)
         .groupBy("passenger_id", "year")
-        .agg(F.sum(F.coalesce("count", F.lit(1))).alias("flights"))
+        .agg(F.sum("entries").alias("flights"))
         .groupBy("year")
         .agg(F.avg("flights").alias("avg_flights"))
     )

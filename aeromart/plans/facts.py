@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from aeromart.functions import seconds_between, whole_seconds_between
 from aeromart.operators.latest import latest_per_key
-from aeromart.operators.sizes import hash_if_it_fits
-from aeromart.operators.skew import salted_join
+from aeromart.operators.sizes import hash_if_it_fits, spark_will_broadcast
+from aeromart.operators.skew import clustered_by, hot_groups, salted_join
 from aeromart.plans.dimensions import count_per_fare
 from aeromart.sources import Tables
 from aeromart.sources.schemas import FLIGHT_COLUMNS
@@ -132,14 +132,43 @@ def with_flight(
 def with_ticket(
     segments: DataFrame, tickets: DataFrame, tables: Tables, how: str = "inner"
 ) -> DataFrame:
-    """Add columns of `tickets` to each segment; `right` also keeps tickets without segments."""
+    """Add columns of `tickets` to each segment."""
     return segments.join(hash_if_it_fits(tickets, tables.tickets), "ticket_no", how)
 
 
-def with_passenger(segments: DataFrame, tables: Tables) -> DataFrame:
-    """The segments whose ticket names its passenger, with `passenger_id` instead of the ticket."""
-    holders = tables.tickets.where(is_identified()).select("ticket_no", "passenger_id")
-    return with_ticket(segments, holders, tables).drop("ticket_no")
+def distinct_segments_with_ticket(
+    tables: Tables, tickets: DataFrame, *columns: str, how: str = "inner"
+) -> DataFrame:
+    """`distinct_segments` and `with_ticket` in one shuffle of the segments instead of two."""
+    segments = tables.ticket_flights.select(*SEGMENT_KEY, *columns)
+    if not spark_will_broadcast(tickets):
+        segments = clustered_by(segments, ["ticket_no"])
+    return with_ticket(segments.distinct(), tickets, tables, how)
+
+
+def ticket_entries(tickets: DataFrame, flights: DataFrame, tables: Tables) -> DataFrame:
+    """An entry per segment row of each ticket, with columns of its flight; one for an empty ticket.
+
+    A row stands for `entries` of them. The optional side of an outer join cannot be split, so if
+    a ticket is hot, alike segments are counted before they meet it.
+    """
+    segments = tables.ticket_flights.select(SEGMENT_KEY)
+    flown = with_flight(segments, flights, tables, "left").drop("flight_id")
+    if hot_groups(segments, ["ticket_no"]):
+        counted = flown.groupBy(flown.columns).agg(F.count("*").alias("entries"))
+        return with_ticket(counted, tickets, tables, "right").fillna({"entries": 1})
+    return with_ticket(flown, tickets, tables, "right").withColumn("entries", F.lit(1))
+
+
+def ticket_holders(tables: Tables) -> DataFrame:
+    """The `passenger_id` of each ticket that names its passenger."""
+    return tables.tickets.where(is_identified()).select("ticket_no", "passenger_id")
+
+
+def passenger_flights(tables: Tables) -> DataFrame:
+    """The `flight_id` and `passenger_id` of each segment row whose ticket names its passenger."""
+    segments = with_ticket(tables.ticket_flights, ticket_holders(tables), tables)
+    return segments.select("flight_id", "passenger_id")
 
 
 def with_booking_day(tickets: DataFrame, tables: Tables, how: str = "inner") -> DataFrame:
@@ -157,12 +186,13 @@ def flights_with_check_in(tables: Tables) -> DataFrame:
 def segments_and_passes(tables: Tables, *pass_columns: str) -> DataFrame:
     """Each ticket and flight of either table once: `has_pass`, and `fare_conditions` if sold.
 
-    One aggregation over both tables removes the repeats and matches the two at once.
+    One aggregation over both tables removes the repeats and matches the two at once. Its result
+    can be joined to tickets without another shuffle.
     """
     sold = tables.ticket_flights.select(*SEGMENT_KEY, "fare_conditions")
     passes = tables.boarding_passes.select(*SEGMENT_KEY, *pass_columns)
     return (
-        sold.unionByName(passes, allowMissingColumns=True)
+        clustered_by(sold.unionByName(passes, allowMissingColumns=True), ["ticket_no"])
         .groupBy(SEGMENT_SORT_KEY)
         .agg(
             F.bool_or(F.isnull("fare_conditions")).alias("has_pass"),

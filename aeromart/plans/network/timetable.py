@@ -1,12 +1,16 @@
-"""The timetable behind the dated flights."""
+"""The timetable behind the dated flights, and whether it allows them enough time."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aeromart.functions import most_frequent
+from aeromart.functions import mean_of, most_frequent, percent, seconds_between
+from aeromart.operators.statistics import exact_quantiles
 from aeromart.plans.facts import ROUTE, is_cancelled, is_scheduled
 from aeromart.sources import Source, open_tables
 
+# The share of a route's flights that its scheduled time should suffice for.
+RELIABLE_SHARE = 0.8
+
 
 def weekly_timetable(spark: SparkSession, source: Source) -> DataFrame:
     """One line per flight number, route and time of day: when it runs, and with which aircraft.
@@ -44,6 +48,29 @@ def weekly_timetable(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def schedule_padding_per_route(spark: SparkSession, source: Source) -> DataFrame:
+    """The time that the timetable allows on each route, against the time that flights need.
+
+    `needed_minutes` is what four in five flights manage, and `padding_minutes` is the mean
+    scheduled time less that: a route with negative padding arrives late even when it leaves on
+    time. Covers flights that arrive after they leave, both by the schedule and in fact.
+    """
+    allowed = seconds_between("scheduled_departure", "scheduled_arrival")
+    taken = seconds_between("actual_departure", "actual_arrival")
+    flights = open_tables(spark, source).flights.where((allowed > 0) & (taken > 0))
+    routes = flights.groupBy(ROUTE).agg(
+        F.count("*").alias("flights"),
+        percent(F.count_if(taken > allowed), F.count("*")).alias("overrun_percent"),
+        (mean_of(F.sum(allowed), F.count("*")) / 60).alias("scheduled_minutes"),
+    )
+    needs = exact_quantiles(flights, ROUTE, taken, {"needed": RELIABLE_SHARE}, bin_width=1)
+    return (
+        routes.join(needs, ROUTE)
+        .select(*routes.columns, (F.col("needed") / 60).alias("needed_minutes"))
+        .withColumn("padding_minutes", F.col("scheduled_minutes") - F.col("needed_minutes"))
+    )
+
+
 def _weekdays_text(bits: Column) -> Column:
     runs = [F.bit_get(bits, F.lit(weekday)) == 1 for weekday in range(7)]
     return F.concat(*[F.when(run, str(day)).otherwise(".") for day, run in enumerate(runs, 1)])

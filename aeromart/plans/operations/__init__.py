@@ -4,6 +4,7 @@ from aeromart.plans.operations.cabins import (
     cabin_load_per_airport_day,
     no_shows_per_route,
     oversold_cabins,
+    seat_popularity,
 )
 from aeromart.plans.operations.cancellations import (
     cancelled_flight_contacts,
@@ -29,4 +30,5 @@ __all__ = [
     "oversold_cabins",
     "rebook_cancelled_passengers",
     "routes_beyond_aircraft_range",
+    "seat_popularity",
 ]

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aeromart.functions import percent, zero_if_null
+from aeromart.operators.skew import salted_join
 from aeromart.plans.dimensions import (
     FARES,
     fare_column,
@@ -70,3 +71,28 @@ def no_shows_per_route(spark: SparkSession, source: Source) -> DataFrame:
         .agg(F.sum("ticketed").alias("ticketed"), F.sum("no_shows").alias("no_shows"))
         .withColumn("no_show_percent", percent("no_shows", "ticketed"))
     )
+
+
+def seat_popularity(spark: SparkSession, source: Source) -> DataFrame:
+    """For every seat of every aircraft type, how often it is taken and how early in check-in.
+
+    Covers arrived flights whose check-in was recorded. A seat that was given out twice on a flight
+    counts once, for the earlier pass. The seats that go first are those worth a surcharge.
+    """
+    tables = open_tables(spark, source)
+    flights = flights_with_check_in(tables).select("flight_id", "aircraft_code")
+    offered = flights.groupBy("aircraft_code").agg(F.count("*").alias("flights"))
+    claims = tables.boarding_passes.groupBy("flight_id", "seat_no").agg(
+        F.min("boarding_no").alias("boarding_no")
+    )
+    taken = (
+        salted_join(claims, flights, ["flight_id"], probe=tables.boarding_passes)
+        .groupBy("aircraft_code", "seat_no")
+        .agg(F.count("*").alias("taken"), F.avg("boarding_no").alias("avg_boarding_no"))
+    )
+    return (
+        tables.seats.join(offered, "aircraft_code", "left")
+        .join(taken, ["aircraft_code", "seat_no"], "left")
+        .fillna({"flights": 0, "taken": 0})
+        .withColumn("taken_percent", percent("taken", "flights"))
+    )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aeromart.functions import money, zero_if_null
-from aeromart.plans.facts import distinct_segments, with_ticket
+from aeromart.plans.facts import distinct_segments_with_ticket
 from aeromart.sources import Source, open_tables
 
 
@@ -13,7 +13,7 @@ def booking_amount_reconciliation(spark: SparkSession, source: Source) -> DataFr
     tables = open_tables(spark, source)
     tickets = tables.tickets.select("ticket_no", "book_ref")
     sold = (
-        with_ticket(distinct_segments(tables, "amount"), tickets, tables)
+        distinct_segments_with_ticket(tables, tickets, "amount")
         .groupBy("book_ref")
         .agg(F.count("*").alias("segments"), F.sum("amount").alias("amount"))
     )

@@ -11,16 +11,23 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-# No result depends on these; they only make the jobs faster or their output easier to read.
-RECOMMENDED_SETTINGS = {
+# No result depends on any of these; they only make the jobs faster or their output easier to read.
+STARTUP_SETTINGS = {
+    # Recording a Python call site for every column expression slows down building plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.ui.enabled": "false",
+}
+ONE_MACHINE_SETTINGS = {
+    # Short queries otherwise spend much of their time on clearing pages and collecting them again.
+    "spark.buffer.pageSize": "2m",
+    "spark.driver.defaultJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+}
+QUERY_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Split a skewed join partition even where that costs a later shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Skip the sorts of a join once every partition of one side is measured to be this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
-    # Recording a Python call site for every column expression slows down building plans.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.ui.enabled": "false",
 }
 
 
@@ -29,11 +36,23 @@ def build_session(
     master: str | None = None,
     settings: Mapping[str, str] | None = None,
 ) -> SparkSession:
-    """A session with the recommended settings; leave `master` out under spark-submit."""
-    builder = SparkSession.builder.appName(name)
+    """A session with the settings above; leave `master` out under spark-submit.
+
+    The query settings give way to any value that the cluster or the caller has set.
+    """
+    builder = SparkSession.builder.appName(name).config(map=STARTUP_SETTINGS)
     if master:
-        builder = builder.master(master)
-    return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+        builder.master(master).config(map=ONE_MACHINE_SETTINGS if is_one_machine(master) else {})
+    spark = builder.config(map=dict(settings or {})).getOrCreate()
+    for key, value in QUERY_SETTINGS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark
+
+
+def is_one_machine(master: str) -> bool:
+    """Whether this master runs all of Spark in a single process."""
+    return master == "local" or master.startswith("local[")
 
 
 @contextmanager

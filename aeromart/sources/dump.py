@@ -80,15 +80,17 @@ def _blocks(lines: DataFrame) -> Iterator[_Block]:
 def _rows(lines: DataFrame, block: _Block, table: str) -> DataFrame:
     first, last = block.opening, block.closing
     split, line = F.col("split"), F.col("line")
-    inside = lines.where(
+    inside = (
         split.between(first.split, last.split)
         & ((split > first.split) | (line > first.line))
         & ((split < last.split) | (line < last.line))
     )
-    fields, width = F.split("text", "\t"), len(block.columns)
+    # Spark may evaluate a query's own filters on all lines, so those of other blocks are blanked.
+    fields, width = F.split(F.when(inside, F.col("text")), "\t"), len(block.columns)
     complaint = F.lit(f"table {table}: a line does not have {width} fields")
-    checked = F.when(F.size(fields) == width, fields).otherwise(F.raise_error(complaint))
-    return inside.select(checked.alias("fields")).select(
+    checked = F.when(F.array_size(fields) != width, F.raise_error(complaint)).otherwise(fields)
+    rows = lines.where(inside).select(checked.alias("fields"))
+    return rows.select(
         [
             _typed(_unescaped(F.col("fields")[index]), field.dataType).alias(field.name)
             for index, field in enumerate(declared_types_for(table, block.columns))

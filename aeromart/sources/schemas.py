@@ -68,11 +68,14 @@ class SchemaError(ValueError):
     """A table is missing, lacks a declared column or stores one under another type."""
 
 
-def conform(rows: DataFrame, table: str) -> DataFrame:
+def conform(rows: DataFrame, table: str, lenient: bool = False) -> DataFrame:
     """The declared columns of `table`, in order and under their declared types.
 
     Extra columns are left out, and a stored type is accepted if it converts without loss.
     Anything else raises one SchemaError that lists every problem.
+
+    `lenient` also accepts numbers of any type, and coordinates as a pair of numbers. A number that
+    would change in the conversion then stops the query that reads it.
     """
     declared = SCHEMAS[table]
     if rows.schema == declared:
@@ -83,14 +86,18 @@ def conform(rows: DataFrame, table: str) -> DataFrame:
         name = field.name if field.name in stored else DATABASE_COLUMN_NAMES.get(field.name)
         if name not in stored:
             problems.append(f"{field.name} is missing")
-        elif not _converts_without_loss(stored[name], field.dataType):
+        elif _converts_without_loss(stored[name], field.dataType):
+            columns.append(_convert(name, stored[name], field.dataType))
+        elif lenient and _are_numbers(stored[name], field.dataType):
+            columns.append(_convert_checked(name, stored[name], field.dataType))
+        elif lenient and name == "coordinates" and _is_pair_of_numbers(stored[name]):
+            columns.append(_point_text(name))
+        else:
             found, wanted = stored[name].simpleString(), field.dataType.simpleString()
             problems.append(f"{field.name} is {found}, not {wanted}")
-        else:
-            columns.append(_convert(name, stored[name], field.dataType).alias(field.name))
     if problems:
         raise SchemaError(f"table {table}: {'; '.join(problems)}")
-    return rows.select(columns)
+    return rows.select(columns).toDF(*declared.names)
 
 
 def file_is_as_declared(parquet_file: str, table: str) -> bool:
@@ -124,3 +131,25 @@ def _convert(name: str, stored: T.DataType, declared: T.DataType) -> Column:
             f"timestampadd(MICROSECOND, unix_micros({name}), TIMESTAMP_NTZ '1970-01-01 00:00:00')"
         )
     return F.col(name).cast(declared)
+
+
+def _are_numbers(*types: T.DataType) -> bool:
+    return all(isinstance(kind, T.NumericType) for kind in types)
+
+
+def _convert_checked(name: str, stored: T.DataType, declared: T.DataType) -> Column:
+    converted = F.col(name).try_cast(declared)
+    survives = converted.try_cast(stored).eqNullSafe(F.col(name))
+    complaint = F.format_string(f"{name} %s does not fit {declared.simpleString()}", name)
+    return F.when(survives, converted).otherwise(F.raise_error(complaint))
+
+
+def _is_pair_of_numbers(stored: T.DataType) -> bool:
+    is_pair = isinstance(stored, T.StructType) and len(stored) == 2
+    return is_pair and _are_numbers(*[field.dataType for field in stored])
+
+
+def _point_text(name: str) -> Column:
+    point = F.col(name).cast("struct<long: double, lat: double>")
+    text = F.format_string("(%.20f,%.20f)", point["long"], point["lat"])
+    return F.when(F.isnotnull(point["long"] + point["lat"]), text)

@@ -6,6 +6,7 @@ from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from aeromart.session import is_one_machine
 from aeromart.sources.filesystem import NewFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -57,7 +58,7 @@ def _shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder
-    if context.master != "local" and not context.master.startswith("local["):
+    if not is_one_machine(context.master):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="aeromart-"))
     return context.getCheckpointDir()

@@ -15,7 +15,10 @@ def _table(name: str) -> property:
 
 
 class Tables:
-    """Tables from a store, from DataFrames given by name, or from both."""
+    """Tables from a store, from DataFrames given by name, or from both.
+
+    `lenient` is for warehouses with looser types, such as prices stored as floats; see `conform`.
+    """
 
     aircrafts_data = _table("aircrafts_data")
     airports_data = _table("airports_data")
@@ -28,14 +31,22 @@ class Tables:
     ticket_flights = _table("ticket_flights")
     tickets = _table("tickets")
 
-    def __init__(self, spark: SparkSession, store: Store | None = None, **frames: DataFrame):
+    def __init__(
+        self,
+        spark: SparkSession,
+        store: Store | None = None,
+        lenient: bool = False,
+        **frames: DataFrame,
+    ):
         self.spark = spark
         self._store = store
-        self._frames = {name: conform(rows, name) for name, rows in frames.items()}
+        self._lenient = lenient
+        self._frames = {name: conform(rows, name, lenient) for name, rows in frames.items()}
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._frames:
-            self._frames[name] = conform(self._store_of(name).read(self.spark, name), name)
+            rows = self._store_of(name).read(self.spark, name)
+            self._frames[name] = conform(rows, name, self._lenient)
         return self._frames[name]
 
     def check(self, names: Iterable[str]) -> "Tables":
@@ -45,11 +56,12 @@ class Tables:
 
     def stream(self, name: str, **options: str) -> DataFrame:
         """A table as a stream under its declared schema."""
-        return conform(self._store_of(name).read_stream(self.spark, name, **options), name)
+        rows = self._store_of(name).read_stream(self.spark, name, **options)
+        return conform(rows, name, self._lenient)
 
     def with_tables(self, **frames: DataFrame) -> "Tables":
         """The same tables with some of them swapped for other DataFrames."""
-        return Tables(self.spark, self._store, **(self._frames | frames))
+        return Tables(self.spark, self._store, self._lenient, **(self._frames | frames))
 
     def _store_of(self, name: str) -> Store:
         if self._store is None:

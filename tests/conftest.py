@@ -25,9 +25,7 @@ def spark():
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
             "spark.ui.showConsoleProgress": "false",
-            # Thousands of tiny queries spend their time on allocating pages and on compiling.
-            "spark.buffer.pageSize": "2m",
-            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+            # The same plans run on several sets of tables, and need compiling only once.
             "spark.sql.codegen.cache.maxEntries": "2000",
             # Far from UTC, and its clocks change during the flights: no result may notice.
             "spark.sql.session.timeZone": "America/St_Johns",

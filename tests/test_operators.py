@@ -86,7 +86,7 @@ def test_only_the_hot_group_is_sliced_and_no_slice_is_large(rows, as_if_huge):
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_join_equals_a_plain_one(spark, rows, as_if_huge, how):
     for keys in (["hot", "1", "unused", None], ["1", "2"]):
-        parents = spark.createDataFrame([(key, f"{key}!") for key in keys], "key string, tag string")
+        parents = spark.createDataFrame(list(enumerate(keys)), "number int, key string")
         assert_same_rows(salted_join(rows, parents, ["key"], how), rows.join(parents, "key", how))
 
 
@@ -141,7 +141,7 @@ def test_the_latest_version_wins_with_its_nulls(rows):
         (hash_if_it_fits, HASH_JOIN_SETTING, "ShuffledHashJoin"),
     ],
 )
-def test_a_side_is_held_in_memory_only_under_its_limit(spark, rows, as_if_huge, mark, setting, join):
+def test_a_side_stays_in_memory_only_under_its_limit(spark, rows, as_if_huge, mark, setting, join):
     assert "SortMergeJoin" in plan_of(rows.join(mark(rows, rows), "position"))
     with using_settings(spark, {setting: "1000000"}):
         assert join in plan_of(rows.join(mark(rows, rows), "position"))

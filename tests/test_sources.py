@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from aeromart import CatalogStore, ConnectorStore, FolderStore, Tables, jobs, open_tables
 from aeromart.catalog import queries
+from aeromart.plans.exploration import airport_directory
 from aeromart.plans.mart.combined import MART_INPUTS
-from aeromart.sources import SchemaError, ScratchTable, VersionedTable, scratch
+from aeromart.sources import SCHEMAS, SchemaError, ScratchTable, VersionedTable, scratch
 from aeromart.sources.schemas import conform
 from tests.support import SQL, assert_same_rows, at, rows_of, run_sql
 
@@ -43,7 +44,7 @@ def test_narrower_types_and_instants_convert_without_loss(spark):
 
 
 def test_the_range_may_keep_its_name_from_the_database(spark):
-    stored = spark.createDataFrame([("S", None, 9)], "aircraft_code string, model string, range int")
+    stored = spark.createDataFrame([("S04", "{}", 9)], ["aircraft_code", "model", "range"])
     assert Tables(spark, aircrafts_data=stored).aircrafts_data.first().range_km == 9
 
 
@@ -57,6 +58,26 @@ def test_one_error_names_every_wrong_column(spark):
     )
 
 
+def test_lenient_tables_take_the_types_that_spark_infers(spark, awkward):
+    sold = spark.createDataFrame([("01", 1, "Economy", 0.1)], SCHEMAS["ticket_flights"].names)
+    point = (-0.00001, 55.123456789012344)
+    airports = spark.createDataFrame([("AAA", "", "", point, "")], SCHEMAS["airports_data"].names)
+    with pytest.raises(SchemaError, match="amount is double"):
+        Tables(spark, ticket_flights=sold)
+
+    loose = {"ticket_flights": sold, "airports_data": airports}
+    tables = Tables(spark, FolderStore(awkward), lenient=True).with_tables(**loose)
+    assert tables.ticket_flights.first().amount == Decimal("0.10")
+    assert airport_directory(spark, tables).select("long", "lat").first() == point
+
+
+@pytest.mark.parametrize("amount", [0.125, 1e9, float("nan")])
+def test_lenient_tables_stop_at_a_value_that_would_change(spark, amount):
+    sold = spark.createDataFrame([("01", 1, "Economy", amount)], SCHEMAS["ticket_flights"].names)
+    with pytest.raises(Exception, match=r"amount \S+ does not fit decimal"):
+        Tables(spark, lenient=True, ticket_flights=sold).ticket_flights.collect()
+
+
 def test_a_text_value_of_the_wrong_type_stops_the_read(spark, tmp_path):
     (tmp_path / "aircrafts_data.csv").write_text("aircraft_code,model,range_km\n007,{},far\n")
     with pytest.raises(Exception, match="MALFORMED_RECORD_IN_PARSING"):
