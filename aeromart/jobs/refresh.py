@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aeromart.jobs.mart import dated_mart, one_file_per_date
+from aeromart.operators.skew import salted_join
 from aeromart.plans.facts import apply_updates, booking_day, flight_day, winning_updates
 from aeromart.plans.mart.combined import MART_INPUTS, mart_rows
 from aeromart.sources import ScratchTable, Source, Tables, Target, open_tables, scratch_tables
@@ -59,7 +60,8 @@ def touched_days(tables: Tables) -> set[date | None]:
         # Each list of keys is stored, so that Spark sees when it is small enough to filter the
         # next table in place instead of shuffling that table.
         for key, table in _FLIGHT_TO_BOOKING:
-            touched = tables[table].join(store(touched.select(key).distinct()), key, "left_semi")
+            keys = store(touched.select(key).distinct())
+            touched = salted_join(tables[table], keys, [key], "left_semi")
         days = versions.select("date").union(touched.select(booking_day())).distinct()
         return {day for (day,) in days.collect()}
 

@@ -41,7 +41,7 @@ def segment_price_model(
     tables = open_tables(spark, source)
     flights = tables.flights.where(has_arrived() & is_scheduled())
     flights = flights.select("flight_id", *ROUTE, "scheduled_departure")
-    tickets = booked_tickets(tables).select("ticket_no", "date")
+    tickets = booked_tickets(tables, "ticket_no")
     sold = distinct_segments_with_ticket(tables, tickets, "fare_conditions", "amount", how="left")
     segments = materialize(
         with_flight(sold.where(F.col("amount") > 0), flights, tables).select(

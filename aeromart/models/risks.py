@@ -14,12 +14,11 @@ from aeromart.models.features import days_ahead, fare_class, leaves_before
 from aeromart.operators.skew import salted_join
 from aeromart.plans.facts import (
     SEGMENT_KEY,
+    dated_tickets_per_booking,
     flights_with_check_in,
     is_scheduled,
     left_late,
     segments_with_no_show,
-    tickets_per_booking,
-    with_booking_day,
     with_flight,
     with_ticket,
 )
@@ -61,8 +60,9 @@ def no_show_model(
     tables = open_tables(spark, source)
     flights = flights_with_check_in(tables).where(is_scheduled())
     flights = flights.select("flight_id", "scheduled_departure")
-    parties = with_booking_day(tickets_per_booking(tables), tables, "left")
-    tickets = salted_join(tables.tickets.select("ticket_no", "book_ref"), parties, ["book_ref"])
+    tickets = tables.tickets.select("ticket_no", "book_ref")
+    parties = dated_tickets_per_booking(tables)
+    tickets = salted_join(tickets, parties, ["book_ref"], made_from=tables.tickets)
     party = F.when(F.col("tickets") > _LARGEST_PARTY, _LARGEST_PARTY).otherwise(F.col("tickets"))
     categories = {
         "fare": fare_class(),

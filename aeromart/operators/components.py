@@ -5,10 +5,13 @@ whatever the shape of the graph. So a chain of n nodes takes about log n levels,
 the last, and no step gathers a component or a node's neighbours in one place.
 """
 
+from itertools import pairwise
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aeromart.operators.iteration import sized_for
+from aeromart.operators.skew import salted_join
 from aeromart.sources import materialize, scratch_tables
 
 
@@ -48,18 +51,18 @@ def _choose_leaders(links: DataFrame, seed: int) -> DataFrame:
 
 
 def _between_leaders(links: DataFrame, leaders: DataFrame) -> DataFrame:
-    return (
-        links.join(leaders.toDF("one", "one_leader"), "one")
-        .join(leaders.toDF("other", "other_leader"), "other")
-        .select(F.col("one_leader").alias("one"), F.col("other_leader").alias("other"))
-    )
+    led = links
+    for end in ("one", "other"):
+        led = salted_join(led, leaders.toDF(end, f"{end}_leader"), [end], probe=links)
+    return led.select("one_leader", "other_leader").toDF("one", "other")
 
 
 def _last_leaders(levels: list[DataFrame]) -> DataFrame:
     """Follow each node from leader to leader, starting at the smallest level."""
     components = levels[-1].toDF("node", "component")
-    for leaders in reversed(levels[:-1]):
-        components = leaders.join(components.toDF("leader", "component"), "leader", "left").select(
+    for above, leaders in pairwise(reversed(levels)):
+        onward = components.toDF("leader", "component")
+        components = salted_join(leaders, onward, ["leader"], "left", made_from=above).select(
             "node", F.coalesce("component", "leader").alias("component")
         )
     return components

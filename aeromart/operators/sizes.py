@@ -34,7 +34,7 @@ def broadcast_if_small(rows: DataFrame, made_from: DataFrame | None = None) -> D
     return F.broadcast(rows) if is_small(rows if made_from is None else made_from) else rows
 
 
-def hash_if_it_fits(rows: DataFrame, made_from: DataFrame) -> DataFrame:
+def hash_if_it_fits(rows: DataFrame, made_from: DataFrame | None = None) -> DataFrame:
     """Mark a side without hot keys for a shuffled hash join, if each task's part of it is small.
 
     Spark sorts quickly by the first eight bytes of a key, and ticket numbers share those, so a
@@ -43,7 +43,8 @@ def hash_if_it_fits(rows: DataFrame, made_from: DataFrame) -> DataFrame:
     """
     if spark_will_broadcast(rows):
         return rows
-    per_task = estimated_bytes(made_from) / shuffle_partitions(rows.sparkSession)
+    size = estimated_bytes(rows if made_from is None else made_from)
+    per_task = size / shuffle_partitions(rows.sparkSession)
     fits = per_task <= _limit(rows, HASH_JOIN_SETTING, DEFAULT_HASH_JOIN_BYTES)
     return rows.hint("shuffle_hash") if fits else rows
 

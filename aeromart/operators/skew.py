@@ -1,19 +1,20 @@
 """Finding keys that hold too many rows for one task, and joining on them in parallel.
 
-Counts and sums need none of this, since Spark combines them before the shuffle. Plain joins of
-two tables are split by adaptive execution. `salted_join` is for what is left: keys that are
-known to be hot, and joins with an aggregate on the same key, which adaptive execution leaves whole.
+Counts and sums need none of this, since Spark combines them before the shuffle. Adaptive execution
+splits some skewed joins, but it goes by compressed bytes and so overlooks copies of one row, and it
+leaves a join whole if an aggregate on the same key feeds it. The operators here go by rows.
 
 A `probe` is a cheaper frame to look for hot keys in, usually the table that the rows come from.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import lru_cache
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aeromart.operators.sizes import shuffle_partitions, spark_will_broadcast
+from aeromart.operators.sizes import hash_if_it_fits, shuffle_partitions, spark_will_broadcast
 
 HOT_GROUP_SETTING = "spark.aeromart.hotGroupRows"
 DEFAULT_HOT_GROUP_ROWS = 100_000
@@ -43,23 +44,7 @@ def hot_groups(rows: DataFrame, keys: Sequence[str]) -> HotGroups | None:
     """
     spark = rows.sparkSession
     piece_rows = int(spark.conf.get(HOT_GROUP_SETTING, str(DEFAULT_HOT_GROUP_ROWS)))
-    share = min(1.0, _PROBED_ROWS_PER_PIECE / piece_rows)
-    most = _PIECES_PER_TASK * shuffle_partitions(spark)
-    largest = (
-        rows.select(*keys)
-        .sample(fraction=share, seed=0)
-        .groupBy(*keys)
-        .agg(F.ceil(F.count("*") / (share * piece_rows)).alias("pieces"))
-        .where(F.col("pieces") > 1)
-        .orderBy(F.desc("pieces"))
-        .limit(most)
-        .withColumn("pieces", F.least("pieces", F.lit(most)).cast("int"))
-        .toArrow()
-    )
-    if not largest.num_rows:
-        return None
-    tasks = min(sum(largest["pieces"].to_pylist()), most)
-    return HotGroups(F.broadcast(spark.createDataFrame(largest)), tasks)
+    return _probe(rows, tuple(keys), piece_rows, _PIECES_PER_TASK * shuffle_partitions(spark))
 
 
 def clustered_by(rows: DataFrame, keys: Sequence[str], probe: DataFrame | None = None) -> DataFrame:
@@ -77,25 +62,54 @@ def salted_join(
     keys: Sequence[str],
     how: str = "inner",
     probe: DataFrame | None = None,
+    made_from: DataFrame | None = None,
 ) -> DataFrame:
     """Join many `rows` to their one row in `parents`, spreading each hot key over several tasks.
 
-    Only the parents of hot keys are copied, once per piece.
+    Only the parents of hot keys are copied, once per piece. No salt is needed if `parents`, or a
+    table that they were `made_from` and cannot outgrow, is small enough to broadcast.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would repeat the copied parents")
-    keys = list(keys)
-    if spark_will_broadcast(parents):
-        return rows.join(parents, keys, how)
+    keys, bound = list(keys), parents if made_from is None else made_from
+    if spark_will_broadcast(bound) or spark_will_broadcast(parents):
+        return rows.join(F.broadcast(parents), keys, how)
     hot = hot_groups(rows if probe is None else probe, keys)
-    if hot is None:
-        return rows.join(parents, keys, how)
+    if hot:
+        rows, parents = _scattered(rows, hot, keys), _copied(parents, hot, keys)
+        keys.append("salt")
+    return rows.join(hash_if_it_fits(parents, bound), keys, how).drop("salt")
+
 
+# Several steps of one query often ask about the same DataFrame.
+@lru_cache(maxsize=16)
+def _probe(rows: DataFrame, keys: tuple[str, ...], piece_rows: int, most: int) -> HotGroups | None:
+    share = min(1.0, _PROBED_ROWS_PER_PIECE / piece_rows)
+    largest = (
+        rows.select(*keys)
+        .sample(fraction=share, seed=0)
+        .groupBy(*keys)
+        .agg(F.ceil(F.count("*") / (share * piece_rows)).alias("pieces"))
+        .where(F.col("pieces") > 1)
+        .orderBy(F.desc("pieces"))
+        .limit(most)
+        .withColumn("pieces", F.least("pieces", F.lit(most)).cast("int"))
+        .toArrow()
+    )
+    if not largest.num_rows:
+        return None
+    tasks = min(sum(largest["pieces"].to_pylist()), most)
+    return HotGroups(F.broadcast(rows.sparkSession.createDataFrame(largest)), tasks)
+
+
+def _scattered(rows: DataFrame, hot: HotGroups, keys: list[str]) -> DataFrame:
     # No random number, so that a retried task sends each row the same way. The number of the task
     # parts even rows that are copies of each other.
     scatter = F.xxhash64(F.spark_partition_id(), *rows.columns)
-    own_salt = F.when(F.isnull("pieces"), 0).otherwise(F.pmod(scatter, F.col("pieces")).cast("int"))
-    every_salt = F.explode(F.sequence(F.lit(0), F.coalesce("pieces", F.lit(1)) - 1))
-    spread = rows.join(hot.table, keys, "left").withColumn("salt", own_salt).drop("pieces")
-    copied = parents.join(hot.table, keys, "left").withColumn("salt", every_salt).drop("pieces")
-    return spread.join(copied, [*keys, "salt"], how).drop("salt")
+    salt = F.when(F.isnull("pieces"), 0).otherwise(F.pmod(scatter, F.col("pieces")).cast("int"))
+    return rows.join(hot.table, keys, "left").withColumn("salt", salt).drop("pieces")
+
+
+def _copied(parents: DataFrame, hot: HotGroups, keys: list[str]) -> DataFrame:
+    salt = F.explode(F.sequence(F.lit(0), F.coalesce("pieces", F.lit(1)) - 1))
+    return parents.join(hot.table, keys, "left").withColumn("salt", salt).drop("pieces")

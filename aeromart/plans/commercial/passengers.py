@@ -54,7 +54,7 @@ def passenger_profiles(spark: SparkSession, source: Source) -> DataFrame:
 
 def returning_passengers_by_cohort(spark: SparkSession, source: Source) -> DataFrame:
     """Of the passengers who first booked in a month, how many booked in each month after it."""
-    tickets = booked_tickets(open_tables(spark, source)).where(is_identified())
+    tickets = booked_tickets(open_tables(spark, source), "passenger_id").where(is_identified())
     # However many tickets a passenger has, their set of months is no longer than the calendar.
     active = tickets.groupBy("passenger_id").agg(F.collect_set(month_start("date")).alias("months"))
     months_later = F.months_between("month", "cohort_month").cast("int")

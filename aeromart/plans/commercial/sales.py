@@ -57,7 +57,7 @@ def booking_curve(spark: SparkSession, source: Source) -> DataFrame:
     )
     fare = Window.partitionBy("fare_conditions")
     sold_by_then = F.sum("segments").over(fare.orderBy(F.desc("days_ahead")))
-    tickets = booked_tickets(tables).select("ticket_no", "date")
+    tickets = booked_tickets(tables, "ticket_no")
     segments = distinct_segments_with_ticket(tables, tickets, "fare_conditions", "amount")
     return (
         with_flight(segments.drop("ticket_no"), flights, tables)
@@ -89,7 +89,7 @@ def distinct_bookings_per_airport_day(spark: SparkSession, source: Source) -> Da
         .agg(F.count("*").alias("segments"))
     )
     return (
-        with_ticket(per_ticket, booked_tickets(tables), tables)
+        with_ticket(per_ticket, booked_tickets(tables, "ticket_no", "book_ref"), tables)
         .groupBy("date", "airport", "book_ref")
         .agg(F.count("*").alias("tickets"), F.sum("segments").alias("segments"))
         .groupBy("date", "airport")
@@ -108,7 +108,7 @@ def unflown_revenue_per_day(spark: SparkSession, source: Source) -> DataFrame:
     One recorded after that departure is earned at once. Segments without a booking are left out.
     """
     tables = open_tables(spark, source)
-    tickets = booked_tickets(tables).select("ticket_no", F.col("date").alias("sold_on"))
+    tickets = booked_tickets(tables, "ticket_no").withColumnRenamed("date", "sold_on")
     segments = distinct_segments_with_ticket(tables, tickets, "fare_conditions", "amount")
     flights = tables.flights.select("flight_id", F.to_date("actual_departure").alias("left_on"))
     flown_on = F.when(F.isnotnull("left_on"), F.greatest("left_on", "sold_on"))

@@ -12,7 +12,8 @@ from aeromart.plans.facts import (
     booked_tickets,
     is_identified,
     is_scheduled,
-    passenger_flights,
+    segments_with_ticket,
+    ticket_holders,
     with_flight,
 )
 from aeromart.sources import Source, open_tables
@@ -30,7 +31,7 @@ def approx_distinct_passengers_per_airport(spark: SparkSession, source: Source)
     )
     keys = ["departure_airport", "month"]
     return (
-        with_flight(passenger_flights(tables), flights, tables)
+        with_flight(segments_with_ticket(tables, ticket_holders(tables)), flights, tables)
         .groupBy(keys)
         .agg(_sketch())
         .groupingSets([keys, ["departure_airport"]], *keys)
@@ -41,7 +42,7 @@ def approx_distinct_passengers_per_airport(spark: SparkSession, source: Source)
 def approx_active_passengers_30_days(spark: SparkSession, source: Source) -> DataFrame:
     """For each booking day, the tickets of the last 30 days and about how many people hold them."""
     daily = (
-        booked_tickets(open_tables(spark, source))
+        booked_tickets(open_tables(spark, source), "passenger_id")
         .where(is_identified())
         .groupBy(F.col("date").alias("booked_on"))
         .agg(F.count("*").alias("tickets"), _sketch())

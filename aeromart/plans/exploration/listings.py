@@ -45,7 +45,7 @@ def all_bookings_per_airport_day(spark: SparkSession, source: Source) -> DataFra
     """
     tables = open_tables(spark, source)
     origins = tables.flights.select("flight_id", "departure_airport")
-    ticketed = ticket_entries(booked_tickets(tables), origins, tables)
+    ticketed = ticket_entries(booked_tickets(tables, "ticket_no"), origins, tables)
     empty = tables.bookings.join(tickets_per_booking(tables), "book_ref", "left_anti")
     entries = ticketed.select("date", "departure_airport", "entries").unionByName(
         empty.select(booking_day(), F.lit(1).alias("entries")), allowMissingColumns=True

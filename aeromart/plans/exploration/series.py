@@ -5,10 +5,9 @@ from pyspark.sql import functions as F
 
 from aeromart.plans.facts import (
     booking_day,
+    dated_tickets_per_booking,
     flight_day,
     sales_per_flight,
-    tickets_per_booking,
-    with_booking_day,
 )
 from aeromart.plans.mart.measures import num_of_flights, num_of_passengers
 from aeromart.sources import Source, open_tables
@@ -29,12 +28,8 @@ def passengers_per_day(spark: SparkSession, source: Source) -> DataFrame:
 
 def tickets_per_booking_day(spark: SparkSession, source: Source) -> DataFrame:
     """Tickets bought per day; those whose booking is missing have no day."""
-    tables = open_tables(spark, source)
-    return _in_date_order(
-        with_booking_day(tickets_per_booking(tables), tables, "left")
-        .groupBy("date")
-        .agg(F.sum("tickets").alias("num_of_tickets"))
-    )
+    bookings = dated_tickets_per_booking(open_tables(spark, source))
+    return _in_date_order(bookings.groupBy("date").agg(F.sum("tickets").alias("num_of_tickets")))
 
 
 def activity_dates(spark: SparkSession, source: Source) -> DataFrame:

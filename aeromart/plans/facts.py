@@ -125,15 +125,23 @@ def with_flight(
 
     Open-dated segments all sit on one holding flight, so this join is salted.
     """
-    flights = hash_if_it_fits(flights, tables.flights)
-    return salted_join(segments, flights, ["flight_id"], how, probe=tables.ticket_flights)
+    return salted_join(segments, flights, ["flight_id"], how, tables.ticket_flights, tables.flights)
 
 
 def with_ticket(
     segments: DataFrame, tickets: DataFrame, tables: Tables, how: str = "inner"
 ) -> DataFrame:
-    """Add columns of `tickets` to each segment."""
-    return segments.join(hash_if_it_fits(tickets, tables.tickets), "ticket_no", how)
+    """Add columns of `tickets` to each segment.
+
+    A load that keeps being retried can flood the table with one ticket, so this join is salted.
+    """
+    return salted_join(segments, tickets, ["ticket_no"], how, tables.ticket_flights, tables.tickets)
+
+
+def segments_with_ticket(tables: Tables, tickets: DataFrame, how: str = "inner") -> DataFrame:
+    """The `flight_id` of each segment row, with columns of `tickets` in place of `ticket_no`."""
+    segments = tables.ticket_flights.select(SEGMENT_KEY)
+    return with_ticket(segments, tickets, tables, how).drop("ticket_no")
 
 
 def distinct_segments_with_ticket(
@@ -141,8 +149,8 @@ def distinct_segments_with_ticket(
 ) -> DataFrame:
     """`distinct_segments` and `with_ticket` in one shuffle of the segments instead of two."""
     segments = tables.ticket_flights.select(*SEGMENT_KEY, *columns)
-    if not spark_will_broadcast(tickets):
-        segments = clustered_by(segments, ["ticket_no"])
+    if not spark_will_broadcast(tables.tickets):
+        segments = clustered_by(segments, ["ticket_no"], probe=tables.ticket_flights)
     return with_ticket(segments.distinct(), tickets, tables, how)
 
 
@@ -154,10 +162,11 @@ def ticket_entries(tickets: DataFrame, flights: DataFrame, tables: Tables) -> Da
     """
     segments = tables.ticket_flights.select(SEGMENT_KEY)
     flown = with_flight(segments, flights, tables, "left").drop("flight_id")
-    if hot_groups(segments, ["ticket_no"]):
+    tickets = hash_if_it_fits(tickets, tables.tickets)
+    if hot_groups(tables.ticket_flights, ["ticket_no"]):
         counted = flown.groupBy(flown.columns).agg(F.count("*").alias("entries"))
-        return with_ticket(counted, tickets, tables, "right").fillna({"entries": 1})
-    return with_ticket(flown, tickets, tables, "right").withColumn("entries", F.lit(1))
+        return tickets.join(counted, "ticket_no", "left").fillna({"entries": 1})
+    return tickets.join(flown, "ticket_no", "left").withColumn("entries", F.lit(1))
 
 
 def ticket_holders(tables: Tables) -> DataFrame:
@@ -165,16 +174,23 @@ def ticket_holders(tables: Tables) -> DataFrame:
     return tables.tickets.where(is_identified()).select("ticket_no", "passenger_id")
 
 
-def passenger_flights(tables: Tables) -> DataFrame:
-    """The `flight_id` and `passenger_id` of each segment row whose ticket names its passenger."""
-    segments = with_ticket(tables.ticket_flights, ticket_holders(tables), tables)
-    return segments.select("flight_id", "passenger_id")
+def booked_tickets(tables: Tables, *columns: str) -> DataFrame:
+    """These columns of each ticket whose booking exists, and the `date` on which it was made."""
+    tickets = tables.tickets.select(*dict.fromkeys(["book_ref", *columns]))
+    days = tables.bookings.select("book_ref", booking_day())
+    booked = salted_join(tickets, days, ["book_ref"], probe=tables.tickets)
+    return booked.select(*columns, "date")
+
+
+def tickets_per_booking(tables: Tables) -> DataFrame:
+    """`tickets` per `book_ref` that occurs on a ticket."""
+    return tables.tickets.groupBy("book_ref").agg(F.count("*").alias("tickets"))
 
 
-def with_booking_day(tickets: DataFrame, tables: Tables, how: str = "inner") -> DataFrame:
-    """Add the `date` on which each row's booking was made."""
+def dated_tickets_per_booking(tables: Tables) -> DataFrame:
+    """`tickets_per_booking` with the `date` of each booking; null if the booking is missing."""
     days = tables.bookings.select("book_ref", booking_day())
-    return tickets.join(hash_if_it_fits(days, tables.bookings), "book_ref", how)
+    return tickets_per_booking(tables).join(hash_if_it_fits(days), "book_ref", "left")
 
 
 def flights_with_check_in(tables: Tables) -> DataFrame:
@@ -207,16 +223,6 @@ def segments_with_no_show(tables: Tables) -> DataFrame:
     return sold.select(*SEGMENT_KEY, "fare_conditions", (~F.col("has_pass")).alias("no_show"))
 
 
-def booked_tickets(tables: Tables) -> DataFrame:
-    """The tickets whose booking exists, with the `date` on which it was made."""
-    return with_booking_day(tables.tickets, tables)
-
-
-def tickets_per_booking(tables: Tables) -> DataFrame:
-    """`tickets` per `book_ref` that occurs on a ticket."""
-    return tables.tickets.groupBy("book_ref").agg(F.count("*").alias("tickets"))
-
-
 def winning_updates(updates: DataFrame) -> DataFrame:
     """The latest update of each flight, removals included."""
     return latest_per_key(updates, "flight_id", UPDATE_ORDER)

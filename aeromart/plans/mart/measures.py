@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from aeromart.functions import null_if_zero, percent
 from aeromart.plans.dimensions import FARES, fare_column
-from aeromart.plans.facts import booked_tickets, departure_delay, with_flight, with_ticket
+from aeromart.plans.facts import booked_tickets, departure_delay, segments_with_ticket, with_flight
 from aeromart.sources import Tables
 
 
@@ -57,6 +57,6 @@ def booked_segments(tables: Tables) -> DataFrame:
     Tickets come first, so that the wide ticket number is shuffled once and a filter on the booking
     day thins out the segments before they meet their flights.
     """
-    dated = with_ticket(tables.ticket_flights, booked_tickets(tables), tables)
+    dated = segments_with_ticket(tables, booked_tickets(tables, "ticket_no"))
     origins = tables.flights.select("flight_id", "departure_airport")
-    return with_flight(dated.select("flight_id", "date"), origins, tables).drop("flight_id")
+    return with_flight(dated, origins, tables).drop("flight_id")

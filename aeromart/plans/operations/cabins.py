@@ -86,7 +86,7 @@ def seat_popularity(spark: SparkSession, source: Source) -> DataFrame:
         F.min("boarding_no").alias("boarding_no")
     )
     taken = (
-        salted_join(claims, flights, ["flight_id"], probe=tables.boarding_passes)
+        salted_join(claims, flights, ["flight_id"], "inner", tables.boarding_passes, tables.flights)
         .groupBy("aircraft_code", "seat_no")
         .agg(F.count("*").alias("taken"), F.avg("boarding_no").alias("avg_boarding_no"))
     )

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from aeromart.functions import json_fields, minutes_between, zero_if_null
 from aeromart.operators.sequences import Sequences, previous, running_minimum, running_total
+from aeromart.operators.skew import salted_join
 from aeromart.plans.dimensions import with_seats
 from aeromart.plans.facts import (
     ROUTE,
@@ -51,12 +52,9 @@ def rebook_cancelled_passengers(spark: SparkSession, source: Source) -> DataFram
         F.col("scheduled_departure").alias("new_departure"),
     )
     stranded = materialize(_stranded_segments(tables), "stranded-segments")
-    queue = (
-        Sequences.of(stranded, ["flight_id"], ["ticket_no"])
-        .scan(turn=running_total(F.lit(1)))
-        .rows()
-        .join(cancelled, "flight_id")
-        .withColumn("place", F.col("first_place") + F.col("turn") - 1)
+    turns = Sequences.of(stranded, ["flight_id"], ["ticket_no"]).scan(turn=running_total(F.lit(1)))
+    queue = salted_join(turns.rows(), cancelled, ["flight_id"], probe=stranded).withColumn(
+        "place", F.col("first_place") + F.col("turn") - 1
     )
     return queue.join(seats, [*ROUTE, "place"], "left").select(
         "flight_id",

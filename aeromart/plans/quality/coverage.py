@@ -8,8 +8,8 @@ from aeromart.plans.facts import (
     booked_tickets,
     flight_day,
     sales_per_flight,
+    segments_with_ticket,
     with_flight,
-    with_ticket,
 )
 from aeromart.sources import Source, Tables, open_tables
 
@@ -37,10 +37,10 @@ def mart_coverage_audit(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def _booking_fates(tables: Tables) -> DataFrame:
-    dated = with_ticket(tables.ticket_flights, booked_tickets(tables), tables, "left")
+    dated = segments_with_ticket(tables, booked_tickets(tables, "ticket_no"), "left")
     origins = tables.flights.select("flight_id", "departure_airport")
     booked = (
-        with_flight(dated.select("flight_id", "date"), origins, tables, "left")
+        with_flight(dated, origins, tables, "left")
         .groupBy("date", "departure_airport")
         .count()
     )

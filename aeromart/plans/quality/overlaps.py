@@ -5,7 +5,13 @@ from pyspark.sql import functions as F
 
 from aeromart.functions import minutes_between
 from aeromart.operators.sequences import Sequences, highest_before
-from aeromart.plans.facts import FLYING_ORDER, is_flyable, passenger_flights, with_flight
+from aeromart.plans.facts import (
+    FLYING_ORDER,
+    is_flyable,
+    segments_with_ticket,
+    ticket_holders,
+    with_flight,
+)
 from aeromart.sources import Source, materialize, open_tables
 
 
@@ -18,8 +24,9 @@ def double_booked_passengers(spark: SparkSession, source: Source) -> DataFrame:
     """
     tables = open_tables(spark, source)
     flights = tables.flights.where(is_flyable()).select(*FLYING_ORDER, "scheduled_arrival")
+    segments = segments_with_ticket(tables, ticket_holders(tables))
     # A passenger can be hot through many tickets or through one, so no single table tells.
-    legs = materialize(with_flight(passenger_flights(tables), flights, tables), "passenger-legs")
+    legs = materialize(with_flight(segments, flights, tables), "passenger-legs")
     overlap_end = F.least("scheduled_arrival", "other.scheduled_arrival")
     return (
         Sequences.of(legs, ["passenger_id"], FLYING_ORDER, drop_copies=True)

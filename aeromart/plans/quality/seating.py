@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aeromart.operators.sizes import broadcast_if_small, hash_if_it_fits
+from aeromart.operators.sizes import broadcast_if_small
 from aeromart.operators.skew import salted_join
 from aeromart.plans.dimensions import with_seats
 from aeromart.plans.facts import SEGMENT_KEY, segments_and_passes
@@ -19,7 +19,7 @@ def boarding_pass_conflicts(spark: SparkSession, source: Source) -> DataFrame:
     aircraft's seat map lacks it. `other_cabin`: it lies in another cabin than was sold.
     """
     tables = open_tables(spark, source)
-    aircraft = hash_if_it_fits(tables.flights.select("flight_id", "aircraft_code"), tables.flights)
+    aircraft = tables.flights.select("flight_id", "aircraft_code")
     seat_map = broadcast_if_small(tables.seats.withColumnRenamed("fare_conditions", "cabin"))
     problems = F.array(
         F.when(F.col("is_shared"), "seat_shared"),
