@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 from aeromart.sources import ScratchTable
 
 # Fewer rows than this take a task less time than Spark needs to schedule a shuffle.
-ROWS_WORTH_A_TASK = 250_000
+TASK_ROWS_SETTING = "spark.aeromart.minRowsPerLoopTask"
+DEFAULT_TASK_ROWS = 250_000
 
 
 def iterate(
@@ -43,4 +44,5 @@ def sized_for(rows: DataFrame, work: int) -> DataFrame:
 
     Where that comes to a single one, Spark also leaves out the step's shuffles.
     """
-    return rows.coalesce(1 + work // ROWS_WORTH_A_TASK)
+    task_rows = int(rows.sparkSession.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
+    return rows.coalesce(1 + work // task_rows)

@@ -139,8 +139,14 @@ def with_ticket(
 
 
 def segments_with_ticket(tables: Tables, tickets: DataFrame, how: str = "inner") -> DataFrame:
-    """The `flight_id` of each segment row, with columns of `tickets` in place of `ticket_no`."""
-    segments = tables.ticket_flights.select(SEGMENT_KEY)
+    """The `flight_id` of the segment rows, with columns of `tickets` in place of `ticket_no`.
+
+    A row stands for `copies` stored ones. Salt parts rows best where they differ, so if a ticket
+    is hot, its copies are counted before they are shuffled.
+    """
+    segments = tables.ticket_flights.select(*SEGMENT_KEY, F.lit(1).alias("copies"))
+    if not spark_will_broadcast(tables.tickets) and _has_hot_ticket(tables):
+        segments = segments.groupBy(SEGMENT_KEY).agg(F.count("*").alias("copies"))
     return with_ticket(segments, tickets, tables, how).drop("ticket_no")
 
 
@@ -163,7 +169,7 @@ def ticket_entries(tickets: DataFrame, flights: DataFrame, tables: Tables) -> Da
     segments = tables.ticket_flights.select(SEGMENT_KEY)
     flown = with_flight(segments, flights, tables, "left").drop("flight_id")
     tickets = hash_if_it_fits(tickets, tables.tickets)
-    if hot_groups(tables.ticket_flights, ["ticket_no"]):
+    if _has_hot_ticket(tables):
         counted = flown.groupBy(flown.columns).agg(F.count("*").alias("entries"))
         return tickets.join(counted, "ticket_no", "left").fillna({"entries": 1})
     return tickets.join(flown, "ticket_no", "left").withColumn("entries", F.lit(1))
@@ -233,3 +239,7 @@ def apply_updates(flights: DataFrame, winners: DataFrame) -> DataFrame:
     untouched = flights.select(*FLIGHT_COLUMNS).join(winners, "flight_id", "left_anti")
     restated = winners.where(~F.col("is_deleted")).select(*FLIGHT_COLUMNS, "update_id")
     return untouched.unionByName(restated, allowMissingColumns=True)
+
+
+def _has_hot_ticket(tables: Tables) -> bool:
+    return hot_groups(tables.ticket_flights, ["ticket_no"]) is not None

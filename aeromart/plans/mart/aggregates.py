@@ -33,12 +33,16 @@ def bookings_per_airport_day(spark: SparkSession, source: Source) -> DataFrame:
     shows up, as a count of 1 under a null date.
     """
     tables = open_tables(spark, source)
-    per_code = measures.booked_segments(tables).groupBy("date", "departure_airport").count()
+    per_code = (
+        measures.booked_segments(tables)
+        .groupBy("date", "departure_airport")
+        .agg(F.sum("copies").alias("segments"))
+    )
     return (
         airport_names(tables)
         .join(per_code, "departure_airport", "left")
         .groupBy("date", "airport")
-        .agg(F.sum(F.coalesce("count", F.lit(1))).alias("num_of_bookings"))
+        .agg(F.sum(F.coalesce("segments", F.lit(1))).alias("num_of_bookings"))
     )
 
 

@@ -51,7 +51,7 @@ def mart_rows(tables: Tables, on_days: Callable[[Column], Column] | None = None)
     booked = (
         with_airport_name(measures.booked_segments(tables), tables, how="inner")
         .groupBy("date", "airport")
-        .agg(F.count("*").alias("num_of_bookings"))
+        .agg(F.sum("copies").alias("num_of_bookings"))
     )
 
     identified = F.col("date").isNotNull() & F.col("airport").isNotNull()

@@ -52,7 +52,7 @@ def cabin_occupancies() -> dict[str, Column]:
 
 
 def booked_segments(tables: Tables) -> DataFrame:
-    """The booking `date` and `departure_airport` of each segment row whose references all hold.
+    """The booking `date`, `departure_airport` and `copies` of segments whose references all hold.
 
     Tickets come first, so that the wide ticket number is shuffled once and a filter on the booking
     day thins out the segments before they meet their flights.

@@ -42,7 +42,7 @@ def _booking_fates(tables: Tables) -> DataFrame:
     booked = (
         with_flight(dated, origins, tables, "left")
         .groupBy("date", "departure_airport")
-        .count()
+        .agg(F.sum("copies").alias("segments"))
     )
     mart_keys = (
         with_airport_name(tables.flights, tables)
@@ -54,7 +54,7 @@ def _booking_fates(tables: Tables) -> DataFrame:
         with_airport_name(booked, tables)
         .join(mart_keys, ["date", "airport"], "left")
         .groupBy(fate.alias("fate"))
-        .agg(F.lit("num_of_bookings").alias("measure"), F.sum("count").alias("source_rows"))
+        .agg(F.lit("num_of_bookings").alias("measure"), F.sum("segments").alias("source_rows"))
     )
 
 

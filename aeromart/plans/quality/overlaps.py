@@ -24,7 +24,7 @@ def double_booked_passengers(spark: SparkSession, source: Source) -> DataFrame:
     """
     tables = open_tables(spark, source)
     flights = tables.flights.where(is_flyable()).select(*FLYING_ORDER, "scheduled_arrival")
-    segments = segments_with_ticket(tables, ticket_holders(tables))
+    segments = segments_with_ticket(tables, ticket_holders(tables)).drop("copies")
     # A passenger can be hot through many tickets or through one, so no single table tells.
     legs = materialize(with_flight(segments, flights, tables), "passenger-legs")
     overlap_end = F.least("scheduled_arrival", "other.scheduled_arrival")

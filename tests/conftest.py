@@ -7,13 +7,10 @@ from uuid import uuid4
 import pytest
 
 from aeromart import build_session, open_tables
-from aeromart.operators import iteration
-from aeromart.operators.sizes import BROADCAST_SETTING, HASH_JOIN_SETTING
-from aeromart.operators.skew import HOT_GROUP_SETTING
 from aeromart.session import using_settings
 from tests import reshaping
 from tests.awkward import AWKWARD
-from tests.support import write_tables
+from tests.support import AS_IF_HUGE, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -71,16 +68,8 @@ def skewed(spark, small, tmp_path_factory) -> str:
 
 
 @pytest.fixture
-def as_if_huge(spark, monkeypatch):
-    """Limits so low that test tables take the ways meant for huge ones, and none is broadcast."""
-    monkeypatch.setattr(iteration, "ROWS_WORTH_A_TASK", 10)
-    limits = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        BROADCAST_SETTING: "-1",
-        HASH_JOIN_SETTING: "-1",
-        HOT_GROUP_SETTING: "20",
-    }
-    with using_settings(spark, limits):
+def as_if_huge(spark):
+    with using_settings(spark, AS_IF_HUGE):
         yield
 
 

@@ -16,10 +16,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from aeromart.catalog import sql_statements
+from aeromart.operators.iteration import TASK_ROWS_SETTING
+from aeromart.operators.sizes import BROADCAST_SETTING, HASH_JOIN_SETTING
+from aeromart.operators.skew import HOT_GROUP_SETTING
 from aeromart.sources import SCHEMAS
 
 SQL = sql_statements()
 
+# Limits so low that test tables take the ways meant for huge ones, and none is broadcast.
+AS_IF_HUGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    BROADCAST_SETTING: "-1",
+    HASH_JOIN_SETTING: "-1",
+    HOT_GROUP_SETTING: "20",
+    TASK_ROWS_SETTING: "10",
+}
+
 
 def at(text: str | None) -> datetime | None:
     return text and datetime.fromisoformat(text)

@@ -1,23 +1,48 @@
 """Every query that has a SQL statement returns the same columns, types and rows as DuckDB."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
+from aeromart import streaming
 from aeromart.catalog import queries
-from tests.support import SQL, assert_same_rows, run_sql
+from aeromart.session import QUERY_SETTINGS, using_settings
+from tests.support import AS_IF_HUGE, SQL, assert_same_rows, run_sql
 
 QUERIES = queries()
 
+# The sets of tables, each with the settings that it is run under.
+TRIALS = {"medium": {}, "awkward": {}, "empty": {}, "skewed": AS_IF_HUGE}
 
-@pytest.mark.parametrize("name", sorted(SQL))
-@pytest.mark.parametrize("tables", ["medium", "awkward", "empty"])
-def test_query_matches_its_sql(spark, request, tables, name):
-    folder = request.getfixturevalue(tables)
-    assert_same_rows(QUERIES[name](spark, folder), run_sql(SQL[name], folder))
+
+@pytest.fixture(scope="module", params=TRIALS)
+def trial(spark, request):
+    """A folder of tables, and the pending result on it of every query that is selected to run.
+
+    Plans this small keep one core busy, so several run at once, each in a session of its own.
+    Streams take turns, because PySpark cannot start its first two at the same time.
+    """
+    folder = request.getfixturevalue(request.param)
+    settings = {key: spark.conf.get(key) for key in QUERY_SETTINGS} | TRIALS[request.param]
+    cases = [item.callspec.params for item in request.session.items if "trial" in item.fixturenames]
+    names = [case["name"] for case in cases if case["trial"] == request.param]
+
+    def run(name: str):
+        session = spark.newSession()
+        with using_settings(session, settings):
+            return QUERIES[name](session, folder).toArrow()
+
+    batch, streams = ThreadPoolExecutor(6), ThreadPoolExecutor(1)
+    pools = dict.fromkeys(streaming.__all__, streams)
+    yield folder, {name: pools.get(name, batch).submit(run, name) for name in names}
+    for pool in (batch, streams):
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", sorted(SQL))
-def test_hot_keys_and_huge_tables_change_no_result(spark, skewed, as_if_huge, name):
-    assert_same_rows(QUERIES[name](spark, skewed), run_sql(SQL[name], skewed))
+def test_query_matches_its_sql(trial, name):
+    folder, results = trial
+    assert_same_rows(results[name].result(), run_sql(SQL[name], folder))
 
 
 @pytest.mark.parametrize(
