@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from aeromart.jobs.warehouse import require_same_count
 from aeromart.operators.sizes import shuffle_partitions
-from aeromart.operators.skew import hot_groups
+from aeromart.operators.skew import is_lopsided
 from aeromart.session import run_side_by_side
 from aeromart.sources import CatalogStore, Source, open_tables
 from aeromart.sources.schemas import DATABASE_TABLES
@@ -34,7 +34,7 @@ def bucketed_warehouse_load(spark: SparkSession, source: Source, target: Catalog
 
     def copy(name: str) -> str | None:
         key = BUCKET_KEYS.get(name)
-        if key and hot_groups(tables[name], [key]):
+        if key and is_lopsided(tables[name], [key]):
             key = None
         if key:
             target.create_bucketed(tables[name], name, key, shuffle_partitions(spark))

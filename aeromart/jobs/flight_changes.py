@@ -40,9 +40,8 @@ def flight_status_history(spark: SparkSession, source: Source, target: Target =
         Sequences.of(updates, ["flight_id"], UPDATE_ORDER, drop_copies=True)
         .scan(before=previous("state"), after=following("state", "changed_at"))
         .scan(period_no=running_total(starts_period))
-        .rows()
-        .groupBy("flight_id", "period_no", "state")
-        .agg(
+        .summarize(
+            ["period_no", "state"],
             F.min("changed_at").alias("valid_from"),
             F.max(period_end).alias("valid_to"),
             F.count("*").alias("updates"),

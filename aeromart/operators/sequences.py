@@ -129,6 +129,14 @@ class Sequences:
         ordinary = self.ordinary.drop(GROUP_HASH)
         return ordinary if self.sliced is None else ordinary.unionByName(self.sliced.drop(SLICE))
 
+    def summarize(self, parts: Sequence[str], *aggregates: Column) -> DataFrame:
+        """A row of `aggregates` for each part of a group; ordinary groups are not moved again."""
+        ordinary = self.ordinary.groupBy(GROUP_HASH, *self.keys, *parts)
+        summaries = ordinary.agg(*aggregates).drop(GROUP_HASH)
+        if self.sliced is None:
+            return summaries
+        return summaries.unionByName(self.sliced.groupBy(*self.keys, *parts).agg(*aggregates))
+
     def fold(self, merge: Callable[[GroupedData], DataFrame]) -> DataFrame:
         """One row per group, from a `merge` that turns consecutive rows into one like them.
 

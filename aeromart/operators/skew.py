@@ -32,6 +32,7 @@ class HotGroups:
 
     table: DataFrame
     tasks: int
+    rows_of_largest: int
 
 
 def hot_groups(rows: DataFrame, keys: Sequence[str]) -> HotGroups | None:
@@ -42,18 +43,25 @@ def hot_groups(rows: DataFrame, keys: Sequence[str]) -> HotGroups | None:
     four keys per shuffle partition, which bounds the broadcast, and any further group is smaller
     than a quarter of what the average task holds.
     """
-    spark = rows.sparkSession
-    piece_rows = int(spark.conf.get(HOT_GROUP_SETTING, str(DEFAULT_HOT_GROUP_ROWS)))
-    return _probe(rows, tuple(keys), piece_rows, _PIECES_PER_TASK * shuffle_partitions(spark))
+    piece_rows = int(rows.sparkSession.conf.get(HOT_GROUP_SETTING, str(DEFAULT_HOT_GROUP_ROWS)))
+    return _probe(rows, tuple(keys), piece_rows, _most_pieces(rows))
+
+
+def is_lopsided(rows: DataFrame, keys: Sequence[str]) -> bool:
+    """Whether a hot group is also large beside the average task, and so would hold up a stage.
+
+    Only then is a further shuffle of all rows a fair price for evening out the tasks.
+    """
+    hot = hot_groups(rows, keys)
+    return hot is not None and hot.rows_of_largest * _most_pieces(rows) > rows.count()
 
 
 def clustered_by(rows: DataFrame, keys: Sequence[str], probe: DataFrame | None = None) -> DataFrame:
     """Shuffle `rows` once, for all later steps that join on `keys` or group by them and more.
 
-    If a key is hot the rows stay where they are, so that each step can combine or split them.
+    Lopsided rows stay where they are, so that each step can combine or split them.
     """
-    hot = hot_groups(rows if probe is None else probe, keys)
-    return rows if hot else rows.repartition(*keys)
+    return rows if is_lopsided(rows if probe is None else probe, keys) else rows.repartition(*keys)
 
 
 def salted_join(
@@ -81,6 +89,10 @@ def salted_join(
     return rows.join(hash_if_it_fits(parents, bound), keys, how).drop("salt")
 
 
+def _most_pieces(rows: DataFrame) -> int:
+    return _PIECES_PER_TASK * shuffle_partitions(rows.sparkSession)
+
+
 # Several steps of one query often ask about the same DataFrame.
 @lru_cache(maxsize=16)
 def _probe(rows: DataFrame, keys: tuple[str, ...], piece_rows: int, most: int) -> HotGroups | None:
@@ -89,17 +101,20 @@ def _probe(rows: DataFrame, keys: tuple[str, ...], piece_rows: int, most: int) -
         rows.select(*keys)
         .sample(fraction=share, seed=0)
         .groupBy(*keys)
-        .agg(F.ceil(F.count("*") / (share * piece_rows)).alias("pieces"))
-        .where(F.col("pieces") > 1)
-        .orderBy(F.desc("pieces"))
+        .agg((F.count("*") / share).cast("long").alias("size"))
+        .where(F.col("size") > piece_rows)
+        .orderBy(F.desc("size"))
         .limit(most)
-        .withColumn("pieces", F.least("pieces", F.lit(most)).cast("int"))
+        .withColumn("pieces", F.least(F.ceil(F.col("size") / piece_rows), F.lit(most)).cast("int"))
         .toArrow()
     )
     if not largest.num_rows:
         return None
-    tasks = min(sum(largest["pieces"].to_pylist()), most)
-    return HotGroups(F.broadcast(rows.sparkSession.createDataFrame(largest)), tasks)
+    return HotGroups(
+        table=F.broadcast(rows.sparkSession.createDataFrame(largest.drop("size"))),
+        tasks=min(sum(largest["pieces"].to_pylist()), most),
+        rows_of_largest=max(largest["size"].to_pylist()),
+    )
 
 
 def _scattered(rows: DataFrame, hot: HotGroups, keys: list[str]) -> DataFrame:

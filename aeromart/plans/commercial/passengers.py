@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from aeromart.functions import money, month_start, most_frequent, percent, zero_if_null
+from aeromart.functions import money, month_start, percent, zero_if_null
 from aeromart.operators.components import connected_components
-from aeromart.operators.skew import salted_join
+from aeromart.operators.skew import clustered_by, salted_join
 from aeromart.plans.facts import (
     booked_tickets,
     distinct_segments_with_ticket,
@@ -22,7 +22,7 @@ def passenger_profiles(spark: SparkSession, source: Source) -> DataFrame:
     Segments of unknown flights count and cost money, but have no date and no airport.
     """
     tables = open_tables(spark, source)
-    tickets = tables.tickets.where(is_identified())
+    tickets = clustered_by(tables.tickets.where(is_identified()), ["passenger_id"])
     purchases = tickets.groupBy("passenger_id").agg(
         F.max_by("passenger_name", "ticket_no").alias("passenger_name"),
         F.count_distinct("book_ref").alias("bookings"),
@@ -30,23 +30,18 @@ def passenger_profiles(spark: SparkSession, source: Source) -> DataFrame:
     )
     flights = tables.flights.select("flight_id", "departure_airport", "scheduled_departure")
     segments = distinct_segments_with_ticket(tables, ticket_holders(tables), "amount")
-    per_airport = (
+    # The mode keeps one count per airport, however many segments a passenger has.
+    travel = (
         with_flight(segments.drop("ticket_no"), flights, tables, "left")
-        .groupBy("passenger_id", "departure_airport")
+        .groupBy("passenger_id")
         .agg(
             F.count("*").alias("segments"),
             F.sum("amount").alias("spend"),
             F.min("scheduled_departure").alias("first_departure"),
             F.max("scheduled_departure").alias("last_departure"),
+            F.mode("departure_airport", deterministic=True).alias("usual_airport"),
         )
     )
-    travel = per_airport.groupBy("passenger_id").agg(
-        F.sum("segments").alias("segments"),
-        F.sum("spend").alias("spend"),
-        F.min("first_departure").alias("first_departure"),
-        F.max("last_departure").alias("last_departure"),
-        most_frequent("departure_airport", "segments").alias("usual_airport"),
-    )
     return purchases.join(travel, "passenger_id", "left").withColumns(
         {"segments": zero_if_null("segments"), "spend": money("spend")}
     )

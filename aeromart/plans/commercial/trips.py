@@ -90,9 +90,8 @@ def origin_destination_demand(spark: SparkSession, source: Source) -> DataFrame:
         _in_flying_order(legs, tables)
         .scan(inbound=previous("arrival_airport", "scheduled_arrival"))
         .scan(journey_no=running_total(F.when(_is_transfer(), 0).otherwise(1)))
-        .rows()
-        .groupBy("ticket_no", "journey_no")
-        .agg(
+        .summarize(
+            ["journey_no"],
             F.min_by("departure_airport", position).alias("origin"),
             F.max_by("arrival_airport", position).alias("destination"),
             F.count("*").alias("legs"),

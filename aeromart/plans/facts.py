@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from aeromart.functions import seconds_between, whole_seconds_between
 from aeromart.operators.latest import latest_per_key
 from aeromart.operators.sizes import hash_if_it_fits, spark_will_broadcast
-from aeromart.operators.skew import clustered_by, hot_groups, salted_join
+from aeromart.operators.skew import clustered_by, is_lopsided, salted_join
 from aeromart.plans.dimensions import count_per_fare
 from aeromart.sources import Tables
 from aeromart.sources.schemas import FLIGHT_COLUMNS
@@ -242,4 +242,4 @@ def apply_updates(flights: DataFrame, winners: DataFrame) -> DataFrame:
 
 
 def _has_hot_ticket(tables: Tables) -> bool:
-    return hot_groups(tables.ticket_flights, ["ticket_no"]) is not None
+    return is_lopsided(tables.ticket_flights, ["ticket_no"])

@@ -62,8 +62,13 @@ def stream_corrected_departure_delay(
     counted.create(original.schema)
 
     def corrections(now: DataFrame) -> DataFrame:
-        seen = counted.read().join(now, "flight_id", "left_semi")
-        copied = original.join(now, "flight_id", "left_semi")
+        """Reads only the buckets and the range of ids that the batch's flights lie in."""
+        extent = now.agg(F.collect_set(FLIGHT_BUCKET), F.min("flight_id"), F.max("flight_id"))
+        buckets, lowest, highest = extent.first()
+        seen, copied = (
+            rows.where(F.col("flight_id").between(lowest, highest)).join(now, "flight_id", "semi")
+            for rows in (counted.read(buckets), original)
+        )
         before = seen.unionByName(copied.join(seen, "flight_id", "left_anti"))
         return _signed(now, 1).union(_signed(before, -1))
 

@@ -23,6 +23,10 @@ _STATE_ON_DISK = {
     f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# Spark turns this off for a stateful stream. Without it, the plain queries that store a batch
+# would write a file per shuffle partition, however few their rows.
+_ADAPTIVE = {"spark.sql.adaptive.enabled": "true"}
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -61,7 +65,8 @@ def run_into(
 
     def apply_once(batch: DataFrame, number: int) -> None:
         if number > table.notes().get(LAST_BATCH, -1):
-            apply(batch, {LAST_BATCH: number})
+            with using_settings(batch.sparkSession, _ADAPTIVE):
+                apply(batch, {LAST_BATCH: number})
         else:
             # The table has this batch already, but the state only moves on if it is computed.
             batch.write.format("noop").mode("append").save()

@@ -9,7 +9,7 @@ from aeromart.functions import money, month_start
 from aeromart.plans.dimensions import with_airport_name
 from aeromart.plans.facts import SEGMENT_KEY, flight_day, is_scheduled, sales_per_flight
 from aeromart.plans.mart.measures import avg_delay_in_minutes, num_of_flights, num_of_passengers
-from aeromart.sources import Source, Target, open_tables, open_target_folder
+from aeromart.sources import ScratchTable, Source, Target, open_tables, open_target_folder
 from aeromart.streaming.arrivals import first_arrivals
 from aeromart.streaming.merging import merge_into, upsert
 from aeromart.streaming.runner import CATCH_UP, Pace, run_into
@@ -67,10 +67,9 @@ def stream_passengers_per_airport_day(
     flights = with_airport_name(tables.flights.where(is_scheduled()), tables)
     keys = ["date", "airport", "month"]
 
-    def gains(segments: DataFrame) -> DataFrame:
+    def gains(sales: DataFrame) -> DataFrame:
         return (
-            sales_per_flight(segments)
-            .join(flights, "flight_id")
+            sales.join(flights, "flight_id")
             .groupBy(flight_day(), "airport", month_start("scheduled_departure").alias("month"))
             .agg(num_of_passengers(), money(F.sum("revenue")).alias("revenue"))
         )
@@ -82,9 +81,11 @@ def stream_passengers_per_airport_day(
         )
 
     def apply(segments: DataFrame, notes: dict) -> None:
-        merge_into(table, gains(segments), add_up, notes)
+        # Stored, so that Spark sees when a batch is small and does not shuffle all flights to it.
+        with ScratchTable(sales_per_flight(segments), "sales") as sales:
+            merge_into(table, gains(sales), add_up, notes)
 
     sold = pace.read(tables, "ticket_flights").select(*SEGMENT_KEY, "amount")
-    table.create(gains(sold).schema)
+    table.create(gains(sales_per_flight(sold)).schema)
     run_into(table, first_arrivals(sold), apply, pace, large_state=True)
     return table.read().drop("month")

@@ -38,23 +38,17 @@ def with_hot_keys(tables: Tables, status: str) -> Tables:
     hot = usable.orderBy("scheduled_departure", "flight_id").first()
     ticket = tables.tickets.dropna(subset="passenger_id").orderBy("ticket_no").first()
 
-    def crowd(rows: DataFrame, by: Column, **values) -> DataFrame:
-        chosen = F.pmod(by, 3) == 0
-        return rows.withColumns(
-            {name: F.when(chosen, value).otherwise(F.col(name)) for name, value in values.items()}
-        )
-
     def on_hot_flight(rows: DataFrame) -> DataFrame:
-        crowded = crowd(rows, F.xxhash64("ticket_no", "flight_id"), flight_id=hot.flight_id)
+        crowded = _for_a_third(rows, F.xxhash64("ticket_no", "flight_id"), flight_id=hot.flight_id)
         return crowded.dropDuplicates(["ticket_no", "flight_id"])
 
     everywhere = tables.flights.select(
         F.lit(ticket.ticket_no), "flight_id", F.lit("Economy"), F.lit(1).cast("decimal(10,2)")
     )
-    tickets = crowd(tables.tickets, F.xxhash64("ticket_no"), book_ref=ticket.book_ref)
+    tickets = _for_a_third(tables.tickets, F.xxhash64("ticket_no"), book_ref=ticket.book_ref)
     line = "HOT000,2024-03-20 14:03:00+03,1.00"
     return tables.with_tables(
-        flights=crowd(
+        flights=_for_a_third(
             tables.flights,
             F.xxhash64("flight_id"),
             departure_airport=hot.departure_airport,
@@ -62,12 +56,26 @@ def with_hot_keys(tables: Tables, status: str) -> Tables:
         ),
         ticket_flights=on_hot_flight(tables.ticket_flights.union(everywhere)),
         boarding_passes=on_hot_flight(tables.boarding_passes),
-        tickets=crowd(tickets, F.hash("ticket_no"), passenger_id=ticket.passenger_id),
-        flight_updates=crowd(tables.flight_updates, F.hash("update_id"), flight_id=hot.flight_id),
-        booking_export=crowd(tables.booking_export, F.hash("line_id"), raw_line=line),
+        tickets=_for_a_third(tickets, F.hash("ticket_no"), passenger_id=ticket.passenger_id),
+        flight_updates=_for_a_third(
+            tables.flight_updates, F.hash("update_id"), flight_id=hot.flight_id
+        ),
+        booking_export=_for_a_third(tables.booking_export, F.hash("line_id"), raw_line=line),
     )
 
 
+def with_hot_ticket(tables: Tables) -> Tables:
+    """A third of the segments and passes on one ticket, each under a flight id of its own."""
+    (ticket,) = tables.tickets.dropna(subset="passenger_id").agg(F.min("ticket_no")).first()
+
+    def crowd(rows: DataFrame) -> DataFrame:
+        key = "ticket_no", "flight_id"
+        return _for_a_third(rows, F.hash(*key), ticket_no=ticket, flight_id=F.xxhash64(*key))
+
+    crowded = ("ticket_flights", "boarding_passes")
+    return tables.with_tables(**{name: crowd(tables[name]) for name in crowded})
+
+
 def with_hot_copies(tables: Tables) -> Tables:
     """In each table that may repeat rows, a third of all rows are copies of one."""
 
@@ -89,3 +97,10 @@ def store(tables: Tables, folder: str, files: int) -> str:
             rows = rows.repartition(files).sortWithinPartitions(F.rand(1))
         rows.write.parquet(f"{folder}/{name}.parquet")
     return folder
+
+
+def _for_a_third(rows: DataFrame, by: Column, **values) -> DataFrame:
+    chosen = F.pmod(by, 3) == 0
+    return rows.withColumns(
+        {name: F.when(chosen, value).otherwise(F.col(name)) for name, value in values.items()}
+    )

@@ -18,11 +18,11 @@ from aeromart.operators.sizes import (
     broadcast_if_small,
     hash_if_it_fits,
 )
-from aeromart.operators.skew import hot_groups, salted_join
+from aeromart.operators.skew import clustered_by, hot_groups, salted_join
 from aeromart.operators.statistics import exact_quantiles
 from aeromart.session import using_settings
 from aeromart.sources import materialize
-from tests.support import assert_same_rows, plan_of, rows_of
+from tests.support import assert_same_rows, plan_of, rows_of, shuffle_keys
 
 _draw = random.Random(2)
 # Half of the rows have one key. Values repeat, and both keys and values can be null.
@@ -77,6 +77,13 @@ def test_scans_equal_walking_through_each_group(rows, any_size):
     assert_same_rows(scanned.rows().select(*rows.columns, *found).collect(), scan_one_by_one())
 
 
+def test_parts_are_summarized_across_slices(rows, any_size):
+    parted = rows.withColumn("part", F.floor(F.col("position") / 3000))
+    totals = [F.count("*").alias("rows"), F.sum("value").alias("total")]
+    found = Sequences.of(parted, ["key"], ["position"]).summarize(["part"], *totals)
+    assert_same_rows(found, parted.groupBy("key", "part").agg(*totals))
+
+
 def test_only_the_hot_group_is_sliced_and_no_slice_is_large(rows, as_if_huge):
     slices = Sequences.of(rows, ["key"], ["position"]).sliced.groupBy("key", SLICE).count()
     keys, _, sizes = zip(*slices.collect())
@@ -108,6 +115,13 @@ def test_the_list_of_hot_groups_is_bounded_by_the_number_of_tasks(spark, as_if_h
     assert hot_groups(crowded.distinct(), ["key"]) is None
 
 
+@pytest.mark.parametrize(("crowd", "shuffles"), [(50, [["key"]]), (1000, [])])
+def test_only_a_group_that_outweighs_a_task_prevents_clustering(spark, as_if_huge, crowd, shuffles):
+    keys = spark.range(3000).select(F.greatest("id", F.lit(crowd)).alias("key"))
+    assert hot_groups(keys, ["key"])
+    assert shuffle_keys(clustered_by(keys, ["key"])) == shuffles
+
+
 @pytest.mark.parametrize("bin_width", [1, 7, 1000])
 def test_exact_quantiles_equal_those_of_the_sorted_values(rows, bin_width):
     shares = {"lowest": 0.0, "third": 1 / 3, "median": 0.5, "highest": 1.0}

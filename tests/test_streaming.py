@@ -95,6 +95,12 @@ def test_a_stream_can_start_before_its_first_file(spark, awkward, tmp_path, name
     assert_same_rows(result, run_sql(SQL[name], awkward, **nothing_yet))
 
 
+def test_a_small_result_is_stored_as_one_file_per_month(spark, small, tmp_path):
+    streaming.stream_booking_windows(spark, small, tmp_path)
+    months = [file.parent.name for file in tmp_path.rglob("*.parquet")]
+    assert len(months) == len(set(months)) > 1
+
+
 def test_a_stream_with_a_missing_column_is_refused(spark, awkward, tmp_path):
     undated = read_tables(awkward)["bookings"].drop("book_date")
     pq.write_table(undated, tmp_path / "bookings.parquet")
