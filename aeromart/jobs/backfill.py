@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from aeromart.functions import month_start
 from aeromart.jobs.mart import dated_mart, one_file_per_date
-from aeromart.plans.mart.combined import MART_INPUTS, mart_rows
+from aeromart.plans.mart.combined import MART_INPUTS, mart_rows, mart_rows_on
 from aeromart.sources import (
     ScratchTable,
     Source,
@@ -114,8 +114,10 @@ def _units(
 
 def _load(tables: Tables, table: VersionedTable, units: list[Unit]) -> None:
     """Compute these units in one pass, and commit each with the record that it is finished."""
-    rows = mart_rows(tables, partial(_in_any, units))
-    with ScratchTable(rows, "backfill") if len(units) > 1 else nullcontext(rows) as rows:
+    with (
+        mart_rows_on(tables, partial(_in_any, units)) as planned,
+        ScratchTable(planned, "backfill") if len(units) > 1 else nullcontext(planned) as rows,
+    ):
         for unit in units:
             table.replace_partitions(
                 one_file_per_date(rows.where(unit.holds(F.col("date")))),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from aeromart.jobs.mart import dated_mart, one_file_per_date
 from aeromart.operators.skew import salted_join
 from aeromart.plans.facts import apply_updates, booking_day, flight_day, winning_updates
-from aeromart.plans.mart.combined import MART_INPUTS, mart_rows
+from aeromart.plans.mart.combined import MART_INPUTS, mart_rows, mart_rows_on
 from aeromart.sources import ScratchTable, Source, Tables, Target, open_tables, scratch_tables
 
 # The way from a flight to its bookings: each key, and the table that it leads to.
@@ -37,8 +37,8 @@ def mart_incremental_refresh(
     if days:
         with ScratchTable(winning_updates(tables.flight_updates), "winning-updates") as winners:
             updated = tables.with_tables(flights=apply_updates(tables.flights, winners))
-            rows = mart_rows(updated, lambda day: _is_among(day, days))
-            table.replace_partitions(one_file_per_date(rows), clear=days)
+            with mart_rows_on(updated, lambda day: _is_among(day, days)) as rows:
+                table.replace_partitions(one_file_per_date(rows), clear=days)
     return table.read()
 
 

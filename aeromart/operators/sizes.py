@@ -3,12 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aeromart.session import heap_bytes_per_task
+
 BROADCAST_SETTING = "spark.aeromart.maxBroadcastBytes"
 DEFAULT_BROADCAST_BYTES = 10 * 1024 * 1024
 
-# In stored bytes; a hash table of the rows takes about six times as much memory.
+# In stored bytes. A hash table of the rows takes about six times as much, so by default it may
+# fill a fifth of a task's heap.
 HASH_JOIN_SETTING = "spark.aeromart.maxHashJoinBytesPerTask"
-DEFAULT_HASH_JOIN_BYTES = 24 * 1024 * 1024
+_HEAP_BYTES_PER_HASHED_BYTE = 30
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -43,10 +46,10 @@ def hash_if_it_fits(rows: DataFrame, made_from: DataFrame | None = None) -> Data
     """
     if spark_will_broadcast(rows):
         return rows
-    size = estimated_bytes(rows if made_from is None else made_from)
-    per_task = size / shuffle_partitions(rows.sparkSession)
-    fits = per_task <= _limit(rows, HASH_JOIN_SETTING, DEFAULT_HASH_JOIN_BYTES)
-    return rows.hint("shuffle_hash") if fits else rows
+    spark = rows.sparkSession
+    per_task = estimated_bytes(rows if made_from is None else made_from) / shuffle_partitions(spark)
+    room = heap_bytes_per_task(spark) // _HEAP_BYTES_PER_HASHED_BYTE
+    return rows.hint("shuffle_hash") if per_task <= _limit(rows, HASH_JOIN_SETTING, room) else rows
 
 
 def spark_will_broadcast(rows: DataFrame) -> bool:

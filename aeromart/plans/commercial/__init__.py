@@ -15,6 +15,7 @@ from aeromart.plans.commercial.trips import (
     origin_destination_demand,
     ticket_itineraries,
     transfers_per_airport_day,
+    unserved_markets,
 )
 
 __all__ = [
@@ -28,4 +29,5 @@ __all__ = [
     "transfers_per_airport_day",
     "travel_companion_groups",
     "unflown_revenue_per_day",
+    "unserved_markets",
 ]

@@ -105,6 +105,22 @@ def origin_destination_demand(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def unserved_markets(spark: SparkSession, source: Source) -> DataFrame:
+    """Airport pairs that passengers travel between by transfers because no flight links them.
+
+    With their journeys and revenue, these are the candidates for a new route.
+    """
+    tables = open_tables(spark, source)
+    market = ["origin", "destination"]
+    served = tables.flights.where(~is_cancelled()).select(ROUTE).distinct().toDF(*market)
+    return (
+        origin_destination_demand(spark, tables)
+        .where(F.col("origin") != F.col("destination"))
+        .join(served, market, "left_anti")
+        .select(*market, "journeys", "revenue")
+    )
+
+
 def _operating_flights(tables: Tables, *columns: str) -> DataFrame:
     timed = all_present("scheduled_departure", "scheduled_arrival")
     return tables.flights.where(timed & ~is_cancelled()).select(

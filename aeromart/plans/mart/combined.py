@@ -1,15 +1,18 @@
 """All six measures side by side, one row per day and departure airport with flights."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aeromart.functions import named
+from aeromart.operators.pruning import within_range_of
+from aeromart.operators.sizes import spark_will_broadcast
 from aeromart.plans.dimensions import with_airport_name, with_listed_seats
-from aeromart.plans.facts import booking_day, flight_day, with_sales
+from aeromart.plans.facts import booked_tickets, booking_day, flight_day, with_sales
 from aeromart.plans.mart import measures
-from aeromart.sources import Tables
+from aeromart.sources import ScratchTable, Tables
 
 MART_INPUTS = (
     "aircrafts_data",
@@ -22,18 +25,36 @@ MART_INPUTS = (
 )
 
 
-def mart_rows(tables: Tables, on_days: Callable[[Column], Column] | None = None) -> DataFrame:
-    """The rows of the mart, or only those whose date passes `on_days`.
+def mart_rows(tables: Tables) -> DataFrame:
+    """The rows of the whole mart.
 
     Five measures describe the day's flights and come from a single aggregation. The sixth counts
     the day's purchases, for flights of any day, and is joined on. A row whose date or airport is
     unknown reports its overall occupancy and nothing else.
     """
-    flights = tables.check(MART_INPUTS).flights
-    if on_days:
-        flights = flights.where(on_days(flight_day()))
-        tables = tables.with_tables(bookings=tables.bookings.where(on_days(booking_day())))
+    tables.check(MART_INPUTS)
+    return _side_by_side(tables.flights, measures.booked_segments(tables), tables)
 
+
+@contextmanager
+def mart_rows_on(tables: Tables, on_days: Callable[[Column], Column]) -> Iterator[DataFrame]:
+    """The rows of the mart whose date passes `on_days`, to be used inside the `with` block.
+
+    Ticket numbers are mostly issued in order. So those of a few days span a short range, and the
+    segments outside it are never shuffled to meet a ticket.
+    """
+    flights = tables.check(MART_INPUTS).flights.where(on_days(flight_day()))
+    bought = tables.with_tables(bookings=tables.bookings.where(on_days(booking_day())))
+    if spark_will_broadcast(tables.tickets):
+        yield _side_by_side(flights, measures.booked_segments(bought), tables)
+        return
+    with ScratchTable(booked_tickets(bought, "ticket_no"), "tickets") as tickets:
+        segments = within_range_of(tables.ticket_flights, tickets, "ticket_no")
+        purchases = measures.booked_segments(tables.with_tables(ticket_flights=segments), tickets)
+        yield _side_by_side(flights, purchases, tables)
+
+
+def _side_by_side(flights: DataFrame, purchases: DataFrame, tables: Tables) -> DataFrame:
     loads = with_listed_seats(with_sales(flights, tables.ticket_flights), tables)
     occupancies = measures.cabin_occupancies()
     flown = (
@@ -49,7 +70,7 @@ def mart_rows(tables: Tables, on_days: Callable[[Column], Column] | None = None)
         .withColumns(occupancies)
     )
     booked = (
-        with_airport_name(measures.booked_segments(tables), tables, how="inner")
+        with_airport_name(purchases, tables, how="inner")
         .groupBy("date", "airport")
         .agg(F.sum("copies").alias("num_of_bookings"))
     )

@@ -51,12 +51,14 @@ def cabin_occupancies() -> dict[str, Column]:
     }
 
 
-def booked_segments(tables: Tables) -> DataFrame:
+def booked_segments(tables: Tables, tickets: DataFrame | None = None) -> DataFrame:
     """The booking `date`, `departure_airport` and `copies` of segments whose references all hold.
 
-    Tickets come first, so that the wide ticket number is shuffled once and a filter on the booking
-    day thins out the segments before they meet their flights.
+    Tickets come first, so that the wide ticket number is shuffled once. To cover only some of
+    them, pass those `tickets` with their `date`.
     """
-    dated = segments_with_ticket(tables, booked_tickets(tables, "ticket_no"))
+    if tickets is None:
+        tickets = booked_tickets(tables, "ticket_no")
+    dated = segments_with_ticket(tables, tickets)
     origins = tables.flights.select("flight_id", "departure_airport")
     return with_flight(dated, origins, tables).drop("flight_id")

@@ -1,5 +1,6 @@
 """Routes, and the network that they form."""
 
+from aeromart.plans.network.connectivity import hub_connectivity_per_day
 from aeromart.plans.network.reach import (
     airport_fewest_legs,
     airport_network_importance,
@@ -12,6 +13,7 @@ __all__ = [
     "airport_fewest_legs",
     "airport_network_importance",
     "earliest_arrival_from_hub",
+    "hub_connectivity_per_day",
     "route_map_traffic",
     "schedule_padding_per_route",
     "top_destinations_per_airport",

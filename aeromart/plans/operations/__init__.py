@@ -16,6 +16,7 @@ from aeromart.plans.operations.traffic import (
     airport_local_day_traffic,
     airport_punctuality_per_month,
     airport_rolling_week,
+    passenger_delay_per_airport_day,
 )
 
 __all__ = [
@@ -28,6 +29,7 @@ __all__ = [
     "fleet_use_per_day",
     "no_shows_per_route",
     "oversold_cabins",
+    "passenger_delay_per_airport_day",
     "rebook_cancelled_passengers",
     "routes_beyond_aircraft_range",
     "seat_popularity",

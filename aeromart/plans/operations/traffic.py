@@ -4,7 +4,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aeromart.functions import (
+    all_present,
     known_zone_or_utc,
+    mean_of,
     month_start,
     most_frequent,
     percent,
@@ -14,6 +16,7 @@ from aeromart.functions import (
 from aeromart.operators.statistics import exact_quantiles
 from aeromart.plans.dimensions import with_airport
 from aeromart.plans.facts import (
+    arrival_delay,
     distinct_segments,
     flight_day,
     is_cancelled,
@@ -25,6 +28,9 @@ from aeromart.sources import Source, open_tables
 
 WEEK = 7
 
+# From this arrival delay on, many countries entitle a passenger to compensation.
+LONG_DELAY_SECONDS = 3 * 60 * 60
+
 
 def airport_local_day_traffic(spark: SparkSession, source: Source) -> DataFrame:
     """Scheduled departures and arrivals per airport and local day, and the busiest local hour.
@@ -73,6 +79,31 @@ def airport_punctuality_per_month(spark: SparkSession, source: Source) -> DataFr
     )
 
 
+def passenger_delay_per_airport_day(spark: SparkSession, source: Source) -> DataFrame:
+    """Arrival delay as the ticketed passengers met it, per airport and day of scheduled arrival.
+
+    A mean over flights hides that the full ones may be the late ones, so it is shown beside the
+    mean over passengers. Early arrivals lower both, but give back none of the `hours_lost`.
+    `long_delayed` counts the passengers who were three hours late or more.
+    """
+    tables = open_tables(spark, source)
+    landed = tables.flights.where(all_present("scheduled_arrival", "actual_arrival"))
+    delay, on_board = arrival_delay(), zero_if_null("passengers")
+    passenger_seconds = delay.cast("double") * on_board
+    return (
+        with_sales(landed, distinct_segments(tables))
+        .groupBy("arrival_airport", F.to_date("scheduled_arrival").alias("date"))
+        .agg(
+            F.count("*").alias("flights"),
+            F.sum(on_board).alias("passengers"),
+            (F.avg(delay) / 60).alias("minutes_per_flight"),
+            mean_of(F.sum(passenger_seconds) / 60, F.sum(on_board)).alias("minutes_per_passenger"),
+            (F.sum(F.greatest(passenger_seconds, F.lit(0))) / 3600).alias("hours_lost"),
+            F.sum(F.when(delay >= LONG_DELAY_SECONDS, on_board).otherwise(0)).alias("long_delayed"),
+        )
+    )
+
+
 def airport_rolling_week(spark: SparkSession, source: Source) -> DataFrame:
     """Flights and passengers for every day of an airport, idle ones too, with seven-day totals.
 

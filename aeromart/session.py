@@ -30,6 +30,9 @@ QUERY_SETTINGS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
 }
 
+# An executor whose cores are not stated may take all of its machine's.
+_CORES_OF_A_WHOLE_WORKER = 32
+
 
 def build_session(
     name: str = "aeromart",
@@ -55,6 +58,17 @@ def is_one_machine(master: str) -> bool:
     return master == "local" or master.startswith("local[")
 
 
+def heap_bytes_per_task(spark: SparkSession) -> int:
+    """An executor's memory, shared out among the tasks that it runs at once."""
+    context = spark.sparkContext
+    if is_one_machine(context.master):
+        heap, cores = "spark.driver.memory", context.defaultParallelism
+    else:
+        heap = "spark.executor.memory"
+        cores = int(spark.conf.get("spark.executor.cores", str(_CORES_OF_A_WHOLE_WORKER)))
+    return context._jsc.getConf().getSizeAsMb(heap, "1g") * 1024 * 1024 // cores
+
+
 @contextmanager
 def using_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply runtime settings inside a `with` block and put the earlier ones back after it."""

@@ -5,9 +5,12 @@ from decimal import Decimal
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
-from aeromart import FolderStore, jobs
+from aeromart import FolderStore, jobs, open_tables
 from aeromart.jobs.mart import dated_mart
+from aeromart.plans.mart.combined import mart_rows_on
+from aeromart.plans.quality import mart_restatements
 from aeromart.sources import SchemaError, VersionedTable
 from tests.awkward import AIRCRAFT, AIRPORTS, AWKWARD, FLIGHTS, SEATS
 from tests.support import (
@@ -96,6 +99,19 @@ def test_an_interrupted_backfill_ends_with_the_whole_mart(spark, request, tables
     assert_same_rows(jobs.mart_backfill_with_restart(spark, folder), run_sql(MART, folder))
 
 
+def test_partial_loads_of_huge_and_skewed_tables_lose_nothing(spark, skewed, as_if_huge, tmp_path):
+    jobs.backfill_mart(spark, skewed, tmp_path, stop_after=1)
+    assert_same_rows(jobs.backfill_mart(spark, skewed, tmp_path), run_sql(MART, skewed))
+    assert_same_rows(jobs.mart_incremental_refresh(spark, skewed, tmp_path), refreshed_mart(skewed))
+
+
+def test_days_without_any_booking_still_get_their_rows(spark, awkward, as_if_huge):
+    undated = run_sql(f"SELECT * FROM ({MART}) WHERE date IS NULL", awkward)
+    with mart_rows_on(open_tables(spark, awkward), F.isnull) as rows:
+        assert len(undated) > 0
+        assert_same_rows(rows, undated)
+
+
 def test_a_crashed_backfill_resumes_without_redoing_months(spark, awkward, tmp_path, monkeypatch):
     publish = VersionedTable._publish
 
@@ -142,6 +158,23 @@ def test_refresh_equals_the_mart_of_the_updated_flights(spark, request, tmp_path
         assert_same_rows(result, refreshed_mart(folder))
 
 
+@pytest.mark.parametrize("tables", ["medium", "awkward", "empty"])
+def test_restatements_are_the_figures_that_a_refresh_changes(spark, request, tables):
+    def figures(mart) -> dict:
+        return {
+            (row["date"], row["airport"], measure): row[measure]
+            for row in mart.to_pylist()
+            for measure in mart.column_names[2:]
+        }
+
+    folder = request.getfixturevalue(tables)
+    before, after = figures(run_sql(MART, folder)), figures(refreshed_mart(folder))
+    changed = [key for key in before | after if before.get(key) != after.get(key)]
+    assert bool(changed) == (tables != "empty")
+    expected = [(*key, before.get(key), after.get(key)) for key in changed]
+    assert_same_rows(mart_restatements(spark, folder), expected)
+
+
 def test_refresh_rewrites_only_touched_dates_as_the_feed_grows(spark, awkward, tmp_path):
     target = tmp_path / "out"
     jobs.backfill_mart(spark, awkward, target)

@@ -20,7 +20,7 @@ from aeromart.operators.sizes import (
 )
 from aeromart.operators.skew import clustered_by, hot_groups, salted_join
 from aeromart.operators.statistics import exact_quantiles
-from aeromart.session import using_settings
+from aeromart.session import heap_bytes_per_task, using_settings
 from aeromart.sources import materialize
 from tests.support import assert_same_rows, plan_of, rows_of, shuffle_keys
 
@@ -161,6 +161,14 @@ def test_a_side_stays_in_memory_only_under_its_limit(spark, rows, as_if_huge, ma
         assert join in plan_of(rows.join(mark(rows, rows), "position"))
 
 
+@pytest.mark.parametrize(("share", "join"), [(0.01, "ShuffledHashJoin"), (0.1, "SortMergeJoin")])
+def test_the_room_for_a_hash_table_follows_the_heap(spark, share, join):
+    # Eight bytes per id over eight tasks: each task gets as many bytes as there are ids.
+    ids = spark.range(int(share * heap_bytes_per_task(spark)))
+    with using_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert join in plan_of(ids.join(hash_if_it_fits(ids), "id"))
+
+
 def test_a_side_of_unknown_size_is_not_broadcast(spark):
     unmeasured = spark.createDataFrame(ROWS)
     assert "Broadcast" not in plan_of(unmeasured.join(broadcast_if_small(unmeasured), "_2"))

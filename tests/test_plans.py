@@ -1,12 +1,13 @@
 """The shapes of plans on which speed at scale depends, and which no result would reveal."""
 
 import re
+from datetime import date
 
 import pytest
 
 from aeromart import open_tables
 from aeromart.plans import commercial, estimates, exploration, mart, operations, quality
-from aeromart.plans.mart.combined import mart_rows
+from aeromart.plans.mart.combined import mart_rows, mart_rows_on
 from aeromart.session import using_settings
 from tests.support import plan_of
 
@@ -52,6 +53,12 @@ def test_the_mart_shuffles_nothing_to_meet_a_lookup_table(spark, small):
     assert (nodes(plan, "Join"), nodes(plan, "BroadcastHashJoin")) == (9, 4)
 
 
+def test_one_day_of_the_mart_takes_only_that_days_range_of_tickets(spark, medium, as_if_huge):
+    with mart_rows_on(open_tables(spark, medium), lambda day: day == date(2024, 1, 10)) as rows:
+        bounds = r"GreaterThanOrEqual\(ticket_no,\d+\), LessThanOrEqual\(ticket_no,\d+\)"
+        assert re.search(f"PushedFilters: .*{bounds}", plan_of(rows))
+
+
 def test_counting_passengers_reads_one_column_of_the_segments(spark, small):
     plan = plan_of(mart.passengers_per_airport_day(spark, small))
     assert dict(scans(plan))["ticket_flights"] == {"flight_id"}
