@@ -4,6 +4,7 @@ import argparse
 import inspect
 import sys
 from collections.abc import Callable, Sequence
+from contextlib import nullcontext
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -49,16 +50,17 @@ _PARAMETERS = {
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command and return the exit status: 0, or 2 if an input has the wrong schema."""
+    """Run one command and return the exit status: 0, or 2 if an input is missing or mistyped."""
     args = _parser().parse_args(argv)
-    spark = SparkSession.getActiveSession() or build_session(args.command, args.master)
-    try:
-        result = _run(spark, args)
-    except SchemaError as error:
-        print(f"aeromart: {error}", file=sys.stderr)
-        return 2
-    if args.show:
-        result.show(args.show, truncate=40)
+    running = SparkSession.getActiveSession()
+    with nullcontext(running) if running else build_session(args.command, args.master) as spark:
+        try:
+            result = _run(spark, args)
+        except SchemaError as error:
+            print(f"aeromart: {error}", file=sys.stderr)
+            return 2
+        if args.show:
+            result.show(args.show, truncate=40)
     return 0
 
 

@@ -71,13 +71,15 @@ def travel_companion_groups(spark: SparkSession, source: Source) -> DataFrame:
     """
     tickets = open_tables(spark, source).tickets.where(is_identified())
     tickets = tickets.select("book_ref", "passenger_id")
+    by_booking = clustered_by(tickets, ["book_ref"])
     parties = (
-        tickets.groupBy("book_ref")
+        by_booking.groupBy("book_ref")
         .agg(F.min("passenger_id").alias("companion"), F.count("*").alias("tickets"))
         .where(F.col("tickets") > 1)
     )
-    links = salted_join(tickets, parties, ["book_ref"]).select("passenger_id", "companion")
-    linked = connected_components(links).withColumnRenamed("node", "passenger_id")
+    links = salted_join(by_booking, parties, ["book_ref"], probe=tickets)
+    linked = connected_components(links.select("passenger_id", "companion"))
+    linked = linked.withColumnRenamed("node", "passenger_id")
     groups = linked.groupBy("component").agg(
         F.min("passenger_id").alias("group_id"), F.count("*").alias("group_size")
     )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aeromart.operators.sizes import broadcast_if_small
-from aeromart.operators.skew import salted_join
+from aeromart.operators.skew import clustered_by, salted_join
 from aeromart.plans.dimensions import with_seats
 from aeromart.plans.facts import SEGMENT_KEY, segments_and_passes
 from aeromart.sources import Source, Tables, materialize, open_tables
@@ -43,7 +43,7 @@ def _shared_seats(tables: Tables) -> DataFrame:
     They are stored so that Spark knows how few they are, and need not shuffle the passes to them.
     """
     shared = (
-        tables.boarding_passes.where(F.isnotnull("seat_no"))
+        clustered_by(tables.boarding_passes.where(F.isnotnull("seat_no")), _SEAT)
         .groupBy(_SEAT)
         .agg((F.min("ticket_no") != F.max("ticket_no")).alias("is_shared"))
         .where("is_shared")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from aeromart.sources.filesystem import Location
-from aeromart.sources.schemas import SCHEMAS, declared_types_for, file_is_as_declared
+from aeromart.sources.schemas import SCHEMAS, SchemaError, declared_types_for, file_is_as_declared
 from aeromart.sources.scratch import scratch_folder
 from aeromart.sources.versioned import COMMITS, VersionedTable
 
@@ -108,6 +108,8 @@ class FolderStore(Store):
 
     def read_stream(self, spark: SparkSession, table: str, **options: str) -> DataFrame:
         location = self._locate(spark, table)
+        if not location.exists():
+            raise SchemaError(f"table {table}: not found at {location.path}")
         if (location / COMMITS).exists():
             raise ValueError(f"{location.path} is replaced as a whole and cannot be streamed")
         schema = SCHEMAS[table] if location.is_empty() else self.read(spark, table).schema

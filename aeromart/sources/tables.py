@@ -3,12 +3,15 @@
 import os
 from collections.abc import Iterable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from aeromart.session import run_side_by_side
 from aeromart.sources.schemas import SchemaError, conform
 from aeromart.sources.stores import FolderStore, Store
 
+_NOT_FOUND = ("PATH_NOT_FOUND", "TABLE_OR_VIEW_NOT_FOUND")
+
 
 def _table(name: str) -> property:
     return property(lambda tables: tables[name])
@@ -45,8 +48,7 @@ class Tables:
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._frames:
-            rows = self._store_of(name).read(self.spark, name)
-            self._frames[name] = conform(rows, name, self._lenient)
+            self._frames[name] = conform(self._read(name), name, self._lenient)
         return self._frames[name]
 
     def check(self, names: Iterable[str]) -> "Tables":
@@ -63,6 +65,15 @@ class Tables:
         """The same tables with some of them swapped for other DataFrames."""
         return Tables(self.spark, self._store, self._lenient, **(self._frames | frames))
 
+    def _read(self, name: str) -> DataFrame:
+        try:
+            return self._store_of(name).read(self.spark, name)
+        except AnalysisException as error:
+            if error.getCondition() not in _NOT_FOUND:
+                raise
+            place = ", ".join(error.getMessageParameters().values())
+            raise SchemaError(f"table {name}: not found at {place}") from error
+
     def _store_of(self, name: str) -> Store:
         if self._store is None:
             raise SchemaError(f"table {name}: there is no store to read it from")

@@ -4,8 +4,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from aeromart import open_tables
+from aeromart.catalog import queries
 from aeromart.plans import facts
 from aeromart.session import using_settings
+from tests import reshaping
+from tests.support import SQL, assert_same_rows, run_sql
 
 STEPS = {
     "segments to flights": lambda t: facts.with_flight(t.ticket_flights, t.flights, t, "left"),
@@ -24,6 +27,13 @@ def tables(spark, skewed, as_if_huge):
         yield open_tables(spark, skewed)
 
 
+@pytest.fixture(scope="module")
+def one_long_ticket(spark, small, tmp_path_factory) -> str:
+    """Unlike copies, the segments of this ticket cannot be counted away before a shuffle."""
+    folder = str(tmp_path_factory.mktemp("long-ticket"))
+    return reshaping.store(reshaping.with_hot_ticket(open_tables(spark, small)), folder, files=3)
+
+
 def largest_share(rows) -> float:
     sizes = [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
     return max(sizes) / sum(sizes)
@@ -44,3 +54,16 @@ def test_a_plain_join_would_be_lopsided(tables, child, parent, key):
 @pytest.mark.parametrize("step", STEPS)
 def test_no_task_of_eight_gets_a_quarter_of_the_rows(tables, step):
     assert largest_share(STEPS[step](tables)) < 1 / 4
+
+
+@pytest.mark.usefixtures("tables")
+@pytest.mark.parametrize("step", STEPS)
+def test_a_ticket_with_a_third_of_the_segments_is_split(spark, one_long_ticket, step):
+    assert largest_share(STEPS[step](open_tables(spark, one_long_ticket))) < 1 / 4
+
+
+@pytest.mark.parametrize(
+    "name", ["daily_airport_mart", "all_bookings_per_airport_day", "passenger_profiles"]
+)
+def test_splitting_a_ticket_changes_no_result(spark, one_long_ticket, as_if_huge, name):
+    assert_same_rows(queries()[name](spark, one_long_ticket), run_sql(SQL[name], one_long_ticket))

@@ -52,6 +52,14 @@ def test_a_wrong_schema_is_reported_in_one_line(awkward, tmp_path, capsys):
     assert capsys.readouterr().err == "aeromart: table flights: status is missing\n"
 
 
+@pytest.mark.parametrize("command", ["flights_per_day", "flight_validation", "stream_flight_board"])
+def test_a_missing_table_is_reported_in_one_line(tmp_path, capsys, command):
+    assert run(command, tmp_path, "--target", tmp_path / "out") == 2
+    [line] = capsys.readouterr().err.splitlines()
+    assert line.startswith("aeromart: table flight") and f"{tmp_path}/flight" in line
+    assert not (tmp_path / "out").exists()
+
+
 def test_a_job_needs_a_target(awkward, capsys):
     with pytest.raises(SystemExit):
         run("daily_airport_mart", awkward)
