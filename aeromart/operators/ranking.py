@@ -40,5 +40,6 @@ def _numbered(few_rows: DataFrame, order: list[Column]) -> DataFrame:
 
 def _standing(measure: str, ties: Sequence[str]) -> list[Column]:
     """Keys that give the order of the places when all of them ascend."""
-    keys = [-F.col(measure), *map(F.col, ties)]
-    return [part for key in keys for part in (key.isNull(), key)]
+    # The smallest integer has no negative. It turns into a null, which still precedes real ones.
+    keys = [F.try_subtract(F.lit(0), measure), *map(F.col, ties)]
+    return [F.isnull(measure), *[part for key in keys for part in (key.isNull(), key)]]

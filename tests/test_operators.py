@@ -143,6 +143,13 @@ def test_places_go_by_measure_then_ties_with_nulls_last(rows, any_size):
     assert rows_of(top(rows, 15, "value", ["key", "position"])) == expected[:15]
 
 
+def test_the_extreme_integers_get_their_places(spark, any_size):
+    in_order = [(2**63 - 1, "d"), (0, "c"), (-(2**63), "b"), (None, "a")]
+    extremes = materialize(spark.createDataFrame(in_order, "value long, key string"), "extremes")
+    expected = [(place, *row) for place, row in enumerate(in_order, start=1)]
+    assert rows_of(ranked(extremes, "value", ["key"])) == expected
+
+
 def test_the_latest_version_wins_with_its_nulls(rows):
     expected = {row[0]: row for row in sorted(ROWS, key=lambda row: row[1])}
     assert_same_rows(latest_per_key(rows, "key", ["position"]), expected.values())
