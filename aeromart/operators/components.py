@@ -5,6 +5,8 @@ whatever the shape of the graph. So a chain of n nodes takes about log n levels,
 the last, and no step gathers a component or a node's neighbours in one place.
 """
 
+from collections.abc import Callable
+from functools import partial
 from itertools import pairwise
 
 from pyspark.sql import DataFrame
@@ -15,10 +17,14 @@ from aeromart.operators.skew import salted_join
 from aeromart.sources import materialize, scratch_tables
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(
+    links: DataFrame,
+    keep: Callable[[DataFrame], DataFrame] = partial(materialize, label="components"),
+) -> DataFrame:
     """`node` and `component`, stored, for every node that the two-column `links` tie to another.
 
-    A component is named after one of its nodes, the same one in every run.
+    A component is named after one of its nodes, the same one in every run. `keep` stores the
+    result, for callers who release it themselves.
     """
     levels = []
     with scratch_tables("contraction") as store:
@@ -27,7 +33,7 @@ def connected_components(links: DataFrame) -> DataFrame:
             links = sized_for(links, remaining)
             levels.append(store(_choose_leaders(links, seed=len(levels))))
             links = store(_tidy(_between_leaders(links, levels[-1])))
-        return materialize(_last_leaders(levels), "components")
+        return keep(_last_leaders(levels))
 
 
 def _tidy(links: DataFrame) -> DataFrame:
