@@ -10,14 +10,24 @@ from pyspark.sql import functions as F
 
 from aeromart.llm.decontamination import Contamination
 from aeromart.llm.expressions import or_empty
+from aeromart.llm.language_id import identify_languages
+from aeromart.llm.language_model import LanguageModel
+from aeromart.llm.near_duplicates import NearDuplicates
+from aeromart.llm.packing import pack
 from aeromart.llm.personal_data import KINDS, SEED_KINDS, PersonalData
 from aeromart.llm.secret_ledger import BASE_RULES, SecretLedger
 from aeromart.llm.sharding import assign_shards
 from aeromart.llm.spans import listed
+from aeromart.llm.tokens import default_tokenizer_file, token_pieces
+from aeromart.llm.top_k import quantized, top_inner_products
+from aeromart.llm.toxicity import ToxicityModel
 from aeromart.llm.url_filter import ALLOW, BLOCK, UrlRule, judge_urls, weak_label
+from aeromart.llm.web import declared_language, host_of, visible_text
+from aeromart.operators.sizes import broadcast_if_small
 from aeromart.sources.scratch import scratch_folder
 
 SHARDS = 8
+SEQUENCE_TOKENS = 2048
 
 URL_RULES = (
     UrlRule(ALLOW, "org", "/"),
@@ -61,6 +71,34 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """For every fiftieth embedding the five others with the highest inner product, in 256ths."""
+    vectors = read_table(spark, folder, "embeddings").select(
+        "vec_id", quantized(F.col("embedding"), 256).alias("vector")
+    )
+    return top_inner_products(vectors.where(F.col("vec_id") % 50 == 0), vectors, k=5)
+
+
+def corpus_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document and of every page; a row has the one id or the other.
+
+    The text model learns from the documents' labels. Pages bring their markup and address as
+    further evidence, and documents only their source, which stands in for a host.
+    """
+    docs, pages = (read_table(spark, folder, name) for name in ("documents", "pages"))
+    crawled = pages.select(
+        "page_id",
+        visible_text(pages.html).alias("text"),
+        declared_language(pages.html).alias("declared"),
+        host_of(pages.url).alias("host"),
+    )
+    both = docs.select("doc_id", "text", docs.source.alias("host")).unionByName(crawled, True)
+    model = LanguageModel.train(docs)
+    return identify_languages(
+        both, model, both.text, ["doc_id", "page_id"], both.declared, both.host
+    )
+
+
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     """The place of each document in eight shards of near-equal bytes, equal texts side by side.
 
@@ -80,6 +118,22 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each piece of each document lies in the training sequences."""
+    return packing_manifest(read_table(spark, folder, "documents"))
+
+
+def packing_manifest(docs: DataFrame) -> DataFrame:
+    """The packed pieces of `docs`, each with a checksum in place of its ids."""
+    pieces = token_pieces(docs, default_tokenizer_file(), SEQUENCE_TOKENS)
+    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's group of near copies, and whether it is the one to keep."""
+    return NearDuplicates(read_table(spark, folder, "documents")).groups()
+
+
 def document_secrets(spark: SparkSession, folder: str, ledger: str | None = None) -> DataFrame:
     """The secrets in each document. Name a `ledger` folder to scan only what is new next time."""
     ledger = ledger or scratch_folder(spark, "secret-ledger").path
@@ -96,6 +150,22 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     return report.select("doc_id", *_span_digest(SEED_KINDS, base, everything))
 
 
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The toxicity of each document. A fifth of the labels is held out, to measure the model by.
+
+    The other labels name the confirmed toxic texts, and their share of toxic ones is the prior.
+    """
+    docs, labels = (read_table(spark, folder, name) for name in ("documents", "labels"))
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    known = labels.where(~held_out)
+    n_toxic, n_known = known.agg(F.count_if(known.toxic == 1), F.count("toxic")).first()
+    confirmed = broadcast_if_small(known.where("toxic = 1").select("doc_id"))
+    prior = (n_toxic + 0.5) / (n_known + 2)
+    model = ToxicityModel.train(docs.join(confirmed, "doc_id", "left_semi"), docs, prior)
+    scored = model.score(docs, ["doc_id", held_out.alias("held_out")])
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
 def _of_kinds(*kinds: str) -> Column:
     return F.filter("spans", lambda one: one["kind"].isin(*kinds))
 
