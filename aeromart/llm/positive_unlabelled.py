@@ -42,12 +42,15 @@ def sigmoid(margins: np.ndarray) -> np.ndarray:
 def risk(
     weights: np.ndarray, positive: Examples, unlabelled: Examples, prior: float
 ) -> tuple[float, np.ndarray]:
-    """The non-negative risk and its gradient, if a share `prior` of all examples is positive."""
+    """The non-negative risk if a share `prior` of all examples is positive, and the way uphill.
+
+    Where the estimated loss on negatives has fallen below zero, a step only raises it again.
+    """
     missed, missed_gradient = positive.mean_loss(weights, 1)
     flagged, flagged_gradient = unlabelled.mean_loss(weights, -1)
     rightly, rightly_gradient = positive.mean_loss(weights, -1)
     if flagged < prior * rightly:
-        return prior * missed, prior * missed_gradient
+        return prior * missed, prior * rightly_gradient - flagged_gradient
     return (
         prior * (missed - rightly) + flagged,
         prior * (missed_gradient - rightly_gradient) + flagged_gradient,

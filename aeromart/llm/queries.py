@@ -44,7 +44,7 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def sql_statement(name: str) -> str:
-    """DuckDB SQL for the columns of the query of this name that follow from fixed rules."""
+    """The result of the query of this name, spelled out plainly in DuckDB SQL."""
     return files(__package__).joinpath(f"{name}.sql").read_text()
 
 

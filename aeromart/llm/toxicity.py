@@ -37,10 +37,10 @@ class Training:
     min_texts: int = 2
     max_terms: int = 1 << 20
     min_precision: float = 0.5
-    min_evidence: float = 12.0
+    min_evidence: float = 10.0
     max_cues: int = 4096
     sample_rows: int = 50_000
-    penalty: float = 1e-5
+    penalty: float = 1e-4
 
 
 @dataclass(frozen=True)
