@@ -22,8 +22,9 @@ _BUCKET_BITS = 16
 _BUCKETS = 1 << _BUCKET_BITS
 _GRAM_BYTES = 4
 
-# The share of a language's probability that is spread evenly, for the grams it never showed.
-_UNSEEN_SHARE = 0.05
+# Some of a language's probability is spread evenly, for the grams that it never showed: as much
+# as Witten and Bell estimate from its variety, and at least this share.
+_LEAST_UNSEEN_SHARE = 0.05
 
 # Knuth's multiplier for hashing 32 bits.
 _MULTIPLIER = np.uint32(2654435761)
@@ -40,7 +41,10 @@ def language_code(tag: Column) -> Column:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A naive Bayes model: for each hashed gram and language, the log ratio to random text."""
+    """A naive Bayes model: for each hashed gram and language, the log ratio to random text.
+
+    A last column is for an even mix of the languages.
+    """
 
     languages: list[str]
     log_ratios: np.ndarray
@@ -64,8 +68,11 @@ class LanguageModel:
             cells = counts.select("bucket", column - 1, "n").toArrow().columns
         table = np.zeros((_BUCKETS, len(languages)))
         table[cells[0].to_numpy(), cells[1].to_numpy()] = cells[2].to_numpy()
-        ratios = (1 - _UNSEEN_SHARE) * _BUCKETS * table / table.sum(axis=0) + _UNSEEN_SHARE
-        return cls(languages, np.log(ratios).astype(np.float32))
+        grams, kinds = table.sum(axis=0), np.count_nonzero(table, axis=0)
+        unseen = np.maximum(kinds / (kinds + grams), _LEAST_UNSEEN_SHARE)
+        ratios = (1 - unseen) * _BUCKETS * table / grams + unseen
+        mixed = ratios.mean(axis=1) if languages else np.ones(_BUCKETS)
+        return cls(languages, np.log(np.column_stack([ratios, mixed])).astype(np.float32))
 
     def with_evidence(self, rows: DataFrame) -> DataFrame:
         """`rows` with the array `evidence` in place of their `text`, which is never null."""
@@ -82,7 +89,7 @@ class LanguageModel:
 
 
 def _evidence(log_ratios: np.ndarray, text: str) -> np.ndarray | None:
-    """The log likelihood ratio of each language; None unless one fits better than noise.
+    """The log likelihood ratio of each language; None unless one, or their mix, beats noise.
 
     Every byte stands in several grams, so their sum is scaled to count it once.
     """
@@ -91,7 +98,7 @@ def _evidence(log_ratios: np.ndarray, text: str) -> np.ndarray | None:
         total = np.bincount(buckets, minlength=_BUCKETS).astype(np.float32) @ log_ratios
     else:
         total = np.ones(len(buckets), np.float32) @ log_ratios.take(buckets, axis=0)
-    return total / _GRAM_BYTES if total.max(initial=0) > 0 else None
+    return total[:-1] / _GRAM_BYTES if total.max() > 0 else None
 
 
 def _gram_buckets(text: str) -> np.ndarray:
