@@ -7,7 +7,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-SLICE_BYTES = 4 * 1024 * 1024
+SLICE_BYTES = 1024 * 1024
 
 # Counted for every row besides its text, so that a slice of empty texts is bounded too.
 _ROW_BYTES = 1024
