@@ -134,10 +134,15 @@ def _sketches(texts: DataFrame, width: int) -> DataFrame:
 
 
 def _nodes(sketches: DataFrame) -> DataFrame:
-    """One row per distinct set, under its smallest id. The numbers hold once they are stored."""
+    """One row per distinct set, under its smallest id. The numbers hold once they are stored.
+
+    A much copied text is likely what its near copies were made from, and so their best hub. It
+    gets a lower number.
+    """
     first = F.min(F.struct(F.isnull("key.id"), "key", "size", "sketch")).alias("first")
-    sets = sketches.where("size > 0").groupBy("fingerprint").agg(first)
-    node = F.monotonically_increasing_id().alias("node")
+    precedence = F.shiftleft(F.floor(F.log2(F.count("*"))), 56).alias("precedence")
+    sets = sketches.where("size > 0").groupBy("fingerprint").agg(first, precedence)
+    node = (F.monotonically_increasing_id() - F.col("precedence")).alias("node")
     return sets.select(node, "fingerprint", "first.key", "first.size", "first.sketch")
 
 
