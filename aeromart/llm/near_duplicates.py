@@ -272,7 +272,8 @@ class _Search:
         needed = candidates.select("node").distinct()
         needed = self.store(self.nodes.select("node", "key").join(needed, "node"))
         texts = self.texts.join(broadcast_if_small(needed), "key").select("node", "text")
-        with_texts = salted_join(candidates, texts.dropDuplicates(["node"]), ["node"])
+        # Stored, since Spark does not split a skewed join that an aggregate feeds.
+        with_texts = salted_join(candidates, self.store(texts.dropDuplicates(["node"])), ["node"])
         verify = partial(tiles.verify, similarity=self.similarity, width=self.width)
         return self.store(_per_tile(with_texts, verify, tiles.LINKS))
 
