@@ -12,7 +12,7 @@ def json_fields(text: ColumnOrName, *keys: str) -> Column:
     """A struct of the top-level values under `keys`, as text; null unless `text` is valid JSON.
 
     Spark's parsers ignore whatever follows the first value. So the text is parsed inside an
-    outer object, whose last member is reached only if the text is exactly one value.
+    object and inside an array, each with one more entry: only a single value fits both.
     """
     members = ", ".join(f"`{key}`: string" for key in keys)
     outer = F.from_json(
@@ -20,7 +20,8 @@ def json_fields(text: ColumnOrName, *keys: str) -> Column:
         f"text struct<{members}>, complete boolean",
         _STRICT_JSON,
     )
-    return F.when(outer["complete"], outer["text"])
+    is_one_value = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))) == 2
+    return F.when(outer["complete"] & is_one_value, outer["text"])
 
 
 def english(translations: ColumnOrName) -> Column:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from aeromart.functions import zero_if_null
 from aeromart.plans.mart.combined import mart_rows
 from aeromart.sources import Source, open_tables
 
@@ -32,7 +33,7 @@ def unusual_airport_days(
 
 
 def score_airport_days(mart: DataFrame) -> DataFrame:
-    """A robust z-score for every watched measure of every row of a mart.
+    """A robust z-score for every watched measure of every day of each airport in a mart.
 
     Normal is the median over the airport's days, and the spread comes from the median distance to
     it, so the unusual days themselves distort neither. A window holds one value per day.
@@ -42,10 +43,29 @@ def score_airport_days(mart: DataFrame) -> DataFrame:
     distance = F.col("value") - F.col("typical")
     spread = F.median(F.abs(distance)).over(history) * _DEVIATION_PER_MAD
     return (
-        mart.unpivot(["date", "airport"], list(LEAST_SPREAD), "measure", "value")
+        _with_idle_days(mart)
+        .unpivot(["date", "airport"], list(LEAST_SPREAD), "measure", "value")
         .dropna()
         .withColumn("typical", F.median("value").over(history))
         .withColumn("spread", F.greatest(spread, least[F.col("measure")]))
         .withColumn("score", distance / F.col("spread"))
         .withColumn("days_of_history", F.count("*").over(history))
     )
+
+
+def _with_idle_days(mart: DataFrame) -> DataFrame:
+    """Every day from each airport's first to its last, with 0 where the mart counts nothing.
+
+    The mart has no row for a day without flights, and null for one without passengers. Delay and
+    occupancy stay unknown on such days.
+    """
+    next_day = F.lead("date").over(Window.partitionBy("airport").orderBy("date"))
+    is_stored = F.col("offset") == 0
+    return (
+        mart.dropna(subset=["date", "airport"])
+        .withColumn("idle_after", zero_if_null(F.datediff(next_day, "date") - 1))
+        .withColumn("offset", F.explode(F.sequence(F.lit(0), "idle_after")))
+        .withColumn("date", F.date_add("date", "offset"))
+        .withColumns({name: F.when(is_stored, F.col(name)) for name in LEAST_SPREAD})
+        .fillna({"num_of_flights": 0, "num_of_passengers": 0})
+    )

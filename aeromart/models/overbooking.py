@@ -1,5 +1,6 @@
 """How far a cabin can be oversold, given that some of its passengers will not turn up."""
 
+from collections.abc import Sequence
 from statistics import NormalDist
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,12 +17,17 @@ from aeromart.sources import Source, materialize, open_tables
 _DOUBT = 200
 
 
-def overbooking_limits(spark: SparkSession, source: Source, risk: float = 0.05) -> DataFrame:
+def overbooking_limits(
+    spark: SparkSession, source: Source, risk: float = 0.05, holding_flights: Sequence[int] = ()
+) -> DataFrame:
     """For each cabin of each flight that has yet to leave, how many tickets it is safe to sell.
 
     `sales_limit` keeps the chance that more passengers turn up than there are seats within `risk`.
     It assumes that they turn up independently, at the `show_rate` seen on arrived flights of the
     route and cabin. `still_for_sale` is negative where the limit has been passed already.
+
+    Open-dated segments wait on `holding_flights`, which are left out. The tables do not mark those,
+    so unless their ids are given, every flight counts as a real departure.
     """
     if not 0 < risk < 0.5:
         raise ValueError(f"risk must lie between 0 and 0.5, not {risk}")
@@ -31,7 +37,7 @@ def overbooking_limits(spark: SparkSession, source: Source, risk: float = 0.05)
         (F.sum("no_shows") / (F.sum("ticketed") + _DOUBT)).alias("fare_rate")
     )
     no_shows = zero_if_null("no_shows") + _DOUBT * zero_if_null("fare_rate")
-    flights = tables.flights.where(is_upcoming())
+    flights = tables.flights.where(is_upcoming() & ~F.col("flight_id").isin(*holding_flights))
     flights = with_sales(flights, distinct_segments(tables, "fare_conditions"))
     return (
         with_seats(flights, tables)

@@ -3,12 +3,16 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from aeromart.operators.sizes import is_small
 
-def within_range_of(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
-    """The rows whose `key` lies between the lowest and the highest one in `others`.
 
-    No row that could match is lost. The filter reaches the files and broadcasts nothing, and it
-    removes the more, the closer together the keys of `others` were issued.
+def thinned_to(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
+    """`rows` without many of those whose `key` the stored table `others` lacks; no match is lost.
+
+    The range of the keys in `others` becomes a filter that reaches the files. If they are measured
+    to be few enough to broadcast, every other row goes as well, still without a shuffle.
     """
-    lowest, highest = others.agg(F.min(key), F.max(key)).first()
-    return rows.where(F.col(key).between(lowest, highest))
+    keys = others.select(key)
+    lowest, highest = keys.agg(F.min(key), F.max(key)).first()
+    rows = rows.where(F.col(key).between(lowest, highest))
+    return rows.join(F.broadcast(keys), key, "left_semi") if is_small(keys) else rows

@@ -5,26 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from aeromart.operators.sequences import Sequences, running_total
-from aeromart.operators.sizes import is_small
-from aeromart.sources import materialize
 
+def ranked(rows: DataFrame, measure: str, ties: Sequence[str]) -> DataFrame:
+    """All rows by `measure` descending, then the unique `ties` ascending, nulls last throughout.
 
-def ranked(
-    rows: DataFrame, measure: str, ties: Sequence[str], made_from: DataFrame | None = None
-) -> DataFrame:
-    """All rows by `measure` descending, then `ties` ascending, nulls last throughout.
-
-    One task numbers the rows only if they are measured to be small, or a table is that they were
-    `made_from` and cannot outgrow. Else they are numbered slice by slice. `ties` must be unique.
+    One task numbers the rows, so this is for summaries that do not grow with traffic, such as one
+    row per aircraft type or city pair. `Sequences` numbers those that do.
     """
-    if is_small(rows if made_from is None else made_from):
-        return _numbered(rows, _standing(measure, ties))
-    listing = materialize(rows, "listing").withColumns(
-        {"listing": F.lit(0), "standing": F.struct(*_standing(measure, ties))}
-    )
-    placed = Sequences.of(listing, ["listing"], ["standing"]).scan(place=running_total(F.lit(1)))
-    return placed.rows().select(F.col("place").cast("int"), *rows.columns).orderBy("place")
+    return _numbered(rows, _standing(measure, ties))
 
 
 def top(rows: DataFrame, count: int, measure: str, ties: Sequence[str]) -> DataFrame:

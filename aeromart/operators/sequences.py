@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from aeromart.functions.columns import ColumnOrName
 from aeromart.operators.sizes import broadcast_if_small
-from aeromart.operators.skew import hot_groups
+from aeromart.operators.skew import Probe, hot_groups
 from aeromart.sources import materialize
+from aeromart.sources.scratch import shared_folder
 
 SLICE = "slice_no"
 
@@ -100,7 +101,7 @@ class Sequences:
         rows: DataFrame,
         keys: Sequence[str],
         order: Sequence[str],
-        probe: DataFrame | None = None,
+        probe: DataFrame | Probe | None = None,
         drop_copies: bool = False,
     ) -> "Sequences":
         """Slice the hot groups of `rows`. `probe` is a cheaper frame to find them in.
@@ -108,6 +109,8 @@ class Sequences:
         With `drop_copies`, rows may be repeated and count once. Sorting puts copies side by side,
         so this saves the shuffle that `distinct` would take.
         """
+        # Only hot groups are stored, but a small trial should miss the folder as production would.
+        shared_folder(rows.sparkSession)
         hot = hot_groups(rows if probe is None else probe, keys)
         sliced = None
         if hot:

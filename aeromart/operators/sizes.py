@@ -1,5 +1,7 @@
 """Size checks that choose how a side of a join is held: broadcast, hashed per task, or sorted."""
 
+from functools import lru_cache
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,10 @@ DEFAULT_BROADCAST_BYTES = 10 * 1024 * 1024
 HASH_JOIN_SETTING = "spark.aeromart.maxHashJoinBytesPerTask"
 _HEAP_BYTES_PER_HASHED_BYTE = 30
 
+# Estimates from here on stem from Spark's stand-in for a size that it does not know.
+_UNKNOWN_BYTES = 2**56
+_MOST_LOOKUP_ROWS = 100_000
+
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many partitions a shuffle has before adaptive execution merges any."""
@@ -39,6 +45,18 @@ def broadcast_if_small(rows: DataFrame, made_from: DataFrame | None = None) -> D
     return F.broadcast(rows) if is_small(rows if made_from is None else made_from) else rows
 
 
+def as_lookup(rows: DataFrame, table: DataFrame) -> DataFrame:
+    """`broadcast_if_small` for `rows` made from a `table` that is expected to be small.
+
+    If its source has no statistics, as connectors often do not, a bounded read measures it.
+    """
+    size = estimated_bytes(table)
+    if size >= _UNKNOWN_BYTES:
+        size = _measured_bytes(table)
+    fits = size <= _limit(table, BROADCAST_SETTING, DEFAULT_BROADCAST_BYTES)
+    return F.broadcast(rows) if fits else rows
+
+
 def hash_if_it_fits(rows: DataFrame, made_from: DataFrame | None = None) -> DataFrame:
     """Mark a side without hot keys for a shuffled hash join, if each task's part of it is small.
 
@@ -59,5 +77,12 @@ def spark_will_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
+@lru_cache(maxsize=16)
+def _measured_bytes(table: DataFrame) -> int:
+    text_bytes = F.octet_length(F.to_json(F.struct("*")))
+    rows, size = table.limit(_MOST_LOOKUP_ROWS + 1).agg(F.count("*"), F.sum(text_bytes)).first()
+    return _UNKNOWN_BYTES if rows > _MOST_LOOKUP_ROWS else size or 0
+
+
 def _limit(rows: DataFrame, setting: str, default: int) -> int:
     return int(rows.sparkSession.conf.get(setting, str(default)))

@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import lru_cache
 
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,7 +36,19 @@ class HotGroups:
     rows_of_largest: int
 
 
-def hot_groups(rows: DataFrame, keys: Sequence[str]) -> HotGroups | None:
+@dataclass(frozen=True)
+class Probe:
+    """A table whose hot groups are looked for by several lists of keys, all in one pass."""
+
+    rows: DataFrame
+    key_lists: tuple[tuple[str, ...], ...]
+
+    @classmethod
+    def of(cls, rows: "DataFrame | Probe", *key_lists: Sequence[str]) -> "Probe":
+        return rows if isinstance(rows, Probe) else cls(rows, tuple(map(tuple, key_lists)))
+
+
+def hot_groups(rows: DataFrame | Probe, keys: Sequence[str]) -> HotGroups | None:
     """The groups with too many rows for one task; None if there are none.
 
     Sizes are estimated from a thin sample, so almost nothing is shuffled. The answer only steers
@@ -43,20 +56,23 @@ def hot_groups(rows: DataFrame, keys: Sequence[str]) -> HotGroups | None:
     four keys per shuffle partition, which bounds the broadcast, and any further group is smaller
     than a quarter of what the average task holds.
     """
-    piece_rows = int(rows.sparkSession.conf.get(HOT_GROUP_SETTING, str(DEFAULT_HOT_GROUP_ROWS)))
-    return _probe(rows, tuple(keys), piece_rows, _most_pieces(rows))
+    probe = Probe.of(rows, keys)
+    piece_rows = probe.rows.sparkSession.conf.get(HOT_GROUP_SETTING, str(DEFAULT_HOT_GROUP_ROWS))
+    return _search(probe, int(piece_rows), _most_pieces(probe.rows))[tuple(keys)]
 
 
-def is_lopsided(rows: DataFrame, keys: Sequence[str]) -> bool:
+def is_lopsided(rows: DataFrame | Probe, keys: Sequence[str]) -> bool:
     """Whether a hot group is also large beside the average task, and so would hold up a stage.
 
     Only then is a further shuffle of all rows a fair price for evening out the tasks.
     """
-    hot = hot_groups(rows, keys)
-    return hot is not None and hot.rows_of_largest * _most_pieces(rows) > rows.count()
+    hot, rows = hot_groups(rows, keys), Probe.of(rows, keys).rows
+    return hot is not None and hot.rows_of_largest * _most_pieces(rows) > _count(rows)
 
 
-def clustered_by(rows: DataFrame, keys: Sequence[str], probe: DataFrame | None = None) -> DataFrame:
+def clustered_by(
+    rows: DataFrame, keys: Sequence[str], probe: DataFrame | Probe | None = None
+) -> DataFrame:
     """Shuffle `rows` once, for all later steps that join on `keys` or group by them and more.
 
     Lopsided rows stay where they are, so that each step can combine or split them.
@@ -69,7 +85,7 @@ def salted_join(
     parents: DataFrame,
     keys: Sequence[str],
     how: str = "inner",
-    probe: DataFrame | None = None,
+    probe: DataFrame | Probe | None = None,
     made_from: DataFrame | None = None,
 ) -> DataFrame:
     """Join many `rows` to their one row in `parents`, spreading each hot key over several tasks.
@@ -95,26 +111,39 @@ def _most_pieces(rows: DataFrame) -> int:
 
 # Several steps of one query often ask about the same DataFrame.
 @lru_cache(maxsize=16)
-def _probe(rows: DataFrame, keys: tuple[str, ...], piece_rows: int, most: int) -> HotGroups | None:
+def _search(probe: Probe, piece_rows: int, most: int) -> dict[tuple[str, ...], HotGroups | None]:
     share = min(1.0, _PROBED_ROWS_PER_PIECE / piece_rows)
+    columns = sorted({key for keys in probe.key_lists for key in keys})
     largest = (
-        rows.select(*keys)
+        probe.rows.select(columns)
         .sample(fraction=share, seed=0)
-        .groupBy(*keys)
-        .agg((F.count("*") / share).cast("long").alias("size"))
+        .groupingSets(probe.key_lists, *columns)
+        .agg(F.grouping_id().alias("left_out"), (F.count("*") / share).cast("long").alias("size"))
         .where(F.col("size") > piece_rows)
         .orderBy(F.desc("size"))
-        .limit(most)
+        .limit(most * len(probe.key_lists))
         .withColumn("pieces", F.least(F.ceil(F.col("size") / piece_rows), F.lit(most)).cast("int"))
         .toArrow()
     )
-    if not largest.num_rows:
-        return None
-    return HotGroups(
-        table=F.broadcast(rows.sparkSession.createDataFrame(largest.drop("size"))),
-        tasks=min(sum(largest["pieces"].to_pylist()), most),
-        rows_of_largest=max(largest["size"].to_pylist()),
-    )
+
+    def groups_by(keys: tuple[str, ...]) -> HotGroups | None:
+        left_out = sum(1 << bit for bit, name in enumerate(reversed(columns)) if name not in keys)
+        own = largest.filter(pc.equal(largest["left_out"], left_out))[:most]
+        if not own.num_rows:
+            return None
+        table = probe.rows.sparkSession.createDataFrame(own.select([*keys, "pieces"]))
+        return HotGroups(
+            table=F.broadcast(table),
+            tasks=min(sum(own["pieces"].to_pylist()), most),
+            rows_of_largest=max(own["size"].to_pylist()),
+        )
+
+    return {keys: groups_by(keys) for keys in probe.key_lists}
+
+
+@lru_cache(maxsize=16)
+def _count(rows: DataFrame) -> int:
+    return rows.count()
 
 
 def _scattered(rows: DataFrame, hot: HotGroups, keys: list[str]) -> DataFrame:

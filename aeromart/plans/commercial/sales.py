@@ -13,6 +13,7 @@ from aeromart.plans.facts import (
     distinct_segments_with_ticket,
     is_cancelled,
     is_scheduled,
+    segment_probe,
     with_flight,
     with_ticket,
 )
@@ -82,7 +83,7 @@ def distinct_bookings_per_airport_day(spark: SparkSession, source: Source) -> Da
     tables = open_tables(spark, source)
     origins = tables.flights.select("flight_id", "departure_airport")
     flown = with_flight(tables.ticket_flights.select(SEGMENT_KEY), origins, tables)
-    segments = clustered_by(flown, ["ticket_no"], probe=tables.ticket_flights).distinct()
+    segments = clustered_by(flown, ["ticket_no"], segment_probe(tables)).distinct()
     per_ticket = (
         with_airport_name(segments, tables, how="inner")
         .groupBy("ticket_no", "airport")
@@ -105,12 +106,17 @@ def unflown_revenue_per_day(spark: SparkSession, source: Source) -> DataFrame:
     """Per fare and day, the revenue `sold`, the revenue `flown`, and the balance still `unflown`.
 
     A sale is owed to the passenger until the flight really leaves, and only then is it earned.
-    One recorded after that departure is earned at once. Segments without a booking are left out.
+    One recorded after that departure is earned at once. A flight that has left at an unrecorded
+    time counts when it arrived, or else when it was due to leave. Segments without a booking are
+    left out.
     """
     tables = open_tables(spark, source)
     tickets = booked_tickets(tables, "ticket_no").withColumnRenamed("date", "sold_on")
     segments = distinct_segments_with_ticket(tables, tickets, "fare_conditions", "amount")
-    flights = tables.flights.select("flight_id", F.to_date("actual_departure").alias("left_on"))
+    has_left = F.col("status").isin("Departed", "Arrived")
+    presumed = F.when(has_left, F.coalesce("actual_arrival", "scheduled_departure"))
+    left_on = F.to_date(F.coalesce("actual_departure", presumed)).alias("left_on")
+    flights = tables.flights.select("flight_id", left_on)
     flown_on = F.when(F.isnotnull("left_on"), F.greatest("left_on", "sold_on"))
     is_sale = F.col("event") == 0
     to_date = Window.partitionBy("fare_conditions").orderBy("date")

@@ -15,6 +15,7 @@ from aeromart.plans.facts import (
     SEGMENT_KEY,
     is_cancelled,
     is_scheduled,
+    segment_probe,
     with_flight,
 )
 from aeromart.sources import Source, Tables, open_tables
@@ -135,7 +136,7 @@ def _legs(tables: Tables, flights: DataFrame, *columns: str) -> DataFrame:
 
 def _in_flying_order(legs: DataFrame, tables: Tables) -> Sequences:
     return Sequences.of(
-        legs, ["ticket_no"], FLYING_ORDER, probe=tables.ticket_flights, drop_copies=True
+        legs, ["ticket_no"], FLYING_ORDER, probe=segment_probe(tables), drop_copies=True
     )
 
 

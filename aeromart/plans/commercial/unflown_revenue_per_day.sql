@@ -1,5 +1,13 @@
 WITH sales AS (
-    SELECT fare_conditions, amount, book_date::DATE AS sold_on, actual_departure::DATE AS left_on
+    SELECT
+        fare_conditions,
+        amount,
+        book_date::DATE AS sold_on,
+        CASE
+            WHEN status IN ('Departed', 'Arrived')
+            THEN coalesce(actual_departure, actual_arrival, scheduled_departure)
+            ELSE actual_departure
+        END::DATE AS left_on
     FROM (SELECT DISTINCT * FROM ticket_flights)
     JOIN tickets USING (ticket_no)
     JOIN bookings USING (book_ref)

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aeromart.functions import english, great_circle_km, latitude, longitude, named
-from aeromart.operators.sizes import broadcast_if_small
+from aeromart.operators.sizes import as_lookup
 from aeromart.sources import Tables
 
 # The cabins, as `fare_conditions` spells them.
@@ -29,7 +29,7 @@ def with_airport(
 ) -> DataFrame:
     """Add `details`, computed from `airports_data`, of the airport in column `code`."""
     lookup = tables.airports_data.select(F.col("airport_code").alias(code), *named(details))
-    return rows.join(broadcast_if_small(lookup, tables.airports_data), code, how)
+    return rows.join(as_lookup(lookup, tables.airports_data), code, how)
 
 
 def with_airport_name(
@@ -74,7 +74,7 @@ def aircraft_types(tables: Tables) -> DataFrame:
 def with_model(rows: DataFrame, tables: Tables) -> DataFrame:
     """Add the English `model` of each row's `aircraft_code`."""
     models = aircraft_types(tables).select("aircraft_code", "model")
-    return rows.join(broadcast_if_small(models, tables.aircrafts_data), "aircraft_code", "left")
+    return rows.join(as_lookup(models, tables.aircrafts_data), "aircraft_code", "left")
 
 
 def with_seats(rows: DataFrame, tables: Tables, how: str = "left") -> DataFrame:
@@ -82,7 +82,7 @@ def with_seats(rows: DataFrame, tables: Tables, how: str = "left") -> DataFrame:
     cabins = tables.seats.groupBy("aircraft_code").agg(
         F.count("*").alias("seats"), *count_per_fare("seats")
     )
-    return rows.join(broadcast_if_small(cabins, tables.seats), "aircraft_code", how)
+    return rows.join(as_lookup(cabins, tables.seats), "aircraft_code", how)
 
 
 def with_listed_seats(rows: DataFrame, tables: Tables) -> DataFrame:
@@ -90,7 +90,7 @@ def with_listed_seats(rows: DataFrame, tables: Tables) -> DataFrame:
     listed = tables.aircrafts_data.select("aircraft_code", F.lit(True).alias("is_listed"))
     return (
         with_seats(rows, tables)
-        .join(broadcast_if_small(listed, tables.aircrafts_data), "aircraft_code", "left")
+        .join(as_lookup(listed, tables.aircrafts_data), "aircraft_code", "left")
         .withColumn("listed_seats", F.when(F.col("is_listed"), F.col("seats")))
     )
 

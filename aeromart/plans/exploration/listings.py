@@ -50,8 +50,9 @@ def all_bookings_per_airport_day(spark: SparkSession, source: Source) -> DataFra
     entries = ticketed.select("date", "departure_airport", "entries").unionByName(
         empty.select(booking_day(), F.lit(1).alias("entries")), allowMissingColumns=True
     )
+    per_code = entries.groupBy("date", "departure_airport").agg(F.sum("entries").alias("entries"))
     return _for_print(
-        with_airport_name(entries, tables)
+        with_airport_name(per_code, tables)
         .groupBy("date", "airport")
         .agg(F.sum("entries").alias("num_of_bookings"))
     )

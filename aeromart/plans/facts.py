@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from aeromart.functions import seconds_between, whole_seconds_between
 from aeromart.operators.latest import latest_per_key
 from aeromart.operators.sizes import hash_if_it_fits, spark_will_broadcast
-from aeromart.operators.skew import clustered_by, is_lopsided, salted_join
+from aeromart.operators.skew import Probe, clustered_by, is_lopsided, salted_join
 from aeromart.plans.dimensions import count_per_fare
 from aeromart.sources import Tables
 from aeromart.sources.schemas import FLIGHT_COLUMNS
@@ -118,6 +118,11 @@ def with_boarded(flights: DataFrame, passes: DataFrame) -> DataFrame:
     return flights.join(boarded_per_flight(passes), "flight_id", "left")
 
 
+def segment_probe(tables: Tables) -> Probe:
+    """The one search for both the hot tickets and the hot flights among the segments."""
+    return Probe.of(tables.ticket_flights, ["ticket_no"], ["flight_id"])
+
+
 def with_flight(
     segments: DataFrame, flights: DataFrame, tables: Tables, how: str = "inner"
 ) -> DataFrame:
@@ -125,7 +130,7 @@ def with_flight(
 
     Open-dated segments all sit on one holding flight, so this join is salted.
     """
-    return salted_join(segments, flights, ["flight_id"], how, tables.ticket_flights, tables.flights)
+    return salted_join(segments, flights, ["flight_id"], how, segment_probe(tables), tables.flights)
 
 
 def with_ticket(
@@ -135,7 +140,7 @@ def with_ticket(
 
     A load that keeps being retried can flood the table with one ticket, so this join is salted.
     """
-    return salted_join(segments, tickets, ["ticket_no"], how, tables.ticket_flights, tables.tickets)
+    return salted_join(segments, tickets, ["ticket_no"], how, segment_probe(tables), tables.tickets)
 
 
 def segments_with_ticket(tables: Tables, tickets: DataFrame, how: str = "inner") -> DataFrame:
@@ -156,7 +161,7 @@ def distinct_segments_with_ticket(
     """`distinct_segments` and `with_ticket` in one shuffle of the segments instead of two."""
     segments = tables.ticket_flights.select(*SEGMENT_KEY, *columns)
     if not spark_will_broadcast(tables.tickets):
-        segments = clustered_by(segments, ["ticket_no"], probe=tables.ticket_flights)
+        segments = clustered_by(segments, ["ticket_no"], segment_probe(tables))
     return with_ticket(segments.distinct(), tickets, tables, how)
 
 
@@ -237,9 +242,13 @@ def winning_updates(updates: DataFrame) -> DataFrame:
 def apply_updates(flights: DataFrame, winners: DataFrame) -> DataFrame:
     """Flights after one winning update each, with its `update_id` (null if there was none)."""
     untouched = flights.select(*FLIGHT_COLUMNS).join(winners, "flight_id", "left_anti")
-    restated = winners.where(~F.col("is_deleted")).select(*FLIGHT_COLUMNS, "update_id")
-    return untouched.unionByName(restated, allowMissingColumns=True)
+    return untouched.unionByName(restated_flights(winners), allowMissingColumns=True)
+
+
+def restated_flights(winners: DataFrame) -> DataFrame:
+    """The flights that winning updates leave standing, each with its `update_id`."""
+    return winners.where(~F.col("is_deleted")).select(*FLIGHT_COLUMNS, "update_id")
 
 
 def _has_hot_ticket(tables: Tables) -> bool:
-    return is_lopsided(tables.ticket_flights, ["ticket_no"])
+    return is_lopsided(segment_probe(tables), ["ticket_no"])

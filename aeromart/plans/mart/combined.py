@@ -7,12 +7,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aeromart.functions import named
-from aeromart.operators.pruning import within_range_of
-from aeromart.operators.sizes import spark_will_broadcast
+from aeromart.operators.pruning import thinned_to
 from aeromart.plans.dimensions import with_airport_name, with_listed_seats
-from aeromart.plans.facts import booked_tickets, booking_day, flight_day, with_sales
+from aeromart.plans.facts import (
+    booked_tickets,
+    booking_day,
+    flight_day,
+    segments_with_ticket,
+    with_sales,
+)
 from aeromart.plans.mart import measures
-from aeromart.sources import ScratchTable, Tables
+from aeromart.sources import Tables, scratch_tables
 
 MART_INPUTS = (
     "aircrafts_data",
@@ -40,26 +45,34 @@ def mart_rows(tables: Tables) -> DataFrame:
 def mart_rows_on(tables: Tables, on_days: Callable[[Column], Column]) -> Iterator[DataFrame]:
     """The rows of the mart whose date passes `on_days`, to be used inside the `with` block.
 
-    Ticket numbers are mostly issued in order. So those of a few days span a short range, and the
-    segments outside it are never shuffled to meet a ticket.
+    Segments are thinned out to those of the days' flights, and to those of the days' tickets,
+    before they are counted or shuffled.
     """
     flights = tables.check(MART_INPUTS).flights.where(on_days(flight_day()))
     bought = tables.with_tables(bookings=tables.bookings.where(on_days(booking_day())))
-    if spark_will_broadcast(tables.tickets):
-        yield _side_by_side(flights, measures.booked_segments(bought), tables)
-        return
-    with ScratchTable(booked_tickets(bought, "ticket_no"), "tickets") as tickets:
-        segments = within_range_of(tables.ticket_flights, tickets, "ticket_no")
-        purchases = measures.booked_segments(tables.with_tables(ticket_flights=segments), tickets)
-        yield _side_by_side(flights, purchases, tables)
+
+    def with_segments_of(rows: DataFrame, key: str) -> Tables:
+        return tables.with_tables(ticket_flights=thinned_to(tables.ticket_flights, rows, key))
+
+    with scratch_tables("mart-days") as store:
+        flights, tickets = store(flights), store(booked_tickets(bought, "ticket_no"))
+        purchases = measures.booked_segments(with_segments_of(tickets, "ticket_no"), tickets)
+        yield _side_by_side(flights, purchases, with_segments_of(flights, "flight_id"))
+
+
+def mart_versions(tables: Tables, flights: DataFrame) -> DataFrame:
+    """The mart once for each `version` of `flights`, from passes over the segments that all share."""
+    dated = segments_with_ticket(tables.check(MART_INPUTS), booked_tickets(tables, "ticket_no"))
+    per_flight = dated.groupBy("flight_id", "date").agg(F.sum("copies").alias("copies"))
+    return _side_by_side(flights, per_flight.join(flights, "flight_id"), tables, "version")
 
 
-def _side_by_side(flights: DataFrame, purchases: DataFrame, tables: Tables) -> DataFrame:
+def _side_by_side(flights: DataFrame, purchases: DataFrame, tables: Tables, *by: str) -> DataFrame:
     loads = with_listed_seats(with_sales(flights, tables.ticket_flights), tables)
     occupancies = measures.cabin_occupancies()
     flown = (
         with_airport_name(loads, tables)
-        .groupBy(flight_day(), "airport")
+        .groupBy(*by, flight_day(), "airport")
         .agg(
             measures.avg_occupancy_percent(),
             measures.avg_delay_in_minutes(),
@@ -69,10 +82,11 @@ def _side_by_side(flights: DataFrame, purchases: DataFrame, tables: Tables) -> D
         )
         .withColumns(occupancies)
     )
+    per_code = purchases.groupBy(*by, "date", "departure_airport").agg(F.sum("copies").alias("sold"))
     booked = (
-        with_airport_name(purchases, tables, how="inner")
-        .groupBy("date", "airport")
-        .agg(F.sum("copies").alias("num_of_bookings"))
+        with_airport_name(per_code, tables, how="inner")
+        .groupBy(*by, "date", "airport")
+        .agg(F.sum("sold").alias("num_of_bookings"))
     )
 
     identified = F.col("date").isNotNull() & F.col("airport").isNotNull()
@@ -83,7 +97,8 @@ def _side_by_side(flights: DataFrame, purchases: DataFrame, tables: Tables) -> D
         "num_of_passengers",
         "num_of_flights",
     ]
-    return flown.join(booked, ["date", "airport"], "left").select(
+    return flown.join(booked, [*by, "date", "airport"], "left").select(
+        *by,
         "date",
         "airport",
         "avg_occupancy_percent",

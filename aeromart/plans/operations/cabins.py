@@ -22,7 +22,7 @@ from aeromart.plans.facts import (
     segments_with_no_show,
     with_sales,
 )
-from aeromart.sources import Source, open_tables
+from aeromart.sources import Source, materialize, open_tables
 
 
 def cabin_load_per_airport_day(spark: SparkSession, source: Source) -> DataFrame:
@@ -81,6 +81,7 @@ def seat_popularity(spark: SparkSession, source: Source) -> DataFrame:
     """
     tables = open_tables(spark, source)
     flights = flights_with_check_in(tables).select("flight_id", "aircraft_code")
+    flights = materialize(flights, "checked-in-flights")
     offered = flights.groupBy("aircraft_code").agg(F.count("*").alias("flights"))
     claims = tables.boarding_passes.groupBy("flight_id", "seat_no").agg(
         F.min("boarding_no").alias("boarding_no")

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aeromart.functions import json_fields, minutes_between, zero_if_null
+from aeromart.operators.pruning import thinned_to
 from aeromart.operators.sequences import Sequences, previous, running_minimum, running_total
 from aeromart.operators.skew import salted_join
 from aeromart.plans.dimensions import with_seats
@@ -20,13 +21,20 @@ from aeromart.sources import Source, Tables, materialize, open_tables
 
 
 def cancelled_flight_contacts(spark: SparkSession, source: Source) -> DataFrame:
-    """The name, phone and email of everyone on a cancelled flight, and whether either is known."""
+    """The name, phone and email of everyone on a cancelled flight, and whether either is known.
+
+    Tickets are thinned out and their contact texts parsed where they lie, so those never move.
+    """
     tables = open_tables(spark, source)
-    return (
-        _stranded_segments(tables)
-        .join(tables.tickets, "ticket_no", "left")
+    stranded = materialize(stranded_segments(tables), "stranded-segments")
+    contacts = (
+        thinned_to(tables.tickets, stranded, "ticket_no")
         .withColumn("contact", json_fields("contact_data", "phone", "email"))
-        .select("flight_id", "ticket_no", "book_ref", "passenger_name", "contact.*")
+        .select("ticket_no", "book_ref", "passenger_name", "contact.*")
+    )
+    return (
+        stranded.join(contacts, "ticket_no", "left")
+        .select("flight_id", *contacts.columns)
         .withColumn("reachable", F.isnotnull("phone") | F.isnotnull("email"))
     )
 
@@ -51,7 +59,7 @@ def rebook_cancelled_passengers(spark: SparkSession, source: Source) -> DataFram
         F.col("flight_id").alias("new_flight_id"),
         F.col("scheduled_departure").alias("new_departure"),
     )
-    stranded = materialize(_stranded_segments(tables), "stranded-segments")
+    stranded = materialize(stranded_segments(tables), "stranded-segments")
     turns = Sequences.of(stranded, ["flight_id"], ["ticket_no"]).scan(turn=running_total(F.lit(1)))
     queue = salted_join(turns.rows(), cancelled, ["flight_id"], probe=stranded).withColumn(
         "place", F.col("first_place") + F.col("turn") - 1
@@ -64,7 +72,7 @@ def rebook_cancelled_passengers(spark: SparkSession, source: Source) -> DataFram
     )
 
 
-def _stranded_segments(tables: Tables) -> DataFrame:
+def stranded_segments(tables: Tables) -> DataFrame:
     """Few flights are cancelled, so repeats are removed after the join rather than before."""
     cancelled = tables.flights.where(is_cancelled()).select("flight_id")
     segments = tables.ticket_flights.select(SEGMENT_KEY)

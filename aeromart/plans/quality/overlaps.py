@@ -1,5 +1,7 @@
 """Whether passengers can take all the flights that they hold tickets for."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,15 +17,21 @@ from aeromart.plans.facts import (
 from aeromart.sources import Source, materialize, open_tables
 
 
-def double_booked_passengers(spark: SparkSession, source: Source) -> DataFrame:
+def double_booked_passengers(
+    spark: SparkSession, source: Source, holding_flights: Sequence[int] = ()
+) -> DataFrame:
     """Flights that a passenger is due to board before an earlier flight of theirs has landed.
 
     One of the two seats will stay empty and could be sold again. There is a row per passenger and
     later flight; `other_flight_id` is the earlier flight that lands last, found by a running
     maximum and not by pairing up the passenger's flights.
+
+    Open-dated segments wait on `holding_flights`, which clash with nothing. The tables do not mark
+    those, so unless their ids are given, every flight counts as a real departure.
     """
     tables = open_tables(spark, source)
-    flights = tables.flights.where(is_flyable()).select(*FLYING_ORDER, "scheduled_arrival")
+    flights = tables.flights.where(is_flyable() & ~F.col("flight_id").isin(*holding_flights))
+    flights = flights.select(*FLYING_ORDER, "scheduled_arrival")
     segments = segments_with_ticket(tables, ticket_holders(tables)).drop("copies")
     # A passenger can be hot through many tickets or through one, so no single table tells.
     legs = materialize(with_flight(segments, flights, tables), "passenger-legs")

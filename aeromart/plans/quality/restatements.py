@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aeromart.plans.facts import apply_updates, winning_updates
-from aeromart.plans.mart.combined import MART_INPUTS, mart_rows
-from aeromart.sources import Source, Tables, open_tables
+from aeromart.plans.mart.combined import MART_INPUTS, mart_versions
+from aeromart.sources import Source, open_tables
 
 _KEYS = ["date", "airport"]
 
@@ -17,16 +17,18 @@ def mart_restatements(spark: SparkSession, source: Source) -> DataFrame:
     the other side. Nothing is written, so this can be looked at before a refresh is run.
     """
     tables = open_tables(spark, source).check(MART_INPUTS)
-    flights = apply_updates(tables.flights, winning_updates(tables.flight_updates))
-    restated = _figures(tables.with_tables(flights=flights), "restated")
+    updated = apply_updates(tables.flights, winning_updates(tables.flight_updates))
+    flights = tables.flights.withColumn("version", F.lit("reported")).unionByName(
+        updated.drop("update_id").withColumn("version", F.lit("restated"))
+    )
+    figures = [
+        F.max(F.when(F.col("version") == version, F.col("figure"))).alias(version)
+        for version in ("reported", "restated")
+    ]
     return (
-        _figures(tables, "reported")
-        .unionByName(restated, allowMissingColumns=True)
+        mart_versions(tables, flights)
+        .unpivot(["version", *_KEYS], None, "measure", "figure")
         .groupBy(*_KEYS, "measure")
-        .agg(F.max("reported").alias("reported"), F.max("restated").alias("restated"))
+        .agg(*figures)
         .where(~F.col("reported").eqNullSafe(F.col("restated")))
     )
-
-
-def _figures(tables: Tables, name: str) -> DataFrame:
-    return mart_rows(tables).unpivot(_KEYS, None, "measure", name)

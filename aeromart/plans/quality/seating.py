@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aeromart.operators.sizes import broadcast_if_small
-from aeromart.operators.skew import clustered_by, salted_join
+from aeromart.operators.sizes import as_lookup
+from aeromart.operators.skew import Probe, clustered_by, salted_join
 from aeromart.plans.dimensions import with_seats
 from aeromart.plans.facts import SEGMENT_KEY, segments_and_passes
-from aeromart.sources import Source, Tables, materialize, open_tables
+from aeromart.sources import Source, materialize, open_tables
 
 _SEAT = ["flight_id", "seat_no"]
 
@@ -20,15 +20,16 @@ def boarding_pass_conflicts(spark: SparkSession, source: Source) -> DataFrame:
     """
     tables = open_tables(spark, source)
     aircraft = tables.flights.select("flight_id", "aircraft_code")
-    seat_map = broadcast_if_small(tables.seats.withColumnRenamed("fare_conditions", "cabin"))
+    seat_map = as_lookup(tables.seats.withColumnRenamed("fare_conditions", "cabin"), tables.seats)
     problems = F.array(
         F.when(F.col("is_shared"), "seat_shared"),
         F.when(F.isnotnull("seats") & F.isnull("cabin"), "seat_not_on_aircraft"),
         F.when(F.col("cabin") != F.col("fare_conditions"), "other_cabin"),
     )
     passes = segments_and_passes(tables, "seat_no").dropna(subset="seat_no")
-    passes = salted_join(passes, _shared_seats(tables), _SEAT, "left", tables.boarding_passes)
-    passes = salted_join(passes, aircraft, ["flight_id"], "left", tables.boarding_passes)
+    seated = Probe.of(tables.boarding_passes.where(F.isnotnull("seat_no")), _SEAT, ["flight_id"])
+    passes = salted_join(passes, _shared_seats(seated), _SEAT, "left", seated)
+    passes = salted_join(passes, aircraft, ["flight_id"], "left", seated)
     return (
         with_seats(passes, tables)
         .join(seat_map, ["aircraft_code", "seat_no"], "left")
@@ -37,13 +38,13 @@ def boarding_pass_conflicts(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def _shared_seats(tables: Tables) -> DataFrame:
+def _shared_seats(seated: Probe) -> DataFrame:
     """Seats whose lowest and highest ticket differ, which finds them without pairing up passes.
 
     They are stored so that Spark knows how few they are, and need not shuffle the passes to them.
     """
     shared = (
-        clustered_by(tables.boarding_passes.where(F.isnotnull("seat_no")), _SEAT)
+        clustered_by(seated.rows, _SEAT, seated)
         .groupBy(_SEAT)
         .agg((F.min("ticket_no") != F.max("ticket_no")).alias("is_shared"))
         .where("is_shared")

@@ -3,13 +3,15 @@
 import tempfile
 from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aeromart.session import is_one_machine
+from aeromart.session import is_one_machine, using_settings
 from aeromart.sources.filesystem import NewFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_SCOPE_SETTING = "spark.aeromart.scratchScope"
 
 
 class ScratchTable:
@@ -44,21 +46,39 @@ def scratch_tables(label: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
-    """A scratch table that stays, for rows that a returned DataFrame goes on reading."""
+    """A scratch table for a returned DataFrame to read; it lasts as long as its `scratch_scope`."""
     return ScratchTable(rows, label).rows
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Own all scratch that the session makes inside a `with` block, and remove it at the end.
+
+    DataFrames that were returned inside the block must be used up by then.
+    """
+    folder = scratch_folder(spark, "run")
+    try:
+        with using_settings(spark, {_SCOPE_SETTING: folder.path}):
+            yield
+    finally:
+        folder.remove()
+
+
 def scratch_folder(spark: SparkSession, label: str) -> NewFolder:
     """A place that nothing uses yet, under the shared folder named in `spark.checkpoint.dir`."""
-    return NewFolder(spark, f"{_shared_folder(spark).rstrip('/')}/aeromart", label)
+    scope = spark.conf.get(_SCOPE_SETTING, None)
+    return NewFolder(spark, scope or f"{shared_folder(spark).rstrip('/')}/aeromart", label)
 
 
-def _shared_folder(spark: SparkSession) -> str:
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that all executors share. Only a session in a single process need not name it."""
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if folder:
-        return folder
-    if not is_one_machine(context.master):
+    if not folder and not is_one_machine(context.master):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="aeromart-"))
-    return context.getCheckpointDir()
+    return folder or _folder_of_this_process()
+
+
+@cache
+def _folder_of_this_process() -> str:
+    return tempfile.mkdtemp(prefix="aeromart-")

@@ -36,6 +36,9 @@ def test_english_is_read_by_key_and_only_from_valid_json(spark):
         '{"en": "Alder", "ru": "': None,
         '{"en": "Alder"} and more': None,
         '{"en": "Alder"}}': None,
+        '{"en":"A"},"ru":"B"': None,
+        '{"en":"A"},"complete":true} junk': None,
+        '{"en":"A"},0] junk': None,
         "{'en': 'Alder'}": None,
         '[{"en": "Alder"}]': None,
         "Alder": None,

@@ -188,6 +188,23 @@ def test_a_planted_bad_day_is_the_only_unusual_one(spark, tmp_path):
     assert found.typical == 3.0 and found.days_of_history == 30
 
 
+def test_days_without_passengers_or_without_flights_are_unusual(spark, tmp_path):
+    flights = [
+        flight(10 * day + n, "AAA-BBB", f"2024-01-{day:02d} 09:00", aircraft="007")
+        for day in set(range(1, 31)) - {20}
+        for n in range(10)
+    ]
+    sold = [row["flight_id"] for row in flights if row["flight_id"] // 10 != 10]
+    segments = [segment(f"{n}", flight_id) for flight_id in sold for n in range(20)]
+    source = write_tables(tmp_path, airports_data=AIRPORTS, flights=flights, ticket_flights=segments)
+    found = models.unusual_airport_days(spark, source).collect()
+    assert {(row.date.day, row.measure, row.value) for row in found} == {
+        (10, "num_of_passengers", 0),
+        (20, "num_of_passengers", 0),
+        (20, "num_of_flights", 0),
+    }
+
+
 def test_day_scores_equal_a_direct_calculation(spark, medium):
     from_mart = jobs.daily_airport_mart(spark, medium)
     scores = score_airport_days(from_mart).toArrow().to_pandas()

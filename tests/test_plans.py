@@ -5,11 +5,13 @@ from datetime import date
 
 import pytest
 
-from aeromart import open_tables
+from aeromart import Tables, open_tables
+from aeromart.operators import skew
 from aeromart.plans import commercial, estimates, exploration, mart, operations, quality
-from aeromart.plans.mart.combined import mart_rows, mart_rows_on
+from aeromart.plans.mart.combined import MART_INPUTS, mart_rows, mart_rows_on
+from aeromart.plans.operations.cancellations import stranded_segments
 from aeromart.session import using_settings
-from tests.support import plan_of
+from tests.support import plan_of, shuffle_keys
 
 QUERIES = [
     getattr(package, name)
@@ -67,10 +69,42 @@ def test_counting_passengers_reads_one_column_of_the_segments(spark, small):
 def test_filters_reach_the_files(spark, small):
     delays = plan_of(mart.departure_delay_per_airport_day(spark, small))
     assert re.search(r"PushedFilters: .*IsNotNull\(actual_departure\)", delays)
-    contacts = plan_of(operations.cancelled_flight_contacts(spark, small))
+    contacts = plan_of(stranded_segments(open_tables(spark, small)))
     assert re.search(r"PushedFilters: .*EqualTo\(status,Cancelled\)", contacts)
 
 
 def test_league_tables_need_no_full_sort(spark, small):
     plan = plan_of(exploration.top_connections_by_arrival_delay(spark, small))
     assert nodes(plan, "TakeOrderedAndProject") == 1 and "rangepartitioning" not in plan
+
+
+def test_tables_without_statistics_are_not_shuffled_to_meet_a_lookup(spark, awkward):
+    stored = open_tables(spark, awkward)
+    unmeasured = {name: stored[name].rdd.toDF(stored[name].schema) for name in MART_INPUTS}
+    tables = Tables(spark, **unmeasured)
+    for rows in (
+        mart_rows(tables),
+        exploration.all_bookings_per_airport_day(spark, tables),
+        commercial.distinct_bookings_per_airport_day(spark, tables),
+    ):
+        keys = shuffle_keys(rows)
+        assert keys and ["departure_airport"] not in keys
+        # The one shuffle by aircraft counts the seat map; a join would add one for the flights.
+        assert keys.count(["aircraft_code"]) <= 1
+
+
+def test_restatements_read_the_segments_no_more_often_than_the_mart(spark, small, as_if_huge):
+    read = [table for table, _ in scans(plan_of(quality.mart_restatements(spark, small)))]
+    assert read.count("ticket_flights") == 2
+
+
+def test_contact_texts_are_never_shuffled(spark, small, as_if_huge):
+    plan = plan_of(operations.cancelled_flight_contacts(spark, small))
+    moved = re.findall(r"\) \w*Exchange\nInput (.*)", plan)
+    assert moved and not any("contact_data" in columns for columns in moved)
+
+
+def test_the_mart_looks_for_hot_keys_once_per_table(spark, small, as_if_huge):
+    before = skew._search.cache_info().misses
+    mart_rows(open_tables(spark, small))
+    assert skew._search.cache_info().misses - before == 2
