@@ -12,6 +12,7 @@ from aeromart.plans.operations.cancellations import (
 )
 from aeromart.plans.operations.fleet import fleet_use_per_day, routes_beyond_aircraft_range
 from aeromart.plans.operations.notices import delay_notice_per_airport
+from aeromart.plans.operations.rotations import aircraft_rotation_delays
 from aeromart.plans.operations.traffic import (
     airport_local_day_traffic,
     airport_punctuality_per_month,
@@ -20,6 +21,7 @@ from aeromart.plans.operations.traffic import (
 )
 
 __all__ = [
+    "aircraft_rotation_delays",
     "airport_local_day_traffic",
     "airport_punctuality_per_month",
     "airport_rolling_week",
