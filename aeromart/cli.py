@@ -5,7 +5,7 @@ import inspect
 import sys
 from collections.abc import Callable, Sequence
 from contextlib import nullcontext
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,8 +18,8 @@ from aeromart.sources import (
     SchemaError,
     Store,
     Tables,
-    open_target_folder,
     read_dump,
+    scratch_scope,
 )
 from aeromart.sources.stores import WRITE_MODES
 from aeromart.streaming.runner import Pace
@@ -38,6 +38,10 @@ _PARAMETERS = {
     "reload": {"action": "store_true", "help": "load finished months again"},
     "stop_after": {"type": int, "metavar": "MONTHS", "help": "stop after this many months"},
     "months_per_pass": {"type": int, "help": "months to compute in one pass over the segments"},
+    "table": {"help": "the table's name in the catalog"},
+    "location": {"metavar": "FOLDER", "help": "where the table's new files go"},
+    "cut_off": {"type": datetime.fromisoformat, "help": "erase tickets last active before this"},
+    "holding_flights": {"type": int, "nargs": "+", "help": "flights that hold open-dated segments"},
     "count": {"type": int, "help": "number of places to list"},
     "learn_before": {**_DAY, "help": "learn from flights before this day and score the rest"},
     "first_day": {**_DAY, "help": "first day to forecast"},
@@ -53,7 +57,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return the exit status: 0, or 2 if an input is missing or mistyped."""
     args = _parser().parse_args(argv)
     running = SparkSession.getActiveSession()
-    with nullcontext(running) if running else build_session(args.command, args.master) as spark:
+    session = nullcontext(running) if running else build_session(args.command, args.master)
+    with session as spark, scratch_scope(spark):
         try:
             result = _run(spark, args)
         except SchemaError as error:
@@ -74,9 +79,7 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     if "target" in accepted:
         return function(spark, source, target, **arguments)
     result = function(spark, source, **arguments)
-    if target is None:
-        return result
-    return open_target_folder(spark, target).table(spark, args.command).replace(result)
+    return result if target is None else target.replace(result, args.command)
 
 
 def _source(spark: SparkSession, args: argparse.Namespace) -> Tables:
@@ -125,7 +128,8 @@ def _add_arguments(command: argparse.ArgumentParser, function: Callable) -> None
     for name, parameter in accepted.items():
         if name in _PARAMETERS:
             flag = "--" + name.replace("_", "-")
-            command.add_argument(flag, default=parameter.default, **_PARAMETERS[name])
+            need = {"required": parameter.default is parameter.empty, "default": parameter.default}
+            command.add_argument(flag, **need, **_PARAMETERS[name])
     if "pace" in accepted:
         command.add_argument("--files-per-batch", type=int, help="most new files in one batch")
         command.add_argument("--interval", help="keep running, with a batch every '1 minute', say")

@@ -8,8 +8,11 @@ from aeromart.jobs.dashboard import airport_month_rollup, flight_facts
 from aeromart.jobs.flight_changes import flight_status_history, flights_upsert
 from aeromart.jobs.identities import tickets_with_recovered_passengers
 from aeromart.jobs.mart import daily_airport_mart
+from aeromart.jobs.nightly import nightly_warehouse_run
 from aeromart.jobs.refresh import mart_incremental_refresh
+from aeromart.jobs.reload import mart_catalog_reload, reload_mart_days
 from aeromart.jobs.report import exploration_report
+from aeromart.jobs.retention import passenger_data_retention
 from aeromart.jobs.warehouse import warehouse_load
 
 __all__ = [
@@ -25,7 +28,11 @@ __all__ = [
     "flight_validation",
     "flights_upsert",
     "mart_backfill_with_restart",
+    "mart_catalog_reload",
     "mart_incremental_refresh",
+    "nightly_warehouse_run",
+    "passenger_data_retention",
+    "reload_mart_days",
     "ticket_flights_without_repeats",
     "tickets_with_recovered_passengers",
     "warehouse_load",

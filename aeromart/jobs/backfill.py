@@ -12,19 +12,23 @@ from pyspark.sql import functions as F
 
 from aeromart.functions import month_start
 from aeromart.jobs.mart import dated_mart, one_file_per_date
+from aeromart.jobs.merging import APPLIED_BATCH, NO_BATCH
 from aeromart.plans.mart.combined import MART_INPUTS, mart_rows, mart_rows_on
 from aeromart.sources import (
+    CatalogTable,
     ScratchTable,
     Source,
     Tables,
     Target,
     VersionedTable,
     open_tables,
-    open_target_folder,
+    open_target,
 )
 
 FINISHED = "finished_units"
 
+Mart = VersionedTable | CatalogTable
+
 
 @dataclass(frozen=True)
 class Unit:
@@ -88,15 +92,13 @@ def mart_backfill_with_restart(
 
     Returns the final table, which must be the mart exactly as an undisturbed run computes it.
     """
-    tables, folder = open_tables(spark, source), open_target_folder(spark, target)
-    backfill_mart(spark, tables, folder, stop_after=1)
-    backfill_mart(spark, tables, folder)
-    return backfill_mart(spark, tables, folder, reload=True, stop_after=1)
+    tables, store = open_tables(spark, source), open_target(spark, target)
+    backfill_mart(spark, tables, store, stop_after=1)
+    backfill_mart(spark, tables, store)
+    return backfill_mart(spark, tables, store, reload=True, stop_after=1)
 
 
-def _units(
-    tables: Tables, table: VersionedTable, first: date | None, last: date | None
-) -> list[Unit]:
+def _units(tables: Tables, table: Mart, first: date | None, last: date | None) -> list[Unit]:
     """The months in range that have flights, or stored rows whose flights may be gone."""
     flown = tables.flights.select(month_start("scheduled_departure")).distinct().collect()
     stored = [day and date.fromisoformat(day).replace(day=1) for day in table.partitions()]
@@ -112,8 +114,11 @@ def _units(
     return units
 
 
-def _load(tables: Tables, table: VersionedTable, units: list[Unit]) -> None:
-    """Compute these units in one pass, and commit each with the record that it is finished."""
+def _load(tables: Tables, table: Mart, units: list[Unit]) -> None:
+    """Compute these units in one pass, and commit each with the record that it is finished.
+
+    Their days no longer reflect the change feed, so the next refresh is told to apply all of it.
+    """
     with (
         mart_rows_on(tables, partial(_in_any, units)) as planned,
         ScratchTable(planned, "backfill") if len(units) > 1 else nullcontext(planned) as rows,
@@ -122,11 +127,11 @@ def _load(tables: Tables, table: VersionedTable, units: list[Unit]) -> None:
             table.replace_partitions(
                 one_file_per_date(rows.where(unit.holds(F.col("date")))),
                 clear=unit.days(),
-                notes={FINISHED: sorted(_finished(table) | {str(unit)})},
+                notes={FINISHED: sorted(_finished(table) | {str(unit)}), APPLIED_BATCH: NO_BATCH},
             )
 
 
-def _finished(table: VersionedTable) -> set[str]:
+def _finished(table: Mart) -> set[str]:
     return set(table.notes().get(FINISHED, []))
 
 

@@ -7,10 +7,21 @@ and an amount that may be empty. Nothing is trimmed or guessed; a line fits or i
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aeromart.jobs.merging import MONTH, merge_by_month
 from aeromart.operators.latest import latest_per_key
-from aeromart.sources import SCHEMAS, Source, Target, open_tables, open_target_folder
+from aeromart.operators.pruning import thinned_to
+from aeromart.sources import (
+    SCHEMAS,
+    Source,
+    Target,
+    open_tables,
+    open_target,
+    open_target_folder,
+    scratch_tables,
+)
 
 BOOKING_COLUMNS = SCHEMAS["bookings"].names
+MERGED_BOOKINGS = "merged_bookings"
 LOADED = "loaded"
 
 # What the three fields must look like, from end to end.
@@ -49,13 +60,13 @@ def booking_export_load(spark: SparkSession, source: Source, target: Target = No
     Rejected lines keep their raw text and the reason, and none of them stops the job.
     """
     lines = parse_export(open_tables(spark, source).booking_export)
-    folder = open_target_folder(spark, target)
+    store = open_target(spark, target)
     loaded = F.col("outcome") == LOADED
-    bookings = folder.table(spark, "exported_bookings").replace(
-        lines.where(loaded).select("line_id", *BOOKING_COLUMNS)
+    bookings = store.replace(
+        lines.where(loaded).select("line_id", *BOOKING_COLUMNS), "exported_bookings"
     )
-    rejected = folder.table(spark, "rejected_export_lines").replace(
-        lines.where(~loaded).select("line_id", "outcome", "raw_line")
+    rejected = store.replace(
+        lines.where(~loaded).select("line_id", "outcome", "raw_line"), "rejected_export_lines"
     )
     return rejected.drop("raw_line").unionByName(
         bookings.withColumn("outcome", F.lit(LOADED)), allowMissingColumns=True
@@ -63,32 +74,30 @@ def booking_export_load(spark: SparkSession, source: Source, target: Target = No
 
 
 def booking_export_merge(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:
-    """Merge the export into the target's `bookings`, which start as a copy of the source's.
+    """Merge the export into `merged_bookings`, which start as a copy of the source's bookings.
 
-    A booking's last valid line replaces or adds it, and none is ever deleted. Returns the merged
-    table, where `outcome` says what this merge did: `inserted`, `updated` or `unchanged`. Until
-    the merge is complete, readers see the earlier table.
+    A booking's last valid line replaces or adds it, and none is ever deleted. Only the months with
+    changes are rewritten, and until that is complete readers see the earlier table. Returns the
+    table with an `outcome` against the source's bookings: `inserted`, `updated` or `unchanged`.
     """
     tables = open_tables(spark, source)
-    table = open_target_folder(spark, target).table(spark, "bookings")
+    table = open_target_folder(spark, target).table(spark, MERGED_BOOKINGS, MONTH)
     valid = parse_export(tables.booking_export).where(F.col("outcome") == LOADED)
     restated = latest_per_key(valid.select("line_id", *BOOKING_COLUMNS), "book_ref", ["line_id"])
-    stored = table.read() if table.exists() else tables.bookings
-
-    values = F.struct("book_date", "total_amount")
-    old, new = F.col("old"), F.col("new")
-    outcome = (
-        F.when(old.isNull(), "inserted")
-        .when(new.isNull() | new.eqNullSafe(old), "unchanged")
-        .otherwise("updated")
-    )
-    merged = (
-        stored.select("book_ref", values.alias("old"))
-        .join(restated.select("book_ref", values.alias("new")), "book_ref", "full")
-        .withColumn("current", F.coalesce(new, old))
-        .select("book_ref", "current.*", outcome.alias("outcome"))
-    )
-    return table.replace(merged)
+    with scratch_tables("restated-bookings") as store:
+        changed = store(restated.select(BOOKING_COLUMNS))
+        if table.exists():
+            compared = _with_outcome(changed, thinned_to(table.read(), changed, "book_ref"))
+            changed = store(compared.where(F.col("outcome") != "unchanged").drop("outcome"))
+        merge_by_month(table, tables.bookings, changed.select("book_ref"), changed, "book_date")
+    return _with_outcome(table.read(), tables.bookings)
+
+
+def _with_outcome(bookings: DataFrame, earlier: DataFrame) -> DataFrame:
+    values, old = F.struct("book_date", "total_amount"), F.col("old")
+    outcome = F.when(old.isNull(), "inserted").when(old == values, "unchanged").otherwise("updated")
+    compared = bookings.join(earlier.select("book_ref", values.alias("old")), "book_ref", "left")
+    return compared.select(*BOOKING_COLUMNS, outcome.alias("outcome"))
 
 
 def _utc_time(text: Column) -> Column:

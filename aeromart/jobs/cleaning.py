@@ -4,7 +4,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aeromart.plans.facts import STATUSES, has_arrived
-from aeromart.sources import Source, Target, open_tables, open_target_folder
+from aeromart.sources import Source, Target, open_tables, open_target
+
+CLEAN_FLIGHTS = "clean_flights"
 
 
 def flight_rules() -> dict[str, Column]:
@@ -22,14 +24,13 @@ def flight_rules() -> dict[str, Column]:
 
 def flight_validation(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:
     """Sort every flight into `clean_flights` or `quarantined_flights`; return the broken rules."""
-    folder = open_target_folder(spark, target)
+    store = open_target(spark, target)
     checks = [F.when(is_broken, rule) for rule, is_broken in flight_rules().items()]
     is_sound = F.coalesce(*checks).isNull()
     flights = open_tables(spark, source).flights
-    folder.table(spark, "clean_flights").replace(flights.where(is_sound))
-    quarantined = folder.table(spark, "quarantined_flights").replace(
-        flights.where(~is_sound).withColumn("broken_rules", F.array_compact(F.array(*checks)))
-    )
+    store.replace(flights.where(is_sound), CLEAN_FLIGHTS)
+    unsound = flights.where(~is_sound).withColumn("broken_rules", F.array_compact(F.array(*checks)))
+    quarantined = store.replace(unsound, "quarantined_flights")
     return quarantined.select("flight_id", F.explode("broken_rules").alias("rule"))
 
 
@@ -39,5 +40,4 @@ def ticket_flights_without_repeats(
     """Store and return `distinct_ticket_flights`: each segment once, and its number of `copies`."""
     segments = open_tables(spark, source).ticket_flights
     distinct = segments.groupBy(segments.columns).agg(F.count("*").alias("copies"))
-    folder = open_target_folder(spark, target)
-    return folder.table(spark, "distinct_ticket_flights").replace(distinct)
+    return open_target(spark, target).replace(distinct, "distinct_ticket_flights")

@@ -21,7 +21,7 @@ from aeromart.plans.facts import (
     with_boarded,
     with_sales,
 )
-from aeromart.sources import Source, Target, open_tables, open_target_folder
+from aeromart.sources import Source, Target, open_tables, open_target
 
 
 def airport_month_rollup(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:
@@ -63,7 +63,7 @@ def airport_month_rollup(spark: SparkSession, source: Source, target: Target = N
             percent("passengers", "seats").alias("avg_occupancy_percent"),
         )
     )
-    return open_target_folder(spark, target).table(spark, "airport_months").replace(figures)
+    return open_target(spark, target).replace(figures, "airport_months")
 
 
 def flight_facts(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:
@@ -82,4 +82,4 @@ def flight_facts(spark: SparkSession, source: Source, target: Target = None) ->
         departure_delay().alias("departure_delay_seconds"),
         arrival_delay().alias("arrival_delay_seconds"),
     )
-    return open_target_folder(spark, target).table(spark, "flight_facts").replace(facts)
+    return open_target(spark, target).replace(facts, "flight_facts")

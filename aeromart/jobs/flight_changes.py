@@ -3,26 +3,46 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aeromart.jobs.merging import (
+    APPLIED_BATCH,
+    MONTH,
+    NO_BATCH,
+    log_winning_updates,
+    merge_by_month,
+)
 from aeromart.operators.sequences import Sequences, following, previous, running_total
-from aeromart.plans.facts import UPDATE_ORDER, apply_updates, winning_updates
-from aeromart.sources import Source, Target, open_tables, open_target_folder
+from aeromart.plans.facts import UPDATE_ORDER, restated_flights, winning_updates
+from aeromart.sources import (
+    ScratchTable,
+    Source,
+    Target,
+    open_tables,
+    open_target,
+    open_target_folder,
+)
+from aeromart.sources.batch_log import BATCH
+
+MERGED_FLIGHTS = "merged_flights"
 
 
 def flights_upsert(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:
-    """Apply the feed to the target's `flights`, which start as a copy of the source's.
+    """Apply the feed to `merged_flights`, which start as a copy of the source's flights.
 
     A flight's latest change replaces, adds or removes it. The winning changes are kept in
-    `applied_flight_updates`, so that an older one in a later feed can neither undo a newer one nor
-    revive a removed flight. Until the job is complete, readers see the earlier flights.
+    `applied_flight_updates`, so only the months that new ones touch are rewritten, and a feed
+    without news writes nothing. Until the job is complete, readers see the earlier flights.
     """
-    tables = open_tables(spark, source)
+    tables = open_tables(spark, source).check(["flights", "flight_updates"])
     folder = open_target_folder(spark, target)
-    flights, applied = folder.table(spark, "flights"), folder.table(spark, "applied_flight_updates")
-    stored = flights.read() if flights.exists() else tables.flights
-    updates = tables.flight_updates
-    if applied.exists():
-        updates = updates.unionByName(applied.read())
-    return flights.replace(apply_updates(stored, applied.replace(winning_updates(updates))))
+    flights = folder.table(spark, MERGED_FLIGHTS, MONTH)
+    log = folder.table(spark, "applied_flight_updates", BATCH)
+    notes = {APPLIED_BATCH: log_winning_updates(log, tables.flight_updates)}
+    pending = log.read().where(F.col(BATCH) > flights.notes().get(APPLIED_BATCH, NO_BATCH))
+    original = tables.flights.withColumn("update_id", F.lit(None).cast("long"))
+    with ScratchTable(winning_updates(pending), "pending-updates") as winners:
+        keys, restated = winners.select("flight_id"), restated_flights(winners)
+        merge_by_month(flights, original, keys, restated, "scheduled_departure", notes)
+    return flights.read().drop(MONTH)
 
 
 def flight_status_history(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:
@@ -48,4 +68,4 @@ def flight_status_history(spark: SparkSession, source: Source, target: Target =
         )
         .withColumn("period_no", F.col("period_no").cast("int"))
     )
-    return open_target_folder(spark, target).table(spark, "flight_status_history").replace(periods)
+    return open_target(spark, target).replace(periods, "flight_status_history")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from aeromart.functions import json_fields
 from aeromart.operators.skew import salted_join
 from aeromart.plans.facts import is_identified
-from aeromart.sources import Source, Target, materialize, open_tables, open_target_folder
+from aeromart.sources import Source, Target, materialize, open_tables, open_target
 
 _CLUE = ["contact", "name"]
 
@@ -37,7 +37,7 @@ def tickets_with_recovered_passengers(
         {"passenger_id": F.when(certain, F.col("match")), "outcome": outcome}
     )
     everyone = known.unionByName(decided.drop("match", "certain"), allowMissingColumns=True)
-    stored = open_target_folder(spark, target).table(spark, "identified_tickets").replace(everyone)
+    stored = open_target(spark, target).replace(everyone, "identified_tickets")
     return stored.where(F.isnotnull("outcome")).select("ticket_no", "passenger_id", "outcome")
 
 

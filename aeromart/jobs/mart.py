@@ -3,14 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from aeromart.plans.mart.combined import mart_rows
-from aeromart.sources import (
-    Source,
-    Target,
-    VersionedTable,
-    open_tables,
-    open_target,
-    open_target_folder,
-)
+from aeromart.sources import CatalogTable, Source, Target, VersionedTable, open_tables, open_target
 
 MART_TABLE = "aggregates"
 DATED_MART_TABLE = "aggregates_by_date"
@@ -30,9 +23,9 @@ def daily_airport_mart(
     return store.read_as(spark, MART_TABLE, rows.schema)
 
 
-def dated_mart(spark: SparkSession, target: Target) -> VersionedTable:
+def dated_mart(spark: SparkSession, target: Target) -> VersionedTable | CatalogTable:
     """The mart split by date, which backfills and refreshes maintain a few dates at a time."""
-    return open_target_folder(spark, target).table(spark, DATED_MART_TABLE, partition_by="date")
+    return open_target(spark, target).table(spark, DATED_MART_TABLE, partition_by="date")
 
 
 def one_file_per_date(rows: DataFrame) -> DataFrame:

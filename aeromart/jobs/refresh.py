@@ -6,10 +6,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aeromart.jobs.mart import dated_mart, one_file_per_date
+from aeromart.jobs.merging import APPLIED_BATCH, NO_BATCH, log_winning_updates
 from aeromart.operators.skew import salted_join
 from aeromart.plans.facts import apply_updates, booking_day, flight_day, winning_updates
 from aeromart.plans.mart.combined import MART_INPUTS, mart_rows, mart_rows_on
-from aeromart.sources import ScratchTable, Source, Tables, Target, open_tables, scratch_tables
+from aeromart.sources import (
+    ScratchTable,
+    Source,
+    Tables,
+    Target,
+    open_tables,
+    open_target_folder,
+    scratch_tables,
+)
+from aeromart.sources.batch_log import BATCH
 
 # The way from a flight to its bookings: each key, and the table that it leads to.
 _FLIGHT_TO_BOOKING = (
@@ -24,21 +34,28 @@ def mart_incremental_refresh(
 ) -> DataFrame:
     """Apply `flight_updates` to `aggregates_by_date`, rewriting only the dates that they touch.
 
-    If the table does not exist yet, it is first stored as of `flights`. The touched dates are
-    replaced in one commit, and one whose flights are all gone disappears. Since they are worked
-    out from the feed and not from what is stored, the job can be repeated at will.
+    If the table does not exist yet, it is first stored as of `flights`. The winning updates are
+    kept in `refreshed_flight_updates`, so a run works only on flights whose winner is new. Their
+    dates are replaced in one commit with the record of how far the mart has come, so the job can
+    be stopped and repeated at will. A date whose flights are all gone disappears.
     """
     tables = open_tables(spark, source).check([*MART_INPUTS, "flight_updates"])
-    table = dated_mart(spark, target)
+    folder = open_target_folder(spark, target)
+    table, log = dated_mart(spark, folder), folder.table(spark, "refreshed_flight_updates", BATCH)
     if not table.exists():
         table.replace(one_file_per_date(mart_rows(tables)))
+    applied = table.notes().get(APPLIED_BATCH, NO_BATCH)
+    logged = log_winning_updates(log, tables.flight_updates)
+    if logged == applied:
+        return table.read()
 
-    days = touched_days(tables)
-    if days:
-        with ScratchTable(winning_updates(tables.flight_updates), "winning-updates") as winners:
-            updated = tables.with_tables(flights=apply_updates(tables.flights, winners))
-            with mart_rows_on(updated, lambda day: _is_among(day, days)) as rows:
-                table.replace_partitions(one_file_per_date(rows), clear=days)
+    updates, is_new = log.read(), F.col(BATCH) > applied
+    as_stored = apply_updates(tables.flights, winning_updates(updates.where(~is_new)))
+    days = touched_days(tables.with_tables(flights=as_stored, flight_updates=updates.where(is_new)))
+    with ScratchTable(winning_updates(updates), "winning-updates") as winners:
+        updated = tables.with_tables(flights=apply_updates(tables.flights, winners))
+        with mart_rows_on(updated, lambda day: _is_among(day, days)) as rows:
+            table.replace_partitions(one_file_per_date(rows), days, {APPLIED_BATCH: logged})
     return table.read()
 
 
@@ -56,14 +73,17 @@ def touched_days(tables: Tables) -> set[date | None]:
     )
     with scratch_tables("touched") as store:
         versions = store(versions)
-        touched = _recounted_flights(versions)
+        touched, days = _recounted_flights(versions), versions.select("date")
         # Each list of keys is stored, so that Spark sees when it is small enough to filter the
         # next table in place instead of shuffling that table.
         for key, table in _FLIGHT_TO_BOOKING:
             keys = store(touched.select(key).distinct())
+            if keys.isEmpty():
+                break
             touched = salted_join(tables[table], keys, [key], "left_semi")
-        days = versions.select("date").union(touched.select(booking_day())).distinct()
-        return {day for (day,) in days.collect()}
+        else:
+            days = days.union(touched.select(booking_day()))
+        return {day for (day,) in days.distinct().collect()}
 
 
 def _recounted_flights(versions: DataFrame) -> DataFrame:

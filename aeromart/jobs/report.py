@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from aeromart.plans import exploration, mart
 from aeromart.plans.facts import boarded_per_flight, sales_per_flight, tickets_per_booking
 from aeromart.session import run_side_by_side
-from aeromart.sources import Source, Target, open_tables, open_target_folder
+from aeromart.sources import Source, Target, open_tables, open_target
 from aeromart.sources.schemas import DATABASE_TABLES
 
 # The data behind each chart and listing, in the order in which the report shows them.
@@ -52,7 +52,7 @@ def exploration_report(spark: SparkSession, source: Source, target: Target = Non
     substitutes them wherever they occur. A later run replaces the results.
     """
     tables = open_tables(spark, source).check(DATABASE_TABLES)
-    folder = open_target_folder(spark, target)
+    results = open_target(spark, target)
     summaries = [
         sales_per_flight(tables.ticket_flights),
         boarded_per_flight(tables.boarding_passes),
@@ -61,7 +61,7 @@ def exploration_report(spark: SparkSession, source: Source, target: Target = Non
     ]
 
     def store(query: Callable[[SparkSession, Source], DataFrame]) -> dict:
-        stored = folder.table(spark, query.__name__).replace(query(spark, tables))
+        stored = results.replace(query(spark, tables), query.__name__)
         return {"result": query.__name__, "row_count": stored.count()}
 
     with ExitStack() as cached:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from aeromart.operators.statistics import summary_rows
 from aeromart.session import run_side_by_side
-from aeromart.sources import Source, Target, open_tables, open_target_folder
+from aeromart.sources import Source, Target, open_tables, open_target
 from aeromart.sources.schemas import DATABASE_TABLES
 
 
@@ -22,11 +22,11 @@ def warehouse_load(spark: SparkSession, source: Source, target: Target = None) -
     its row count has been found equal to the source's.
     """
     tables = open_tables(spark, source).check(DATABASE_TABLES)
-    warehouse = open_target_folder(spark, target)
+    warehouse = open_target(spark, target)
 
     def copy(name: str) -> DataFrame:
         audit = partial(require_same_count, name, tables[name])
-        return _profile(name, warehouse.table(spark, name).replace(tables[name], audit=audit))
+        return _profile(name, warehouse.replace(tables[name], name, audit))
 
     return reduce(DataFrame.unionByName, run_side_by_side(spark, copy, DATABASE_TABLES))
 

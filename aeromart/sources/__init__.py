@@ -1,8 +1,9 @@
 """Reading and writing tables: declared schemas, stores, versioned tables and scratch space."""
 
+from aeromart.sources.catalog_table import CatalogTable
 from aeromart.sources.dump import read_dump
 from aeromart.sources.schemas import SCHEMAS, SchemaError
-from aeromart.sources.scratch import ScratchTable, materialize, scratch_tables
+from aeromart.sources.scratch import ScratchTable, materialize, scratch_scope, scratch_tables
 from aeromart.sources.stores import (
     CatalogStore,
     ConnectorStore,
@@ -18,6 +19,7 @@ from aeromart.sources.versioned import VersionedTable
 __all__ = [
     "SCHEMAS",
     "CatalogStore",
+    "CatalogTable",
     "ConnectorStore",
     "FolderStore",
     "SchemaError",
@@ -32,5 +34,6 @@ __all__ = [
     "open_target",
     "open_target_folder",
     "read_dump",
+    "scratch_scope",
     "scratch_tables",
 ]

@@ -18,6 +18,11 @@ class Location:
     def __truediv__(self, name: str) -> "Location":
         return Location(self._spark, f"{self.path}/{name}")
 
+    @property
+    def uri(self) -> str:
+        """The full path, which means the same to every process."""
+        return self._fs.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
@@ -55,6 +60,12 @@ class Location:
         if final.exists() or not self._fs.rename(draft._path, final._path):
             raise FileExistsError(f"{final.path} was written by another job meanwhile")
 
+    def move_to(self, other: "Location") -> None:
+        """Give this folder a name that is still free."""
+        self._fs.mkdirs(other._path.getParent())
+        if other.exists() or not self._fs.rename(self._path, other._path):
+            raise FileExistsError(f"{other.path} was written by another job meanwhile")
+
 
 class NewFolder(Location):
     """A folder under a name that nothing has had before. No other kind can be removed."""

@@ -2,13 +2,14 @@
 
 import os
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from aeromart.sources.filesystem import Location
+from aeromart.sources.catalog_table import CatalogTable
+from aeromart.sources.filesystem import Location, NewFolder
 from aeromart.sources.schemas import SCHEMAS, SchemaError, declared_types_for, file_is_as_declared
 from aeromart.sources.scratch import scratch_folder
 from aeromart.sources.versioned import COMMITS, VersionedTable
@@ -34,6 +35,8 @@ TEXT_WRITE_OPTIONS = {
 
 WRITE_MODES = ("append", "errorifexists")
 
+Audit = Callable[[DataFrame], None]
+
 
 @dataclass(frozen=True, kw_only=True)
 class Store(ABC):
@@ -63,6 +66,19 @@ class Store(ABC):
             raise ValueError(f"mode must be one of {', '.join(WRITE_MODES)}, not {mode!r}")
         self._save(rows, table, mode)
 
+    def replace(self, rows: DataFrame, table: str, audit: Audit | None = None) -> DataFrame:
+        """Make `rows` the whole table, for any ordinary reader, and return them as stored.
+
+        `audit` sees the written rows before a reader does, and can refuse them by raising.
+        """
+        raise TypeError("this job replaces its tables, so its target must be a folder or a catalog")
+
+    def table(
+        self, spark: SparkSession, table: str, partition_by: str | None = None
+    ) -> VersionedTable | CatalogTable:
+        """A table that jobs maintain a few partitions at a time."""
+        raise TypeError("this job replaces partitions, so its target must be a folder or a catalog")
+
     @abstractmethod
     def _save(self, rows: DataFrame, table: str, mode: str) -> None: ...
 
@@ -84,11 +100,36 @@ class FolderStore(Store):
     def table(
         self, spark: SparkSession, table: str, partition_by: str | None = None
     ) -> VersionedTable:
-        """A table in this folder that jobs replace rather than append to."""
         return VersionedTable(spark, self.path(table), partition_by)
 
+    def has(self, spark: SparkSession, table: str) -> bool:
+        return self._current(spark, table).exists()
+
+    def replace(self, rows: DataFrame, table: str, audit: Audit | None = None) -> DataFrame:
+        """The new files are written aside and renamed into place; the old ones go to `_replaced`."""
+        spark = rows.sparkSession
+        current, earlier = self._locate(spark, table), self._beside(spark, table, "_replaced")
+        incoming = NewFolder(spark, self._beside(spark, table, "_incoming").path, "load")
+        try:
+            rows.write.save(incoming.path, self.format, **self._options(TEXT_WRITE_OPTIONS))
+            if audit:
+                audit(self._load(spark, incoming, rows.schema))
+            if current.exists():
+                number = max(map(int, earlier.names()), default=0) + 1
+                _swap(current, incoming, aside=earlier / f"{number:010d}")
+            else:
+                incoming.move_to(current)
+        finally:
+            incoming.remove()
+        return self._load(spark, current, rows.schema)
+
+    def replaced_paths(self, spark: SparkSession, table: str) -> list[str]:
+        """The folders of the table's earlier copies, oldest first. The library deletes none."""
+        earlier = self._beside(spark, table, "_replaced")
+        return [f"{earlier.path}/{name}" for name in earlier.names()]
+
     def read(self, spark: SparkSession, table: str) -> DataFrame:
-        location = self._locate(spark, table)
+        location = self._current(spark, table)
         is_local = location.is_local_file()
         if not is_local and (location / COMMITS).exists():
             return VersionedTable(spark, location.path).read()
@@ -103,8 +144,7 @@ class FolderStore(Store):
         return reader.load(location.path)
 
     def read_as(self, spark: SparkSession, table: str, schema: StructType) -> DataFrame:
-        options = self._options(TEXT_READ_OPTIONS)
-        return spark.read.load(self._locate(spark, table).path, self.format, schema, **options)
+        return self._load(spark, self._current(spark, table), schema)
 
     def read_stream(self, spark: SparkSession, table: str, **options: str) -> DataFrame:
         location = self._locate(spark, table)
@@ -127,6 +167,21 @@ class FolderStore(Store):
             raise ValueError(f"{location.path} is a versioned table and cannot be appended to")
         rows.write.save(location.path, self.format, mode, **self._options(TEXT_WRITE_OPTIONS))
 
+    def _load(self, spark: SparkSession, location: Location, schema: StructType) -> DataFrame:
+        options = self._options(TEXT_READ_OPTIONS)
+        return spark.read.load(location.path, self.format, schema, **options)
+
+    def _beside(self, spark: SparkSession, table: str, folder: str) -> Location:
+        parent, _, name = self.path(table).rstrip("/").rpartition("/")
+        return Location(spark, f"{parent}/{folder}/{name}")
+
+    def _current(self, spark: SparkSession, table: str) -> Location:
+        """The table, or its last copy if a job was killed between the two renames of a swap."""
+        location = self._locate(spark, table)
+        if location.exists() or not self._beside(spark, table, "_incoming").names():
+            return location
+        return Location(spark, [location.path, *self.replaced_paths(spark, table)][-1])
+
     def _locate(self, spark: SparkSession, table: str) -> Location:
         suffixed = Location(spark, f"{self.path(table)}.{self.format}")
         return suffixed if suffixed.exists() else Location(spark, self.path(table))
@@ -147,6 +202,14 @@ class CatalogStore(Store):
     def read_stream(self, spark: SparkSession, table: str, **options: str) -> DataFrame:
         return spark.readStream.options(**self.options, **options).table(self._qualified(table))
 
+    def table(
+        self, spark: SparkSession, table: str, partition_by: str | None = None
+    ) -> CatalogTable:
+        return CatalogTable(spark, self._qualified(table), partition_by)
+
+    def replace(self, rows: DataFrame, table: str, audit: Audit | None = None) -> DataFrame:
+        return self.table(rows.sparkSession, table).replace(rows, audit)
+
     def create_bucketed(self, rows: DataFrame, table: str, key: str, buckets: int) -> None:
         """Store a new table as one sorted file per hash bucket of `key`."""
         writer = rows.repartition(buckets, key).write.bucketBy(buckets, key).sortBy(key)
@@ -195,8 +258,17 @@ def open_target(spark: SparkSession, target: Target) -> Store:
 
 
 def open_target_folder(spark: SparkSession, target: Target) -> FolderStore:
-    """Like `open_target`, for jobs that replace tables, which only folders do safely."""
+    """Like `open_target`, for jobs that keep their progress in files beside their tables."""
     store = open_target(spark, target)
     if not isinstance(store, FolderStore):
-        raise TypeError("this job replaces its tables, so its target must be a folder")
+        raise TypeError("this job keeps its progress in files, so its target must be a folder")
     return store
+
+
+def _swap(current: Location, incoming: Location, aside: Location) -> None:
+    current.move_to(aside)
+    try:
+        incoming.move_to(current)
+    except BaseException:
+        aside.move_to(current)
+        raise

@@ -3,10 +3,11 @@
 Spark's overwrite mode empties the target before it writes, so a stopped job loses the table.
 Here every write goes to a new folder, and one small file then names the folders that are current:
 
-    flights/version=v1-3fa9c2d1/part-*.parquet
-    flights/version=v2-81b07e44/part-*.parquet
+    flights/_versions/version=v1-3fa9c2d1/part-*.parquet
+    flights/_versions/version=v2-81b07e44/part-*.parquet
     flights/_commits/0000000002.json
 
+Ordinary readers skip folders that start with an underscore, so they can never add versions up.
 Nothing is ever removed. A table takes one writer at a time.
 """
 
@@ -47,6 +48,7 @@ class VersionedTable:
         self.spark = spark
         self.path = path
         self.partition_by = partition_by
+        self._versions = f"{path}/_versions"
         self._commits = Location(spark, f"{path}/{COMMITS}")
 
     def exists(self) -> bool:
@@ -121,16 +123,16 @@ class VersionedTable:
         A write under way is never among them, but a query that began earlier may still read them.
         """
         commit = self._latest()
-        table = Location(self.spark, self.path)
+        table = Location(self.spark, self._versions)
         versions = [name for name in table.names() if 0 < _number(name) <= commit.number]
         superseded = []
         for version in versions:
             if version not in commit.folders.values():
-                superseded.append(f"{self.path}/{version}")
+                superseded.append(f"{table.path}/{version}")
             elif commit.partition_by:
                 written = _partition_names(table / version, commit.partition_by)
                 replaced = [name for name in written if commit.folders.get(name) != version]
-                superseded += [f"{self.path}/{version}/{name}" for name in replaced]
+                superseded += [f"{table.path}/{version}/{name}" for name in replaced]
         return superseded
 
     def _latest(self) -> Commit:
@@ -150,7 +152,7 @@ class VersionedTable:
 
     def _write(self, rows: DataFrame, number: int) -> dict[str, str]:
         version = f"version=v{number}-{uuid4().hex[:8]}"
-        folder = f"{self.path}/{version}"
+        folder = f"{self._versions}/{version}"
         rows.write.parquet(folder, partitionBy=self.partition_by)
         if not self.partition_by:
             return {UNPARTITIONED: version}
@@ -162,7 +164,7 @@ class VersionedTable:
 
     def _paths(self, commit: Commit, names: Iterable[str]) -> list[str]:
         stored = sorted(commit.folders.keys() & set(names))
-        return [f"{self.path}/{commit.folders[name]}/{name}".rstrip("/") for name in stored]
+        return [f"{self._versions}/{commit.folders[name]}/{name}".rstrip("/") for name in stored]
 
     def _scan(self, commit: Commit, names: Iterable[str]) -> DataFrame:
         schema = StructType.fromJson(commit.schema)
@@ -170,7 +172,7 @@ class VersionedTable:
         paths = self._paths(commit, names)
         if not paths or not commit.partition_by:
             return reader.parquet(*paths)
-        return reader.option("basePath", self.path).parquet(*paths).select(schema.names)
+        return reader.option("basePath", self._versions).parquet(*paths).select(schema.names)
 
 
 def _commit_file(number: int) -> str:

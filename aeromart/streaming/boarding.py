@@ -1,15 +1,14 @@
 """Matching boarding passes to sold segments as both arrive."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from aeromart.plans.facts import SEGMENT_SORT_KEY
 from aeromart.sources import Source, Target, open_tables, open_target_folder
+from aeromart.sources.batch_log import BATCH, append_batch, create_log
 from aeromart.streaming.arrivals import first_matches
-from aeromart.streaming.runner import CATCH_UP, LAST_BATCH, Pace, run_into
-
-# Each batch adds a partition; this many are then packed into one, so that they do not pile up.
-BATCHES_PER_PACK = 100
+from aeromart.streaming.runner import CATCH_UP, Pace, run_into
 
 
 def stream_boarded_segments(
@@ -20,17 +19,9 @@ def stream_boarded_segments(
     A match is recorded once, whichever side comes first and however long the other takes.
     """
     tables = open_tables(spark, source)
-    table = open_target_folder(spark, target).table(spark, "boarded_segments", "batch")
+    table = open_target_folder(spark, target).table(spark, "boarded_segments", BATCH)
     sold, passes = pace.read(tables, "ticket_flights"), pace.read(tables, "boarding_passes")
     matches = first_matches(sold, passes, SEGMENT_SORT_KEY)
-
-    def append(rows: DataFrame, notes: dict) -> None:
-        number, packed = notes[LAST_BATCH], ()
-        if (number + 1) % BATCHES_PER_PACK == 0:
-            packed = range(number + 1 - BATCHES_PER_PACK, number)
-            rows = rows.unionByName(table.read(packed).drop("batch"))
-        table.replace_partitions(rows.withColumn("batch", F.lit(number)), packed, notes)
-
-    table.create(matches.withColumn("batch", F.lit(0)).schema)
-    run_into(table, matches, append, pace, large_state=True)
-    return table.read().drop("batch")
+    create_log(table, matches)
+    run_into(table, matches, partial(append_batch, table), pace, large_state=True)
+    return table.read().drop(BATCH)

@@ -5,12 +5,14 @@ from pyspark.sql import functions as F
 
 from aeromart.functions import mean_of, month_start
 from aeromart.operators.latest import latest_per_key
+from aeromart.operators.pruning import thinned_to
 from aeromart.plans.dimensions import with_airport_name
 from aeromart.plans.facts import UPDATE_ORDER, departure_delay, flight_day, winning_updates
 from aeromart.sources import ScratchTable, Source, Tables, Target, open_tables, open_target_folder
+from aeromart.sources.batch_log import BATCH, LAST_BATCH, append_batch, create_log
 from aeromart.streaming.arrivals import first_arrivals
-from aeromart.streaming.merging import FLIGHT_BUCKET, flight_bucket, merge_into, upsert
-from aeromart.streaming.runner import CATCH_UP, LAST_BATCH, Pace, run_into
+from aeromart.streaming.merging import merge_into
+from aeromart.streaming.runner import CATCH_UP, Pace, run_into
 
 _ON_BOARD = ["flight_no", "departure_airport", "status", "scheduled_departure", "actual_departure"]
 
@@ -20,26 +22,25 @@ def stream_flight_board(
 ) -> DataFrame:
     """Keep `flight_board` current: each flight's latest state and how many updates it has had.
 
-    Removed flights stay in the stored table, marked `is_deleted`, so that an older update cannot
-    bring them back. They are not returned.
+    A batch adds one row for each flight that it changes, and a flight's rows are combined when the
+    board is read. Removed flights stay in the stored table, marked `is_deleted`, so that an older
+    update cannot bring them back. They are not returned.
     """
-    table = open_target_folder(spark, target).table(spark, "flight_board", FLIGHT_BUCKET)
+    table = open_target_folder(spark, target).table(spark, "flight_board", BATCH)
     feed = pace.read(open_tables(spark, source), "flight_updates")
     updates = first_arrivals(feed.select("flight_id", *_ON_BOARD, *UPDATE_ORDER, "is_deleted"))
-    updates = updates.withColumns(
-        {FLIGHT_BUCKET: flight_bucket(), "updates": F.lit(1).cast("long")}
-    )
+    updates = updates.withColumn("updates", F.lit(1).cast("long"))
 
     def latest(rows: DataFrame) -> DataFrame:
         board = latest_per_key(rows, "flight_id", UPDATE_ORDER, F.sum("updates").alias("total"))
         return board.withColumn("updates", F.col("total")).select(updates.columns)
 
     def apply(batch: DataFrame, notes: dict) -> None:
-        merge_into(table, batch, latest, notes)
+        append_batch(table, latest(batch), notes, latest)
 
-    table.create(updates.schema)
+    create_log(table, updates)
     run_into(table, updates, apply, pace, large_state=True)
-    board = table.read().where(~F.col("is_deleted"))
+    board = latest(table.read()).where(~F.col("is_deleted"))
     return board.select("flight_id", *_ON_BOARD, "changed_at", "updates")
 
 
@@ -55,43 +56,40 @@ def stream_corrected_departure_delay(
     tables = open_tables(spark, source)
     folder = open_target_folder(spark, target)
     daily = folder.table(spark, "live_departure_delays", "month")
-    counted = folder.table(spark, "counted_departures", FLIGHT_BUCKET)
-    original = _contributions(tables.flights.withColumn("is_deleted", F.lit(False)), tables)
+    counted = folder.table(spark, "counted_departures", BATCH)
+    original = _contributions(tables.flights.withColumn("is_deleted", F.lit(False)), tables, -1)
     if not daily.exists():
         daily.replace(_add_up(_signed(original, 1)))
-    counted.create(original.schema)
+    create_log(counted, original)
+
+    def latest(contributions: DataFrame) -> DataFrame:
+        return latest_per_key(contributions, "flight_id", ["as_of"])
 
     def corrections(now: DataFrame) -> DataFrame:
-        """Reads only the buckets and the range of ids that the batch's flights lie in."""
-        extent = now.agg(F.collect_set(FLIGHT_BUCKET), F.min("flight_id"), F.max("flight_id"))
-        buckets, lowest, highest = extent.first()
-        seen, copied = (
-            rows.where(F.col("flight_id").between(lowest, highest)).join(now, "flight_id", "semi")
-            for rows in (counted.read(buckets), original)
-        )
-        before = seen.unionByName(copied.join(seen, "flight_id", "left_anti"))
+        earlier = thinned_to(counted.read().drop(BATCH).unionByName(original), now, "flight_id")
+        before = latest(earlier.join(now, "flight_id", "left_semi"))
         return _signed(now, 1).union(_signed(before, -1))
 
     def apply(winners: DataFrame, notes: dict) -> None:
-        with ScratchTable(_contributions(winners, tables), "contributions") as now:
+        with ScratchTable(_contributions(winners, tables, notes[LAST_BATCH]), "counted") as now:
             # A stop between the two commits brings the batch again, with only the second to do.
             if notes[LAST_BATCH] > daily.notes().get(LAST_BATCH, -1):
                 merge_into(daily, corrections(now), _add_up, notes)
-            upsert(counted, ["flight_id"], now, notes)
+            append_batch(counted, now.hint("rebalance"), notes, latest)
 
     changes = winning_updates(pace.read(tables, "flight_updates"))
     run_into(counted, changes, apply, pace, large_state=True)
     return daily.read().select("date", "airport", "departed", "avg_delay_in_minutes")
 
 
-def _contributions(flights: DataFrame, tables: Tables) -> DataFrame:
+def _contributions(flights: DataFrame, tables: Tables, batch: int) -> DataFrame:
     """The day, airport and delay that each flight counts with; no delay if it does not count."""
     return with_airport_name(flights, tables).select(
         "flight_id",
         flight_day(),
         "airport",
         F.when(~F.col("is_deleted"), departure_delay()).alias("delay"),
-        flight_bucket().alias(FLIGHT_BUCKET),
+        F.lit(batch).alias("as_of"),
     )
 
 

@@ -11,8 +11,7 @@ from pyspark.sql import DataFrame
 
 from aeromart.session import using_settings
 from aeromart.sources import Tables, VersionedTable
-
-LAST_BATCH = "last_batch"
+from aeromart.sources.batch_log import LAST_BATCH
 
 _STATE_STORE = "spark.sql.streaming.stateStore"
 _STATE_ON_DISK = {

@@ -190,3 +190,23 @@ def test_refresh_rewrites_only_touched_dates_as_the_feed_grows(spark, awkward, t
         result = jobs.mart_incremental_refresh(spark, source, target)
         assert_same_rows(result, refreshed_mart(source))
         assert changed_dates(before, folder_per_date(spark, target)) == dates
+
+    files = set(target.rglob("*"))
+    jobs.mart_incremental_refresh(spark, source, target)
+    assert set(target.rglob("*")) == files
+
+
+def test_a_refresh_leaves_the_days_of_earlier_updates_alone(spark, tmp_path):
+    target = tmp_path / "out"
+    feed = [
+        update(n, "2024-03-20 10:00", FLIGHTS[place] | {"aircraft_code": "T02"})
+        for n, place in enumerate((0, 16))
+    ]
+    for size in (1, 2):
+        source = write_tables(tmp_path / f"in{size}", **AWKWARD | {"flight_updates": feed[:size]})
+        before = folder_per_date(spark, target)
+        jobs.mart_incremental_refresh(spark, source, target)
+    assert changed_dates(before, folder_per_date(spark, target)) == {"2024-02-29"}
+
+    jobs.backfill_mart(spark, source, target, reload=True)
+    assert_same_rows(jobs.mart_incremental_refresh(spark, source, target), refreshed_mart(source))

@@ -7,10 +7,12 @@ from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from aeromart import CatalogStore, ConnectorStore, FolderStore, Tables, jobs, open_tables
 from aeromart.catalog import queries
+from aeromart.cli import main
 from aeromart.plans.exploration import airport_directory
 from aeromart.plans.mart.combined import MART_INPUTS
 from aeromart.sources import SCHEMAS, SchemaError, ScratchTable, VersionedTable, scratch
@@ -20,7 +22,7 @@ from tests.support import SQL, assert_same_rows, at, rows_of, run_sql
 
 @pytest.fixture
 def shared_folder(tmp_path, monkeypatch) -> Path:
-    monkeypatch.setattr(scratch, "_shared_folder", lambda spark: str(tmp_path / "shared"))
+    monkeypatch.setattr(scratch, "shared_folder", lambda spark: str(tmp_path / "shared"))
     return tmp_path / "shared" / "aeromart"
 
 
@@ -105,7 +107,16 @@ def test_stores_refuse_what_could_lose_or_garble_a_table(spark, awkward, tmp_pat
     with pytest.raises(ValueError, match="cannot be appended to"):
         store.write(spark.range(1), "numbers")
     with pytest.raises(TypeError, match="must be a folder"):
-        jobs.flight_facts(spark, awkward, CatalogStore("default"))
+        jobs.flight_facts(spark, awkward, ConnectorStore("orc", f"{tmp_path}/", "path"))
+    with pytest.raises(TypeError, match="must be a folder"):
+        jobs.flights_upsert(spark, awkward, CatalogStore("default"))
+
+
+def test_a_plain_read_never_adds_versions_up(spark, tmp_path):
+    for _ in range(2):
+        VersionedTable(spark, str(tmp_path)).replace(spark.range(3))
+    with pytest.raises(AnalysisException, match="UNABLE_TO_INFER_SCHEMA"):
+        spark.read.parquet(str(tmp_path))
 
 
 def test_a_reader_keeps_its_rows_while_the_table_is_replaced(spark, tmp_path):
@@ -147,10 +158,10 @@ def test_of_two_writers_at_once_the_slower_fails(spark, tmp_path):
 
 def test_a_cluster_must_name_its_shared_folder():
     named = session_on("yarn", {scratch.CHECKPOINT_SETTING: "hdfs:///shared"})
-    assert scratch._shared_folder(named) == "hdfs:///shared"
+    assert scratch.shared_folder(named) == "hdfs:///shared"
     for master in ("yarn", "local-cluster[2,1,1024]"):
         with pytest.raises(RuntimeError, match="all executors share"):
-            scratch._shared_folder(session_on(master, {}))
+            scratch.shared_folder(session_on(master, {}))
 
 
 def test_a_scratch_table_takes_only_itself_away_even_after_an_error(spark, shared_folder):
@@ -172,3 +183,15 @@ def test_a_loop_leaves_only_its_result_behind(spark, small, shared_folder, name)
 def test_a_job_with_a_target_leaves_no_scratch(spark, awkward, tmp_path, shared_folder, name):
     queries()[name](spark, awkward, tmp_path / "out")
     assert not list(shared_folder.iterdir())
+
+
+@pytest.mark.parametrize("name", ["double_booked_passengers", "tickets_with_recovered_passengers"])
+def test_a_command_leaves_no_scratch(spark, awkward, tmp_path, shared_folder, name):
+    assert main([name, "--source", awkward, "--target", str(tmp_path / "out")]) == 0
+    assert not list(shared_folder.iterdir())
+
+
+@pytest.mark.parametrize("name", ["flights_per_model", "occupied_seats_per_connection"])
+def test_a_league_table_needs_no_scratch_at_any_size(spark, small, as_if_huge, shared_folder, name):
+    assert_same_rows(queries()[name](spark, small), run_sql(SQL[name], small))
+    assert not shared_folder.exists()

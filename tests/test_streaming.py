@@ -10,10 +10,18 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from aeromart import streaming
-from aeromart.sources import SchemaError, VersionedTable
-from aeromart.streaming import boarding
+from aeromart.sources import SchemaError, VersionedTable, batch_log
 from aeromart.streaming.runner import Pace
-from tests.support import SQL, assert_same_rows, read_tables, run_sql
+from tests.support import (
+    SQL,
+    as_arrow,
+    assert_same_rows,
+    flight,
+    read_tables,
+    run_sql,
+    update,
+    write_tables,
+)
 
 STREAMED = {
     "stream_flights_per_airport_day": ["flights"],
@@ -55,7 +63,7 @@ class Deliveries:
 @pytest.mark.parametrize("name", STREAMED)
 @pytest.mark.parametrize("tables", ["small", "awkward"])
 def test_result_is_current_after_every_restart(spark, request, tmp_path, monkeypatch, tables, name):
-    monkeypatch.setattr(boarding, "BATCHES_PER_PACK", 3)
+    monkeypatch.setattr(batch_log, "BATCHES_PER_PACK", 3)
     feed = Deliveries(tmp_path / "in", request.getfixturevalue(tables), STREAMED[name], files=4)
     for files in (1, 3, 0):
         source = feed.deliver(files)
@@ -113,3 +121,19 @@ def test_a_stream_leaves_the_session_as_it_was(spark, awkward):
     streaming.stream_flight_board(spark, awkward)
     assert spark.conf.getAll == before
     assert not spark.streams.active
+
+
+@pytest.mark.parametrize("name", ["stream_flight_board", "stream_corrected_departure_delay"])
+def test_one_update_to_many_flights_writes_a_few_rows(spark, tmp_path, name):
+    flights = [flight(n, "AAA-BBB", "2024-01-01 10:00", late=60) for n in range(100_000)]
+    updates = [update(n, "2024-03-20 10:00", row) for n, row in enumerate(flights)]
+    tables = write_tables(tmp_path / "tables", flight_updates=updates)
+    source, target = Deliveries(tmp_path / "in", tables, STREAMED[name], 1).deliver(1), tmp_path / "out"
+    getattr(streaming, name)(spark, source, target)
+    files = set(target.rglob("*.parquet"))
+
+    removal = [update(-1, "2024-03-21 10:00", flights[7], is_deleted=True)]
+    pq.write_table(as_arrow("flight_updates", removal), f"{source}/flight_updates.parquet/last")
+    getattr(streaming, name)(spark, source, target)
+    written = set(target.rglob("*.parquet")) - files
+    assert 0 < sum(pq.read_metadata(file).num_rows for file in written) <= 2

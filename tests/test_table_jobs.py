@@ -2,6 +2,7 @@
 
 from decimal import Decimal
 
+import pyarrow.parquet as pq
 import pytest
 
 from aeromart import FolderStore, jobs, open_tables
@@ -13,6 +14,7 @@ from tests.support import (
     SQL,
     assert_same_rows,
     at,
+    flight,
     read_tables,
     rows_of,
     run_sql,
@@ -22,13 +24,13 @@ from tests.support import (
 
 
 def stored(spark, target, name: str):
-    return FolderStore(target).read(spark, name)
+    return spark.read.parquet(f"{target}/{name}")
 
 
 def test_report_stores_all_results_and_a_second_run_replaces_them(spark, small, awkward, tmp_path):
     jobs.exploration_report(spark, awkward, tmp_path)
     counts = dict(jobs.exploration_report(spark, small, tmp_path).collect())
-    assert len(counts) == 27 and set(counts) == {folder.name for folder in tmp_path.iterdir()}
+    assert len(counts) == 27 and set(counts) == {folder.name for folder in tmp_path.glob("[!_]*")}
     for name, row_count in counts.items():
         expected = run_sql(SQL[name], small)
         assert row_count == len(expected)
@@ -51,14 +53,14 @@ def test_warehouse_copies_every_value_from_any_format(spark, small, awkward, tmp
     summary = jobs.warehouse_load(spark, export, target)
     assert_same_rows(summary, run_sql(SQL["warehouse_load"], awkward))
     for name in DATABASE_TABLES:
-        assert_same_rows(open_tables(spark, target)[name], read_tables(awkward)[name])
+        assert_same_rows(stored(spark, target, name), read_tables(awkward)[name])
 
 
 def test_a_copy_that_lost_rows_is_not_published(spark, small, awkward, tmp_path, monkeypatch):
     jobs.warehouse_load(spark, awkward, tmp_path)
-    write = VersionedTable._write
+    replace = FolderStore.replace
     monkeypatch.setattr(
-        VersionedTable, "_write", lambda table, rows, number: write(table, rows.limit(2), number)
+        FolderStore, "replace", lambda store, rows, *rest: replace(store, rows.limit(2), *rest)
     )
     with pytest.raises(IncompleteCopyError, match="copied 2 rows"):
         jobs.warehouse_load(spark, small, tmp_path)
@@ -83,15 +85,24 @@ def test_every_flight_is_clean_or_quarantined(spark, awkward, tmp_path):
     assert_same_rows(both, read_tables(awkward)["flights"])
 
 
-def test_merging_an_export_again_changes_no_booking(spark, awkward, tmp_path):
-    first, second = (jobs.booking_export_merge(spark, awkward, tmp_path) for _ in range(2))
-    assert_same_rows(second.drop("outcome"), first.drop("outcome"))
-    assert {row.outcome for row in second.collect()} == {"unchanged"}
+@pytest.mark.parametrize("job", [jobs.flights_upsert, jobs.booking_export_merge])
+def test_a_repeated_merge_writes_and_changes_nothing(spark, awkward, tmp_path, job):
+    job(spark, awkward, tmp_path)
+    files = set(tmp_path.rglob("*"))
+    assert_same_rows(job(spark, awkward, tmp_path), run_sql(SQL[job.__name__], awkward))
+    assert set(tmp_path.rglob("*")) == files
 
 
-def test_applying_a_feed_again_changes_nothing(spark, awkward, tmp_path):
-    first, second = (jobs.flights_upsert(spark, awkward, tmp_path) for _ in range(2))
-    assert_same_rows(second, first)
+def test_one_update_rewrites_only_the_months_that_its_flight_leaves_and_enters(spark, tmp_path):
+    flights = [flight(n, "AAA-BBB", f"{2000 + n % 100}-01-01 10:00") for n in range(100_000)]
+    feed = [update(1, "2024-03-20 10:00", flight(5, "AAA-BBB", "2007-01-02 10:00"))]
+    target = tmp_path / "out"
+    jobs.flights_upsert(spark, write_tables(tmp_path / "before", flights=flights), target)
+    files = set(target.rglob("*.parquet"))
+    source = write_tables(tmp_path / "after", flights=flights, flight_updates=feed)
+    assert jobs.flights_upsert(spark, source, target).count() == len(flights)
+    written = set(target.rglob("*.parquet")) - files
+    assert sum(pq.read_metadata(file).num_rows for file in written) == 2000 + len(feed)
 
 
 def test_older_updates_in_a_later_feed_neither_undo_nor_revive(spark, tmp_path):
@@ -110,11 +121,13 @@ def test_older_updates_in_a_later_feed_neither_undo_nor_revive(spark, tmp_path):
 
 
 @pytest.mark.parametrize(
-    ("job", "name"), [(jobs.flights_upsert, "flights"), (jobs.booking_export_merge, "bookings")]
+    ("job", "name"),
+    [(jobs.flights_upsert, "merged_flights"), (jobs.booking_export_merge, "merged_bookings")],
 )
 def test_a_stopped_merge_leaves_the_earlier_table(spark, awkward, tmp_path, monkeypatch, job, name):
-    original = read_tables(awkward)[name]
-    FolderStore(tmp_path).table(spark, name).replace(open_tables(spark, awkward)[name])
+    no_feeds = AWKWARD | {"flight_updates": [], "booking_export": []}
+    job(spark, write_tables(tmp_path / "in", **no_feeds), tmp_path)
+    original = read_tables(awkward)[name.removeprefix("merged_")]
     publish = VersionedTable._publish
 
     def crash_on_the_merged_table(table, commit):
@@ -125,7 +138,7 @@ def test_a_stopped_merge_leaves_the_earlier_table(spark, awkward, tmp_path, monk
     with monkeypatch.context() as patch, pytest.raises(OSError, match="power cut"):
         patch.setattr(VersionedTable, "_publish", crash_on_the_merged_table)
         job(spark, awkward, tmp_path)
-    assert_same_rows(stored(spark, tmp_path, name), original)
+    assert_same_rows(FolderStore(tmp_path).read(spark, name)[original.column_names], original)
     assert_same_rows(job(spark, awkward, tmp_path), run_sql(SQL[job.__name__], awkward))
 
 
