@@ -4,7 +4,9 @@
 2. Nodes whose registers agree in a band share a bucket.
 3. Each node is compared with a single hub from its buckets. This joins up groups of near copies
    of any size in linear time, and is repeated while it thins out crowded buckets.
-4. Buckets that still hold unlinked nodes are cut into tiles of bounded size, in which those nodes
+4. Where buckets stay crowded, as those of a common passage do, shingles are counted. A node that
+   shares too few with the rest of the crowd can have no link there, and leaves them.
+5. Buckets that still hold unlinked nodes are cut into tiles of bounded size, in which those nodes
    are compared with all others. So no candidate is capped, and no list of all pairs is made.
 
 A comparison first estimates the similarity from the sketches, corrected for collisions, and then
@@ -17,6 +19,7 @@ from fractions import Fraction
 from functools import partial
 from itertools import count
 
+import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
@@ -133,6 +136,19 @@ def _sketches(texts: DataFrame, width: int) -> DataFrame:
     )
 
 
+def _shingles(texts: DataFrame, width: int) -> DataFrame:
+    """A row for each `shingle` of each labelled node, with the `size` of its set."""
+
+    def list_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in in_slices(batches):
+            sets = [one.view(np.int64) for one in shingle_sets(batch["text"], width)]
+            yield pa.record_batch({"node": batch["node"], "label": batch["label"], "set": sets})
+
+    sets = texts.mapInArrow(list_all, "node bigint, label bigint, set array<bigint>")
+    shingle = F.explode("set").alias("shingle")
+    return sets.select("node", "label", F.size("set").cast("long").alias("size"), shingle)
+
+
 def _nodes(sketches: DataFrame) -> DataFrame:
     """One row per distinct set, under its smallest id. The numbers hold once they are stored.
 
@@ -171,11 +187,14 @@ class _Search:
         members = self.store(self._shared_buckets())
         links, crowd = self._confirmed(self._hub_tiles(members)), None
         for turn in count():
-            members = self._still_open(members, connected_components(links, self.store), turn)
+            labels = connected_components(links, self.store)
+            members = self._still_open(members, labels, turn)
             earlier, crowd = crowd, self._crowd(members)
             if not crowd or (earlier is not None and crowd > 0.8 * earlier):
                 break
             links = links.union(self._confirmed(self._hub_tiles(members)))
+        if crowd:
+            members = self._still_open(self._without_loners(members), labels, turn)
         links = links.union(self._confirmed(self._bucket_tiles(members)))
         return connected_components(links, self.store)
 
@@ -224,10 +243,28 @@ class _Search:
         )
         return self.store(salted_join(members, self.store(buckets.where("strays > 0")), ["bucket"]))
 
+    def _is_crowded(self) -> Column:
+        """Whether a bucket's strays fill so many tiles that setting all against all is dear."""
+        return F.col("strays") > 4 * self.tile_places
+
     def _crowd(self, members: DataFrame) -> int:
-        """How many strays stand in buckets where they fill more than a few tiles."""
-        is_crowded = F.col("strays") > 8 * self.tile_places
-        return members.where(is_crowded & (F.col("label") != F.col("hub_label"))).count()
+        return members.where(self._is_crowded() & (F.col("label") != F.col("hub_label"))).count()
+
+    def _without_loners(self, members: DataFrame) -> DataFrame:
+        """Two sets are only similar if each has that share of its shingles in the other."""
+        crowd = self.store(members.where(self._is_crowded()).select("node", "label").distinct())
+        shingles = self.store(_shingles(self._texts_of(crowd).join(crowd, "node"), self.width))
+        is_shared = (F.min("label") != F.max("label")).alias("is_shared")
+        shared = self.store(shingles.groupBy("shingle").agg(is_shared).where("is_shared"))
+        least = F.col("size") * self.similarity.numerator
+        hopeful = self.store(
+            salted_join(shingles, shared, ["shingle"], "left_semi")
+            .groupBy("node", "size")
+            .agg((F.count("*") * self.similarity.denominator >= least).alias("may_link"))
+            .where("may_link")
+        )
+        marked = salted_join(members, hopeful, ["node"], "left")
+        return marked.where(F.col("may_link") | ~self._is_crowded())
 
     def _hub_tiles(self, members: DataFrame) -> DataFrame:
         """A tile of two for each stray: itself, and the lowest hub that it shares a bucket with."""
@@ -269,14 +306,16 @@ class _Search:
         propose = partial(tiles.propose, similarity=self.similarity, band_width=self._band_width)
         candidates = self.store(_per_tile(sketched, propose, tiles.CANDIDATES))
 
-        needed = candidates.select("node").distinct()
-        needed = self.store(self.nodes.select("node", "key").join(needed, "node"))
-        texts = self.texts.join(broadcast_if_small(needed), "key").select("node", "text")
-        # Stored, since Spark does not split a skewed join that an aggregate feeds.
-        with_texts = salted_join(candidates, self.store(texts.dropDuplicates(["node"])), ["node"])
+        with_texts = salted_join(candidates, self._texts_of(candidates), ["node"])
         verify = partial(tiles.verify, similarity=self.similarity, width=self.width)
         return self.store(_per_tile(with_texts, verify, tiles.LINKS))
 
+    def _texts_of(self, rows: DataFrame) -> DataFrame:
+        """Each node's text; stored, as Spark splits no skewed join that an aggregate feeds."""
+        needed = self.nodes.select("node", "key").join(rows.select("node").distinct(), "node")
+        texts = self.texts.join(broadcast_if_small(self.store(needed)), "key")
+        return self.store(texts.select("node", "text").dropDuplicates(["node"]))
+
 
 def _per_tile(rows: DataFrame, step: Callable, schema: pa.Schema) -> DataFrame:
     ordered = rows.repartition("tile").sortWithinPartitions("tile")

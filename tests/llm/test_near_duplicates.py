@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from aeromart.llm import near_duplicates
 from aeromart.llm.hyperminhash import Sketches, shingle_sets, sketch
 from aeromart.llm.near_duplicates import NearDuplicates, band_width
 from tests.llm.support import documents, keeps_clashes, prose
@@ -64,7 +65,8 @@ def test_odd_rows_chains_and_the_exact_threshold(spark):
     found = NearDuplicates(documents(spark, rows))
     assert Counter(map(tuple, found.groups().collect())) == brute_force(rows)
     kept = found.deduplicated().collect()
-    assert Counter(row.doc_id for row in kept) == Counter([None, 1, 2, 3, 4, 6, 7, 8, 9, 10, 12, 13, 14, 24])
+    leaders = [None, 1, 2, 3, 4, 6, 7, 8, 9, 10, 12, 13, 14, 24]
+    assert Counter(row.doc_id for row in kept) == Counter(leaders)
     assert keeps_clashes(kept)
 
 
@@ -82,6 +84,19 @@ def test_crowded_buckets_lose_no_link(spark, as_if_huge):
     assert Counter(map(tuple, groups.collect())) == brute_force(rows)
 
 
+def test_a_common_passage_sets_no_crowd_against_itself(spark, monkeypatch):
+    rows = [(n, " ".join(prose(0, 100) + prose(n + 1, 40))) for n in range(400)]
+    tiled, cut = [], near_duplicates._Search._bucket_tiles
+
+    def counted(search, members):
+        tiled.append(cut(search, members).count())
+        return cut(search, members)
+
+    monkeypatch.setattr(near_duplicates._Search, "_bucket_tiles", counted)
+    groups = NearDuplicates(documents(spark, rows), tile_places=2).groups()
+    assert groups.where("kept").count() == len(rows) > sum(tiled)
+
+
 def test_no_documents_give_no_groups(spark):
     found = NearDuplicates(documents(spark, []))
     assert found.groups().isEmpty() and found.deduplicated().isEmpty()
