@@ -1,6 +1,6 @@
 """Shingle sets and their HyperMinHash sketches (Yu and Weber, 2017), as used inside tasks.
 
-The top bits of a shingle's hash choose a bucket. Of the smallest hash in a bucket, a 16-bit register
+The top bits of a shingle's hash choose a bucket. Of a bucket's smallest hash, a 16-bit register
 keeps only the place of the first one among the other bits, and the ten bits of mantissa after it.
 """
 

@@ -123,7 +123,7 @@ class _Priors:
 
     def posterior(self, corpus: Column) -> Column:
         country = F.coalesce(
-            *[F.when(_suffix().isin(*ends), language) for language, ends in SUFFIX_LANGUAGES.items()]
+            *[F.when(_suffix().isin(*ends), name) for name, ends in SUFFIX_LANGUAGES.items()]
         )
         prior = self._leaning(corpus, country, self.fusion.suffix_trust)
         for level in _LEVELS:

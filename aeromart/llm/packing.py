@@ -20,7 +20,9 @@ _LOTS_PER_TASK = 4
 _PLACE_FIELDS = ("first_rank", "first_sequence", "first_offset", "side_by_side")
 
 
-def pack(pieces: DataFrame, capacity: int, order: tuple[str, ...] = ("doc_id", "piece")) -> DataFrame:
+def pack(
+    pieces: DataFrame, capacity: int, order: tuple[str, ...] = ("doc_id", "piece")
+) -> DataFrame:
     """Every row with its `sequence_id`, from 0, and its `offset` there, gapless from 0.
 
     Each `length` must be from 1 to `capacity`. The `order` columns decide which of equally long

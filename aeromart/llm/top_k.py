@@ -43,7 +43,7 @@ def top_inner_products(
     With fewer than `k` candidates it gets them all, so an empty side gives no rows.
 
     A row takes no part if its id, its vector or a component is null, or if its norm reaches 2^31,
-    beyond which scores might not fit a long. Short vectors are padded with zeros. Of rows that share
+    where scores might not fit a long. Short vectors are padded with zeros. Of rows that share
     an id, the one with the smallest vector stands for all.
     """
     if k < 1:

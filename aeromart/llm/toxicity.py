@@ -83,7 +83,9 @@ class ToxicityModel:
                     return cls(cues, weights)
         return cls(np.empty(0, np.int64), np.log([prior / (1 - prior)]))
 
-    def score(self, docs: DataFrame, carry: list[Column | str], text_col: str = "text") -> DataFrame:
+    def score(
+        self, docs: DataFrame, carry: list[Column | str], text_col: str = "text"
+    ) -> DataFrame:
         """For every row the `carry` columns and a `score` from 0 to 1 of its whole text.
 
         A null or empty text scores like any other without cues, and no rows give none.

@@ -32,7 +32,10 @@ DOCS = [
     (6, None),
     (7, ""),
     (8, "x y " * 60_000 + " ".join(prose(2, 60_000) + ITEM[-10:])),
-    *[(100 + n, " ".join(random.Random(n).choices(["x y", "x", "y"], [9, 1, 1], k=20))) for n in range(30)],
+    *[
+        (100 + n, " ".join(random.Random(n).choices(["x y", "x", "y"], [9, 1, 1], k=20)))
+        for n in range(30)
+    ],
 ]
 
 

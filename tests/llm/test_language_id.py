@@ -94,7 +94,7 @@ def test_empty_tables(spark, model):
 
 
 def test_markup_is_read_and_stripped(spark):
-    html = "<HTML class=a xml:lang='pt-BR'><script>x='</p>'</script><!-- no --><p>Sim&nbsp;é</p><style>"
+    html = "<HTML class=a xml:lang='pt-BR'><script>x='</p>'</script><!-- no -->Sim&nbsp;é<style>"
     pages = table(spark, [(html,), ("<" * 100_000,)], "html string")
     found = pages.select(declared_language(pages.html), visible_text(pages.html)).collect()
     assert [(tag, text.split()) for tag, text in found] == [

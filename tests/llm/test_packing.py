@@ -40,7 +40,7 @@ def sequences_of(plan) -> int:
 @given(st.lists(st.sampled_from([0, 0, 1, 2, 7, 1000, 10**11]), min_size=1, max_size=24))
 def test_a_plan_holds_every_piece_once(counts):
     plan = plan_sequences(np.array([0, *counts]))
-    held = [sum(lengths.count(n + 1) * times for lengths, times in plan) for n in range(len(counts))]
+    held = [sum(own.count(n + 1) * times for own, times in plan) for n in range(len(counts))]
     assert held == counts
     assert all(0 < sum(lengths) <= len(counts) and times > 0 for lengths, times in plan)
 

@@ -9,7 +9,7 @@ from aeromart.llm.personal_data import Bootstrapping, PersonalData
 from aeromart.llm.queries import personal_data_spans, read_table
 from tests.llm.support import documents, keeps_clashes, prose, runs_python
 
-FRAGMENTS = ["4111", "1111", "1", "25", "0", ".", ".", " ", "-", "+", "(", "@", "a", "_", "😀", "1.2.3"]
+FRAGMENTS = ["4111", "1111", "1", "25", *"0.. -+(@a_😀", "1.2.3"]
 
 
 def passes_luhn(digits: str) -> bool:
@@ -34,7 +34,8 @@ def brute_force(text: str | None) -> list[tuple]:
 
 def learned(found: PersonalData) -> set[str]:
     rows = found.report().collect()
-    return {row.text[start:end] for row in rows for kind, start, end in row.spans if kind == "identifier"}
+    spans = [(kind, row.text[start:end]) for row in rows for kind, start, end in row.spans]
+    return {value for kind, value in spans if kind == "identifier"}
 
 
 def test_seeds_equal_those_of_a_plain_search(spark):
@@ -64,7 +65,8 @@ def test_patterns_spread_from_the_seeds_turn_by_turn(spark, as_if_huge):
     assert learned(PersonalData(docs, settings=Bootstrapping(turns=1))) == set(handles)
     found = PersonalData(docs, settings=Bootstrapping(turns=2))
     assert learned(found) == {*handles, "unseen_77"}
-    assert {row.phrase for row in found.patterns.collect()} == {"contact me", "me", "my alias", "alias"}
+    trusted = {row.phrase for row in found.patterns.collect()}
+    assert trusted == {"contact me", "me", "my alias", "alias"}
 
 
 def test_masking_merges_overlaps_and_survives_long_runs(spark):

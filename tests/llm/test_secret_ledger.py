@@ -1,4 +1,4 @@
-"""What a scan finds, and what it leaves unscanned. Every credential here is made up for the test."""
+"""What a scan finds, and what it leaves unscanned. Every credential is made up for the test."""
 
 import hashlib
 import random
@@ -11,7 +11,8 @@ from aeromart.llm.secret_ledger import BASE_RULES, FORMAT_RULES, SecretLedger, S
 from tests.llm.support import documents, keeps_clashes, runs_python, table
 
 ASSIGN = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
-FRAGMENTS = ["ToKen", "api_key", "ſecret", "=", ": ", '"', "AKIA", "ABCD1234", "0123456789ab", "😀", " "]
+FRAGMENTS = ["ToKen", "api_key", "ſecret", "=", ": ", '"', "AKIA", "ABCD1234", "0123456789ab"]
+FRAGMENTS += ["😀", " "]
 HISTORY = "path string, revision int, text string"
 
 
@@ -44,13 +45,14 @@ def test_spans_equal_those_of_a_plain_search(spark, tmp_path, as_if_huge):
 
 def test_standard_formats_are_found(spark, tmp_path):
     secrets = {
-        "private_key": "-----BEGIN TEST PRIVATE KEY-----\nbm90aGluZw==\n-----END TEST PRIVATE KEY-----",
+        "private_key": "-----BEGIN TEST PRIVATE KEY-----\nmadeup\n-----END TEST PRIVATE KEY-----",
         "web_token": "eyJmadeupmadeup.madeupmadeup.madeupmadeup",
         "bearer": "made-up-made-up-made-up",
         "url_password": "madeup",
     }
-    text = "{private_key}, {web_token} Bearer {bearer} x://me:{url_password}@a.test".format(**secrets)
-    (row,) = SecretLedger(spark, str(tmp_path)).scan(documents(spark, [(1, text)]), FORMAT_RULES).collect()
+    text = "{}, {} Bearer {} x://me:{}@a.test".format(*secrets.values())
+    docs = documents(spark, [(1, text)])
+    (row,) = SecretLedger(spark, str(tmp_path)).scan(docs, FORMAT_RULES).collect()
     assert {kind: text[start:end] for kind, start, end in row.spans} == secrets
 
 
@@ -62,7 +64,8 @@ def test_only_unseen_pairs_of_blob_and_rule_version_are_scanned(spark, tmp_path)
 
     def scan(rules: list[SecretRule]) -> tuple[int, dict]:
         found = ledger.scan(table(spark, history, HISTORY), rules).collect()
-        kinds = {f"{row.path}{row.revision}": [s.kind for s in row.spans] for row in found if row.spans}
+        leaks = [row for row in found if row.spans]
+        kinds = {f"{row.path}{row.revision}": [span.kind for span in row.spans] for row in leaks}
         return ledger.entries().agg(F.sum(F.size("rule_versions"))).first()[0], kinds
 
     both = {"a1": ["word", "pin"], "b1": ["word", "pin"]}
@@ -74,7 +77,8 @@ def test_only_unseen_pairs_of_blob_and_rule_version_are_scanned(spark, tmp_path)
 
 
 def test_no_versions_give_no_rows(spark, tmp_path):
-    assert SecretLedger(spark, str(tmp_path / "new")).scan(table(spark, [], "text string")).isEmpty()
+    ledger = SecretLedger(spark, str(tmp_path / "new"))
+    assert ledger.scan(table(spark, [], "text string")).isEmpty()
 
 
 def test_the_query_digests_every_document(spark, medium):

@@ -67,7 +67,8 @@ def test_the_query_balances_the_bytes_of_all_documents(spark, medium):
     shards = in_order(placed)
     sizes = [sum(row.size for row in own) for own in shards]
     assert len(sizes) == 8 and max(sizes) < 1.1 * min(sizes) and not runs_python(placed)
-    texts = {row.doc_id: row.text.encode() for row in read_table(spark, medium, "documents").collect()}
+    docs = read_table(spark, medium, "documents").collect()
+    texts = {row.doc_id: row.text.encode() for row in docs}
     assert {row.doc_id: (row.size, row.text_crc32) for own in shards for row in own} == {
         doc_id: (len(text) + 1, zlib.crc32(text)) for doc_id, text in texts.items()
     }

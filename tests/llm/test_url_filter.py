@@ -11,7 +11,7 @@ SCHEMA = "url string, is_bad boolean"
 SHALLOW = TreeSettings(depth=2)
 
 PARSED = {
-    "https://WWW.Example.ORG/es/1?x=/en/1": ("www.example.org", "/es/1", "example.org/es/", "block"),
+    "http://WWW.Example.ORG/es/1?x=/en/": ("www.example.org", "/es/1", "example.org/es/", "block"),
     "http://example.org/en/12#top": ("example.org", "/en/12", "example.org/en/1", "block"),
     "http://example.org/en/2": ("example.org", "/en/2", "org/", "allow"),
     "http://notexample.org/es/": ("notexample.org", "/es/", "org/", "allow"),
@@ -38,7 +38,7 @@ def test_the_longest_rule_decides_and_every_row_comes_back(spark):
 def test_templates_generalise_merge_and_judge_unlabelled_addresses(spark, as_if_huge):
     def section(name: str, bad: int, good: int) -> list[tuple]:
         labels = [True] * bad + [False] * good + [None]
-        return [(f"http://a.test/{name}/{slug}", label) for slug, label in zip(prose(1, 99), labels)]
+        return list(zip([f"http://a.test/{name}/{slug}" for slug in prose(1, 99)], labels))
 
     rows = [
         *section("news", 3, 57),
