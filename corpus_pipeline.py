@@ -28,7 +28,12 @@ def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str)
     """
     key = row_key("doc_id", "text")
     found = identify_languages(
-        docs, LanguageModel.train(docs), docs.text, [key.alias("key"), "lang"], docs.lang, docs.source
+        docs,
+        LanguageModel.train(docs),
+        docs.text,
+        carry=[key.alias("key"), "lang"],
+        declared=docs.lang,
+        host=docs.source,
     )
     is_sure = F.col("confidence") >= MIN_LANGUAGE_CONFIDENCE
     changes = (
