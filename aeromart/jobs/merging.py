@@ -1,7 +1,6 @@
 """Changing a few rows of a large stored table, and remembering which changes it has had."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from aeromart.functions import month_start
 from aeromart.operators.pruning import thinned_to

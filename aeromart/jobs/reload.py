@@ -20,7 +20,7 @@ def reload_mart_days(
     last: date,
     location: str | None = None,
 ) -> DataFrame:
-    """Recompute the days from `first` to `last` in a catalog `table`, with `flight_updates` applied.
+    """Recompute the days from `first` to `last` in a catalog `table`, with the feed applied.
 
     A table that does not exist yet is first stored as of `flights`, split by date. Other days and
     undated rows keep their values, and a day whose flights are all gone disappears. A stopped run

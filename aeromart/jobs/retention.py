@@ -46,7 +46,7 @@ def passenger_data_retention(
             marked = marked.withColumn("erased", F.coalesce("is_due", "erased")).drop("is_due")
             tickets = folder.replace(marked.withColumns(blanked), "tickets")
     if earlier := folder.replaced_paths(spark, "tickets"):
-        _log.warning("earlier copies of the tickets still hold personal data: %s", ", ".join(earlier))
+        _log.warning("earlier copies still hold personal data: %s", ", ".join(earlier))
     return tickets
 
 

@@ -23,6 +23,7 @@ def places_in_chains(links: DataFrame) -> DataFrame:
     def jump(state: DataFrame) -> DataFrame:
         is_done = F.col("is_done")
         seen = F.when(is_done, F.col("node")).otherwise(F.col("head"))
+        own_steps = F.when(is_done, 0).otherwise(F.col("steps"))
         further = state.select(F.col("node").alias("seen"), F.struct("*").alias("further"))
         return (
             state.withColumn("seen", seen)
@@ -30,7 +31,7 @@ def places_in_chains(links: DataFrame) -> DataFrame:
             .select(
                 "node",
                 "further.head",
-                (F.col("further.steps") + F.when(is_done, 0).otherwise(F.col("steps"))).alias("steps"),
+                (F.col("further.steps") + own_steps).alias("steps"),
                 "further.is_done",
             )
         )

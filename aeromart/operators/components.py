@@ -46,7 +46,7 @@ def _tidy(links: DataFrame) -> DataFrame:
 
 
 def _choose_leaders(links: DataFrame, seed: int) -> DataFrame:
-    """The first level goes by the nodes themselves, which folds a star around its lowest at once."""
+    """The first level goes by the nodes themselves, so a star folds around its lowest at once."""
     one, other = (F.xxhash64(F.lit(seed), end) if seed else F.col(end) for end in ("one", "other"))
     offers = links.select(
         F.explode(F.array("one", "other")).alias("node"),

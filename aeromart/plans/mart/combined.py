@@ -61,7 +61,7 @@ def mart_rows_on(tables: Tables, on_days: Callable[[Column], Column]) -> Iterato
 
 
 def mart_versions(tables: Tables, flights: DataFrame) -> DataFrame:
-    """The mart once for each `version` of `flights`, from passes over the segments that all share."""
+    """The mart once for each `version` of `flights`, from shared passes over the segments."""
     dated = segments_with_ticket(tables.check(MART_INPUTS), booked_tickets(tables, "ticket_no"))
     per_flight = dated.groupBy("flight_id", "date").agg(F.sum("copies").alias("copies"))
     return _side_by_side(flights, per_flight.join(flights, "flight_id"), tables, "version")
@@ -82,7 +82,8 @@ def _side_by_side(flights: DataFrame, purchases: DataFrame, tables: Tables, *by:
         )
         .withColumns(occupancies)
     )
-    per_code = purchases.groupBy(*by, "date", "departure_airport").agg(F.sum("copies").alias("sold"))
+    sold = F.sum("copies").alias("sold")
+    per_code = purchases.groupBy(*by, "date", "departure_airport").agg(sold)
     booked = (
         with_airport_name(per_code, tables, how="inner")
         .groupBy(*by, "date", "airport")

@@ -54,7 +54,8 @@ def _with_previous_flight(flights: DataFrame) -> DataFrame:
         inbound=previous("flight_id", "actual_time")
     )
     waited = minutes_between("time", F.least("actual_time", "inbound.actual_time"))
-    inherited = F.when(all_present("actual_time", "inbound.actual_time"), F.greatest(waited, F.lit(0.0)))
+    is_known = all_present("actual_time", "inbound.actual_time")
+    inherited = F.when(is_known, F.greatest(waited, F.lit(0.0)))
     departures = matched.rows().where("leaves")
     return departures.select(
         "flight_id",

@@ -100,8 +100,9 @@ class CatalogTable:
 
     def _is_split(self, rows: DataFrame) -> bool:
         """Whether the table has partitions. Raises unless `rows` can take the place of its own."""
-        described = {row.col_name: row.data_type for row in self._sql("DESCRIBE EXTENDED").collect()}
-        split_by = [one.name for one in self.spark.catalog.listColumns(self.name) if one.isPartition]
+        described = dict(row[:2] for row in self._sql("DESCRIBE EXTENDED").collect())
+        columns = self.spark.catalog.listColumns(self.name)
+        split_by = [column.name for column in columns if column.isPartition]
         if described.get("Provider", "").lower() != "parquet":
             raise ValueError(f"{self.name} is not a Parquet table")
         if split_by not in ([], [self.partition_by]) or set(self.read().dtypes) != set(rows.dtypes):
@@ -111,7 +112,8 @@ class CatalogTable:
     def _write(self, rows: DataFrame, is_split: bool) -> NewFolder:
         database, _, table = self.name.rpartition(".")
         catalog = self.spark.catalog
-        home = self._folder or catalog.getDatabase(database or catalog.currentDatabase()).locationUri
+        database = database or catalog.currentDatabase()
+        home = self._folder or catalog.getDatabase(database).locationUri
         folder = NewFolder(self.spark, f"{home}/{table}.loads", "load")
         rows.write.parquet(folder.path, partitionBy=self.partition_by if is_split else None)
         return folder

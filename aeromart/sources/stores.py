@@ -106,7 +106,7 @@ class FolderStore(Store):
         return self._current(spark, table).exists()
 
     def replace(self, rows: DataFrame, table: str, audit: Audit | None = None) -> DataFrame:
-        """The new files are written aside and renamed into place; the old ones go to `_replaced`."""
+        """New files are written aside and renamed into place; the old ones go to `_replaced`."""
         spark = rows.sparkSession
         current, earlier = self._locate(spark, table), self._beside(spark, table, "_replaced")
         incoming = NewFolder(spark, self._beside(spark, table, "_incoming").path, "load")

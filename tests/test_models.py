@@ -196,7 +196,9 @@ def test_days_without_passengers_or_without_flights_are_unusual(spark, tmp_path)
     ]
     sold = [row["flight_id"] for row in flights if row["flight_id"] // 10 != 10]
     segments = [segment(f"{n}", flight_id) for flight_id in sold for n in range(20)]
-    source = write_tables(tmp_path, airports_data=AIRPORTS, flights=flights, ticket_flights=segments)
+    source = write_tables(
+        tmp_path, airports_data=AIRPORTS, flights=flights, ticket_flights=segments
+    )
     found = models.unusual_airport_days(spark, source).collect()
     assert {(row.date.day, row.measure, row.value) for row in found} == {
         (10, "num_of_passengers", 0),

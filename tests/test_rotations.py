@@ -24,12 +24,13 @@ def brute_force(folder: str) -> list[tuple]:
         ready = [
             other
             for other in waiting
-            if (other["aircraft_code"], other["arrival_airport"]) == (code, row["departure_airport"])
+            if other["aircraft_code"] == code
+            if other["arrival_airport"] == row["departure_airport"]
             if other["scheduled_arrival"] + TURN <= due
         ]
         legs[own] = (own, code, own, 1, None, None)
         if ready:
-            inbound = max(ready, key=lambda other: (other["scheduled_arrival"], -other["flight_id"]))
+            inbound = max(ready, key=lambda one: (one["scheduled_arrival"], -one["flight_id"]))
             waiting.remove(inbound)
             landed, left, inherited = inbound["actual_arrival"], row["actual_departure"], None
             if landed and left:

@@ -128,7 +128,8 @@ def test_one_update_to_many_flights_writes_a_few_rows(spark, tmp_path, name):
     flights = [flight(n, "AAA-BBB", "2024-01-01 10:00", late=60) for n in range(100_000)]
     updates = [update(n, "2024-03-20 10:00", row) for n, row in enumerate(flights)]
     tables = write_tables(tmp_path / "tables", flight_updates=updates)
-    source, target = Deliveries(tmp_path / "in", tables, STREAMED[name], 1).deliver(1), tmp_path / "out"
+    source = Deliveries(tmp_path / "in", tables, STREAMED[name], files=1).deliver(1)
+    target = tmp_path / "out"
     getattr(streaming, name)(spark, source, target)
     files = set(target.rglob("*.parquet"))
 

@@ -1,4 +1,4 @@
-"""Reloads in a catalog, the nightly run and the erasure of old tickets, as other readers see them."""
+"""Catalog reloads, the nightly run and the erasure of old tickets, as other readers see them."""
 
 from datetime import date, datetime
 
@@ -28,7 +28,7 @@ def nightly_mart(folder: str):
     return run_sql(
         MART,
         folder,
-        flights=run_sql(f"FROM flights WHERE flight_id NOT IN ({unsound})", folder, flights=flights),
+        flights=run_sql(f"FROM new WHERE flight_id NOT IN ({unsound})", folder, new=flights),
         bookings=run_sql(SQL["booking_export_merge"], folder),
         ticket_flights=run_sql("SELECT DISTINCT * FROM ticket_flights", folder),
     )

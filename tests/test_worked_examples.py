@@ -103,7 +103,7 @@ def test_a_quarter_of_the_equator_is_beyond_range(spark, tmp_path):
         tmp_path,
         aircrafts_data=AIRCRAFT,
         airports_data=[(code, named(code), named(code), point) for code, point in places.items()],
-        flights=[flight(n, f"AAA-{to}", None, aircraft=code) for n, (to, code) in enumerate(routes)],
+        flights=[flight(n, f"AAA-{to}", None, aircraft=by) for n, (to, by) in enumerate(routes)],
     )
     [found] = queries()["routes_beyond_aircraft_range"](spark, source).collect()
     quarter = pytest.approx(6371 * math.pi / 2, abs=0.1)
