@@ -65,11 +65,10 @@ class Contamination:
         """
         n_words = F.regexp_count(or_empty(self._text_col), F.lit(_WORD))
         return attach(
-            self._docs,
+            self._docs.withColumn("n_words", n_words.cast("long")),
             self._key,
             self._passages,
             lambda found: {
-                "n_words": n_words.cast("long"),
                 "n_hit": F.coalesce(found["n_hit"], F.lit(0)).cast("long"),
                 "item_ids": F.coalesce(found["item_ids"], F.array()),
                 "passages": F.coalesce(found["passages"], F.array()),
@@ -146,7 +145,7 @@ def _hits(corpus: DataFrame, windows: DataFrame, shortest: int) -> DataFrame:
         .join(F.broadcast(openings), "opening")
         .withColumn("window", F.slice("words", F.col("start") + 1, F.col("length")))
         .join(F.broadcast(windows), "window")
-        .select("key", "start", "length", "items")
+        .select("key", "start", F.size("window").alias("length"), "items")
     )
 
 

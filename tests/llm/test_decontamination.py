@@ -17,6 +17,7 @@ BENCHMARK = [
     (10, "Éa b_c"),
     (11, "x y x y x y x y x y x"),
     (None, "orphan"),
+    (14, "orphan and some more words"),
     (12, " ... "),
     (13, None),
 ]
