@@ -28,9 +28,9 @@ LEDGER_SCHEMA = (
 
 @dataclass(frozen=True)
 class SecretRule:
-    """A Java pattern whose `group` is a secret if it has at least `min_length` characters.
+    """A Java pattern whose match is a finding if its `group` has at least `min_length` characters.
 
-    The group must end where the match ends. `needs` is a literal that every match holds.
+    `needs` is a literal that every match holds, so that other texts need not be searched.
     """
 
     kind: str
@@ -55,7 +55,7 @@ class SecretRule:
         )
 
 
-# Values assigned to a telling name, cloud access key ids, and long hexadecimal strings.
+# Assignments to a telling name, cloud access key ids, and long hexadecimal strings.
 BASE_RULES = (
     SecretRule(
         "assign",
@@ -75,8 +75,8 @@ FORMAT_RULES = (
         needs="PRIVATE KEY",
     ),
     SecretRule("web_token", r"(?<![\w-])eyJ[\w-]{8,}+\.[\w-]{8,}+\.[\w-]{8,}+", needs="eyJ"),
-    SecretRule("bearer", r"Bearer ([\w.~+/=-]+)", group=1, min_length=20, needs="Bearer "),
-    SecretRule("url_password", r"://[^\s:/@]++:([^\s/@]++)(?=@)", group=1, needs="://"),
+    SecretRule("bearer", r"Bearer [\w.~+/=-]{20,}", needs="Bearer "),
+    SecretRule("url_password", r"(?<=://)[^\s:/@]++:[^\s/@]++(?=@)", needs="://"),
 )
 
 

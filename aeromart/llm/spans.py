@@ -16,9 +16,9 @@ LEAD_CHARACTERS = 64
 def matches(text: Column, pattern: str, group: int = 0, needs: str = "") -> Column:
     """The leftmost matches that do not overlap, each with `start`, `end`, `value` and `lead`.
 
-    The value is the `group`, which must end where the match does, and the lead is the end of the
-    text since the match before. Texts that lack the literal `needs` are not searched. The pattern
-    must not match the empty text. A null text has no matches.
+    The value is the match's `group`, and the lead is the end of the text since the match before.
+    Texts that lack the literal `needs` are not searched. The pattern must not match the empty
+    text. A null text has no matches.
 
     Spark reports no places of matches, so they are summed up from the matches and their gaps.
     """
@@ -26,20 +26,18 @@ def matches(text: Column, pattern: str, group: int = 0, needs: str = "") -> Colu
     def locate(found: Column, gaps: Column) -> Column:
         steps = F.transform(found, lambda match, at: F.length(F.get(gaps, at)) + F.length(match))
         values = F.regexp_extract_all(text, F.lit(pattern), group) if group else found
-        placed = F.zip_with(
+        ended = F.zip_with(
             running(steps, operator.add),
             values,
-            lambda end, value: F.struct(
-                (end - F.length(value)).alias("start"), end.alias("end"), value.alias("value")
-            ),
-        )
-        return F.transform(
-            placed,
-            lambda match, at: match.withField(
-                "lead", F.right(F.get(gaps, at), F.lit(LEAD_CHARACTERS))
-            ),
+            lambda end, value: F.struct(end.alias("end"), value.alias("value")),
         )
 
+        def completed(match: Column, at: Column) -> Column:
+            match = match.withField("start", match["end"] - F.length(F.get(found, at)))
+            return match.withField("lead", F.right(F.get(gaps, at), F.lit(LEAD_CHARACTERS)))
+
+        return F.transform(ended, completed)
+
     def locate_any(found: Column) -> Column:
         located = bind(F.split(text, pattern), lambda gaps: locate(found, gaps))
         return F.when(F.size(found) > 0, located)

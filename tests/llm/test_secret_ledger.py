@@ -23,7 +23,7 @@ def brute_force(text: str | None) -> list[tuple]:
         ("hex", re.compile("[0-9a-f]+"), 0, 24),
     ]
     spans = [
-        (kind, *match.span(group))
+        (kind, *match.span())
         for kind, pattern, group, least in rules
         for match in pattern.finditer(text or "")
         if len(match[group]) >= least
@@ -47,10 +47,10 @@ def test_standard_formats_are_found(spark, tmp_path):
     secrets = {
         "private_key": "-----BEGIN TEST PRIVATE KEY-----\nmadeup\n-----END TEST PRIVATE KEY-----",
         "web_token": "eyJmadeupmadeup.madeupmadeup.madeupmadeup",
-        "bearer": "made-up-made-up-made-up",
-        "url_password": "madeup",
+        "bearer": "Bearer made-up-made-up-made-up",
+        "url_password": "me:madeup",
     }
-    text = "{}, {} Bearer {} x://me:{}@a.test".format(*secrets.values())
+    text = "{}, {} {} x://{}@a.test".format(*secrets.values())
     docs = documents(spark, [(1, text)])
     (row,) = SecretLedger(spark, str(tmp_path)).scan(docs, FORMAT_RULES).collect()
     assert {kind: text[start:end] for kind, start, end in row.spans} == secrets
