@@ -32,7 +32,9 @@ class Contamination:
 
     Null and empty texts have no words, as documents and as items. An item with a null id marks
     words but is not listed, and one that is repeated is listed once. Every row of `docs` is judged
-    by its own text, also where ids are null or repeated. An empty benchmark hits nothing.
+    by its own text, also where ids are null or repeated. An empty benchmark hits nothing, and no
+    rows give none. Texts of any length are read whole. Other columns stay, whatever their names,
+    but for those that a result replaces.
 
     The windows are measured first. If they exceed `max_broadcast_bytes`, the corpus is read once
     for each part of that size.

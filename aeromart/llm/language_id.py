@@ -63,6 +63,7 @@ def identify_languages(
     A text that is null, has no letters or fits no language of the model has a null language and
     confidence 0, whatever else is known. A null or empty declaration or host is no evidence. Ties
     go to the first language in the alphabet. Repeated rows each vote, and no rows give none.
+    Texts of any length are read whole, and columns that are not named play no part.
     """
     unknown = F.lit(None).cast("string")
     host = F.regexp_replace(F.lower(unknown if host is None else host), r"^.*@|\.?(:\d*)?$", "")
@@ -70,7 +71,7 @@ def identify_languages(
         F.struct(*carry).alias("carried"),
         or_empty(text).alias("text"),
         language_code(unknown if declared is None else declared).alias("declared"),
-        F.nullif(host, F.lit("")).alias("host"),
+        or_empty(host).alias("host"),
     )
     names = F.lit(model.languages).cast("array<string>")
 
@@ -112,7 +113,7 @@ class _Priors:
 
     def by_host(self, tallies: DataFrame) -> DataFrame:
         """Each host with the votes of its suffix, of its domain and of itself."""
-        named = tallies.dropna(subset="host").withColumns(
+        named = tallies.where(F.col("host") != "").withColumns(
             {"suffix": _suffix(), "domain": F.substring_index("host", ".", -2)}
         )
         hosts = self.summed(named, "host_votes", *_LEVELS)

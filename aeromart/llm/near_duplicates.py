@@ -52,7 +52,8 @@ class NearDuplicates:
 
     A null, empty or blank text has an empty set and is a group of its own. Repeated rows, and rows
     with a null id, are grouped by their texts like any other. No rows give none. `tile_places`
-    bounds the memory of a task and has no effect on the result.
+    bounds the memory of a task and has no effect on the result. Texts of any length are read whole,
+    and other columns play no part, whatever their names.
     """
 
     def __init__(

@@ -27,7 +27,7 @@ def pack(
 
     Each `length` must be from 1 to `capacity`. The `order` columns decide which of equally long
     pieces takes which place; rows that are equal in them, null included, get places of their own
-    all the same. No rows give none.
+    all the same. No rows give none. Columns under the names of the new ones are replaced.
     """
     pieces = materialize(pieces.drop("sequence_id", "offset"), "pieces")
     places = _places(pieces.sparkSession, plan_sequences(_histogram(pieces, capacity)))

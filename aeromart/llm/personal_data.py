@@ -109,7 +109,8 @@ class PersonalData:
     Null and empty texts hold none, and no rows give none. Every row is judged by its own text,
     also where ids are null or repeated. An identifier supports a pattern once, however often it is
     copied. `patterns` lists each trusted `phrase` with its `confidence`. Scratch tables hold
-    hashes of the identifiers, not the identifiers.
+    hashes of the identifiers, not the identifiers. Texts of any length are read whole. Other
+    columns stay, whatever their names, but for one that a result replaces.
     """
 
     def __init__(

@@ -106,7 +106,8 @@ class SecretLedger:
 
         The other columns, such as path and commit, are only carried along and may be null or
         repeated. Spans are in text order, then in the order of `rules`; findings of other rules in
-        the ledger are left out. A null text is the empty one, and no rows give none.
+        the ledger are left out. A null text is the empty one, and no rows give none. Texts of any
+        length are read whole. Columns named `blob` or `spans` are replaced.
         """
         if not rules:
             raise ValueError("a scan needs at least one rule")

@@ -59,7 +59,8 @@ def assign_shards(
 
     A size that is null or below 1 counts as 1. Rows equal in key and id, null included, get
     consecutive slots of one shard. Few records leave shards empty, and no rows give none.
-    `records` is read twice and must give the same rows both times.
+    Columns named `shard` or `slot` are replaced. `records` is read twice and must give the same
+    rows both times.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")

@@ -41,7 +41,8 @@ def token_pieces(
     A document is its text's ids and then `end_id`, so a null or empty text is one token. Only one
     of more than `capacity` tokens is cut, and all its pieces but the first are full. Rows with
     null or repeated ids each get their pieces, and no rows give none. `tokenizer_file` is in the
-    format of the `tokenizers` package, and is sent along to the executors.
+    format of the `tokenizers` package, and is sent along to the executors. Texts of any length are
+    read whole, and other columns play no part.
     """
     if capacity < 1:
         raise ValueError("a sequence must hold at least one token")

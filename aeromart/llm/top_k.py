@@ -44,7 +44,7 @@ def top_inner_products(
 
     A row takes no part if its id, its vector or a component is null, or if its norm reaches 2^31,
     where scores might not fit a long. Short vectors are padded with zeros. Of rows that share
-    an id, the one with the smallest vector stands for all.
+    an id, the one with the smallest vector stands for all. Other columns play no part.
     """
     if k < 1:
         raise ValueError("k must be at least 1")

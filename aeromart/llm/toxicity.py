@@ -88,7 +88,8 @@ class ToxicityModel:
     ) -> DataFrame:
         """For every row the `carry` columns and a `score` from 0 to 1 of its whole text.
 
-        A null or empty text scores like any other without cues, and no rows give none.
+        A null or empty text scores like any other without cues, and no rows give none. A long one
+        cannot dilute its cues. Repeated rows score alike, and other columns play no part.
         """
         model = docs.sparkSession.sparkContext.broadcast((self.cues, self.weights))
 

@@ -79,6 +79,7 @@ def judge_urls(
 
     A null or malformed address has an empty host and path, and is judged with its like. Repeated
     rows each count and each come back. Without any labels every purity is 0; no rows give none.
+    Addresses may have any length. Columns under the names of the new ones are replaced.
     """
     url = F.col(url_col)
     parts = [host_of(url).alias("host"), _shape(path_of(url), settings.depth).alias("shape")]
