@@ -1,7 +1,9 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of the
-corpus tables. All but the last return rows with the columns of the documents.
+corpus tables. All but the last return rows with the columns of the documents, further ones
+included, whatever their names. Every stage reads texts of any length whole, and turns an empty
+table into an empty one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
