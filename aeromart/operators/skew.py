@@ -149,7 +149,8 @@ def _count(rows: DataFrame) -> int:
 def _scattered(rows: DataFrame, hot: HotGroups, keys: list[str]) -> DataFrame:
     # No random number, so that a retried task sends each row the same way. The number of the task
     # parts even rows that are copies of each other.
-    scatter = F.xxhash64(F.spark_partition_id(), *rows.columns)
+    hashable = [name for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
+    scatter = F.xxhash64(F.spark_partition_id(), *hashable)
     salt = F.when(F.isnull("pieces"), 0).otherwise(F.pmod(scatter, F.col("pieces")).cast("int"))
     return rows.join(hot.table, keys, "left").withColumn("salt", salt).drop("pieces")
 
