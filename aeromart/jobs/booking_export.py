@@ -54,6 +54,13 @@ def parse_export(lines: DataFrame) -> DataFrame:
     )
 
 
+def restated_bookings(lines: DataFrame) -> DataFrame:
+    """Each booking of an export as its last valid line has it."""
+    valid = parse_export(lines).where(F.col("outcome") == LOADED)
+    latest = latest_per_key(valid.select("line_id", *BOOKING_COLUMNS), "book_ref", ["line_id"])
+    return latest.select(BOOKING_COLUMNS)
+
+
 def booking_export_load(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:
     """Sort the export into `exported_bookings` and `rejected_export_lines`; return every outcome.
 
@@ -82,10 +89,8 @@ def booking_export_merge(spark: SparkSession, source: Source, target: Target = N
     """
     tables = open_tables(spark, source)
     table = open_target_folder(spark, target).table(spark, MERGED_BOOKINGS, MONTH)
-    valid = parse_export(tables.booking_export).where(F.col("outcome") == LOADED)
-    restated = latest_per_key(valid.select("line_id", *BOOKING_COLUMNS), "book_ref", ["line_id"])
     with scratch_tables("restated-bookings") as store:
-        changed = store(restated.select(BOOKING_COLUMNS))
+        changed = store(restated_bookings(tables.booking_export))
         if table.exists():
             compared = _with_outcome(changed, thinned_to(table.read(), changed, "book_ref"))
             changed = store(compared.where(F.col("outcome") != "unchanged").drop("outcome"))

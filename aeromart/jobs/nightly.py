@@ -6,15 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aeromart.functions import zero_if_null
-from aeromart.jobs.booking_export import MERGED_BOOKINGS, booking_export_load, booking_export_merge
+from aeromart.jobs.booking_export import booking_export_load, restated_bookings
 from aeromart.jobs.cleaning import CLEAN_FLIGHTS, flight_validation, ticket_flights_without_repeats
-from aeromart.jobs.flight_changes import flights_upsert
 from aeromart.jobs.mart import MART_TABLE
 from aeromart.plans.dimensions import with_airport_name
-from aeromart.plans.facts import with_sales
+from aeromart.plans.facts import apply_updates, winning_updates, with_sales
 from aeromart.plans.mart.combined import MART_INPUTS, mart_rows
 from aeromart.session import run_side_by_side
-from aeromart.sources import Source, Tables, Target, open_tables, open_target_folder
+from aeromart.sources import ScratchTable, Source, Tables, Target, open_tables, open_target
 
 _TOTALS = ("num_of_flights", "num_of_passengers")
 
@@ -26,31 +25,34 @@ class UnsoundMartError(RuntimeError):
 def nightly_warehouse_run(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:
     """Take in both feeds, clean the tables, and publish the mart as `aggregates` if it is sound.
 
-    Flights are updated before they are validated, so an update can mend or spoil one. Unsound
-    flights and bad export lines are quarantined with their reasons and stop nothing. Each step
-    stores the tables of the job of its name, and can be repeated. Until the new mart has passed
-    its checks, readers see the earlier one. Returns the published mart.
+    Flights are updated before they are validated, so an update can mend or spoil one. The mart is
+    built from `clean_flights`, `clean_bookings` and `distinct_ticket_flights`; what is unsound goes
+    to `quarantined_flights` and `rejected_export_lines` and stops nothing. Every table is replaced
+    from the source alone, so earlier and stopped runs leave no trace. Until the new mart has
+    passed its checks, readers see the earlier one. Returns the published mart.
     """
     tables = open_tables(spark, source).check([*MART_INPUTS, "flight_updates", "booking_export"])
-    folder = open_target_folder(spark, target)
+    store = open_target(spark, target)
 
     def flights() -> DataFrame:
-        updated = tables.with_tables(flights=flights_upsert(spark, tables, folder))
-        flight_validation(spark, updated, folder)
-        return folder.read(spark, CLEAN_FLIGHTS)
+        with ScratchTable(winning_updates(tables.flight_updates), "winning-updates") as winners:
+            updated = apply_updates(tables.flights, winners)
+            flight_validation(spark, tables.with_tables(flights=updated), store)
+        return store.read_as(spark, CLEAN_FLIGHTS, tables.flights.schema)
 
     def bookings() -> DataFrame:
-        booking_export_load(spark, tables, folder)
-        booking_export_merge(spark, tables, folder)
-        return folder.read(spark, MERGED_BOOKINGS)
+        booking_export_load(spark, tables, store)
+        restated = restated_bookings(tables.booking_export)
+        untouched = tables.bookings.join(restated, "book_ref", "left_anti")
+        return store.replace(untouched.unionByName(restated), "clean_bookings")
 
     def ticket_flights() -> DataFrame:
-        return ticket_flights_without_repeats(spark, tables, folder)
+        return ticket_flights_without_repeats(spark, tables, store)
 
     steps = (flights, bookings, ticket_flights)
-    cleaned = dict(run_side_by_side(spark, lambda step: (step.__name__, step()), steps))
-    cleaned = tables.with_tables(**cleaned)
-    return folder.replace(mart_rows(cleaned), MART_TABLE, partial(check_mart, tables=cleaned))
+    stored = run_side_by_side(spark, lambda step: (step.__name__, step()), steps)
+    cleaned = tables.with_tables(**dict(stored))
+    return store.replace(mart_rows(cleaned), MART_TABLE, partial(check_mart, tables=cleaned))
 
 
 def check_mart(mart: DataFrame, tables: Tables) -> None:

@@ -24,11 +24,11 @@ def reloaded_mart(folder: str, first: date, last: date):
 
 def nightly_mart(folder: str):
     flights = run_sql(SQL["flights_upsert"], folder)
-    unsound = f"SELECT flight_id FROM ({SQL['flight_validation']})"
+    sound = f"FROM flights ANTI JOIN ({SQL['flight_validation']}) USING (flight_id)"
     return run_sql(
         MART,
         folder,
-        flights=run_sql(f"FROM new WHERE flight_id NOT IN ({unsound})", folder, new=flights),
+        flights=run_sql(sound, folder, flights=flights),
         bookings=run_sql(SQL["booking_export_merge"], folder),
         ticket_flights=run_sql("SELECT DISTINCT * FROM ticket_flights", folder),
     )
@@ -117,6 +117,12 @@ def test_a_second_night_doubles_nothing(spark, request, tmp_path, tables):
     assert sizes[0] == sizes[1] and all(sizes[0]) == (tables == "medium")
 
 
+def test_a_night_in_a_catalog_owes_nothing_to_the_night_before(spark, small, awkward, database):
+    for folder in (small, awkward):
+        jobs.nightly_warehouse_run(spark, folder, CatalogStore(database))
+    assert_same_rows(spark.table(f"{database}.aggregates"), nightly_mart(awkward))
+
+
 def test_a_mart_that_fails_a_check_is_not_published(spark, awkward, tmp_path, monkeypatch):
     mart = jobs.nightly_warehouse_run(spark, awkward, tmp_path)
     with pytest.raises(nightly.UnsoundMartError, match="several rows"):
