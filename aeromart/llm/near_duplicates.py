@@ -3,7 +3,8 @@
 1. Documents with equal shingle sets become one node.
 2. Nodes whose registers agree in a band share a bucket.
 3. Each node is compared with a single hub from its buckets. This joins up groups of near copies
-   of any size in linear time, and is repeated while it thins out crowded buckets.
+   of any size in linear time. Crowded buckets try their most central member next, and then
+   further hubs for as long as that thins them out.
 4. Where buckets stay crowded, as those of a common passage do, shingles are counted. A node that
    shares too few with the rest of the crowd can have no link there, and leaves them.
 5. Buckets that still hold unlinked nodes are cut into tiles of bounded size, in which those nodes
@@ -22,7 +23,7 @@ from itertools import count
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -193,7 +194,8 @@ class _Search:
             earlier, crowd = crowd, self._crowd(members)
             if not crowd or (earlier is not None and crowd > 0.8 * earlier):
                 break
-            links = links.union(self._confirmed(self._hub_tiles(members)))
+            retried = members if turn else self._with_central_hubs(members)
+            links = links.union(self._confirmed(self._hub_tiles(retried)))
         if crowd:
             members = self._still_open(self._without_loners(members), labels, turn)
         links = links.union(self._confirmed(self._bucket_tiles(members)))
@@ -251,6 +253,19 @@ class _Search:
     def _crowd(self, members: DataFrame) -> int:
         return members.where(self._is_crowded() & (F.col("label") != F.col("hub_label"))).count()
 
+    def _with_central_hubs(self, members: DataFrame) -> DataFrame:
+        """Each node of a crowd, with the one in its buckets that has the most company overall."""
+        crowded = members.where(self._is_crowded())
+        company = F.sum(F.col("settled") + F.col("strays")).over(Window.partitionBy("node"))
+        central = F.max(F.struct("company", "node", "label")).alias("central")
+        hubs = self.store(crowded.withColumn("company", company).groupBy("bucket").agg(central))
+        best = F.max("central")
+        return (
+            salted_join(crowded, hubs, ["bucket"])
+            .groupBy("node", "label")
+            .agg(best["node"].alias("hub"), best["label"].alias("hub_label"))
+        )
+
     def _without_loners(self, members: DataFrame) -> DataFrame:
         """Two sets are only similar if each has that share of its shingles in the other."""
         crowd = self.store(members.where(self._is_crowded()).select("node", "label").distinct())

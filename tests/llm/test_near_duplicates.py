@@ -33,6 +33,11 @@ def brute_force(rows: list[tuple]) -> Counter:
     )
 
 
+def edited(words: list[str], seed: int, edits: int) -> list[str]:
+    places = random.Random(seed).sample(range(len(words)), edits)
+    return [f"new{seed}" if at in places else word for at, word in enumerate(words)]
+
+
 def sketches_of(texts: list[list[str]]) -> Sketches:
     sets = shingle_sets(pa.array(map(" ".join, texts)), 5)
     return Sketches.of(sketch(sets), list(map(len, sets)))
@@ -71,10 +76,6 @@ def test_odd_rows_chains_and_the_exact_threshold(spark):
 
 
 def test_crowded_buckets_lose_no_link(spark, as_if_huge):
-    def edited(words: list[str], seed: int, edits: int) -> list[str]:
-        places = random.Random(seed).sample(range(len(words)), edits)
-        return [f"new{seed}" if at in places else word for at, word in enumerate(words)]
-
     texts = [edited(prose(1, 120), seed, 1 + seed % 5) for seed in range(90)]
     texts += [prose(2, 60) + prose(100 + seed // 2, 12 + seed % 13) for seed in range(90)]
     texts += [prose(3, 30)] * 90
@@ -84,8 +85,16 @@ def test_crowded_buckets_lose_no_link(spark, as_if_huge):
     assert Counter(map(tuple, groups.collect())) == brute_force(rows)
 
 
-def test_a_common_passage_sets_no_crowd_against_itself(spark, monkeypatch):
-    rows = [(n, " ".join(prose(0, 100) + prose(n + 1, 40))) for n in range(400)]
+@pytest.mark.parametrize(
+    ("texts", "n_groups"),
+    [
+        ([prose(0, 100) + prose(n + 1, 40) for n in range(400)], 400),
+        ([edited(prose(0, 120), n, 3) for n in range(399)] + [prose(0, 120)], 1),
+    ],
+    ids=["a common passage", "variants that resemble only their original"],
+)
+def test_a_crowd_is_not_set_against_itself(spark, monkeypatch, texts, n_groups):
+    rows = list(enumerate(map(" ".join, texts)))
     tiled, cut = [], near_duplicates._Search._bucket_tiles
 
     def counted(search, members):
@@ -94,7 +103,7 @@ def test_a_common_passage_sets_no_crowd_against_itself(spark, monkeypatch):
 
     monkeypatch.setattr(near_duplicates._Search, "_bucket_tiles", counted)
     groups = NearDuplicates(documents(spark, rows), tile_places=2).groups()
-    assert groups.where("kept").count() == len(rows) > sum(tiled)
+    assert groups.where("kept").count() == n_groups and sum(tiled) < len(rows)
 
 
 def test_no_documents_give_no_groups(spark):
