@@ -11,7 +11,6 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,17 +30,23 @@ class Training:
     Of the terms in at least `min_texts` confirmed texts, the `max_terms` most frequent are counted
     in the whole corpus. A cue is a term whose texts are toxic in `min_precision` of all cases by
     those counts, with a G statistic of at least `min_evidence`; the `max_cues` surest are kept.
-    Weights are fitted on two samples of about `sample_rows` texts, confirmed and unlabelled ones.
+    Weights are fitted on a sample of the confirmed texts and one of the unlabelled. Each is drawn
+    to hold no more than `sample_rows` texts, nor more than `sample_cues` cues in all.
     """
 
     min_texts: int = 2
     max_terms: int = 1 << 20
     min_precision: float = 0.5
     min_evidence: float = 10.0
-    max_cues: int = 4096
+    max_cues: int = 1 << 16
     sample_rows: int = 50_000
+    sample_cues: int = 2_000_000
     penalty: float = 1e-4
 
+    def fraction(self, texts: int, texts_per_cue: np.ndarray) -> float:
+        """The share of so many texts that a sample may take."""
+        return 1 / max(1, texts / self.sample_rows, int(texts_per_cue.sum()) / self.sample_cues)
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -66,22 +71,19 @@ class ToxicityModel:
         """
         if not 0 < prior < 1:
             raise ValueError("the class prior must lie between 0 and 1")
-        share = toxic.sparkSession.sparkContext.broadcast
         toxic, corpus = (
             rows.select(or_empty(text_col).alias("text")) for rows in (toxic, unlabelled)
         )
         with ScratchTable(toxic, "toxic-texts") as toxic:
             n_toxic, n_corpus = toxic.count(), corpus.count()
-            if n_toxic and n_corpus:
-                terms, in_toxic = _frequent_terms(toxic, training)
-                in_corpus = _texts_with(share(terms), corpus)
-                cues = terms[_surest(in_toxic, n_toxic, in_corpus, n_corpus, prior, training)]
-                positive = _examples(toxic, training.sample_rows / n_toxic, share(cues))
-                mixed = _examples(corpus, training.sample_rows / n_corpus, share(cues))
-                if positive.count and mixed.count:
-                    weights = fit_weights(positive, mixed, len(cues), prior, training.penalty)
-                    return cls(cues, weights)
-        return cls(np.empty(0, np.int64), np.log([prior / (1 - prior)]))
+            terms, in_toxic = _frequent_terms(toxic, training)
+            in_corpus = _texts_with(terms, corpus)
+            kept = _surest(in_toxic, n_toxic, in_corpus, n_corpus, prior, training)
+            positive = _examples(toxic, terms[kept], training.fraction(n_toxic, in_toxic[kept]))
+            mixed = _examples(corpus, terms[kept], training.fraction(n_corpus, in_corpus[kept]))
+        if not positive.count or not mixed.count:
+            return cls(terms[:0], np.log([prior / (1 - prior)]))
+        return cls(terms[kept], fit_weights(positive, mixed, len(kept), prior, training.penalty))
 
     def score(
         self, docs: DataFrame, carry: list[Column | str], text_col: str = "text"
@@ -150,8 +152,9 @@ def _frequent_terms(toxic: DataFrame, training: Training) -> tuple[np.ndarray, n
     return frequent["term"].to_numpy(), frequent["texts"].to_numpy()
 
 
-def _texts_with(terms: Broadcast, corpus: DataFrame) -> np.ndarray:
-    """The number of texts that hold each of the sorted `terms`."""
+def _texts_with(sorted_terms: np.ndarray, corpus: DataFrame) -> np.ndarray:
+    """The number of texts that hold each term."""
+    terms = corpus.sparkSession.sparkContext.broadcast(sorted_terms)
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         texts = np.zeros(len(terms.value), np.int64)
@@ -186,8 +189,9 @@ def _surest(
     return np.sort(passing[np.argsort(-evidence[passing], kind="stable")[: training.max_cues]])
 
 
-def _examples(texts: DataFrame, fraction: float, cues: Broadcast) -> Examples:
+def _examples(texts: DataFrame, sorted_cues: np.ndarray, fraction: float) -> Examples:
     """A sample of `texts`, of which only the numbers of their cues are collected."""
+    cues = texts.sparkSession.sparkContext.broadcast(sorted_cues)
 
     def list_cues(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_slices(batches):

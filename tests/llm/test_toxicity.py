@@ -47,6 +47,17 @@ def test_toxic_texts_hidden_among_the_unlabelled_are_found(spark):
     assert model.score(documents(spark, []), ["doc_id"]).isEmpty()
 
 
+def test_a_much_copied_toxic_text_does_not_crowd_out_the_others(spark):
+    copied = " ".join([*prose(0, 5000), INSULTS[0]])
+    toxic = [copied] * 250 + [text(n, True) for n in range(100)]
+    corpus = [copied] * 500 + [text(n, n % 5 == 0) for n in range(100, 1100)]
+    toxic, corpus = (documents(spark, list(enumerate(texts))) for texts in (toxic, corpus))
+    model = ToxicityModel.train(toxic, corpus, 7 / 15, training=Training(sample_cues=500_000))
+    cases = [(n % 2, text(n, n % 2)) for n in range(2000, 2040)] + [(1, copied)]
+    scored = model.score(documents(spark, cases), ["doc_id"]).collect()
+    assert all((row.score >= 0.5) == row.doc_id for row in scored)
+
+
 @pytest.mark.parametrize("confirmed", [[], [(1, None), (2, "")]])
 def test_without_anything_to_learn_from_every_score_is_the_prior(spark, confirmed):
     docs = documents(spark, [(1, "some words"), (2, None)])
