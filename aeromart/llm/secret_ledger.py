@@ -118,8 +118,9 @@ class SecretLedger:
         paths = materialize(versions.select(blob, path), "blob-paths")
 
         with ScratchTable(self._unseen(paths, rules), "unseen-blobs") as unseen:
-            if not unseen.isEmpty():
-                self._record(versions.select(blob, text), unseen, rules)
+            if due := unseen.count():
+                are_few = 2 * due < paths.count() and is_small(unseen)
+                self._record(_one_copy_each(versions.select(blob, text), unseen, are_few), rules)
 
         found = salted_join(paths, materialize(self._spans(rules), "secrets"), ["blob"], "left")
         return found.select(
@@ -136,13 +137,7 @@ class SecretLedger:
         blobs = paths.select("blob").distinct().join(seen, "blob", "left")
         return blobs.select("blob", missing.alias("rule_versions")).where(F.size(missing) > 0)
 
-    def _record(self, texts: DataFrame, unseen: DataFrame, rules: Sequence[SecretRule]) -> None:
-        """Scan one copy of each unseen blob. While those are few, no other text is shuffled."""
-        if is_small(unseen):
-            due = texts.join(F.broadcast(unseen), "blob").dropDuplicates(["blob"])
-        else:
-            due = texts.dropDuplicates(["blob"]).join(unseen, "blob")
-
+    def _record(self, due: DataFrame, rules: Sequence[SecretRule]) -> None:
         def if_due(rule: SecretRule) -> Column:
             is_due = F.array_contains("rule_versions", rule.version)
             return F.when(is_due, rule.findings(F.col("text"))).otherwise(F.array())
@@ -161,5 +156,12 @@ class SecretLedger:
         )
 
 
+def _one_copy_each(texts: DataFrame, unseen: DataFrame, are_few: bool) -> DataFrame:
+    """The text of each unseen blob. While those are few, no other text is shuffled."""
+    if are_few:
+        return texts.join(F.broadcast(unseen), "blob").dropDuplicates(["blob"])
+    return texts.dropDuplicates(["blob"]).join(unseen, "blob")
+
+
 def _versions(rules: Sequence[SecretRule]) -> list[str]:
     return [rule.version for rule in rules]
