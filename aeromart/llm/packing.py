@@ -16,7 +16,6 @@ from aeromart.llm.packing_plan import Plan, plan_sequences
 from aeromart.operators.sizes import shuffle_partitions
 from aeromart.sources import materialize
 
-_LOTS_PER_TASK = 4
 _PLACE_FIELDS = ("first_rank", "first_sequence", "first_offset", "side_by_side")
 
 
@@ -68,7 +67,7 @@ def _ranked(pieces: DataFrame, order: tuple[str, ...]) -> DataFrame:
 
     Pieces are dealt into even lots and counted there, so a common length burdens no single task.
     """
-    lots = _LOTS_PER_TASK * shuffle_partitions(pieces.sparkSession)
+    lots = shuffle_partitions(pieces.sparkSession)
     lot = F.pmod(F.xxhash64(*order), F.lit(lots)).alias("lot")
     dealt = pieces.select(F.struct("*").alias("row"), "length", lot)
     before = F.sum("count").over(Window.partitionBy("length").orderBy("lot")) - F.col("count")
