@@ -11,7 +11,8 @@
    are compared with all others. So no candidate is capped, and no list of all pairs is made.
 
 A comparison first estimates the similarity from the sketches, corrected for collisions, and then
-confirms it on the full sets. Only the texts of the pairs that pass the estimate are moved.
+confirms it on the full sets. The corpus is read twice: to sketch it, and to fetch the texts of the
+nodes that share a bucket.
 """
 
 from collections.abc import Callable, Iterable, Iterator
@@ -187,7 +188,8 @@ class _Search:
     def labels(self) -> DataFrame:
         """The `component` of every `node` that has a link."""
         members = self.store(self._shared_buckets())
-        links, crowd = self._confirmed(self._hub_tiles(members)), None
+        texts = self._texts_of(members)
+        links, crowd = self._confirmed(self._hub_tiles(members), texts), None
         for turn in count():
             labels = connected_components(links, self.store)
             members = self._still_open(members, labels, turn)
@@ -195,10 +197,10 @@ class _Search:
             if not crowd or (earlier is not None and crowd > 0.8 * earlier):
                 break
             retried = members if turn else self._with_central_hubs(members)
-            links = links.union(self._confirmed(self._hub_tiles(retried)))
+            links = links.union(self._confirmed(self._hub_tiles(retried), texts))
         if crowd:
-            members = self._still_open(self._without_loners(members), labels, turn)
-        links = links.union(self._confirmed(self._bucket_tiles(members)))
+            members = self._still_open(self._without_loners(members, texts), labels, turn)
+        links = links.union(self._confirmed(self._bucket_tiles(members), texts))
         return connected_components(links, self.store)
 
     @property
@@ -266,10 +268,10 @@ class _Search:
             .agg(best["node"].alias("hub"), best["label"].alias("hub_label"))
         )
 
-    def _without_loners(self, members: DataFrame) -> DataFrame:
+    def _without_loners(self, members: DataFrame, texts: DataFrame) -> DataFrame:
         """Two sets are only similar if each has that share of its shingles in the other."""
         crowd = self.store(members.where(self._is_crowded()).select("node", "label").distinct())
-        shingles = self.store(_shingles(self._texts_of(crowd).join(crowd, "node"), self.width))
+        shingles = self.store(_shingles(texts.join(crowd, "node"), self.width))
         is_shared = (F.min("label") != F.max("label")).alias("is_shared")
         shared = self.store(shingles.groupBy("shingle").agg(is_shared).where("is_shared"))
         least = F.col("size") * self.similarity.numerator
@@ -315,14 +317,13 @@ class _Search:
             )
         )
 
-    def _confirmed(self, tiled: DataFrame) -> DataFrame:
+    def _confirmed(self, tiled: DataFrame, texts: DataFrame) -> DataFrame:
         """The stored links within tiles."""
         tiled = self.store(tiled)
         sketched = salted_join(tiled, self.nodes.select("node", "size", "sketch"), ["node"])
         propose = partial(tiles.propose, similarity=self.similarity, band_width=self._band_width)
         candidates = self.store(_per_tile(sketched, propose, tiles.CANDIDATES))
-
-        with_texts = salted_join(candidates, self._texts_of(candidates), ["node"])
+        with_texts = salted_join(candidates, texts, ["node"])
         verify = partial(tiles.verify, similarity=self.similarity, width=self.width)
         return self.store(_per_tile(with_texts, verify, tiles.LINKS))
 
