@@ -126,7 +126,9 @@ def _occurrences(
     cells = []
     for kind in hashes:
         places = known.searchsorted(kind)
-        is_known = (known.searchsorted(kind, "right") > places)[words]
+        is_known = places < len(known)
+        is_known[is_known] = known[places[is_known]] == kind[is_known]
+        is_known = is_known[words]
         cells.append(rows[is_known] * len(known) + places[words[is_known]])
     return Examples(*np.divmod(sorted_distinct(np.concatenate(cells)), max(1, len(known))), count)
 
