@@ -335,5 +335,6 @@ class _Search:
 
 
 def _per_tile(rows: DataFrame, step: Callable, schema: pa.Schema) -> DataFrame:
-    ordered = rows.repartition("tile").sortWithinPartitions("tile")
+    """Ranges even out the tasks' rows, where a hash would let large tiles fall together."""
+    ordered = rows.repartitionByRange("tile").sortWithinPartitions("tile")
     return ordered.mapInArrow(step, from_arrow_schema(schema))
