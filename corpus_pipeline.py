@@ -43,13 +43,14 @@ def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str)
         .groupBy("key")
         .agg(F.min(F.when(is_sure, F.col("language"))).alias("language"))
     )
+    lang = F.col("lang")
     decided = attach(
         docs,
         key,
         materialize(changes, "language-changes"),
-        lambda change: {"lang": F.when(change.isNull(), docs.lang).otherwise(change["language"])},
+        lambda change: {"lang": F.when(change.isNull(), lang).otherwise(change["language"])},
     )
-    return decided.where(F.col("lang").isNotNull())
+    return decided.where(lang.isNotNull())
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
