@@ -6,7 +6,8 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aeromart.operators.sizes import broadcast_if_small
+from aeromart.operators.sizes import broadcast_if_small, is_small
+from aeromart.operators.skew import hot_groups, salted_join
 
 
 def row_key(id_col: str, text_col: str) -> Column:
@@ -27,12 +28,18 @@ def attach(
 ) -> DataFrame:
     """`rows` with the `columns` made from their row of `findings`: a struct, or null without one.
 
-    `findings` is a stored table with at most one row per value of its column `key`. Texts stay
-    where they are while it is small enough to broadcast.
+    `findings` is a stored table with at most one row per value of its column `key`, a `row_key`.
+    Texts stay where they are while it is small enough to broadcast. Beyond that, a much repeated
+    row is spread over tasks; the ids tell whether there can be one, without a pass over the texts.
     """
     key_name, found = unused_name("key"), unused_name("found")
     values = F.struct(*findings.drop("key").columns)
     packed = findings.select(F.col("key").alias(key_name), values.alias(found))
-    lookup = broadcast_if_small(packed, made_from=findings)
-    joined = rows.withColumn(key_name, key).join(lookup, key_name, "left")
+    if is_small(findings) or not hot_groups(rows.select(key["id"].alias("id")), ["id"]):
+        lookup = broadcast_if_small(packed, made_from=findings)
+        joined = rows.withColumn(key_name, key).join(lookup, key_name, "left")
+    else:
+        wrapped = rows.select(key.alias(key_name), F.struct("*").alias("row"))
+        joined = salted_join(wrapped, packed, [key_name], "left", made_from=findings)
+        joined = joined.select("row.*", found)
     return joined.withColumns(dict(columns(F.col(found)))).drop(key_name, found)

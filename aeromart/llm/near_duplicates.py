@@ -34,7 +34,6 @@ from aeromart.llm.expressions import or_empty
 from aeromart.llm.findings import attach, row_key, unused_name
 from aeromart.llm.hyperminhash import BUCKETS, REGISTER, shingle_sets, sketch
 from aeromart.operators.components import connected_components
-from aeromart.operators.sizes import broadcast_if_small
 from aeromart.operators.skew import salted_join
 from aeromart.sources import materialize, scratch_tables
 
@@ -330,8 +329,9 @@ class _Search:
     def _texts_of(self, rows: DataFrame) -> DataFrame:
         """Each node's text; stored, as Spark splits no skewed join that an aggregate feeds."""
         needed = self.nodes.select("node", "key").join(rows.select("node").distinct(), "node")
-        texts = self.texts.join(broadcast_if_small(self.store(needed)), "key")
-        return self.store(texts.select("node", "text").dropDuplicates(["node"]))
+        texts = attach(self.texts, F.col("key"), self.store(needed), lambda row: {"node": row.node})
+        wanted = texts.where(F.col("node").isNotNull()).select("node", "text")
+        return self.store(wanted.dropDuplicates(["node"]))
 
 
 def _per_tile(rows: DataFrame, step: Callable, schema: pa.Schema) -> DataFrame:
