@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from aeromart.llm.expressions import constant, count_up_to
 from aeromart.llm.findings import unused_name
 from aeromart.operators.sizes import shuffle_partitions
-from aeromart.sources import ScratchTable
+from aeromart.sources import ScratchTable, materialize
 
 # These bound what is collected: a few ranges per shard or task, and a few draws per range.
 _RANGES_PER_SHARD = 16
@@ -42,6 +42,10 @@ class _Range:
     size: int
     size_before: int
 
+    @property
+    def is_one_row_repeated(self) -> bool:
+        return self.rows > 1 and self.first == self.last
+
 
 def assign_shards(
     records: DataFrame,
@@ -58,17 +62,21 @@ def assign_shards(
     `group_slack` of a shard's size; so a key with a third of all records spans several shards.
 
     A size that is null or below 1 counts as 1. Rows equal in key and id, null included, get
-    consecutive slots of one shard. Few records leave shards empty, and no rows give none.
-    Columns named `shard` or `slot` are replaced. `records` is read twice and must give the same
-    rows both times.
+    consecutive slots of one shard. If they would fill more than a range, all records are first
+    stored with serial numbers, which then stand in for the ids. Few records leave shards empty,
+    and no rows give none. Columns named `shard` or `slot` are replaced. `records` is read twice
+    and must give the same rows both times.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")
     position = F.struct(key.alias("key"), F.shiftright(F.xxhash64(id_col), 1).alias("tie"))
     weight = F.greatest(size.cast("long"), F.lit(1))
     keys = records.select(position.alias("position"), weight.alias("size"))
+    aim = max(_RANGES_PER_SHARD * shards, _RANGES_PER_TASK * shuffle_partitions(keys.sparkSession))
     with ScratchTable(keys, "shard-keys") as stored:
-        ranges = _settle_ranges(stored, shards)
+        ranges = _settle_ranges(stored, shards, aim)
+    if any(one.is_one_row_repeated and load > 1 for one, load in zip(ranges, _loads(ranges, aim))):
+        return _by_serial_number(records, shards, key, size, group_slack)
 
     number = unused_name("range")
     layout = _layout(ranges, shards, group_slack)
@@ -84,9 +92,19 @@ def write_shards(sharded: DataFrame, folder: str) -> None:
     sharded.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(folder)
 
 
-def _settle_ranges(keys: DataFrame, shards: int) -> list[_Range]:
+def _by_serial_number(
+    records: DataFrame, shards: int, key: Column, size: Column, group_slack: float
+) -> DataFrame:
+    """Tell repeats of a row apart, by numbers that are stored and so outlast a retried task."""
+    names = key_col, size_col, serial = [unused_name(name) for name in ("key", "size", "serial")]
+    columns = dict(zip(names, (key, size, F.monotonically_increasing_id())))
+    numbered = materialize(records.withColumns(columns), "numbered-records")
+    placed = assign_shards(numbered, shards, F.col(key_col), F.col(size_col), serial, group_slack)
+    return placed.drop(*names)
+
+
+def _settle_ranges(keys: DataFrame, shards: int, aim: int) -> list[_Range]:
     """Ranges of which none is overfull, with the record at each shard's ideal end on its own."""
-    aim = max(_RANGES_PER_SHARD * shards, _RANGES_PER_TASK * shuffle_partitions(keys.sparkSession))
     splitters: set[Position] = set()
     for attempt in count():
         ranges = _measure(keys, sorted(splitters, key=_order))
@@ -114,19 +132,23 @@ def _measure(keys: DataFrame, splitters: list[Position]) -> list[_Range]:
     return ranges
 
 
+def _loads(ranges: list[_Range], aim: int) -> list[int]:
+    """How many of `aim` even ranges each would fill, by rows or by size."""
+    rows, size = sum(one.rows for one in ranges), sum(one.size for one in ranges)
+    return [math.ceil(aim * max(one.rows / rows, one.size / size)) for one in ranges]
+
+
 def _pieces_wanted(ranges: list[_Range], aim: int, at_ends: set[int]) -> list[int]:
     """How many pieces to cut each range into; 0 for those that stay."""
-    rows, size = sum(one.rows for one in ranges), sum(one.size for one in ranges)
 
-    def pieces(number: int, one: _Range) -> int:
-        load = math.ceil(aim * max(one.rows / rows, one.size / size))
-        if one.first == one.last:
+    def pieces(number: int, load: int) -> int:
+        if ranges[number].first == ranges[number].last:
             return 0
         if number in at_ends:
             return max(load, _PIECES_AT_A_SHARD_END)
         return load if load > _OVERFULL else 0
 
-    return [pieces(number, one) for number, one in enumerate(ranges)]
+    return [pieces(number, load) for number, load in enumerate(_loads(ranges, aim))]
 
 
 def _draw_splitters(

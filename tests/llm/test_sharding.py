@@ -47,6 +47,15 @@ def test_small_groups_stay_whole_and_a_hot_one_is_spread(spark):
     assert_same_rows(sharded(spark, rows[::-1], 8), placed)
 
 
+def test_a_row_repeated_to_a_third_of_the_table_is_spread_too(spark):
+    rows = [(None, 500, 10)] * 3000 + [(n, n, 10) for n in range(5000)]
+    shards = in_order(sharded(spark, rows, 8))
+    assert [len(own) for own in shards] == [1000] * 8
+    found = [row for own in shards for row in own]
+    assert Counter(row[:3] for row in found) == Counter(rows) and keeps_clashes(found)
+    assert [row.name for row in found] == sorted(name for _, name, _ in rows)
+
+
 def test_nulls_repeats_and_a_giant(spark, tmp_path):
     rows = [(None, None, None)] * 3 + [(1, 5, -4), (1, 5, -4), (2, None, 0), (3, 7, 10**12)]
     placed = sharded(spark, rows, 4)
