@@ -105,6 +105,30 @@ def salted_join(
     return rows.join(hash_if_it_fits(parents, bound), keys, how).drop("salt")
 
 
+def with_children(
+    parents: DataFrame, rows: DataFrame, keys: Sequence[str], probe: DataFrame | None = None
+) -> DataFrame:
+    """Left join `parents` to their many `rows`, spreading each hot key over several tasks.
+
+    A hot parent is known to have rows, so those of its copies that meet none are dropped. For that
+    to hold, a `probe` must have no keys that `rows` lacks.
+    """
+    keys = list(keys)
+    if spark_will_broadcast(rows):
+        return parents.join(rows, keys, "left")
+    hot = hot_groups(rows if probe is None else probe, keys)
+    if not hot:
+        return hash_if_it_fits(parents).join(rows, keys, "left")
+    children = _scattered(rows, hot, keys).withColumn("is_child", F.lit(True))
+    return (
+        hash_if_it_fits(_copied(parents, hot, keys), parents)
+        .join(children, [*keys, "salt"], "left")
+        .join(hot.table, keys, "left")
+        .where(F.col("is_child") | F.isnull("pieces"))
+        .drop("salt", "pieces", "is_child")
+    )
+
+
 def _most_pieces(rows: DataFrame) -> int:
     return _PIECES_PER_TASK * shuffle_partitions(rows.sparkSession)
 

@@ -9,14 +9,7 @@ from pyspark.sql import functions as F
 
 from aeromart.functions import day_text, percent, two_decimals_text
 from aeromart.plans.dimensions import airport_names, with_airport_name, with_listed_seats
-from aeromart.plans.facts import (
-    booked_tickets,
-    booking_day,
-    flight_day,
-    ticket_entries,
-    tickets_per_booking,
-    with_sales,
-)
+from aeromart.plans.facts import booking_entries, flight_day, with_sales
 from aeromart.plans.mart.measures import num_of_flights, num_of_passengers
 from aeromart.sources import Source, open_tables
 
@@ -44,12 +37,7 @@ def all_bookings_per_airport_day(spark: SparkSession, source: Source) -> DataFra
     each count once under a null airport.
     """
     tables = open_tables(spark, source)
-    origins = tables.flights.select("flight_id", "departure_airport")
-    ticketed = ticket_entries(booked_tickets(tables, "ticket_no"), origins, tables)
-    empty = tables.bookings.join(tickets_per_booking(tables), "book_ref", "left_anti")
-    entries = ticketed.select("date", "departure_airport", "entries").unionByName(
-        empty.select(booking_day(), F.lit(1).alias("entries")), allowMissingColumns=True
-    )
+    entries = booking_entries(tables.flights.select("flight_id", "departure_airport"), tables)
     per_code = entries.groupBy("date", "departure_airport").agg(F.sum("entries").alias("entries"))
     return _for_print(
         with_airport_name(per_code, tables)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from aeromart.functions import seconds_between, whole_seconds_between
 from aeromart.operators.latest import latest_per_key
 from aeromart.operators.sizes import hash_if_it_fits, spark_will_broadcast
-from aeromart.operators.skew import Probe, clustered_by, is_lopsided, salted_join
+from aeromart.operators.skew import Probe, clustered_by, is_lopsided, salted_join, with_children
 from aeromart.plans.dimensions import count_per_fare
 from aeromart.sources import Tables
 from aeromart.sources.schemas import FLIGHT_COLUMNS
@@ -165,19 +165,38 @@ def distinct_segments_with_ticket(
     return with_ticket(segments.distinct(), tickets, tables, how)
 
 
-def ticket_entries(tickets: DataFrame, flights: DataFrame, tables: Tables) -> DataFrame:
+def ticket_entries(
+    tickets: DataFrame, flights: DataFrame, tables: Tables, is_ticket: Column | bool = True
+) -> DataFrame:
     """An entry per segment row of each ticket, with columns of its flight; one for an empty ticket.
 
     A row stands for `entries` of them. The optional side of an outer join cannot be split, so if
-    a ticket is hot, alike segments are counted before they meet it.
+    a ticket is hot, alike segments are counted before they meet it. A row that fails `is_ticket`
+    has no segments, whatever its number.
     """
     segments = tables.ticket_flights.select(SEGMENT_KEY)
     flown = with_flight(segments, flights, tables, "left").drop("flight_id")
-    tickets = hash_if_it_fits(tickets, tables.tickets)
+    flown, entries = flown.withColumnRenamed("ticket_no", "sold_on"), F.lit(1)
     if _has_hot_ticket(tables):
-        counted = flown.groupBy(flown.columns).agg(F.count("*").alias("entries"))
-        return tickets.join(counted, "ticket_no", "left").fillna({"entries": 1})
-    return tickets.join(flown, "ticket_no", "left").withColumn("entries", F.lit(1))
+        flown = flown.groupBy(flown.columns).agg(F.count("*").alias("entries"))
+        entries = F.coalesce("entries", entries)
+    is_own = (F.col("ticket_no") == F.col("sold_on")) & is_ticket
+    joined = hash_if_it_fits(tickets, tables.tickets).join(flown, is_own, "left")
+    return joined.drop("sold_on").withColumn("entries", entries)
+
+
+def booking_entries(flights: DataFrame, tables: Tables) -> DataFrame:
+    """The `ticket_entries` of each booking with its `date`; one for a booking without tickets."""
+    days = tables.bookings.select("book_ref", booking_day())
+    numbers = tables.tickets.select("book_ref", "ticket_no")
+    # Null numbers would all meet in one task, so an empty booking is shuffled by its reference.
+    tickets = with_children(days, numbers, ["book_ref"], tables.tickets).select(
+        "date",
+        F.coalesce("ticket_no", "book_ref").alias("ticket_no"),
+        F.col("ticket_no").isNotNull().alias("is_ticket"),
+    )
+    entries = ticket_entries(tickets, flights, tables, F.col("is_ticket"))
+    return entries.drop("ticket_no", "is_ticket")
 
 
 def ticket_holders(tables: Tables) -> DataFrame:

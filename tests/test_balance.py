@@ -16,6 +16,7 @@ STEPS = {
     "distinct segments to tickets": lambda t: facts.distinct_segments_with_ticket(t, t.tickets),
     "tickets to segments": lambda t: facts.ticket_entries(t.tickets, t.flights, t),
     "tickets to bookings": lambda t: facts.booked_tickets(t, "ticket_no"),
+    "bookings to segments": lambda t: facts.booking_entries(t.flights, t),
     "segments to passes": facts.segments_and_passes,
 }
 
@@ -56,6 +57,20 @@ def test_no_task_of_eight_gets_a_quarter_of_the_rows(tables, step):
     assert largest_share(STEPS[step](tables)) < 1 / 4
 
 
+def test_bookings_without_tickets_are_spread_and_match_no_segment(tables):
+    # These references are spelled like the numbers of tickets that do have segments.
+    numbers = tables.ticket_flights.select(F.col("ticket_no").alias("book_ref")).distinct()
+    bookings = numbers.withColumns(
+        {
+            "book_date": F.lit("2024-01-01").cast("timestamp_ntz"),
+            "total_amount": F.lit(None).cast("decimal(10,2)"),
+        }
+    )
+    entries = facts.booking_entries(tables.flights, tables.with_tables(bookings=bookings))
+    assert largest_share(entries) < 1 / 4
+    assert entries.agg(F.sum("entries"), F.count("flight_no")).first() == (bookings.count(), 0)
+
+
 @pytest.mark.usefixtures("tables")
 @pytest.mark.parametrize("step", STEPS)
 def test_a_ticket_with_a_third_of_the_segments_is_split(spark, one_long_ticket, step):

@@ -18,7 +18,7 @@ from aeromart.operators.sizes import (
     broadcast_if_small,
     hash_if_it_fits,
 )
-from aeromart.operators.skew import clustered_by, hot_groups, salted_join
+from aeromart.operators.skew import clustered_by, hot_groups, salted_join, with_children
 from aeromart.operators.statistics import exact_quantiles
 from aeromart.session import heap_bytes_per_task, using_settings
 from aeromart.sources import materialize
@@ -109,6 +109,15 @@ def test_a_salted_join_refuses_to_keep_unmatched_parents(rows):
         salted_join(rows, rows, ["key"], "full")
 
 
+def test_parents_keep_all_their_children_and_childless_ones_stay_once(spark, rows, as_if_huge):
+    keys = ["hot", "1", "unused", None]
+    parents = spark.createDataFrame(list(enumerate(keys)), "number int, key string")
+    # Copies of one row in one task all take the same salt, and leave the other pieces empty.
+    for children in (rows, rows.select("key").coalesce(1), rows.where("key = '1'").limit(2)):
+        plain = parents.join(children, "key", "left")
+        assert_same_rows(with_children(parents, children, ["key"]), plain)
+
+
 def test_the_list_of_hot_groups_is_bounded_by_the_number_of_tasks(spark, as_if_huge):
     crowded = spark.range(100 * 50).select((F.col("id") % 100).alias("key"))
     assert hot_groups(crowded, ["key"]).table.count() == 4 * 8

@@ -98,6 +98,12 @@ def test_restatements_read_the_segments_no_more_often_than_the_mart(spark, small
     assert read.count("ticket_flights") == 2
 
 
+def test_accounting_for_all_bookings_reads_each_table_once(spark, small, as_if_huge):
+    plan = plan_of(exploration.all_bookings_per_airport_day(spark, small))
+    read = sorted(table for table, _ in scans(plan))
+    assert read == ["airports_data", "bookings", "flights", "ticket_flights", "tickets"]
+
+
 def test_contact_texts_are_never_shuffled(spark, small, as_if_huge):
     plan = plan_of(operations.cancelled_flight_contacts(spark, small))
     moved = re.findall(r"\) \w*Exchange\nInput (.*)", plan)
