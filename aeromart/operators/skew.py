@@ -7,6 +7,7 @@ leaves a join whole if an aggregate on the same key feeds it. The operators here
 A `probe` is a cheaper frame to look for hot keys in, usually the table that the rows come from.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import lru_cache
@@ -20,6 +21,10 @@ from aeromart.operators.sizes import hash_if_it_fits, shuffle_partitions, spark_
 HOT_GROUP_SETTING = "spark.aeromart.hotGroupRows"
 DEFAULT_HOT_GROUP_ROWS = 100_000
 
+# The steps that share a shuffle hold their hash tables at once, together up to 700 bytes a row.
+CLUSTERED_ROWS_SETTING = "spark.aeromart.maxClusteredRowsPerTask"
+DEFAULT_CLUSTERED_ROWS = 500_000
+
 # How many of its rows a group of just the hot size shows in the probe, on average.
 _PROBED_ROWS_PER_PIECE = 50
 
@@ -75,9 +80,18 @@ def clustered_by(
 ) -> DataFrame:
     """Shuffle `rows` once, for all later steps that join on `keys` or group by them and more.
 
-    Lopsided rows stay where they are, so that each step can combine or split them.
+    Lopsided rows stay where they are, so that each step can combine or split them. For more rows
+    than one task may hold, the number of tasks is stated and grows with them. Adaptive execution
+    would merge tasks by their compressed bytes, a small part of what those steps keep in memory.
     """
-    return rows if is_lopsided(rows if probe is None else probe, keys) else rows.repartition(*keys)
+    probe, spark = Probe.of(rows if probe is None else probe, keys), rows.sparkSession
+    if is_lopsided(probe, keys):
+        return rows
+    task_rows = int(spark.conf.get(CLUSTERED_ROWS_SETTING, str(DEFAULT_CLUSTERED_ROWS)))
+    tasks = math.ceil(_count(probe.rows) / task_rows)
+    if tasks <= 1:
+        return rows.repartition(*keys)
+    return rows.repartition(max(tasks, shuffle_partitions(spark)), *keys)
 
 
 def salted_join(

@@ -1,5 +1,7 @@
 """No task of a shared step is left with a key that holds a third of the rows."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -8,7 +10,7 @@ from aeromart.catalog import queries
 from aeromart.plans import facts
 from aeromart.session import using_settings
 from tests import reshaping
-from tests.support import SQL, assert_same_rows, run_sql
+from tests.support import SQL, assert_same_rows, plan_of, run_sql
 
 STEPS = {
     "segments to flights": lambda t: facts.with_flight(t.ticket_flights, t.flights, t, "left"),
@@ -35,6 +37,14 @@ def one_long_ticket(spark, small, tmp_path_factory) -> str:
     return reshaping.store(reshaping.with_hot_ticket(open_tables(spark, small)), folder, files=3)
 
 
+@pytest.fixture
+def twenty_tasks_of_segments(spark, small, as_if_huge):
+    """A task may hold a twentieth of the segments, and adaptive execution is free to merge."""
+    task_rows = open_tables(spark, small).ticket_flights.count() // 20
+    with using_settings(spark, {"spark.aeromart.maxClusteredRowsPerTask": str(task_rows)}):
+        yield
+
+
 def largest_share(rows) -> float:
     sizes = [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
     return max(sizes) / sum(sizes)
@@ -82,3 +92,18 @@ def test_a_ticket_with_a_third_of_the_segments_is_split(spark, one_long_ticket,
 )
 def test_splitting_a_ticket_changes_no_result(spark, one_long_ticket, as_if_huge, name):
     assert_same_rows(queries()[name](spark, one_long_ticket), run_sql(SQL[name], one_long_ticket))
+
+
+@pytest.mark.usefixtures("twenty_tasks_of_segments")
+@pytest.mark.parametrize("step", ["distinct segments to tickets", "segments to passes"])
+def test_more_segments_fill_more_tasks_that_are_not_merged(spark, small, step):
+    assert largest_share(STEPS[step](open_tables(spark, small))) < 1 / 12
+
+
+@pytest.mark.usefixtures("twenty_tasks_of_segments")
+@pytest.mark.parametrize("name", ["distinct_bookings_per_airport_day"])
+def test_sales_are_counted_in_tasks_of_bounded_size(spark, small, name):
+    rows = queries()[name](spark, small)
+    stated = re.findall(r"\(ticket_no#\d+, (\d+)\), REPARTITION_BY_NUM", plan_of(rows))
+    assert len(stated) == 1 and int(stated[0]) >= 20
+    assert_same_rows(rows, run_sql(SQL[name], small))
