@@ -101,7 +101,9 @@ def test_more_segments_fill_more_tasks_that_are_not_merged(spark, small, step):
 
 
 @pytest.mark.usefixtures("twenty_tasks_of_segments")
-@pytest.mark.parametrize("name", ["distinct_bookings_per_airport_day", "unflown_revenue_per_day"])
+@pytest.mark.parametrize(
+    "name", ["distinct_bookings_per_airport_day", "unflown_revenue_per_day", "booking_curve"]
+)
 def test_sales_are_counted_in_tasks_of_bounded_size(spark, small, name):
     rows = queries()[name](spark, small)
     stated = re.findall(r"\(ticket_no#\d+, (\d+)\), REPARTITION_BY_NUM", plan_of(rows))
