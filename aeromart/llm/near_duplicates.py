@@ -34,6 +34,7 @@ from aeromart.llm.expressions import or_empty
 from aeromart.llm.findings import attach, row_key, unused_name
 from aeromart.llm.hyperminhash import BUCKETS, REGISTER, shingle_sets, sketch
 from aeromart.operators.components import connected_components
+from aeromart.operators.sizes import hash_if_it_fits
 from aeromart.operators.skew import salted_join
 from aeromart.sources import materialize, scratch_tables
 
@@ -188,19 +189,32 @@ class _Search:
         """The `component` of every `node` that has a link."""
         members = self.store(self._shared_buckets())
         texts = self._texts_of(members)
-        links, crowd = self._confirmed(self._hub_tiles(members), texts), None
-        for turn in count():
+        links = self._confirmed(self._hub_tiles(members), texts)
+        members = self._still_open(members, connected_components(links, self.store), turn=0)
+        if crowd := self._crowd(members):
+            members, links = self._thinned_out(members, links, texts, crowd)
+        links = links.union(self._confirmed(self._bucket_tiles(members), texts))
+        return connected_components(links, self.store)
+
+    def _thinned_out(
+        self, members: DataFrame, links: DataFrame, texts: DataFrame, crowd: int
+    ) -> tuple[DataFrame, DataFrame]:
+        """The open members and all links, once crowds have tried more hubs and lost their loners.
+
+        The other buckets take no part in the turns, and get their new labels once at the end.
+        """
+        waiting, crowded = members.where(~self._is_crowded()), members.where(self._is_crowded())
+        for turn in count(1):
+            retried = crowded if turn > 1 else self._with_central_hubs(crowded)
+            links = links.union(self._confirmed(self._hub_tiles(retried), texts))
             labels = connected_components(links, self.store)
-            members = self._still_open(members, labels, turn)
-            earlier, crowd = crowd, self._crowd(members)
-            if not crowd or (earlier is not None and crowd > 0.8 * earlier):
+            crowded = self._still_open(crowded, labels, turn)
+            earlier, crowd = crowd, self._crowd(crowded)
+            if not crowd or crowd > 0.8 * earlier:
                 break
-            retried = members if turn else self._with_central_hubs(members)
-            links = links.union(self._confirmed(self._hub_tiles(retried), texts))
         if crowd:
-            members = self._still_open(self._without_loners(members, texts), labels, turn)
-        links = links.union(self._confirmed(self._bucket_tiles(members), texts))
-        return connected_components(links, self.store)
+            crowded = self._without_loners(crowded, texts)
+        return self._still_open(waiting.unionByName(crowded), labels, turn), links
 
     @property
     def _band_width(self) -> int:
@@ -229,11 +243,12 @@ class _Search:
     def _still_open(self, members: DataFrame, labels: DataFrame, turn: int) -> DataFrame:
         """The members of buckets with several labels. The hub is one of the commonest label.
 
-        `settled` and `strays` are the places that members with and without that label fill.
+        `settled` and `strays` are the places that members with and without that label fill. A node
+        is in one bucket per band at most, so it meets its label without salt.
         """
-        members = salted_join(members, labels, ["node"], "left").select(
-            "bucket", "band", "node", "places", F.coalesce("component", "node").alias("label")
-        )
+        label = F.coalesce("component", "node").alias("label")
+        labelled = members.join(hash_if_it_fits(labels), "node", "left")
+        members = self.store(labelled.select("bucket", "band", "node", "places", label))
         groups = members.groupBy("bucket", "label").agg(
             F.sum("places").alias("places"),
             F.min_by("node", F.xxhash64(F.lit(turn), "node")).alias("hub"),
@@ -269,19 +284,34 @@ class _Search:
 
     def _without_loners(self, members: DataFrame, texts: DataFrame) -> DataFrame:
         """Two sets are only similar if each has that share of its shingles in the other."""
-        crowd = self.store(members.where(self._is_crowded()).select("node", "label").distinct())
+        crowded = members.where(self._is_crowded())
+        crowd = self.store(crowded.select("node", "label").distinct())
         shingles = self.store(_shingles(texts.join(crowd, "node"), self.width))
-        is_shared = (F.min("label") != F.max("label")).alias("is_shared")
-        shared = self.store(shingles.groupBy("shingle").agg(is_shared).where("is_shared"))
-        least = F.col("size") * self.similarity.numerator
-        hopeful = self.store(
-            salted_join(shingles, shared, ["shingle"], "left_semi")
-            .groupBy("node", "size")
-            .agg((F.count("*") * self.similarity.denominator >= least).alias("may_link"))
-            .where("may_link")
+        shared = F.col("size") - F.col("unshared")
+        is_loner = shared * self.similarity.denominator < F.col("size") * self.similarity.numerator
+        loners = self.store(self._unshared(shingles).where(is_loner).select("node"))
+        hopeful = crowded.join(hash_if_it_fits(loners), "node", "left_anti")
+        return members.where(~self._is_crowded()).unionByName(hopeful)
+
+    def _unshared(self, shingles: DataFrame) -> DataFrame:
+        """Each node's number of shingles that occur under no other label, if it has any.
+
+        A shingle of a single node names that node. Only those that linked nodes have among
+        themselves are joined back to their holders, and so no common passage is.
+        """
+        private = self.store(
+            shingles.groupBy("shingle")
+            .agg(
+                (F.min("label") == F.max("label")).alias("is_private"),
+                F.count("*").alias("holders"),
+                *[F.min(name).alias(name) for name in ("node", "size")],
+            )
+            .where("is_private")
         )
-        marked = salted_join(members, hopeful, ["node"], "left")
-        return marked.where(F.col("may_link") | ~self._is_crowded())
+        of_one = private.where("holders = 1").select("node", "size")
+        of_several = self.store(private.where("holders > 1").select("shingle"))
+        held = salted_join(shingles, of_several, ["shingle"], "left_semi").select("node", "size")
+        return of_one.union(held).groupBy("node", "size").agg(F.count("*").alias("unshared"))
 
     def _hub_tiles(self, members: DataFrame) -> DataFrame:
         """A tile of two for each stray: itself, and the lowest hub that it shares a bucket with."""

@@ -106,6 +106,37 @@ def test_a_crowd_is_not_set_against_itself(spark, monkeypatch, texts, n_groups):
     assert groups.where("kept").count() == n_groups and sum(tiled) < len(rows)
 
 
+def test_a_crowd_does_not_take_the_other_buckets_through_its_turns(spark, monkeypatch):
+    texts = [prose(0, 100) + prose(n + 1, 40) for n in range(100)]
+    texts += [prose(200 + n // 2, 100) + prose(400 + n, 20) for n in range(300)]
+    rows = list(enumerate(map(" ".join, texts)))
+    labelled, label = [], near_duplicates._Search._still_open
+
+    def counted(search, members, labels, turn):
+        labelled.append(members.count())
+        return label(search, members, labels, turn)
+
+    monkeypatch.setattr(near_duplicates._Search, "_still_open", counted)
+    groups = NearDuplicates(documents(spark, rows), tile_places=2).groups()
+    assert Counter(map(tuple, groups.collect())) == brute_force(rows)
+    assert len(labelled) > 1 and sum(labelled) <= 2 * labelled[0]
+
+
+def test_two_groups_that_share_a_passage_are_not_set_against_each_other(spark, monkeypatch):
+    texts = [prose(0, 100) + prose(1 + n % 2, 40) + [f"end{n}"] for n in range(200)]
+    rows = list(enumerate(map(" ".join, texts)))
+    left, sift = [], near_duplicates._Search._without_loners
+
+    def counted(search, members, texts):
+        sifted = sift(search, members, texts)
+        left.append(sifted.where(search._is_crowded()).count())
+        return sifted
+
+    monkeypatch.setattr(near_duplicates._Search, "_without_loners", counted)
+    groups = NearDuplicates(documents(spark, rows), tile_places=2).groups()
+    assert Counter(map(tuple, groups.collect())) == brute_force(rows) and left == [0]
+
+
 def test_no_documents_give_no_groups(spark):
     found = NearDuplicates(documents(spark, []))
     assert found.groups().isEmpty() and found.deduplicated().isEmpty()
