@@ -1,10 +1,14 @@
 """Each stage's decisions take effect, and nothing else changes. All texts are made up."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from aeromart.sources import scratch
 from tests.llm.support import keeps_clashes, prose, table, with_clashes
+from tests.support import plan_of
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 QUESTION = " ".join(prose(1, 12))
@@ -70,3 +74,17 @@ def test_a_stage_passes_an_empty_table_on(spark, folder, name):
 def test_only_what_every_stage_kept_is_packed(spark, folder):
     packed = corpus_pipeline.run(spark, folder).where(F.col("piece") == 0)
     assert [row.doc_id for row in packed.orderBy("doc_id").collect()] == [None, 1, 4, 5, 6, 7, 8]
+
+
+def test_dropping_near_copies_joins_buckets_to_their_labels_once(spark, folder, monkeypatch):
+    plans, store = [], scratch.ScratchTable
+
+    def recorded(rows, label):
+        if "bucket" in rows.columns:
+            plans.append(plan_of(rows))
+        return store(rows, label)
+
+    monkeypatch.setattr(scratch, "ScratchTable", recorded)
+    kept = STAGES["near_dedup"](spark, table(spark, DOCS, SCHEMA), folder)
+    assert kept.count() == len(EXPECTED["near_dedup"])
+    assert len(re.findall(r"\[node#\w+\]\nJoin type: LeftOuter", "".join(plans))) == 1
