Count the segments once in mart_backfill_with_restart

Symptom: The stopped, the resumed and the repeated load each went back to the segments, tickets and bookings, so the job read nearly three times as much as one whole mart.
Evidence: On 4.0 million segments it read 52.8 million rows in 117 stages; ticket_flights was scanned 9 times, tickets were joined to bookings 3 times, and up to 96 MB of ticket numbers were broadcast.
Fix: Store sales per flight and purchases per day and airport once, as scratch for the length of the call; each load still computes and commits its own months from those counts.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 926 -> 614 s, shuffle 3.01 -> 1.59 GB, spill 0.00 -> 0.00 GB, read 3.43 -> 1.25 GB, longest task 5 -> 7 s, peak JVM execution memory of a task 248 -> 210 MB; at 6 GB of input CPU 3207 -> 1849 s, shuffle 19.36 -> 10.09 GB, spill 0.00 -> 0.00 GB, read 20.45 -> 7.41 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 285 -> 336 MB; with hot keys, at 1 GB of input CPU 912 -> 559 s, shuffle 3.01 -> 1.59 GB, spill 0.00 -> 0.00 GB, read 3.43 -> 1.25 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 248 -> 210 MB.

@@ -14,6 +14,7 @@ from aeromart.functions import month_start
 from aeromart.jobs.mart import dated_mart, one_file_per_date
 from aeromart.jobs.merging import APPLIED_BATCH, NO_BATCH
 from aeromart.plans.mart.combined import MART_INPUTS, mart_rows, mart_rows_on
+from aeromart.plans.mart.counted import counted_segments
 from aeromart.sources import (
     CatalogTable,
     ScratchTable,
@@ -91,11 +92,14 @@ def mart_backfill_with_restart(
     """Rehearse recovery: stop a backfill after one month, resume it, then repeat that month.
 
     Returns the final table, which must be the mart exactly as an undisturbed run computes it.
+    The three loads share one count of the segments. Each computes its own months from that, and
+    learns only from the target which of them are finished.
     """
     tables, store = open_tables(spark, source), open_target(spark, target)
-    backfill_mart(spark, tables, store, stop_after=1)
-    backfill_mart(spark, tables, store)
-    return backfill_mart(spark, tables, store, reload=True, stop_after=1)
+    with counted_segments(tables.check(MART_INPUTS)) as counted:
+        backfill_mart(spark, counted, store, stop_after=1)
+        backfill_mart(spark, counted, store)
+        return backfill_mart(spark, counted, store, reload=True, stop_after=1)
 
 
 def _units(tables: Tables, table: Mart, first: date | None, last: date | None) -> list[Unit]:

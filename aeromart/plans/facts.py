@@ -105,8 +105,12 @@ def sales_per_flight(segments: DataFrame) -> DataFrame:
 
 
 def with_sales(flights: DataFrame, segments: DataFrame) -> DataFrame:
-    """Add `sales_per_flight` to flights; null for a flight without segments."""
-    return flights.join(sales_per_flight(segments), "flight_id", "left")
+    """Add `sales_per_flight` to flights; null for a flight without segments.
+
+    Segments that have been through `sales_per_flight` already are not counted again.
+    """
+    sales = segments if "passengers" in segments.columns else sales_per_flight(segments)
+    return flights.join(sales, "flight_id", "left")
 
 
 def boarded_per_flight(passes: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ from aeromart.plans.facts import (
     with_sales,
 )
 from aeromart.plans.mart import measures
+from aeromart.plans.mart.counted import CountedTables
 from aeromart.sources import Tables, scratch_tables
 
 MART_INPUTS = (
@@ -38,7 +39,8 @@ def mart_rows(tables: Tables) -> DataFrame:
     unknown reports its overall occupancy and nothing else.
     """
     tables.check(MART_INPUTS)
-    return _side_by_side(tables.flights, measures.booked_segments(tables), tables)
+    purchases = measures.booked_segments(tables)
+    return _side_by_side(tables.flights, tables.ticket_flights, purchases, tables)
 
 
 @contextmanager
@@ -46,29 +48,34 @@ def mart_rows_on(tables: Tables, on_days: Callable[[Column], Column]) -> Iterato
     """The rows of the mart whose date passes `on_days`, to be used inside the `with` block.
 
     Segments are thinned out to those of the days' flights, and to those of the days' tickets,
-    before they are counted or shuffled.
+    before they are counted or shuffled. Those of `CountedTables` are not read at all.
     """
     flights = tables.check(MART_INPUTS).flights.where(on_days(flight_day()))
     bought = tables.with_tables(bookings=tables.bookings.where(on_days(booking_day())))
 
-    def with_segments_of(rows: DataFrame, key: str) -> Tables:
-        return tables.with_tables(ticket_flights=thinned_to(tables.ticket_flights, rows, key))
-
     with scratch_tables("mart-days") as store:
-        flights, tickets = store(flights), store(booked_tickets(bought, "ticket_no"))
-        purchases = measures.booked_segments(with_segments_of(tickets, "ticket_no"), tickets)
-        yield _side_by_side(flights, purchases, with_segments_of(flights, "flight_id"))
+        flights = store(flights)
+        if isinstance(tables, CountedTables):
+            segments, purchases = tables.sales, tables.purchases.where(on_days(F.col("date")))
+        else:
+            segments, tickets = tables.ticket_flights, store(booked_tickets(bought, "ticket_no"))
+            thinned = tables.with_tables(ticket_flights=thinned_to(segments, tickets, "ticket_no"))
+            purchases = measures.booked_segments(thinned, tickets)
+        yield _side_by_side(flights, thinned_to(segments, flights, "flight_id"), purchases, tables)
 
 
 def mart_versions(tables: Tables, flights: DataFrame) -> DataFrame:
     """The mart once for each `version` of `flights`, from shared passes over the segments."""
     dated = segments_with_ticket(tables.check(MART_INPUTS), booked_tickets(tables, "ticket_no"))
     per_flight = dated.groupBy("flight_id", "date").agg(F.sum("copies").alias("copies"))
-    return _side_by_side(flights, per_flight.join(flights, "flight_id"), tables, "version")
+    purchases = per_flight.join(flights, "flight_id")
+    return _side_by_side(flights, tables.ticket_flights, purchases, tables, "version")
 
 
-def _side_by_side(flights: DataFrame, purchases: DataFrame, tables: Tables, *by: str) -> DataFrame:
-    loads = with_listed_seats(with_sales(flights, tables.ticket_flights), tables)
+def _side_by_side(
+    flights: DataFrame, segments: DataFrame, purchases: DataFrame, tables: Tables, *by: str
+) -> DataFrame:
+    loads = with_listed_seats(with_sales(flights, segments), tables)
     occupancies = measures.cabin_occupancies()
     flown = (
         with_airport_name(loads, tables)

@@ -203,3 +203,29 @@ AWKWARD = {
     "flight_updates": UPDATES,
     "booking_export": list(enumerate(EXPORT_LINES)),
 }
+
+# Made up for the tests: the rows above, and more with null keys or with ids that come twice.
+UNTIDY = AWKWARD | {
+    "flights": [
+        *FLIGHTS,
+        FLIGHTS[0],
+        FLIGHTS[3],
+        FLIGHTS[16] | {"departure_airport": "BBB", "scheduled_departure": at("2024-02-01 09:00")},
+        flight(30, "AAA-BBB", "2023-12-31 20:00") | {"flight_id": None},
+        flight(31, "AAA-BBB", "2023-12-31 20:00", arrival_airport=None),
+        flight(32, "BBB-CCC", "2023-12-31 22:00", departure_airport=None),
+    ],
+    "bookings": [
+        *BOOKINGS,
+        BOOKINGS[0],
+        ("BOOK02", at("2024-02-01 07:00"), None),
+        ("NODATE", None, None),
+        (None, at("2023-12-31 07:00"), None),
+    ],
+    "tickets": [*TICKETS, TICKETS[0], ("03", "BOOK03"), ("12", "NODATE"), ("13", None), (None,)],
+    "ticket_flights": [
+        *SEGMENTS,
+        *[segment(ticket, flight_id) for ticket in ("12", "13", None) for flight_id in (1, 4)],
+        *[segment("02", flight_id, fare=None) for flight_id in (31, 32, None)],
+    ],
+}

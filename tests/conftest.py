@@ -9,7 +9,7 @@ import pytest
 from aeromart import build_session, open_tables
 from aeromart.session import using_settings
 from tests import reshaping
-from tests.awkward import AWKWARD
+from tests.awkward import AWKWARD, UNTIDY
 from tests.support import AS_IF_HUGE, write_tables
 
 
@@ -57,6 +57,12 @@ def awkward(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("awkward"), **AWKWARD)
 
 
+@pytest.fixture(scope="session")
+def untidy(tmp_path_factory) -> str:
+    """The awkward tables with null keys and repeated ids."""
+    return write_tables(tmp_path_factory.mktemp("untidy"), **UNTIDY)
+
+
 @pytest.fixture(scope="session")
 def empty(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from aeromart import FolderStore, jobs, open_tables
 from aeromart.jobs.mart import dated_mart
 from aeromart.plans.mart.combined import mart_rows_on
+from aeromart.plans.mart.counted import counted_segments
 from aeromart.plans.quality import mart_restatements
 from aeromart.sources import SchemaError, VersionedTable
 from tests.awkward import AIRCRAFT, AIRPORTS, AWKWARD, FLIGHTS, SEATS
@@ -99,6 +100,24 @@ def test_an_interrupted_backfill_ends_with_the_whole_mart(spark, request, tables
     assert_same_rows(jobs.mart_backfill_with_restart(spark, folder), run_sql(MART, folder))
 
 
+@pytest.mark.parametrize("tables", ["untidy", "skewed"])
+def test_shared_counts_give_the_mart_on_null_repeated_and_hot_keys(
+    spark, request, as_if_huge, tables
+):
+    folder = request.getfixturevalue(tables)
+    expected = jobs.daily_airport_mart(spark, folder)
+    assert_same_rows(jobs.mart_backfill_with_restart(spark, folder), expected)
+
+
+def test_counts_are_not_used_once_the_segments_are_swapped(spark, awkward):
+    distinct = run_sql("SELECT DISTINCT * FROM ticket_flights", awkward)
+    expected = run_sql(f"FROM ({MART}) WHERE date IS NOT NULL", awkward, ticket_flights=distinct)
+    with counted_segments(open_tables(spark, awkward)) as counted:
+        swapped = counted.with_tables(ticket_flights=counted.ticket_flights.distinct())
+        with mart_rows_on(swapped, F.isnotnull) as rows:
+            assert_same_rows(rows, expected)
+
+
 def test_partial_loads_of_huge_and_skewed_tables_lose_nothing(spark, skewed, as_if_huge, tmp_path):
     jobs.backfill_mart(spark, skewed, tmp_path, stop_after=1)
     assert_same_rows(jobs.backfill_mart(spark, skewed, tmp_path), run_sql(MART, skewed))

@@ -1,11 +1,13 @@
 """The shapes of plans on which speed at scale depends, and which no result would reveal."""
 
 import re
+from collections import Counter
 from datetime import date
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
-from aeromart import Tables, open_tables
+from aeromart import Tables, jobs, open_tables
 from aeromart.operators import skew
 from aeromart.plans import commercial, estimates, exploration, mart, operations, quality
 from aeromart.plans.mart.combined import MART_INPUTS, mart_rows, mart_rows_on
@@ -30,6 +32,19 @@ def nodes(plan: str, kind: str) -> int:
     return len(re.findall(rf"^\(\d+\) \w*{kind}\b", plan, re.MULTILINE))
 
 
+@pytest.fixture
+def scans_of_writes(monkeypatch) -> Counter:
+    """How often each table is scanned by the plans of everything that is written during a test."""
+    counts, write = Counter(), DataFrameWriter.parquet
+
+    def count_and_write(writer, *arguments, **options):
+        counts.update(table for table, _ in scans(plan_of(writer._df)))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", count_and_write)
+    return counts
+
+
 @pytest.mark.parametrize("query", QUERIES)
 def test_no_python_no_pairing_and_no_unmeasured_broadcast(spark, awkward, as_if_huge, query):
     plan = plan_of(query(spark, awkward))
@@ -98,6 +113,13 @@ def test_restatements_read_the_segments_no_more_often_than_the_mart(spark, small
     assert read.count("ticket_flights") == 2
 
 
+@pytest.mark.parametrize("job", [jobs.mart_backfill_with_restart])
+def test_several_loads_read_the_large_tables_like_one_mart(spark, awkward, scans_of_writes, job):
+    job(spark, awkward)
+    read = [scans_of_writes[table] for table in ("ticket_flights", "tickets", "bookings")]
+    assert read == [2, 1, 1]
+
+
 def test_accounting_for_all_bookings_reads_each_table_once(spark, small, as_if_huge):
     plan = plan_of(exploration.all_bookings_per_airport_day(spark, small))
     read = sorted(table for table, _ in scans(plan))

@@ -178,7 +178,13 @@ def test_a_loop_leaves_only_its_result_behind(spark, small, shared_folder, name)
 
 
 @pytest.mark.parametrize(
-    "name", ["backfill_mart", "mart_incremental_refresh", "stream_corrected_departure_delay"]
+    "name",
+    [
+        "backfill_mart",
+        "mart_backfill_with_restart",
+        "mart_incremental_refresh",
+        "stream_corrected_departure_delay",
+    ],
 )
 def test_a_job_with_a_target_leaves_no_scratch(spark, awkward, tmp_path, shared_folder, name):
     queries()[name](spark, awkward, tmp_path / "out")
