Count the segments once in mart_catalog_reload

Symptom: The first load and both reloads each went back to the segments, tickets and bookings, although flight corrections change none of those tables.
Evidence: On 4.0 million segments the job read 46.9 million rows in 114 stages; ticket_flights was scanned 9 times and tickets were joined to bookings 3 times.
Fix: Count once for the length of the call, keeping purchases per flight only where the feed names the flight; each reload still applies the feed, recomputes its days from those counts and replaces them.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 856 -> 621 s, shuffle 2.14 -> 1.78 GB, spill 0.00 -> 0.00 GB, read 3.24 -> 1.38 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 403 -> 218 MB; at 6 GB of input CPU 2935 -> 2114 s, shuffle 19.89 -> 11.18 GB, spill 0.00 -> 0.00 GB, read 19.09 -> 8.12 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 285 -> 336 MB; with hot keys, at 1 GB of input CPU 932 -> 710 s, shuffle 2.14 -> 1.77 GB, spill 0.00 -> 0.00 GB, read 3.24 -> 1.37 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 403 -> 218 MB.

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from aeromart.jobs.mart import one_file_per_date
 from aeromart.plans.facts import apply_updates, winning_updates
 from aeromart.plans.mart.combined import MART_INPUTS, mart_rows, mart_rows_on
+from aeromart.plans.mart.counted import counted_for_corrections
 from aeromart.sources import CatalogTable, ScratchTable, Source, open_tables
 from aeromart.sources.scratch import scratch_folder
 
@@ -27,8 +28,7 @@ def reload_mart_days(
     leaves every day whole and can be repeated. New files go under `location`, by default in the
     table's database. Returns what a reader of the table now gets.
     """
-    if first > last:
-        raise ValueError(f"the first day, {first}, is after the last, {last}")
+    _check_range(first, last)
     tables = open_tables(spark, source).check([*MART_INPUTS, "flight_updates"])
     mart = CatalogTable(spark, table, "date", location)
     if not mart.exists():
@@ -50,9 +50,18 @@ def mart_catalog_reload(
 ) -> DataFrame:
     """Rehearse `reload_mart_days`: run it twice on a new table whose files are scratch.
 
-    Returns the final table, which shows what a reload would make of the dashboard's.
+    Returns the final table, which shows what a reload would make of the dashboard's. The first
+    load and both reloads share one count of the segments. Each reload applies the feed and
+    computes its days anew.
     """
     tables, location = open_tables(spark, source), scratch_folder(spark, "catalog").path
     table = f"aggregates_rehearsal_{uuid4().hex[:8]}"
-    reload_mart_days(spark, tables, table, first, last, location)
-    return reload_mart_days(spark, tables, table, first, last, location)
+    _check_range(first, last)
+    with counted_for_corrections(tables.check([*MART_INPUTS, "flight_updates"])) as counted:
+        reload_mart_days(spark, counted, table, first, last, location)
+        return reload_mart_days(spark, counted, table, first, last, location)
+
+
+def _check_range(first: date, last: date) -> None:
+    if first > last:
+        raise ValueError(f"the first day, {first}, is after the last, {last}")

@@ -39,8 +39,11 @@ def mart_rows(tables: Tables) -> DataFrame:
     unknown reports its overall occupancy and nothing else.
     """
     tables.check(MART_INPUTS)
-    purchases = measures.booked_segments(tables)
-    return _side_by_side(tables.flights, tables.ticket_flights, purchases, tables)
+    if isinstance(tables, CountedTables):
+        segments, purchases = tables.sales, tables.purchases
+    else:
+        segments, purchases = tables.ticket_flights, measures.booked_segments(tables)
+    return _side_by_side(tables.flights, segments, purchases, tables)
 
 
 @contextmanager
@@ -60,7 +63,7 @@ def mart_rows_on(tables: Tables, on_days: Callable[[Column], Column]) -> Iterato
         else:
             segments, tickets = tables.ticket_flights, store(booked_tickets(bought, "ticket_no"))
             thinned = tables.with_tables(ticket_flights=thinned_to(segments, tickets, "ticket_no"))
-            purchases = measures.booked_segments(thinned, tickets)
+            purchases = measures.booked_segments(thinned, measures.dated_segments(thinned, tickets))
         yield _side_by_side(flights, thinned_to(segments, flights, "flight_id"), purchases, tables)
 
 

@@ -6,8 +6,9 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aeromart.plans.facts import sales_per_flight
-from aeromart.plans.mart.measures import booked_segments
+from aeromart.operators.skew import salted_join
+from aeromart.plans.facts import sales_per_flight, segment_probe
+from aeromart.plans.mart.measures import booked_segments, dated_segments
 from aeromart.sources import Tables, scratch_tables
 
 
@@ -23,17 +24,62 @@ class CountedTables(Tables):
         self.sales, self.purchases = sales, purchases
 
 
+class CorrectableTables(CountedTables):
+    """Counted tables that keep their counts when `flight_updates` are applied to their flights.
+
+    In `bought`, a flight that the feed names has its `flight_id` in place of an airport, which is
+    looked up in the current flights. Flights that are swapped in may differ in no other flight.
+    """
+
+    def __init__(self, tables: Tables, sales: DataFrame, bought: DataFrame):
+        settled = bought.where(F.isnull("flight_id")).drop("flight_id")
+        updated = bought.where(F.isnotnull("flight_id")).drop("departure_airport")
+        super().__init__(tables, sales, settled.unionByName(booked_segments(tables, updated)))
+        self._bought = bought
+
+    def with_tables(self, **frames: DataFrame) -> Tables:
+        swapped = super().with_tables(**frames)
+        if frames.keys() != {"flights"}:
+            return swapped
+        return CorrectableTables(swapped, self.sales, self._bought)
+
+
 @contextmanager
 def counted_segments(tables: Tables) -> Iterator[CountedTables]:
     """`tables` as a source for any number of loads of the mart inside the `with` block.
 
     Counting costs about as much as the whole mart, so a single load of a few days does without.
     """
-    purchases = (
-        booked_segments(tables)
-        .groupBy("date", "departure_airport")
-        .agg(F.sum("copies").alias("copies"))
+    with _stored_counts(tables, booked_segments(tables)) as (sales, purchases):
+        yield CountedTables(tables, sales, purchases)
+
+
+@contextmanager
+def counted_for_corrections(tables: Tables) -> Iterator[CorrectableTables]:
+    """`counted_segments` for loads both before and after `flight_updates` are applied."""
+    updated = tables.flight_updates.select("flight_id").distinct()
+    origins = tables.flights.select("flight_id", "departure_airport")
+    counted_under = origins.join(updated, "flight_id", "left_anti").unionByName(
+        updated.withColumn("updated_flight", F.col("flight_id")), allowMissingColumns=True
+    )
+    # The feed can add flights, so the stored ones alone do not bound this side of the join.
+    versions = tables.flights.unionByName(tables.flight_updates, allowMissingColumns=True)
+    dated, probe = dated_segments(tables), segment_probe(tables)
+    booked = (
+        salted_join(dated, counted_under, ["flight_id"], probe=probe, made_from=versions)
+        .drop("flight_id")
+        .withColumnRenamed("updated_flight", "flight_id")
     )
+    with _stored_counts(tables, booked, "flight_id") as (sales, bought):
+        yield CorrectableTables(tables, sales, bought)
+
+
+@contextmanager
+def _stored_counts(
+    tables: Tables, booked: DataFrame, *by: str
+) -> Iterator[tuple[DataFrame, DataFrame]]:
+    sales = sales_per_flight(tables.ticket_flights.drop("amount"))
+    copies = F.sum("copies").alias("copies")
+    purchases = booked.groupBy("date", "departure_airport", *by).agg(copies)
     with scratch_tables("segment-counts") as store:
-        sales = store(sales_per_flight(tables.ticket_flights.drop("amount")))
-        yield CountedTables(tables, sales, store(purchases))
+        yield store(sales), store(purchases)

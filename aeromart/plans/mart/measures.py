@@ -51,14 +51,23 @@ def cabin_occupancies() -> dict[str, Column]:
     }
 
 
-def booked_segments(tables: Tables, tickets: DataFrame | None = None) -> DataFrame:
-    """The booking `date`, `departure_airport` and `copies` of segments whose references all hold.
+def dated_segments(tables: Tables, tickets: DataFrame | None = None) -> DataFrame:
+    """The booking `date`, `flight_id` and `copies` of segments whose ticket and booking exist.
 
-    Tickets come first, so that the wide ticket number is shuffled once. To cover only some of
-    them, pass those `tickets` with their `date`.
+    To cover only some tickets, pass those `tickets` with their `date`.
     """
     if tickets is None:
         tickets = booked_tickets(tables, "ticket_no")
-    dated = segments_with_ticket(tables, tickets)
+    return segments_with_ticket(tables, tickets)
+
+
+def booked_segments(tables: Tables, dated: DataFrame | None = None) -> DataFrame:
+    """The booking `date`, `departure_airport` and `copies` of segments whose references all hold.
+
+    Tickets come first, so that the wide ticket number is shuffled once. To cover only some of the
+    `dated_segments`, pass those as `dated`.
+    """
+    if dated is None:
+        dated = dated_segments(tables)
     origins = tables.flights.select("flight_id", "departure_airport")
     return with_flight(dated, origins, tables).drop("flight_id")

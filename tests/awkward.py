@@ -228,4 +228,10 @@ UNTIDY = AWKWARD | {
         *[segment(ticket, flight_id) for ticket in ("12", "13", None) for flight_id in (1, 4)],
         *[segment("02", flight_id, fare=None) for flight_id in (31, 32, None)],
     ],
+    "flight_updates": [
+        *UPDATES,
+        update(20, "2024-03-20 12:00", FLIGHTS[1] | {"flight_id": None}),
+        update(21, "2024-03-20 12:00", FLIGHTS[2] | {"departure_airport": None}),
+        update(22, "2024-03-20 12:00", FLIGHTS[14], is_deleted=None),
+    ],
 }

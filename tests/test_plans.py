@@ -113,7 +113,7 @@ def test_restatements_read_the_segments_no_more_often_than_the_mart(spark, small
     assert read.count("ticket_flights") == 2
 
 
-@pytest.mark.parametrize("job", [jobs.mart_backfill_with_restart])
+@pytest.mark.parametrize("job", [jobs.mart_backfill_with_restart, jobs.mart_catalog_reload])
 def test_several_loads_read_the_large_tables_like_one_mart(spark, awkward, scans_of_writes, job):
     job(spark, awkward)
     read = [scans_of_writes[table] for table in ("ticket_flights", "tickets", "bookings")]

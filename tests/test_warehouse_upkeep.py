@@ -4,9 +4,12 @@ from datetime import date, datetime
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from aeromart import CatalogStore, FolderStore, jobs, open_tables
 from aeromart.jobs import nightly
+from aeromart.plans.facts import apply_updates, winning_updates
+from aeromart.plans.mart.combined import mart_rows
 from aeromart.sources import CatalogTable
 from aeromart.sources.filesystem import NewFolder
 from tests.awkward import AWKWARD, FLIGHTS
@@ -45,6 +48,19 @@ def test_a_repeated_reload_corrects_only_its_days(spark, request, tables):
     assert_same_rows(jobs.mart_catalog_reload(spark, folder), expected)
 
 
+@pytest.mark.parametrize("tables", ["untidy", "skewed"])
+def test_shared_counts_follow_the_feed_on_null_repeated_and_hot_keys(
+    spark, request, as_if_huge, tables
+):
+    folder, days = request.getfixturevalue(tables), (date(2023, 12, 31), date(2024, 2, 1))
+    stored = open_tables(spark, folder)
+    flights = apply_updates(stored.flights, winning_updates(stored.flight_updates))
+    within = F.coalesce(F.col("date").between(*days), F.lit(False))
+    corrected = mart_rows(stored.with_tables(flights=flights)).where(within)
+    expected = mart_rows(stored).where(~within).unionByName(corrected)
+    assert_same_rows(jobs.mart_catalog_reload(spark, folder, *days), expected)
+
+
 @pytest.mark.parametrize("made_by", [jobs.daily_airport_mart, jobs.backfill_mart])
 def test_a_stopped_reload_of_an_existing_table_can_be_repeated(
     spark, tmp_path, database, monkeypatch, made_by
