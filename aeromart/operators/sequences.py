@@ -103,11 +103,13 @@ class Sequences:
         order: Sequence[str],
         probe: DataFrame | Probe | None = None,
         drop_copies: bool = False,
+        tasks: int | None = None,
     ) -> "Sequences":
         """Slice the hot groups of `rows`. `probe` is a cheaper frame to find them in.
 
         With `drop_copies`, rows may be repeated and count once. Sorting puts copies side by side,
-        so this saves the shuffle that `distinct` would take.
+        so this saves the shuffle that `distinct` would take. With `tasks`, the ordinary groups go
+        to that many tasks, and adaptive execution merges none of them.
         """
         # Only hot groups are stored, but a small trial should miss the folder as production would.
         shared_folder(rows.sparkSession)
@@ -117,7 +119,8 @@ class Sequences:
             crowded = rows.join(hot.table, list(keys), "left_semi")
             rows = rows.join(hot.table, list(keys), "left_anti")
             sliced = _slice(crowded.distinct() if drop_copies else crowded, hot.tasks, keys, order)
-        ordinary = rows.repartition(*keys).withColumn(GROUP_HASH, F.xxhash64(*keys))
+        rows = rows.repartition(tasks, *keys) if tasks else rows.repartition(*keys)
+        ordinary = rows.withColumn(GROUP_HASH, F.xxhash64(*keys))
         sequences = cls(keys, order, ordinary, sliced)
         return sequences._without_copies() if drop_copies else sequences
 
@@ -127,6 +130,11 @@ class Sequences:
         sliced = None if self.sliced is None else self._scan_slices(scans)
         return replace(self, ordinary=self.ordinary.withColumns(columns), sliced=sliced)
 
+    def widen(self, add_columns: Callable[[DataFrame], DataFrame]) -> "Sequences":
+        """Add columns that follow from each row alone, and so need not be shuffled with it."""
+        sliced = None if self.sliced is None else add_columns(self.sliced)
+        return replace(self, ordinary=add_columns(self.ordinary), sliced=sliced)
+
     def rows(self) -> DataFrame:
         """All rows with the columns that the scans added."""
         ordinary = self.ordinary.drop(GROUP_HASH)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from aeromart.functions import all_present, mean_of, money, seconds_between
 from aeromart.operators.sequences import Sequences, previous, running_total
+from aeromart.operators.sizes import is_small, shuffle_partitions, spark_will_broadcast
 from aeromart.plans.facts import (
     FLYING_ORDER,
     ROUTE,
@@ -18,7 +19,7 @@ from aeromart.plans.facts import (
     segment_probe,
     with_flight,
 )
-from aeromart.sources import Source, Tables, open_tables
+from aeromart.sources import Source, Tables, materialize, open_tables
 
 LONGEST_LAYOVER_SECONDS = 24 * 60 * 60
 SHORTEST_SAFE_LAYOVER_SECONDS = 30 * 60
@@ -85,10 +86,9 @@ def transfers_per_airport_day(spark: SparkSession, source: Source) -> DataFrame:
 def origin_destination_demand(spark: SparkSession, source: Source) -> DataFrame:
     """Journeys, nonstop journeys and revenue between the airports where journeys start and end."""
     tables = open_tables(spark, source)
-    legs = _legs(tables, _operating_flights(tables), "amount")
     position = F.struct(*FLYING_ORDER)
     journeys = (
-        _in_flying_order(legs, tables)
+        _priced_legs_in_order(tables, _operating_flights(tables))
         .scan(inbound=previous("arrival_airport", "scheduled_arrival"))
         .scan(journey_no=running_total(F.when(_is_transfer(), 0).otherwise(1)))
         .summarize(
@@ -134,10 +134,44 @@ def _legs(tables: Tables, flights: DataFrame, *columns: str) -> DataFrame:
     return with_flight(tables.ticket_flights.select(*SEGMENT_KEY, *columns), flights, tables)
 
 
-def _in_flying_order(legs: DataFrame, tables: Tables) -> Sequences:
-    return Sequences.of(
-        legs, ["ticket_no"], FLYING_ORDER, probe=segment_probe(tables), drop_copies=True
+def _in_flying_order(legs: DataFrame, tables: Tables, tasks: int | None = None) -> Sequences:
+    probe = segment_probe(tables)
+    return Sequences.of(legs, ["ticket_no"], FLYING_ORDER, probe, drop_copies=True, tasks=tasks)
+
+
+def _priced_legs_in_order(tables: Tables, flights: DataFrame) -> Sequences:
+    """The legs on these flights with their `amount`, shuffled without airports and arrival.
+
+    A route number and a duration compress far better, and give those columns back after the sort.
+    Routes are limited by the airports, whatever the traffic. Should they still be too many to
+    broadcast, the legs are shuffled whole.
+    """
+    # As a struct, a route with a null airport still matches itself in a join.
+    route = F.struct(*ROUTE).alias("route")
+    routes = flights.select(route).distinct().repartition(1)
+    routes = materialize(routes.withColumn("route_no", F.monotonically_increasing_id()), "routes")
+    if not is_small(routes):
+        return _in_flying_order(_legs(tables, flights, "amount"), tables)
+
+    def numbered(rows: DataFrame) -> DataFrame:
+        duration = (F.col("scheduled_arrival") - F.col("scheduled_departure")).alias("duration")
+        return rows.select("*", route, duration).join(F.broadcast(routes), "route")
+
+    def restored(rows: DataFrame) -> DataFrame:
+        arrival = (F.col("scheduled_departure") + F.col("duration")).alias("scheduled_arrival")
+        return rows.join(F.broadcast(routes), "route_no").select("*", "route.*", arrival)
+
+    # Spark cannot size the result of a join, so flights that it would broadcast are numbered late.
+    if spark_will_broadcast(flights):
+        legs = numbered(_legs(tables, flights, "amount"))
+    else:
+        legs = _legs(tables, numbered(flights), "amount")
+    legs = legs.select(
+        "flight_id", "amount", "ticket_no", "scheduled_departure", "route_no", "duration"
     )
+    # Merged by their compressed bytes, tasks would get more of these narrow legs to sort.
+    tasks = None if is_small(tables.ticket_flights) else shuffle_partitions(tables.spark)
+    return _in_flying_order(legs, tables, tasks).widen(restored)
 
 
 def _layover() -> Column:

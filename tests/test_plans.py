@@ -132,6 +132,16 @@ def test_contact_texts_are_never_shuffled(spark, small, as_if_huge):
     assert moved and not any("contact_data" in columns for columns in moved)
 
 
+def test_legs_of_journeys_are_sorted_without_airports_and_arrival(spark, small):
+    with using_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = plan_of(commercial.origin_destination_demand(spark, small))
+    (moved,) = re.findall(r"\) Exchange\nInput (.*)\nArguments: hashpartitioning\(ticket_no", plan)
+    assert not re.search("airport|scheduled_arrival", moved)
+    sent = re.findall(r"\) BroadcastExchange\nInput (.*)", plan)
+    assert not any("flight_id" in columns for columns in sent)
+    assert nodes(plan, "Exchange") - len(sent) == 4
+
+
 def test_the_mart_looks_for_hot_keys_once_per_table(spark, small, as_if_huge):
     before = skew._search.cache_info().misses
     mart_rows(open_tables(spark, small))
